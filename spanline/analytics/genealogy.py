@@ -28,7 +28,7 @@ _LATER = "if(level < n_levels, sequence(level + 1, n_levels), NULL)"
 _EARLIER = "if(level > 1, sequence(1, level - 1), NULL)"
 
 
-def career_levels(seats: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+def career_levels(seats: DataFrame) -> DataFrame:
     """Give each seat its ``level`` among the ``n_levels`` years of its musician's bands.
 
     Musicians with one level link nothing and are dropped. The bands of a crowded level are
@@ -45,7 +45,7 @@ def career_levels(seats: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> Dat
             F.row_number().over(career).alias("level"),
             F.count("*").over(whole_career).cast("int").alias("n_levels"),
             F.min("first_band").over(whole_career).alias("first_band"),
-            F.ceil(F.max("n_bands").over(whole_career) / rows_per_slice).alias("n_slices"),
+            F.ceil(F.max("n_bands").over(whole_career) / ROWS_PER_SLICE).alias("n_slices"),
         )
     )
     placed = lookup(seats, levels.where("n_levels > 1"), ["person", "y0"]).drop("y0")

@@ -23,6 +23,7 @@ from spanline.operators.frames import sum_by, union_all
 from spanline.operators.timeline import encode_genres
 from spanline.plans.catalogue import TABLE_KEYS
 from spanline.quality.deliveries import audit_deliveries
+from spanline.quality.timeline import check_export_alignment
 from spanline.session import in_parallel
 from spanline.sinks.blobs import (
     record_count,
@@ -31,10 +32,12 @@ from spanline.sinks.blobs import (
     write_timeline_blobs,
 )
 from spanline.sinks.chunks import Target
-from spanline.sinks.columnar import JSON_SUFFIX, write_columnar_json
+from spanline.sinks.columnar import JSON_SUFFIX, read_columnar_json, write_columnar_json
 from spanline.sinks.manifest import MANIFEST
 from spanline.sinks.parquet import write_ordered_parquet
+from spanline.sources.blobs import read_ids, read_links, read_timeline
 from spanline.sources.stored_files import read_files
+from spanline.storage.scratch import stage
 from spanline.storage.versions import Versions
 
 WEB = "web"
@@ -119,6 +122,18 @@ class Delivery:
         data_set = F.regexp_replace("file_path", "/[^/]*$", "")
         return audit_deliveries(stored).withColumn("data_set", data_set).drop("folder")
 
+    def misalignments(self) -> DataFrame:
+        """Decode the exports that pair by position and report where they do not line up."""
+        web = f"{self.folder}/{WEB}"
+        timeline = stage(read_timeline(self.spark, f"{web}/frieze"), "timeline")
+        return check_export_alignment(
+            years=timeline,
+            ids=read_ids(self.spark, f"{web}/frieze_ids"),
+            codes=timeline.select("i", F.explode("genre_codes").alias("genre_code")),
+            links=read_links(self.spark, f"{web}/lineage"),
+            vocabulary=read_columnar_json(self.spark, f"{web}/genres", self.table("genres").schema),
+        )
+
     def row_counts(self) -> DataFrame:
         """Count the records in the files of each ``data_set``."""
         path = F.col("file_path")

@@ -37,9 +37,11 @@ class Inputs:
         return cls(raw_artists, raw_releases, *screened, corrections, count_records)
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> Self:
-        """Take the raw tables and the corrections of a data folder."""
-        names = ("raw_artists", "raw_release_groups", "corrections")
+    def read(cls, spark: SparkSession, data_dir: str, *, count_records: bool = False) -> Self:
+        """Take the raw tables and corrections of a data folder, and on request its count records."""
+        names = ["raw_artists", "raw_release_groups", "corrections"]
+        if count_records:
+            names.append("extraction_records")
         return cls.of(*(read_table(spark, data_dir, name) for name in names))
 
     @property

@@ -76,9 +76,10 @@ class Verdict:
         return not self.failed
 
 
-def _suites(
-    catalogue: Catalogue, inputs: Inputs, expected: Expectations
+def check_suites(
+    catalogue: Catalogue, inputs: Inputs, expected: Expectations = AGREED
 ) -> dict[str, Callable[[], DataFrame]]:
+    """Return, for each of the ``SUITES``, a function that gives its offending rows."""
     tables, releases = catalogue.tables, inputs.releases
     bands, albums, genres = tables["bands"], tables["albums"], tables["genres"]
     density, members, timeline = tables["density"], tables["members"], tables["frieze"]
@@ -120,7 +121,7 @@ def validate(
         return counts
 
     offences = dict.fromkeys(CHECK_NAMES, 0)
-    suites = _suites(catalogue, inputs, expected)
+    suites = check_suites(catalogue, inputs, expected)
     for counts in in_parallel(inputs.spark, *(partial(run, *suite) for suite in suites.items())):
         offences.update(counts)
     verdict = Verdict(offences)

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanline.functions.text import show_list
 from spanline.operators.frames import union_all
 from spanline.operators.genres import top_genre_id
 from spanline.operators.timeline import encode_genres
@@ -25,6 +26,7 @@ from spanline.sinks import blobs
 from spanline.sinks.chunks import Target
 from spanline.sinks.columnar import read_columnar_json
 from spanline.sinks.parquet import order_report
+from spanline.sources.blobs import read_ids, read_timeline
 from spanline.sources.tables import read_table
 from spanline.storage.scratch import new_folder, stage
 
@@ -157,6 +159,29 @@ def export_link_blobs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def decode_timeline_blobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the timeline and id files, then rebuild the timeline from them as a client would."""
+    build, web = Build.read(spark, data_dir), _new_target(spark)
+    codes = encode_genres(build.timeline, build.bands, build.genres)
+    in_parallel(
+        spark,
+        lambda: blobs.write_timeline_blobs(build.timeline, codes, web / "frieze"),
+        lambda: blobs.write_id_blobs(build.timeline, web / "frieze_ids"),
+    )
+    ids = read_ids(spark, (web / "frieze_ids").folder)
+    decoded = ids.join(read_timeline(spark, (web / "frieze").folder), "i", "full")
+    return decoded.withColumn("genre_codes", show_list(F.col("genre_codes").cast("array<string>")))
+
+
+DECODE_TIMELINE_BLOBS_SQL = from_build("""
+SELECT t.* REPLACE (ifnull(t.name, '') AS name), (
+    SELECT string_agg(code, ';' ORDER BY position) FROM band_genres g
+    JOIN (SELECT genre_mbid, rank() OVER (ORDER BY genre_mbid) - 1 AS code FROM genres)
+        USING (genre_mbid)
+    WHERE g.mbid = t.mbid) AS genre_codes
+FROM timeline t""")
+
+
 def audit_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every mirrored file with its delivery's manifest."""
     return deliveries.audit_deliveries(read_table(spark, data_dir, "delivery_files"))

@@ -48,8 +48,8 @@ IDS = Layout(b"MID1", ".bin")
 
 _VERSION = (1).to_bytes(2, "little") + bytes(2)
 _COUNT_OFFSET = 8
-_HEADER_BYTES = 12
-_YEAR_BITS = 15
+HEADER_BYTES = 12
+YEAR_BITS = 15
 _ZERO_U32 = bytes(4)
 _UUID = r"^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
 
@@ -64,8 +64,8 @@ def _before_first_band(prefix: Column) -> Column:
 
 
 def _flagged_year(year: str, flag: str) -> Column:
-    top_bit = F.shiftleft(F.col(flag).cast("int"), _YEAR_BITS)
-    return unsigned(require_bits(F.col(year).cast("int"), _YEAR_BITS) + top_bit, 2)
+    top_bit = F.shiftleft(F.col(flag).cast("int"), YEAR_BITS)
+    return unsigned(require_bits(F.col(year).cast("int"), YEAR_BITS) + top_bit, 2)
 
 
 def write_timeline_blobs(
@@ -144,7 +144,7 @@ def record_count(blob: Column) -> Column:
 
 def genre_code_count(timeline_blob: Column) -> Column:
     """Return the number of genre codes that an uncompressed timeline file declares."""
-    return read_unsigned(timeline_blob, _HEADER_BYTES, 4)
+    return read_unsigned(timeline_blob, HEADER_BYTES, 4)
 
 
 def read_blobs(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:

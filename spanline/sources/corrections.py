@@ -7,6 +7,7 @@ file held in a column, so records and fields are cut by two patterns instead.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanline.errors import DataError
 from spanline.operators.frames import literal_rows
 from spanline.schemas import CORRECTION_COLUMNS, INPUT_TABLES
 
@@ -52,3 +53,11 @@ def misshapen_records(records: DataFrame) -> DataFrame:
     """Return the records with too few or too many fields, as they were written."""
     counted = records.withColumn("n_fields", F.size("fields")).drop("fields")
     return counted.where(F.col("n_fields") != len(CORRECTION_COLUMNS))
+
+
+def read_corrections(spark: SparkSession, path: str | None) -> DataFrame:
+    """Read the list that a build applies. A misshapen record fails rather than going unapplied."""
+    records = split_records(read_correction_files(spark, path))
+    if misshapen := misshapen_records(records).first():
+        raise DataError(f"{path}: record {misshapen.record_no} has {misshapen.n_fields} fields")
+    return sound_corrections(records).drop("file_id")
