@@ -17,14 +17,14 @@ def neutralisation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOSS_COUNTERS_SELECT = """
-SELECT counter, count(*) FILTER (holds) AS n_bands FROM (UNPIVOT (
+UNPIVOT (SELECT count(nullif(COLUMNS(*), false)) FROM (
     SELECT c.* EXCLUDE (mbid, y0_declared, y_end_declared),
            (y0 IS NULL AND y_first_album > y_end) IS TRUE AS first_album_after_declared_end,
            y_end IS NULL AND y_last_album IS NOT NULL AS last_album_before_declared_begin,
            y_first_album IS NOT NULL AND begin_below_min_year
                AS first_album_with_begin_below_min_year
     FROM bands JOIN cleaned c USING (mbid)
-) ON COLUMNS(*) INTO NAME counter VALUE holds) GROUP BY counter"""
+)) ON COLUMNS(*) INTO NAME counter VALUE n_bands"""
 
 NEUTRALISATION_COUNTS_SQL = from_build(LOSS_COUNTERS_SELECT)
 
@@ -166,8 +166,8 @@ GATE_THRESHOLD_SWEEP_SQL = from_build("""
 , judged AS (
     SELECT drop_limit, min_credits, genre_mbid, n_bands,
            (multi_artist_drop_pct >= drop_limit AND n_candidate_credits >= min_credits) IS TRUE AS cut
-    FROM genres, unnest([30, 40, 50, 60, 70, 80, 90]) AS a(drop_limit),
-         unnest([1, 50, 200, 1000, 10000]) AS b(min_credits)
+    FROM unnest([30, 40, 50, 60, 70, 80, 90]) AS a(drop_limit)
+    CROSS JOIN unnest([1, 50, 200, 1000, 10000]) AS b(min_credits) LEFT JOIN genres ON true
 ), lost AS (
     SELECT drop_limit, min_credits, mbid
     FROM judged JOIN (SELECT DISTINCT mbid, genre_mbid FROM group_years) USING (genre_mbid)

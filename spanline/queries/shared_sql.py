@@ -205,11 +205,9 @@ triaged AS (
         if(status IN ('noise', 'malformed'), NULL, doc ->> '/id') AS mbid
     FROM feed_records
 ),
+usable AS (SELECT * FROM triaged WHERE status IN ('kept', 'dropped', 'deleted')),
 winners AS (
-    SELECT *, count(*) OVER (PARTITION BY entity, mbid) AS n_updates
-    FROM triaged WHERE status IN ('kept', 'dropped', 'deleted')
-    QUALIFY row_number() OVER (
-        PARTITION BY entity, mbid ORDER BY changed_at DESC, update_id DESC) = 1
+    SELECT DISTINCT ON (is_artist, mbid) * FROM usable ORDER BY changed_at DESC, update_id DESC
 )"""
 
 UPSERTED = """
