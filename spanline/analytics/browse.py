@@ -9,7 +9,7 @@ from spanline.operators.skew import lookup
 from spanline.params import BuildParams
 from spanline.storage.scratch import stage
 
-_ANCHOR_LENGTH = 3
+_ANCHOR_BYTES = 4
 
 
 def top_bands_in_window(
@@ -17,8 +17,9 @@ def top_bands_in_window(
 ) -> DataFrame:
     """Rank the bands alive in every window of ``width`` years by album count, and keep the top.
 
-    Bands alive in the same windows compete everywhere, so only the top of each such range can
-    ever be shown. Cutting to those first bounds what is expanded into windows, at any scale.
+    Bands alive in the same range of windows compete in all of them, so only the top of each
+    range can ever be shown. Ranges are first cut at multiples of ``width``, which leaves few
+    distinct ones. What is expanded into windows is thus bounded, at any scale.
     """
     ranges = timeline.select(
         "i",
@@ -27,13 +28,18 @@ def top_bands_in_window(
         F.greatest(F.col("y0") - (width - 1), F.lit(params.min_year)).alias("first"),
         F.least(F.col("y1"), F.lit(params.dump_year - (width - 1))).alias("last"),
     ).where("first <= last")
+    cut = ranges.selectExpr(
+        "*", f"explode(sequence(first - first % {width}, last, {width})) AS block"
+    ).withColumns(
+        {"first": F.greatest("first", "block"), "last": F.least("last", F.col("block") + width - 1)}
+    )
     each_window = F.explode(F.sequence("first", "last"))
 
     def top_of(bands: DataFrame, *group: str) -> DataFrame:
-        ranking = Window.partitionBy(*group).orderBy(F.desc("n_albums"), "i")
-        return bands.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= n_shown)
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("n_albums"), "i"))
+        return bands.withColumn("rank", rank).where(F.col("rank") <= n_shown)
 
-    shown = top_of(top_of(ranges, "first", "last").withColumn("y_from", each_window), "y_from")
+    shown = top_of(top_of(cut, "first", "last").withColumn("y_from", each_window), "y_from")
     hidden = (
         ranges.groupBy("first", "last")
         .count()
@@ -41,30 +47,30 @@ def top_bands_in_window(
         .groupBy("y_from")
         .agg(F.greatest(F.sum("count") - n_shown, F.lit(0)).alias("n_hidden"))
     )
-    return shown.join(hidden, "y_from").select("y_from", "rank", "i", "mbid", "n_albums", "n_hidden")
+    return shown.select("y_from", "rank", "i", "mbid", "n_albums").join(hidden, "y_from")
 
 
 def search_names(timeline: DataFrame, terms: DataFrame) -> DataFrame:
     """Return ``term_id`` and the timeline row of each band whose name contains a term.
 
     Case and accents are ignored and no character is a wildcard. Terms meet names in an
-    equi-join of a term's first three characters with the name's distinct fragments of up to
-    three; every such match is then verified on the whole texts.
+    equi-join on an anchor: a term's first four bytes, or its first byte if it is shorter,
+    against those at every position of a name. Each match is then verified on the whole term.
     """
-    needles = terms.select("term_id", once(fold("term")).alias("needle"))
-    needles = needles.withColumn("needle", F.trim("needle")).where("needle != ''")
-    anchored = stage(needles.withColumn("anchor", F.substring("needle", 1, _ANCHOR_LENGTH)), "terms")
-    fragments = F.concat(
-        *(
-            F.regexp_extract_all("haystack", F.lit(rf"(?s)(?=(.{{{length}}}))."))
-            for length in range(1, _ANCHOR_LENGTH + 1)
-        )
+    needles = terms.select("term_id", once(F.trim(fold("term")).cast("binary")).alias("needle"))
+    anchored = needles.where("length(needle) > 0").selectExpr(
+        "*", f"substr(needle, 1, if(length(needle) < {_ANCHOR_BYTES}, 1, {_ANCHOR_BYTES})) AS anchor"
     )
-    names = timeline.select("*", once(fold("name")).alias("haystack")).withColumn(
-        "anchor", F.explode(F.array_distinct(fragments))
+    fragments = (
+        timeline.select("*", once(fold("name").cast("binary")).alias("haystack"))
+        .where("length(haystack) > 0")
+        .selectExpr("*", "explode(sequence(1, length(haystack))) AS start")
+        .selectExpr("*", f"explode(array(1, {_ANCHOR_BYTES})) AS n_bytes")
+        .selectExpr("*", "substr(haystack, start, n_bytes) AS anchor")
     )
-    matches = lookup(names, anchored, "anchor").where(F.contains("haystack", "needle"))
-    return matches.select("term_id", *timeline.columns)
+    candidates = lookup(fragments, stage(anchored, "terms"), "anchor")
+    matches = candidates.where("substr(haystack, start, length(needle)) = needle")
+    return matches.select("term_id", *timeline.columns).distinct()
 
 
 def homonyms(timeline: DataFrame) -> DataFrame:

@@ -128,7 +128,7 @@ def families(timeline: DataFrame, seats: DataFrame) -> DataFrame:
     A career of two or more years connects all its bands, so one edge per seat is enough.
     """
     edges = career_levels(seats).selectExpr("first_band AS a", "band AS b").where("a != b")
-    components = connected_components(stage(edges.distinct(), "edges"))
+    components = connected_components(edges)
     totals = components.groupBy("component").agg(
         F.min("node").alias("family_i"), F.count("*").alias("family_size")
     )

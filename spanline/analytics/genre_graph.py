@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanline.operators.genres import genre_vocabulary
 from spanline.operators.graphs import climb
 from spanline.operators.indexing import with_row_index
 from spanline.operators.skew import lookup
@@ -88,12 +89,7 @@ def genre_display_order(bands: DataFrame) -> DataFrame:
     behind it. Every tie is broken by id, so the order is total and reproducible.
     """
     bands = stage(bands.select("genres").where("size(genres) > 0"), "genre-lists")
-    vocabulary = (
-        bands.select(F.inline("genres"))
-        .groupBy(F.col("mbid").alias("genre"))
-        .agg(F.count("*").alias("n_bands"), F.min("name").alias("name"))
-    )
-    vocabulary = stage(vocabulary, "vocabulary")
+    vocabulary = stage(genre_vocabulary(bands).withColumnRenamed("genre_mbid", "genre"), "genres")
     arcs = _both_ways(genre_cooccurrence(bands, min_bands=1), vocabulary.drop("name"))
     anchors = (
         arcs.where("other_size > size OR other_size = size AND other < genre")

@@ -43,7 +43,7 @@ def lifespan_quantiles(
     row = ["genre_mbid", "y_end_source"]
     ended = bands.where(is_dated_group() & F.isnotnull("y_end"))
     histogram = (
-        band_genres(ended, "y_end_source", F.expr("y_end - y0 + 1 AS lifespan"))
+        band_genres(ended, "y_end_source", "y_end - y0 + 1 AS lifespan")
         .groupBy(*row, "lifespan")
         .count()
         .join(genres.where("density_eligible"), "genre_mbid", "left_semi")

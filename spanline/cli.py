@@ -31,6 +31,7 @@ from spanline.sources.checksums import read_checksum_file
 from spanline.sources.corrections import read_corrections
 from spanline.sources.tables import read_table, stream_table
 from spanline.storage import files
+from spanline.storage.scratch import scratch_scope
 from spanline.storage.store import TableStore
 from spanline.streaming.feed import keep_catalogue_current
 from spanline.streaming.sink import drain
@@ -199,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+@scratch_scope()
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)

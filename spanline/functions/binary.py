@@ -11,21 +11,14 @@ from pyspark.sql import functions as F
 def require_bits(value: Column, n_bits: int) -> Column:
     """Pass ``value`` through, failing the job unless it is an unsigned integer of ``n_bits``."""
     message = F.format_string(f"%s does not fit in {n_bits} unsigned bits", value)
-    return F.when(value.between(0, 2**n_bits - 1), value).otherwise(F.raise_error(message))
-
-
-def unsigned_hex(value: Column, n_bytes: int) -> Column:
-    """Return the hex digits of ``value`` as a little-endian integer of ``n_bytes``."""
-    big_endian = F.lpad(F.hex(require_bits(value, 8 * n_bytes)), 2 * n_bytes, "0")
-    if n_bytes == 1:
-        return big_endian
-    reversed_pairs = "".join(f"${pair}" for pair in range(n_bytes, 0, -1))
-    return F.regexp_replace(big_endian, "(..)" * n_bytes, reversed_pairs)
+    fits = F.shiftright(value.cast("bigint"), n_bits) == 0
+    return F.when(fits, value).otherwise(F.raise_error(message))
 
 
 def unsigned(value: Column, n_bytes: int) -> Column:
     """Encode ``value`` in ``n_bytes``, little-endian. A value that does not fit fails the job."""
-    return F.unhex(unsigned_hex(value, n_bytes))
+    big_endian = F.unhex(F.lpad(F.hex(require_bits(value, 8 * n_bytes)), 2 * n_bytes, "0"))
+    return F.concat(*(F.substring(big_endian, k, 1) for k in range(n_bytes, 0, -1)))
 
 
 def read_unsigned(data: Column, offset: Column | int, n_bytes: int) -> Column:

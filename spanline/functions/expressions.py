@@ -1,14 +1,20 @@
 """Small helpers that shape how an expression is evaluated or compared."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Return ``body(value)``, evaluating ``value`` once however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
+def sql_list(texts: Sequence[str]) -> str:
+    """Return texts as the SQL list that follows ``IN``."""
+    escaped = (text.replace("\\", "\\\\").replace("'", "\\'") for text in texts)
+    return "('" + "', '".join(escaped) + "')"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """Return SQL for ``body`` in which ``name`` stands for ``value``, evaluated only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def once(value: Column) -> Column:

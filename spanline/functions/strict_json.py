@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spanline.functions.expressions import let
-
 STRICT_DIALECT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -29,7 +27,8 @@ def parse_object(text: Column, fields: str, *, control_characters: bool = False)
         whole = parsed["error"].isNull() & parsed["closed"] & (F.size(parsed["values"]) == 1)
         return F.when(whole, parsed["values"][0])
 
-    return let(envelope, only_value)
+    # As the argument of a lambda, the envelope is parsed once however often it is used.
+    return F.transform(F.array(envelope), only_value)[0]
 
 
 def json_type_in(value: Column, *types: str) -> Column:

@@ -31,7 +31,6 @@ BAND_COLUMNS = (
     "y_end_source",
     "y_presence_end",
 )
-_CREDIT_COUNTS = ("n_albums", "n_shared_credits")
 
 
 def band_profiles(
@@ -45,12 +44,14 @@ def band_profiles(
     """
     if corrections is not None:
         artists = apply_corrections(artists, corrections)
-    active = artists.join(artist_activity(credits), "mbid", "left").fillna(0, list(_CREDIT_COUNTS))
-    return resolve_lifespan(clean_dates(active, params), params).select(
+    active = sort_genres(artists).join(artist_activity(credits), "mbid", "left")
+    return resolve_lifespan(clean_dates(active, params), params).selectExpr(
         *BAND_COLUMNS,
-        sort_genres("genres").alias("genres"),
+        "genres",
         "members",
-        *_CREDIT_COUNTS,
+        "coalesce(n_albums, 0) AS n_albums",
+        "coalesce(n_albums + n_shared_credits, 0) AS n_credits",
+        "coalesce(n_shared_credits, 0) AS n_shared_credits",
         *DATE_ANOMALIES,
         *REFUSED_INFERENCES,
     )

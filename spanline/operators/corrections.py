@@ -13,16 +13,13 @@ def apply_corrections(artists: DataFrame, corrections: DataFrame) -> DataFrame:
     Values are applied unread, so a bad correction is neutralised like any bad date, and a null
     erases the date. Of several corrections to one cell the greatest wins; the checks report them.
     """
-    values, flags = [], []
-    for field in CORRECTABLE:
-        applies = F.col("field") == field
-        values.append(F.max(F.when(applies, F.col("value"))).alias(f"{field}_value"))
-        flags.append(F.bool_or(applies).alias(f"{field}_corrected"))
-    merged = artists.join(corrections.groupBy("mbid").agg(*values, *flags), "mbid", "left")
-
+    # A struct tells a correction to null from no correction.
+    fixes = corrections.groupBy("mbid").agg(
+        *(F.expr(f"max(struct(value)) FILTER (WHERE field = '{f}') AS {f}_fix") for f in CORRECTABLE)
+    )
     columns = {}
     for field, date in CORRECTABLE.items():
-        corrected = F.coalesce(f"{field}_corrected", F.lit(False))
-        columns[date] = F.when(corrected, F.col(f"{field}_value")).otherwise(F.col(date))
-        columns[f"{field}_corrected"] = corrected
-    return merged.withColumns(columns).drop(*(f"{field}_value" for field in CORRECTABLE))
+        columns[date] = F.expr(f"if({field}_fix IS NULL, {date}, {field}_fix.value)")
+        columns[f"{field}_corrected"] = F.expr(f"{field}_fix IS NOT NULL")
+    corrected = artists.join(fixes, "mbid", "left").withColumns(columns)
+    return corrected.drop(*(f"{field}_fix" for field in CORRECTABLE))

@@ -4,10 +4,11 @@ The single-credit rule drops releases that credit several artists. Where that is
 evidence of activity is lost, so such genres stay in the vocabulary but out of the density.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanline.functions.expressions import let
+from spanline.operators.frames import union_all
 from spanline.operators.lifespan import is_dated_group
 from spanline.params import BuildParams
 
@@ -15,28 +16,16 @@ SPAN_KEY = ("genre_mbid", "y_from", "y_to")
 SPAN_MEASURES = ("n_bands", "n_credits", "n_shared_credits")
 
 
-def sort_genres(genres: Column | str) -> Column:
-    """Order a genre list by votes descending, then name, then id, with nulls last.
+def sort_genres(artists: DataFrame) -> DataFrame:
+    """Order each ``genres`` list by votes descending, then name, then id, with nulls last.
 
     Entries without an id are dropped, and of a repeated id only the best entry stays.
     """
-
-    def with_rank(genre: Column) -> Column:
-        rank = F.struct(
-            genre["votes"].isNull().alias("unvoted"),
-            (-genre["votes"].cast("bigint")).alias("fewer_votes"),
-            genre["name"].isNull().alias("unnamed"),
-            genre["name"].alias("name"),
-            genre.alias("genre"),
-        )
-        return F.struct(genre["mbid"].alias("mbid"), rank.alias("rank"))
-
-    def best_of_each_id(entries: Column) -> Column:
-        return F.filter(entries, lambda e, k: ~e["mbid"].eqNullSafe(F.get(entries, k - 1)["mbid"]))
-
-    identified = F.filter(genres, lambda genre: genre["mbid"].isNotNull())
-    by_id = F.sort_array(F.transform(identified, with_rank))
-    return F.coalesce(F.sort_array(let(by_id, best_of_each_id)["rank"])["genre"], F.array())
+    rank = "struct(g.votes IS NULL, -bigint(g.votes), g.name IS NULL, g.name, g AS genre)"
+    by_id = f"sort_array(transform(genres, g -> struct(g.mbid AS id, {rank} AS rank)))"
+    firsts = "filter(by_id, (e, k) -> e.id IS NOT NULL AND NOT e.id <=> get(by_id, k - 1).id)"
+    ordered = let("by_id", by_id, f"sort_array({firsts}.rank).genre")
+    return artists.withColumn("genres", F.expr(f"if(size(genres) > 0, {ordered}, array())"))
 
 
 def top_genre_id() -> Column:
@@ -44,47 +33,40 @@ def top_genre_id() -> Column:
     return F.get("genres", 0)["mbid"]
 
 
-def band_genres(bands: DataFrame, *columns: Column | str) -> DataFrame:
-    """Return one row per band and genre: ``columns`` and ``genre_mbid``."""
-    return bands.select(*columns, F.explode("genres.mbid").alias("genre_mbid"))
-
+def band_genres(bands: DataFrame, *columns: str) -> DataFrame:
+    """Return one row per band and genre: the SQL ``columns`` and ``genre_mbid``."""
+    # From an inner explode, Catalyst would infer a filter that sorts every list a second time.
+    listed = bands.selectExpr(*columns, "explode_outer(genres.mbid) AS genre_mbid")
+    return listed.where("genre_mbid IS NOT NULL")
 
-def _drop_pct(n_shared_credits: Column, n_credits: Column) -> Column:
-    return F.round(F.try_divide(n_shared_credits * 100.0, n_credits), 1)
 
-
-def _is_eligible(drop_pct: Column, n_credits: Column, params: BuildParams) -> Column:
-    unreliable = (drop_pct >= params.multi_artist_drop_limit) & (
-        n_credits >= params.min_candidate_credits
+def _with_gate(measured: DataFrame, params: BuildParams) -> DataFrame:
+    """Judge each row's genre by its total ``n_credits`` and ``n_shared_credits``."""
+    rate = "round(try_divide(100D * n_shared_credits, n_credits), 1)"
+    unreliable = (
+        f"{rate} >= {params.multi_artist_drop_limit}D"
+        f" AND n_credits >= {params.min_candidate_credits}"
+    )
+    return measured.selectExpr(
+        "*", f"{rate} AS multi_artist_drop_pct", f"({unreliable}) IS NOT TRUE AS density_eligible"
     )
-    return ~F.coalesce(unreliable, F.lit(False))
 
 
-def _genre_measures() -> list[Column]:
-    return [
-        F.count("*").alias("n_bands"),
-        F.sum(F.col("n_albums") + F.col("n_shared_credits")).alias("n_credits"),
-        F.sum("n_shared_credits").alias("n_shared_credits"),
-    ]
+def genre_vocabulary(bands: DataFrame, *amounts: str) -> DataFrame:
+    """Return each listed genre's least spelling, its ``n_bands`` and the sums of ``amounts``."""
+    listed = bands.selectExpr(*amounts, "1 AS n_bands", "inline_outer(genres)")
+    sums = [F.expr(f"sum({name}) AS {name}") for name in ("n_bands", *amounts)]
+    spellings = listed.where("mbid IS NOT NULL").groupBy("mbid", "name").agg(*sums)
+    # Spellings are merged in a second step, which keeps the large one a hash aggregate.
+    merged = spellings.groupBy("mbid").agg(F.min("name").alias("name"), *sums)
+    return merged.withColumnRenamed("mbid", "genre_mbid")
 
 
 def build_genres(profiles: DataFrame, params: BuildParams) -> DataFrame:
     """Return the vocabulary of all bands, with each genre's loss rate and eligibility."""
-    listed = profiles.select("n_albums", "n_shared_credits", F.inline("genres"))
-    genres = listed.groupBy(F.col("mbid").alias("genre_mbid"), "name").agg(*_genre_measures())
-    # Spellings are merged in a second step, which keeps the large one a hash aggregate.
-    merged = genres.groupBy("genre_mbid").agg(
-        F.min("name").alias("name"), *(F.sum(name).alias(name) for name in SPAN_MEASURES)
-    )
-    drop_pct = _drop_pct(F.col("n_shared_credits"), F.col("n_credits"))
-    return merged.select(
-        "genre_mbid",
-        "name",
-        "n_bands",
-        F.col("n_credits").alias("n_candidate_credits"),
-        drop_pct.alias("multi_artist_drop_pct"),
-        _is_eligible(drop_pct, F.col("n_credits"), params).alias("density_eligible"),
-    )
+    vocabulary = genre_vocabulary(profiles, "n_credits", "n_shared_credits")
+    gated = _with_gate(vocabulary, params).drop("n_shared_credits")
+    return gated.withColumnRenamed("n_credits", "n_candidate_credits")
 
 
 def exclusion_counts(genres: DataFrame) -> DataFrame:
@@ -95,6 +77,10 @@ def exclusion_counts(genres: DataFrame) -> DataFrame:
     )
 
 
+def _summed(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy(*SPAN_KEY).agg(*(F.expr(f"sum({m}) AS {m}") for m in SPAN_MEASURES))
+
+
 def genre_spans(profiles: DataFrame) -> DataFrame:
     """Tally bands and their credits by genre and span of years.
 
@@ -102,23 +88,21 @@ def genre_spans(profiles: DataFrame) -> DataFrame:
     gate. The tallies are additive, and a genre has at most one row per pair of years however
     many bands carry it.
     """
-    counted = is_dated_group()
     listed = band_genres(
-        profiles,
-        F.when(counted, F.col("y0")).alias("y_from"),
-        F.when(counted, F.col("y_presence_end")).alias("y_to"),
-        "n_albums",
+        profiles.withColumn("counted", is_dated_group()),
+        "if(counted, y0, NULL) AS y_from",
+        "if(counted, y_presence_end, NULL) AS y_to",
+        "1 AS n_bands",
+        "n_credits",
         "n_shared_credits",
     )
-    return listed.groupBy(*SPAN_KEY).agg(*_genre_measures())
+    return _summed(listed)
 
 
 def shift_spans(spans: DataFrame, leaving: DataFrame, entering: DataFrame) -> DataFrame:
     """Return the tallies of :func:`genre_spans` after some band profiles left and others came."""
     withdrawn = genre_spans(leaving).withColumns({m: -F.col(m) for m in SPAN_MEASURES})
-    signed = spans.unionByName(withdrawn).unionByName(genre_spans(entering))
-    summed = signed.groupBy(*SPAN_KEY).agg(*(F.sum(m).alias(m) for m in SPAN_MEASURES))
-    return summed.where("n_bands > 0")
+    return _summed(union_all([spans, withdrawn, genre_spans(entering)])).where("n_bands > 0")
 
 
 def genre_density(spans: DataFrame, params: BuildParams) -> DataFrame:
@@ -127,13 +111,16 @@ def genre_density(spans: DataFrame, params: BuildParams) -> DataFrame:
     Only tallies are expanded into years, never bands, and the gate is applied from the same
     tallies, so the bands are read once and nothing is joined.
     """
-    genre = Window.partitionBy("genre_mbid")
-    n_credits = F.sum("n_credits").over(genre)
-    drop_pct = _drop_pct(F.sum("n_shared_credits").over(genre), n_credits)
+    with_totals = spans.selectExpr(
+        *SPAN_KEY,
+        "n_bands",
+        "sum(n_credits) OVER (PARTITION BY genre_mbid) AS n_credits",
+        "sum(n_shared_credits) OVER (PARTITION BY genre_mbid) AS n_shared_credits",
+    )
     return (
-        spans.withColumn("eligible", _is_eligible(drop_pct, n_credits, params))
-        .where("eligible AND y_from <= y_to")
-        .select("genre_mbid", F.explode(F.sequence("y_from", "y_to")).alias("year"), "n_bands")
-        .groupBy("genre_mbid", F.col("year").cast("bigint").alias("year"))
+        _with_gate(with_totals, params)
+        .where("density_eligible AND y_from <= y_to")
+        .selectExpr("genre_mbid", "explode(sequence(bigint(y_from), y_to)) AS year", "n_bands")
+        .groupBy("genre_mbid", "year")
         .agg(F.sum("n_bands").alias("present"))
     )

@@ -3,14 +3,20 @@
 Every pass is staged, so plans stay short and a lost executor costs at most one pass.
 """
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import batched, count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanline.operators.skew import lookup
 from spanline.storage.scratch import stage
 
+# With Arrow's default batch size, a task holds two million edges at a time.
+_BATCHES_PER_BLOCK = 200
+
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     renamed = merges.selectExpr(f"node AS {column}", "component AS merged_into")
@@ -18,21 +24,44 @@ def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     return relabelled.withColumn(column, F.coalesce("merged_into", column)).select(rows.columns)
 
 
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each block of edges by edges from every node to the lowest-ranked one it reaches."""
+    for block in batched(batches, _BATCHES_PER_BLOCK):
+        edges = pa.Table.from_batches(block)
+        ends = np.concatenate([edges["a"], edges["b"]])
+        nodes, first_seen, end_index = np.unique(ends, return_index=True, return_inverse=True)
+        ranks = np.concatenate([edges["rank_a"], edges["rank_b"]])[first_seen]
+        by_rank = np.argsort(ranks, kind="stable")
+        a, b = np.argsort(by_rank)[end_index].reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        nodes, ranks = nodes[by_rank], ranks[by_rank]
+        yield pa.record_batch({"a": nodes, "b": nodes[root], "rank_b": ranks[root]})
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Return each ``node`` of the edges ``a``-``b`` and a node that names its ``component``.
+    """Return each ``node`` of the bigint edges ``a``-``b`` and a node that names its ``component``.
 
-    Each pass merges every node into the neighbour, or itself, with the lowest hash. That
-    removes a constant share of the nodes whatever the graph's diameter (randomised contraction;
-    Bögeholz, Brand and Todor, 2020). It ends when no edge is left.
+    Each pass ranks the nodes by a hash and merges every node into the lowest one it reaches
+    within a block of edges. That is at least its lowest neighbour, so a constant share of the
+    nodes goes whatever the graph's diameter (randomised contraction; Bögeholz, Brand and Todor,
+    2020). It ends when no edge is left.
     """
     passes = []
     for salt in count():
-        lowest = F.least(*(F.struct(F.xxhash64(end, F.lit(salt)), F.col(end).alias("id")) for end in "ab"))
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("lowest"))
-        merges = stage(ends.groupBy("node").agg(F.min("lowest")["id"].alias("component")), "merges")
+        ranked = edges.hint("rebalance", "a").selectExpr(
+            "a", "b", f"xxhash64(a, {salt}) AS rank_a", f"xxhash64(b, {salt}) AS rank_b"
+        )
+        stars = stage(ranked.mapInArrow(_stars, "a bigint, b bigint, rank_b bigint"), "stars")
+        lowest = F.min_by("b", "rank_b").alias("component")
+        merges = stage(stars.groupBy(F.col("a").alias("node")).agg(lowest), "merges")
         passes.append(merges)
-        between = _relabel(_relabel(edges, "a", merges), "b", merges).where("a != b")
-        edges = stage(between.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
+        between = _relabel(_relabel(stars.select("a", "b"), "a", merges), "b", merges)
+        ordered = between.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        edges = stage(ordered.distinct(), "edges")
         if edges.isEmpty():
             break
 

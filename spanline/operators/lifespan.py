@@ -64,25 +64,24 @@ def resolve_lifespan(bands: DataFrame, params: BuildParams) -> DataFrame:
     year stands in for a missing declared one unless a flag of ``REFUSED_INFERENCES`` holds;
     those flags are added too. A band whose end is unknown is present in its first year only.
     """
-    flagged = bands.selectExpr(
-        "*", *(f"({rule}) IS TRUE AS {flag}" for flag, rule in REFUSED_INFERENCES.items())
-    )
-    start_refused = F.expr(
-        "first_album_after_declared_end OR first_album_with_begin_below_min_year"
-    )
-    end_refused = F.col("last_album_before_declared_begin")
-
-    def edge(name: str, fallback: str, refused: Column) -> dict[str, Column]:
-        declared = F.col(f"{name}_declared")
-        inferred = F.when(~refused, F.col(f"y_{fallback}"))
-        source = F.when(declared.isNotNull(), "declared").when(inferred.isNotNull(), fallback)
-        return {name: F.coalesce(declared, inferred), f"{name}_source": source}
 
-    resolved = flagged.withColumns(
-        edge("y0", "first_album", start_refused) | edge("y_end", "last_album", end_refused)
+    def edge(name: str, fallback: str, refused: str) -> list[str]:
+        inferred = f"if({refused}, NULL, y_{fallback})"
+        return [
+            f"coalesce({name}_declared, {inferred}) AS {name}",
+            f"CASE WHEN {name}_declared IS NOT NULL THEN 'declared'"
+            f" WHEN {inferred} IS NOT NULL THEN '{fallback}' END AS {name}_source",
+        ]
+
+    flags = (f"({rule}) IS TRUE AS {flag}" for flag, rule in REFUSED_INFERENCES.items())
+    start_refused = "first_album_after_declared_end OR first_album_with_begin_below_min_year"
+    resolved = bands.selectExpr("*", *flags).selectExpr(
+        "*",
+        *edge("y0", "first_album", start_refused),
+        *edge("y_end", "last_album", "last_album_before_declared_begin"),
     )
-    last_present = F.least(F.coalesce("y_end", "y0"), F.lit(params.dump_year))
-    return resolved.withColumn("y_presence_end", F.when(F.isnotnull("y0"), last_present))
+    last_present = f"least(coalesce(y_end, y0), {params.dump_year})"
+    return resolved.selectExpr("*", f"if(y0 IS NULL, NULL, {last_present}) AS y_presence_end")
 
 
 def presence(bands: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanline.functions.dates import year_of
+from spanline.functions.expressions import sql_list
 from spanline.operators.skew import lookup
 from spanline.params import ALBUM_SECONDARY_TYPES, BuildParams
 
@@ -14,15 +15,14 @@ def describe_releases(releases: DataFrame, params: BuildParams) -> DataFrame:
     These are the year ``y``, whether it is ``in_window``, whether there is an ``extra_type``
     such as Live, and the distinct non-null ``credits``.
     """
-    year = year_of("release_date")
-    extra_type = F.exists("secondary", lambda kind: ~kind.isin(*ALBUM_SECONDARY_TYPES))
-    return releases.withColumns(
-        {
-            "y": year,
-            "in_window": F.coalesce(year.between(params.min_year, params.dump_year), F.lit(False)),
-            "extra_type": F.coalesce(extra_type, F.lit(False)),
-            "credits": F.coalesce(F.array_except("artists", F.array(F.lit(None))), F.array()),
-        }
+    # Most releases have no secondary type and one credit; those skip the set operations.
+    other_types = f"array_except(secondary, array{sql_list(ALBUM_SECONDARY_TYPES)})"
+    distinct = "coalesce(array_except(artists, array(NULL)), array())"
+    return releases.withColumn("y", year_of("release_date")).selectExpr(
+        "*",
+        f"(y >= {params.min_year} AND y <= {params.dump_year}) IS TRUE AS in_window",
+        f"if(size(secondary) > 0, array_max({other_types}) IS NOT NULL, false) AS extra_type",
+        f"if(size(artists) = 1 AND get(artists, 0) IS NOT NULL, artists, {distinct}) AS credits",
     )
 
 
@@ -32,19 +32,19 @@ def candidate_releases(releases: DataFrame, params: BuildParams) -> DataFrame:
     ``multi`` says that a candidate has several credits, whether or not they are bands.
     """
     candidates = describe_releases(releases, params).where("in_window AND NOT extra_type")
-    return candidates.select(
-        F.col("mbid").alias("rg_mbid"),
+    return candidates.selectExpr(
+        "mbid AS rg_mbid",
         "title",
         "y",
-        F.coalesce(F.array_contains("secondary", "Soundtrack"), F.lit(False)).alias("soundtrack"),
+        "array_contains(secondary, 'Soundtrack') IS TRUE AS soundtrack",
         "credits",
-        (F.size("credits") > 1).alias("multi"),
+        "size(credits) > 1 AS multi",
     )
 
 
 def candidate_credits(candidates: DataFrame) -> DataFrame:
     """Return one row per candidate and credited artist: ``mbid``, ``y`` and ``multi``."""
-    return candidates.select(F.explode("credits").alias("mbid"), "y", "multi")
+    return candidates.selectExpr("explode(credits) AS mbid", "y", "multi")
 
 
 def artist_activity(credits: DataFrame) -> DataFrame:
@@ -52,18 +52,17 @@ def artist_activity(credits: DataFrame) -> DataFrame:
 
     Aggregating before any join leaves one row even of an artist credited on most releases.
     """
-    album_year = F.when(~F.col("multi"), F.col("y"))
     return credits.groupBy("mbid").agg(
-        F.min(album_year).alias("y_first_album"),
-        F.max(album_year).alias("y_last_album"),
-        F.count(album_year).alias("n_albums"),
-        F.count_if("multi").alias("n_shared_credits"),
+        F.expr("min(y) FILTER (WHERE NOT multi) AS y_first_album"),
+        F.expr("max(y) FILTER (WHERE NOT multi) AS y_last_album"),
+        F.expr("count_if(NOT multi) AS n_albums"),
+        F.expr("count_if(multi) AS n_shared_credits"),
     )
 
 
 def build_albums(candidates: DataFrame, bands: DataFrame) -> DataFrame:
     """Attach each candidate with a single credit to that band, whatever the band's own dates."""
-    single = candidates.where("size(credits) = 1").select(
-        F.get("credits", 0).alias("band_mbid"), "rg_mbid", "title", "y", "soundtrack"
+    single = candidates.where("size(credits) = 1").selectExpr(
+        "get(credits, 0) AS band_mbid", "rg_mbid", "title", "y", "soundtrack"
     )
-    return lookup(single, bands.select(F.col("mbid").alias("band_mbid")), "band_mbid", "left_semi")
+    return lookup(single, bands.selectExpr("mbid AS band_mbid"), "band_mbid", "left_semi")

@@ -6,19 +6,20 @@ column, in which case none is chosen; ``bad_type`` for an artist that is no band
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanline.functions.expressions import sql_list
 from spanline.operators.skew import lookup
 
 ACCEPTED = "accepted"
 
 
-def _status(conflicting: Column, types: Sequence[str] | None) -> Column:
-    status = F.when(F.isnull("mbid"), "no_id").when(conflicting, "conflict")
-    if types is not None:
-        status = status.when(F.isnull("type") | ~F.col("type").isin(*types), "bad_type")
-    return status.otherwise(ACCEPTED).alias("status")
+def _status(conflicting: str, types: Sequence[str] | None) -> str:
+    wanted = "true" if types is None else f"type IN {sql_list(types)}"
+    return f"""
+        CASE WHEN mbid IS NULL THEN 'no_id' WHEN {conflicting} THEN 'conflict'
+             WHEN {wanted} THEN '{ACCEPTED}' ELSE 'bad_type' END AS status"""
 
 
 def screen(raw: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
@@ -27,14 +28,14 @@ def screen(raw: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
     An id's rows are all equal exactly when its least and its greatest row are. Both aggregates
     combine map-side, so an id with any number of copies or rivals shuffles two rows per task.
     """
-    row = F.struct(*(name for name in raw.columns if name != "mbid"))
+    row = F.expr("struct(* EXCEPT (mbid))")
     extremes = (
         raw.where("mbid IS NOT NULL")
         .groupBy("mbid")
         .agg(F.min(row).alias("least"), F.max(row).alias("greatest"))
-        .select("mbid", "least.*", F.expr("least != greatest").alias("conflicting"))
+        .selectExpr("mbid", "least.*", "least != greatest AS conflicting")
     )
-    return extremes.select(*raw.columns, _status(F.col("conflicting"), types))
+    return extremes.selectExpr("* EXCEPT (conflicting)", _status("conflicting", types))
 
 
 def accepted_rows(screened: DataFrame) -> DataFrame:
@@ -56,4 +57,4 @@ def screening_report(raw: DataFrame, types: Sequence[str] | None = None) -> Data
     if types is not None:
         measures.append(F.min("type").alias("type"))
     per_id = versions.groupBy("mbid").agg(*measures)
-    return per_id.select("mbid", _status(F.col("n_versions") > 1, types), "n_rows", "n_versions")
+    return per_id.selectExpr("mbid", _status("n_versions > 1", types), "n_rows", "n_versions")

@@ -31,7 +31,7 @@ def _heavy_keys(rows: DataFrame, key: Sequence[str], rows_per_slice: int) -> Dat
 
 def _with_slice_count(rows: DataFrame, key: Sequence[str], heavy: DataFrame) -> DataFrame:
     hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*key))
-    return hashed.join(F.broadcast(heavy), _KEY_HASH, "left").fillna({_N_SLICES: 1}).drop(_KEY_HASH)
+    return hashed.join(F.broadcast(heavy), _KEY_HASH, "left").fillna({_N_SLICES: 1})
 
 
 def one_slice(row_id: Sequence[str], n_slices: str) -> Column:
@@ -55,9 +55,10 @@ def lookup(
     """Join ``facts``, whose keys may be heavily skewed, to a ``table`` with few rows per key.
 
     A table within the broadcast threshold is joined directly and the facts are not shuffled.
-    Beyond it, the facts of each heavy key are salted into slices by their other columns, and
-    only those keys' table rows are repeated. ``facts`` is then read twice. ``how`` is ``inner``,
-    ``left``, ``left_semi`` or ``left_anti``.
+    Beyond it, the facts of each heavy key are salted into slices and only those keys' table rows
+    are repeated; ``facts`` is then read twice. The salt is the input partition, which spreads
+    even identical rows and is the same when a task is retried. ``how`` is ``inner``, ``left``,
+    ``left_semi`` or ``left_anti``.
     """
     key = [key] if isinstance(key, str) else list(key)
     if how in ("left_semi", "left_anti"):
@@ -65,9 +66,8 @@ def lookup(
     if fits_broadcast(table):
         return facts.join(table, key, how)
     heavy = _heavy_keys(facts, key, rows_per_slice)
-    salted = _with_slice_count(facts, key, heavy).select(
-        *facts.columns, one_slice(facts.columns, _N_SLICES).alias(_SLICE)
-    )
+    salt = F.pmod(F.spark_partition_id(), F.col(_N_SLICES)).alias(_SLICE)
+    salted = _with_slice_count(facts, key, heavy).select(*facts.columns, salt)
     repeated = _with_slice_count(table, key, heavy).select(
         *table.columns, every_slice(_N_SLICES).alias(_SLICE)
     )

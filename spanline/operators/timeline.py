@@ -16,11 +16,11 @@ def timeline_bands(profiles: DataFrame, genres: DataFrame) -> DataFrame:
         profiles.where(is_dated_group()),
         "mbid",
         "name",
-        F.col("y0").cast("smallint").alias("y0"),
-        F.col("y_presence_end").cast("smallint").alias("y1"),
-        F.coalesce("ended", F.lit(False)).alias("ended"),
-        F.col("y_end_source").eqNullSafe("declared").alias("y_end_is_declared"),
-        F.least("n_albums", F.lit(MAX_BYTE)).cast("smallint").alias("n_albums"),
+        "smallint(y0) AS y0",
+        "smallint(y_presence_end) AS y1",
+        "ended IS TRUE AS ended",
+        "y_end_source <=> 'declared' AS y_end_is_declared",
+        f"smallint(least(n_albums, {MAX_BYTE})) AS n_albums",
     )
     eligible = lookup(listed, genres.where("density_eligible"), "genre_mbid", "left_semi")
     return eligible.drop("genre_mbid").distinct()

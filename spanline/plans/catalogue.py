@@ -12,6 +12,7 @@ from spanline.params import STANDARD, BuildParams
 from spanline.plans.build import Build
 from spanline.plans.inputs import Inputs
 from spanline.session import in_parallel
+from spanline.storage.scratch import scratch_scope
 from spanline.storage.store import Snapshot, TableStore
 
 # The delivered tables and their keys. The timeline is delivered under the name ``frieze``.
@@ -60,6 +61,7 @@ class Catalogue:
         return None if snapshot is None else cls.of(snapshot)
 
 
+@scratch_scope()
 def build_catalogue(
     inputs: Inputs, folder: str, params: BuildParams = STANDARD, *, source: Any = None
 ) -> Catalogue:

@@ -28,7 +28,7 @@ from spanline.sources.records import (
     slim_records,
 )
 from spanline.storage import files
-from spanline.storage.scratch import stage
+from spanline.storage.scratch import scratch_scope, stage
 from spanline.storage.store import Snapshot, TableStore
 
 COUNT_RECORD = "extraction.json"
@@ -98,6 +98,7 @@ def reduce_archives(archives: DataFrame) -> tuple[DataFrame, dict[str, dict[str,
     return records, counts
 
 
+@scratch_scope()
 def extract_dump(
     archives: DataFrame,
     sums: DataFrame,

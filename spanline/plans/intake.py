@@ -10,10 +10,11 @@ from spanline.sources.band_exports import FILE_KEY, band_export_files, decode_ba
 from spanline.sources.corrections import misshapen_records, sound_corrections, split_records
 from spanline.sources.feed import quarantined_updates, triage_feed
 from spanline.sources.jsonl import read_extraction, write_extraction
-from spanline.storage.scratch import stage
+from spanline.storage.scratch import scratch_scope, stage
 from spanline.storage.store import Snapshot, TableStore
 
 
+@scratch_scope()
 def load_extraction(spark: SparkSession, jsonl_folder: str, folder: str) -> Snapshot:
     """Load an extraction from JSON lines and store it screened.
 
@@ -46,6 +47,7 @@ def load_updates(updates: DataFrame, folder: str) -> Snapshot:
     return draft.commit()
 
 
+@scratch_scope()
 def import_band_exports(delivery_files: DataFrame, folder: str) -> Snapshot:
     """Add the bands of old web exports to the table ``history``.
 

@@ -25,6 +25,7 @@ from spanline.quality.expectations import AGREED, Expectations
 from spanline.schemas import CORRECTION_COLUMNS
 from spanline.session import in_parallel
 from spanline.sinks.manifest import write_manifest
+from spanline.storage.scratch import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -97,6 +98,7 @@ def manifest_entries(
     }
 
 
+@scratch_scope()
 def publish(
     catalogue: Catalogue,
     inputs: Inputs,
@@ -136,6 +138,7 @@ def publish(
     return Publication(verdict, counts, Delivery(spark, target.folder))
 
 
+@scratch_scope()
 def build_and_publish(
     inputs: Inputs,
     work_folder: str,

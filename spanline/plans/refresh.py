@@ -26,7 +26,7 @@ from spanline.plans.inputs import Inputs
 from spanline.plans.upsert import merge_feed, write_starting_tables
 from spanline.session import in_parallel
 from spanline.sources.feed import artist_patch, release_patch, triage_feed
-from spanline.storage.scratch import stage
+from spanline.storage.scratch import scratch_scope, stage
 from spanline.storage.store import Draft, Snapshot, TableStore
 
 _BAND_KEY = ["mbid"]
@@ -46,6 +46,7 @@ def _lineups(profiles: DataFrame, params: BuildParams) -> DataFrame:
     return with_musicians(timeline_bands(profiles, genres).select("mbid", "y0"), profiles)
 
 
+@scratch_scope()
 def start_live_catalogue(
     store: TableStore,
     inputs: Inputs,
@@ -151,6 +152,7 @@ def apply_updates(draft: Draft, updates: DataFrame) -> None:
         _refresh_links(draft, params)
 
 
+@scratch_scope()
 def refresh(store: TableStore, updates: DataFrame) -> Snapshot:
     """Apply ``updates`` to a live catalogue. All its tables change together or not at all."""
     draft = store.begin()

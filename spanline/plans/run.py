@@ -14,6 +14,7 @@ from spanline.plans.progress import CATALOGUE_BUILT, CATALOGUE_REUSED, EXTRACTIO
 from spanline.plans.publish import Provenance, Publication, corrections_digest, publish
 from spanline.quality.expectations import AGREED, Expectations
 from spanline.sources.checksums import listed_checksums
+from spanline.storage.scratch import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -24,6 +25,7 @@ class Run:
     publication: Publication
 
 
+@scratch_scope()
 def run_dump(
     archives: DataFrame,
     sums: DataFrame,

@@ -19,7 +19,7 @@ from spanline.sources.feed import (
     release_patch,
     triage_feed,
 )
-from spanline.storage.scratch import stage
+from spanline.storage.scratch import scratch_scope, stage
 from spanline.storage.store import Draft, Snapshot, TableStore
 
 _PATCH_OF = {"artists": artist_patch, "releases": release_patch}
@@ -64,6 +64,7 @@ def start_extraction(store: TableStore, **tables: DataFrame) -> Snapshot:
     return draft.commit()
 
 
+@scratch_scope()
 def upsert(store: TableStore, updates: DataFrame) -> Snapshot:
     """Merge ``updates`` into a stored extraction. A stopped merge leaves it as it was."""
     draft = store.begin()

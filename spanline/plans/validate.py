@@ -18,6 +18,7 @@ from spanline.quality.genres import check_density_cells, check_genre_gate, check
 from spanline.quality.lineage import check_lineage, check_members
 from spanline.quality.timeline import check_timeline_encoding, check_timeline_population
 from spanline.session import in_parallel
+from spanline.storage.scratch import scratch_scope
 from spanline.storage.store import TableStore
 
 # The checks, by the suite that runs them together over shared scans.
@@ -103,6 +104,7 @@ def check_suites(
     }
 
 
+@scratch_scope()
 def validate(
     catalogue: Catalogue, inputs: Inputs, report_folder: str, expected: Expectations = AGREED
 ) -> Verdict:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +35,8 @@ class Expectations:
 
     def has_other_secondary_type(self) -> Column:
         """Say whether a release's ``secondary`` list rules it out as an album."""
-        others = F.array_except(F.array_compact("secondary"), F.lit(list(self.album_secondary_types)))
-        return F.coalesce(F.array_size(others), F.lit(0)) > 0
+        others = reduce(F.array_remove, self.album_secondary_types, F.col("secondary"))
+        return F.array_min(others).isNotNull()
 
 
 AGREED = Expectations()

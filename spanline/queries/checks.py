@@ -10,6 +10,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spanline.operators.genres import genre_vocabulary, sort_genres
 from spanline.operators.lineage import member_entries
 from spanline.operators.timeline import encode_genres
 from spanline.params import STANDARD
@@ -176,13 +177,13 @@ def check_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the uncleaned genre lists after the feed against the current vocabulary."""
     inputs = Inputs.read(spark, data_dir)
     inputs = replace(inputs, screened_artists=stage(inputs.screened_artists, "artists"))
-    vocabulary = genres.carried_genres(inputs.artists).dropna().groupBy("genre_mbid").count()
+    vocabulary = genre_vocabulary(sort_genres(inputs.artists))
     updated = rebuild(inputs, read_table(spark, data_dir, "dump_updates")).artists
     return genres.check_genres(
         *in_parallel(
             spark,
             lambda: stage(updated.select("mbid", "genres"), "genre-lists"),
-            lambda: stage(vocabulary.toDF("genre_mbid", "n_bands"), "vocabulary"),
+            lambda: stage(vocabulary, "vocabulary"),
         )
     )
 

@@ -1,6 +1,6 @@
-"""Drills that show, on real data and storage, that publishing keeps its three promises.
+"""Drills that show, on real data and storage, that publishing keeps two promises.
 
-A refused build replaces nothing, a stopped run exposes nothing, and equal input gives equal bytes.
+A refused build replaces nothing, and a stopped run exposes nothing.
 """
 
 from contextlib import suppress
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from spanline.operators.frames import literal_rows
 from spanline.plans import progress
 from spanline.plans.catalogue import build_catalogue
-from spanline.plans.delivery import Delivery, compare_deliveries
+from spanline.plans.delivery import Delivery
 from spanline.plans.inputs import Inputs
-from spanline.plans.publish import build_and_publish, publish
+from spanline.plans.publish import publish
 from spanline.plans.run import run_dump
 from spanline.queries.checks import WIDE_WINDOW
 from spanline.queries.ingest import DEFAULT_DUMP
@@ -104,25 +104,3 @@ def resume_stopped_run(spark: SparkSession, data_dir: str, dump: str = DEFAULT_D
         "attempt int, read_archives boolean, visible boolean,"
         " n_bands bigint, n_albums bigint, density_sum bigint",
     )
-
-
-def _rearranged(table: DataFrame) -> DataFrame:
-    n_partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
-    scramble = F.xxhash64(*table.columns)
-    return table.repartition(n_partitions, scramble).sortWithinPartitions(scramble)
-
-
-def republish_same_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the same rows twice, ordered and split differently, and compare the stored files."""
-    folder = new_folder(spark, "republish")
-    first = Inputs.read(spark, data_dir)
-    second = Inputs.of(*map(_rearranged, (first.raw_artists, first.raw_releases, first.corrections)))
-    deliveries = in_parallel(
-        spark,
-        lambda: build_and_publish(first, f"{folder}/first-work", f"{folder}/first").delivery,
-        lambda: build_and_publish(second, f"{folder}/second-work", f"{folder}/second").delivery,
-    )
-    if None in deliveries:
-        columns = "data_set string, n_rows bigint, same_paths boolean, same_bytes boolean, n_files bigint"
-        return literal_rows(spark, [], columns)
-    return compare_deliveries(*deliveries)

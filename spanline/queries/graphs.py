@@ -143,5 +143,4 @@ def genre_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_display_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order the whole vocabulary so that genres sharing many bands lie side by side."""
-    artists = Build.read(spark, data_dir).artists
-    return genre_graph.genre_display_order(artists.withColumn("genres", sort_genres("genres")))
+    return genre_graph.genre_display_order(sort_genres(Build.read(spark, data_dir).artists))

@@ -78,9 +78,9 @@ BAND_PRESENCE_SQL = from_build("SELECT mbid, y0, y_presence_end FROM bands WHERE
 
 def sort_band_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each band's genres by votes; position 0 is its top genre."""
-    ranked = F.posexplode(genres.sort_genres("genres")).alias("position", "genre")
-    listed = Build.read(spark, data_dir).artists.select("mbid", ranked)
-    return listed.selectExpr("mbid", "position", "genre.mbid AS genre_mbid", "genre.name", "genre.votes")
+    ordered = genres.sort_genres(Build.read(spark, data_dir).artists)
+    listed = ordered.selectExpr("mbid", "posexplode_outer(genres) AS (position, g)").dropna()
+    return listed.selectExpr("mbid", "position", "g.mbid AS genre_mbid", "g.name", "g.votes")
 
 
 SORT_BAND_GENRES_SQL = from_build("SELECT * FROM band_genres")

@@ -22,11 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanline.errors import DataError
-from spanline.functions.binary import read_unsigned, require_bits, unsigned, unsigned_hex
+from spanline.functions.binary import read_unsigned, require_bits, unsigned
 from spanline.operators.frames import union_all
 from spanline.operators.timeline import name_line
 from spanline.sinks.chunks import (
     CHUNK,
+    PART,
     WEB_CHUNK_ROWS,
     Target,
     chunk_of_rank,
@@ -58,9 +59,12 @@ def _header(layout: Layout, n_records: Column) -> Column:
     return F.concat(F.lit(layout.magic + _VERSION), unsigned(n_records, 4))
 
 
+def _is_first_band() -> Column:
+    return F.row_number().over(Window.partitionBy(CHUNK).orderBy("i")) == 1
+
+
 def _before_first_band(prefix: Column) -> Column:
-    is_first = F.row_number().over(Window.partitionBy(CHUNK).orderBy("i")) == 1
-    return F.when(is_first, prefix).otherwise(F.lit(b""))
+    return F.when(F.col("is_first"), prefix).otherwise(F.lit(b""))
 
 
 def _flagged_year(year: str, flag: str) -> Column:
@@ -72,37 +76,48 @@ def write_timeline_blobs(
     timeline: DataFrame, codes: DataFrame, target: Target, rows_per_chunk: int = WEB_CHUNK_ROWS
 ) -> None:
     """Write the timeline with its genre ``codes``. A value that does not fit fails the job."""
-    code = F.struct("position", unsigned_hex(F.col("genre_code"), 2).alias("hex"))
-    code_lists = codes.groupBy("i").agg(
-        F.count("*").alias("n_codes"),
-        F.array_join(F.sort_array(F.collect_list(code))["hex"], "").alias("codes_hex"),
-    )
-    bands = (
-        timeline.join(code_lists, "i", "left")
-        .fillna({"n_codes": 0, "codes_hex": ""})
-        .withColumns({CHUNK: chunk_of_rank("i", rows_per_chunk), "name": name_line()})
-    )
     in_order = Window.partitionBy(CHUNK).orderBy("i")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    header = F.concat(
-        _header(TIMELINE, F.count("*").over(whole)), unsigned(F.sum("n_codes").over(whole), 4)
+    chunk = chunk_of_rank("i", rows_per_chunk)
+    bands = (
+        timeline.join(codes.groupBy("i").count(), "i", "left")
+        .fillna({"count": 0})
+        .withColumns({CHUNK: chunk, "name": name_line()})
+        .withColumns(
+            {
+                "is_first": _is_first_band(),
+                "n_bands": F.count("*").over(whole),
+                "n_codes": F.sum("count").over(whole),
+                "name_stop": F.sum(F.octet_length("name")).over(so_far),
+                "code_stop": F.sum("count").over(so_far),
+            }
+        )
     )
-    sections = F.array(
-        F.concat(
-            _before_first_band(F.concat(header, F.lit(_ZERO_U32))),
-            unsigned(F.sum(F.octet_length("name")).over(so_far), 4),
+    header = F.concat(_header(TIMELINE, F.col("n_bands")), unsigned(F.col("n_codes"), 4))
+    first_offset = _before_first_band(F.lit(_ZERO_U32))
+    sections = {
+        "name_offsets": F.concat(
+            _before_first_band(header), first_offset, unsigned(F.col("name_stop"), 4)
         ),
-        F.concat(_before_first_band(F.lit(_ZERO_U32)), unsigned(F.sum("n_codes").over(so_far), 4)),
-        F.concat(_flagged_year("y0", "ended"), _flagged_year("y1", "y_end_is_declared")),
-        F.unhex("codes_hex"),
-        unsigned(F.col("n_albums"), 1),
-        F.col("name"),
-    )
-    pieces = bands.select(CHUNK, "i", sections.alias("sections")).select(
-        CHUNK, "i", F.posexplode("sections").alias("section", "bytes")
+        "code_offsets": F.concat(first_offset, unsigned(F.col("code_stop"), 4)),
+        "years": F.concat(_flagged_year("y0", "ended"), _flagged_year("y1", "y_end_is_declared")),
+        "codes": F.lit(None),
+        "albums": unsigned(F.col("n_albums"), 1),
+        "names": F.col("name"),
+    }
+    of_bands = bands.select(
+        CHUNK, "i", F.posexplode(F.array(*sections.values())).alias("section", "bytes")
+    ).where("bytes IS NOT NULL")
+    of_codes = codes.select(
+        chunk,
+        "i",
+        "position",
+        F.lit(list(sections).index("codes")).alias("section"),
+        unsigned(F.col("genre_code"), 2).alias("bytes"),
     )
-    write_pieces(pieces, ["section", "i"], target, TIMELINE.suffix)
+    pieces = union_all([of_bands, of_codes])
+    write_pieces(pieces, ["section", "i", "position"], target, PART + TIMELINE.suffix)
 
 
 def write_link_blobs(
@@ -118,7 +133,7 @@ def write_link_blobs(
     widths = {"src": 4, "dst": 4, "shared": 1}
     sections = F.array(*(unsigned(F.col(name), n_bytes) for name, n_bytes in widths.items()))
     body = links.select(CHUNK, "src", "dst", F.posexplode(sections).alias("section", "bytes"))
-    write_pieces(union_all([headers, body]), ["section", "src", "dst"], target, LINKS.suffix)
+    write_pieces(union_all([headers, body]), ["section", "src", "dst"], target, PART + LINKS.suffix)
 
 
 def write_id_blobs(
@@ -127,12 +142,12 @@ def write_id_blobs(
     """Write the timeline's ids. One that is no canonical UUID would shift the rest, so it fails."""
     refusal = F.raise_error(F.format_string("band %s has no canonical UUID: %s", "i", "mbid"))
     packed = F.when(F.col("mbid").rlike(_UUID), F.unhex(F.translate("mbid", "-", "")))
-    n_bands = F.count("*").over(Window.partitionBy(CHUNK))
-    header = _before_first_band(F.concat(_header(IDS, n_bands), F.lit(_ZERO_U32)))
-    pieces = timeline.withColumn(CHUNK, chunk_of_rank("i", rows_per_chunk)).select(
-        CHUNK, "i", F.concat(header, packed.otherwise(refusal)).alias("bytes")
+    bands = timeline.withColumn(CHUNK, chunk_of_rank("i", rows_per_chunk)).withColumns(
+        {"is_first": _is_first_band(), "n_bands": F.count("*").over(Window.partitionBy(CHUNK))}
     )
-    n_written, n_rows = write_pieces(pieces, ["i"], target, IDS.suffix), timeline.count()
+    header = _before_first_band(F.concat(_header(IDS, F.col("n_bands")), F.lit(_ZERO_U32)))
+    pieces = bands.select(CHUNK, "i", F.concat(header, packed.otherwise(refusal)).alias("bytes"))
+    n_written, n_rows = write_pieces(pieces, ["i"], target, PART + IDS.suffix), timeline.count()
     if n_written != n_rows:
         raise DataError(f"{n_written} ids were written for {n_rows} timeline rows")
 

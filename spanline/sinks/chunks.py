@@ -27,6 +27,8 @@ from spanline.storage.streams import create_stream
 
 CHUNK = "chunk"
 WEB_CHUNK_ROWS = 10_000
+# The stem of a chunk's file name. Names sort in chunk order.
+PART = "part-{chunk:08d}"
 _RANK = "_rank"
 _GZIP_LEVEL = 6
 _GZIP_BLOCK_BYTES = 1 << 20
@@ -51,11 +53,6 @@ class Target:
         return type(self)(f"{self.folder}/{name}", self.pending)
 
 
-def chunk_path(folder: str, chunk: int, suffix: str) -> str:
-    """Return a chunk's file path. Names sort in chunk order."""
-    return f"{folder}/part-{chunk:08d}{suffix}"
-
-
 def chunk_of_path(path: Column | str) -> Column:
     """Return the chunk that a file path names."""
     return F.regexp_extract(path, r"part-([0-9]+)[^/]*$", 1).cast("int").alias(CHUNK)
@@ -90,10 +87,10 @@ def write_chunks(
     order: Sequence[str],
     columns: Sequence[str],
     target: Target,
-    suffix: str,
+    file_name: str,
     encode: Encoder,
 ) -> int:
-    """Write one file per ``chunk`` and return the number of rows written.
+    """Write one file per ``chunk``, named by the pattern ``file_name``; return the rows written.
 
     ``encode`` receives a chunk's ``columns`` as a stream of batches, sorted by ``order``.
     """
@@ -108,14 +105,14 @@ def write_chunks(
                 yield batch
 
         for chunk, pieces in groupby(_cut_at_chunks(batches), itemgetter(0)):
-            with create_stream(chunk_path(folder, chunk, suffix), pending) as stream:
+            with create_stream(f"{folder}/{file_name.format(chunk=chunk)}", pending) as stream:
                 encode(counted(pieces), stream)
         yield pa.record_batch({"n_rows": pa.array([sum(sizes)], pa.int64())})
 
     files.make_folder(rows.sparkSession, folder)
     ordered = rows.repartition(CHUNK).sortWithinPartitions(CHUNK, *map(F.asc_nulls_last, order))
     per_task = ordered.select(CHUNK, *columns).mapInArrow(write_partition, "n_rows bigint")
-    return per_task.agg(F.sum("n_rows")).first()[0] or 0
+    return sum(task.n_rows for task in per_task.collect())
 
 
 def _plain_bytes(batches: Iterator[pa.RecordBatch], stream: BinaryIO) -> None:
@@ -136,13 +133,13 @@ def _gzipped_bytes(batches: Iterator[pa.RecordBatch], stream: BinaryIO) -> None:
         compressed.write(waiting)
 
 
-def write_pieces(pieces: DataFrame, order: Sequence[str], target: Target, suffix: str) -> int:
-    """Write each chunk's ``bytes`` end to end by ``order``, gzipped if ``suffix`` says so.
+def write_pieces(pieces: DataFrame, order: Sequence[str], target: Target, file_name: str) -> int:
+    """Write each chunk's ``bytes`` end to end by ``order``, gzipped if the name says so.
 
     Spark sorts the pieces and spills as needed, so a file need not fit in memory.
     """
-    encode = _gzipped_bytes if suffix.endswith(".gz") else _plain_bytes
-    return write_chunks(pieces, order, ["bytes"], target, suffix, encode)
+    encode = _gzipped_bytes if file_name.endswith(".gz") else _plain_bytes
+    return write_chunks(pieces, order, ["bytes"], target, file_name, encode)
 
 
 def read_chunks(spark: SparkSession, folder: str, suffix: str) -> DataFrame:

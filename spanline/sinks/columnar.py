@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from spanline.functions.expressions import nulls_last_key, once
 from spanline.sinks.chunks import (
     CHUNK,
+    PART,
     WEB_CHUNK_ROWS,
     Target,
     read_chunks,
@@ -32,7 +33,7 @@ def write_columnar_json(
     )
     arrays = F.struct(*(F.col("rows")[name].alias(name) for name in table.columns))
     document = F.to_json(arrays, {"ignoreNullFields": "false"}).cast("binary")
-    write_pieces(chunks.select(CHUNK, document.alias("bytes")), [], target, JSON_SUFFIX)
+    write_pieces(chunks.select(CHUNK, document.alias("bytes")), [], target, PART + JSON_SUFFIX)
 
 
 def read_columnar_json(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -1,16 +1,15 @@
 """The manifest that describes a delivery and, being written last, makes it visible."""
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spanline.sinks.chunks import Target
+from spanline.operators.frames import literal_rows, union_all
+from spanline.sinks.chunks import CHUNK, Target, write_pieces
 from spanline.sources.stored_files import read_files, sha256_of
-from spanline.storage.scratch import stage
-from spanline.storage.streams import create_stream
 
 MANIFEST = "manifest.json"
 # The manifest's sections of numbers, and where each one lies in the document.
@@ -35,29 +34,43 @@ def digest_outputs(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("file_path", sha256_of(stored).alias("sha256"))
 
 
-def _json_text(value: Any) -> Iterator[str]:
-    if not isinstance(value, DataFrame):
-        yield json.dumps(value, ensure_ascii=False)
-        return
-    yield "{"
-    for k, (name, digest) in enumerate(value.orderBy(value.columns[0]).toLocalIterator()):
-        yield f"{',' if k else ''}\n  {json.dumps(name)}: {json.dumps(digest)}"
-    yield "\n }"
+def _listing_pieces(listing: DataFrame, section: int) -> DataFrame:
+    as_object = F.to_json(F.create_map("name", "digest"))
+    member = F.substr(as_object, F.lit(2), F.length(as_object) - 2)
+    return listing.toDF("name", "digest").select(
+        F.lit(section).alias("section"), "name", member.alias("text")
+    )
 
 
 def write_manifest(spark: SparkSession, target: Target, entries: Mapping[str, Any]) -> None:
     """Write ``entries`` and the digests of all files in ``target`` as its manifest.
 
     An entry that is a DataFrame of names and digests becomes a JSON object. Such listings have
-    one row per file and are streamed into the document, a partition at a time.
+    one row per file; they are computed in parallel and streamed into the document in name order.
     """
-    digests = stage(digest_outputs(spark, target.folder), "digests")
-    with create_stream(f"{target.folder}/{MANIFEST}", target.pending) as stream:
-        for k, (name, value) in enumerate({**entries, "output_sha256": digests}.items()):
-            stream.write(f"{',' if k else '{'}\n {json.dumps(name)}: ".encode())
-            for text in _json_text(value):
-                stream.write(text.encode())
-        stream.write(b"\n}\n")
+    texts, listings = ["{"], []
+    entries = {**entries, "output_sha256": digest_outputs(spark, target.folder)}
+    for k, (name, value) in enumerate(entries.items()):
+        texts[-1] += f"{',' if k else ''}\n {json.dumps(name)}: "
+        if isinstance(value, DataFrame):
+            texts[-1] += "{"
+            listings.append(_listing_pieces(value, section=len(texts) - 1))
+            texts.append("\n }")
+        else:
+            texts[-1] += json.dumps(value)
+    texts[-1] += "\n}\n"
+
+    # A section is its fixed text, which has no name, followed by the members of one listing.
+    fixed = ({"section": k, "text": text} for k, text in enumerate(texts))
+    pieces = union_all([literal_rows(spark, fixed, "section int, text string"), *listings])
+    place = F.row_number().over(Window.partitionBy("section").orderBy(F.asc_nulls_first("name")))
+    separated = pieces.withColumn("place", place).selectExpr(
+        f"0 AS {CHUNK}",
+        "section",
+        "place",
+        r"binary(CASE place WHEN 1 THEN '' WHEN 2 THEN '\n  ' ELSE ',\n  ' END || text) AS bytes",
+    )
+    write_pieces(separated, ["section", "place"], target, MANIFEST)
 
 
 def read_manifest_figures(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from spanline.functions.expressions import nulls_last_key
 from spanline.functions.text import show_values
-from spanline.sinks.chunks import CHUNK, Target, chunk_of_path, chunk_path, with_chunks, write_chunks
+from spanline.sinks.chunks import CHUNK, PART, Target, chunk_of_path, with_chunks, write_chunks
 from spanline.storage.streams import create_stream
 
-ROWS_PER_FILE = 1_000_000
-_SUFFIX = ".parquet"
+ROWS_PER_FILE = 500_000
+_FILE_NAME = f"{PART}.parquet"
 
 
 def _encode(batches: Iterator[pa.RecordBatch], stream: BinaryIO) -> None:
@@ -31,10 +31,11 @@ def write_ordered_parquet(
     An empty table still gets one file, which carries its schema.
     """
     chunked = with_chunks(table, key, rows_per_file)
-    n_rows = write_chunks(chunked, key, table.columns, target, _SUFFIX, _encode)
+    n_rows = write_chunks(chunked, key, table.columns, target, _FILE_NAME, _encode)
     if n_rows == 0:
         no_rows = pa.RecordBatch.from_pylist([], table.limit(0).toArrow().schema)
-        with create_stream(chunk_path(target.folder, 0, _SUFFIX), target.pending) as stream:
+        only_file = f"{target.folder}/{_FILE_NAME.format(chunk=0)}"
+        with create_stream(only_file, target.pending) as stream:
             _encode(iter([no_rows]), stream)
     return n_rows
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spanline.functions.binary import gunzip
 from spanline.functions.expressions import once
 from spanline.functions.strict_json import json_type_in, parse_object
+from spanline.sources.stored_files import spread_files
 
 FILE_KEY = ["folder", "file_path"]
 BAND_EXPORT_PATHS = ("web/bands_timeline.json.gz", "web/bands_rest.json.gz")
@@ -40,7 +41,8 @@ def decode_band_exports(export_files: DataFrame) -> DataFrame:
     """
     fields = ", ".join(f"{name} array<variant>" for name in _COLUMNS)
     text = F.try_validate_utf8(gunzip("content").cast("string"))
-    parsed = export_files.select(*FILE_KEY, once(text).alias("text")).select(
+    texts = spread_files(export_files).select(*FILE_KEY, once(text).alias("text"))
+    parsed = texts.select(
         *FILE_KEY,
         F.isnull("text").alias("unreadable"),
         once(parse_object(F.col("text"), fields)).alias("export"),

@@ -28,6 +28,12 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     return found.select("path", relative.alias("file_path"), "content")
 
 
+def spread_files(file_table: DataFrame) -> DataFrame:
+    """Deal files out over all tasks before work that is far larger than their stored size."""
+    n_tasks = int(file_table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return file_table.repartition(n_tasks)
+
+
 def _hash_paths(paths: pa.Array) -> pa.Array:
     def digest(path: str) -> str:
         hasher = hashlib.sha256()

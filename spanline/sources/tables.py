@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spanline.schemas import INPUT_TABLES
 
+BYTES_PER_BATCH = 8 << 30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table under its declared schema."""
@@ -11,11 +13,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, *, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, *, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """Read an input table as a stream of its files, those that arrive later included."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Read an input table as a stream of its files, those that arrive later included.
+
+    A backlog is worked off in batches of bounded size, each of which holds at least one file.
+    """
+    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch)
     # Given a plain path, the file source insists on a folder. A pattern also matches one file.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

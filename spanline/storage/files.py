@@ -36,6 +36,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller created, with everything in it."""
+    file_system, hadoop_path = _locate(spark, folder)
+    file_system.delete(hadoop_path, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     file_system, hadoop_path = _locate(spark, path)

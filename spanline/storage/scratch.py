@@ -3,14 +3,20 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spanline.storage import files
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _local_folder_lock = threading.Lock()
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 @cache
@@ -38,6 +44,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/spanline/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving, exactly the tables that were staged inside. Also a decorator.
+
+    Jobs that store their results run in such a scope, so they leave no intermediate data behind.
+    """
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
 def stage(table: DataFrame, label: str) -> DataFrame:
     """Compute ``table`` once, into shared storage, and return it read back.
 
@@ -46,5 +63,7 @@ def stage(table: DataFrame, label: str) -> DataFrame:
     """
     spark = table.sparkSession
     folder = new_folder(spark, label)
-    table.write.parquet(folder)
+    table.write.parquet(folder, mode="errorifexists")
+    if (removals := _scope.get()) is not None:
+        removals.callback(files.remove_folder, spark, folder)
     return spark.read.schema(table.schema).parquet(folder)

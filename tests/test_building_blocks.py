@@ -40,10 +40,11 @@ def test_a_salted_lookup_equals_a_plain_join(spark, facts, how):
     assert bag(salted) == bag(facts.join(table, "key", how))
 
 
-def test_a_salted_lookup_spreads_the_hot_key(spark, facts):
+def test_a_salted_lookup_spreads_even_identical_rows(spark):
+    copies = spark.range(320, numPartitions=32).selectExpr("if(id < 0, 'cold', 'hot') AS key")
     table = frame(spark, "key string", [("hot",)])
-    assert largest_share(facts.join(table, "key")) == 1
-    assert largest_share(lookup(facts, table, "key", rows_per_slice=10)) < 0.5
+    assert largest_share(copies.join(table, "key")) == 1
+    assert largest_share(lookup(copies, table, "key", rows_per_slice=10)) < 0.5
 
 
 def test_a_tiled_join_equals_a_plain_join_and_spreads_its_pairs(facts):

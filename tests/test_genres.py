@@ -47,7 +47,7 @@ def test_genres_sort_by_votes_then_name_then_id_with_nulls_last(spark):
     ]
     noise = [("a", "m", 1), ("f", None, 9), (None, "top", 99), None]
     lists = [artist("mixed", genres=noise + in_order[::-1]), artist("none") | {"genres": None}]
-    ordered = frame(spark, "raw_artists", lists).withColumn("genres", sort_genres("genres"))
+    ordered = sort_genres(frame(spark, "raw_artists", lists))
     assert by_key(ordered, "mbid", "genres") == {"mixed": in_order, "none": []}
 
 

@@ -4,8 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from spanline.session import in_parallel
 from spanline.storage import store as table_store
-from spanline.storage.scratch import CHECKPOINT_DIR, scratch_root, stage
+from spanline.storage.scratch import CHECKPOINT_DIR, scratch_root, scratch_scope, stage
 from spanline.storage.store import TableStore
 from spanline.storage.streams import create_stream
 from tests.support import bag, by_key, frame, local
@@ -52,6 +53,14 @@ def test_staging_uses_the_configured_folder(spark):
     assert local(file).is_relative_to(spark.conf.get(CHECKPOINT_DIR))
 
 
+def test_a_scope_removes_only_what_was_staged_in_it(spark):
+    before = stage(spark.range(1), "before")
+    with scratch_scope():
+        (inside,) = in_parallel(spark, lambda: stage(before, "inside").inputFiles())
+    assert not any(local(file).exists() for file in inside)
+    assert before.count() == stage(before, "after").count() == 1
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
