@@ -58,9 +58,8 @@ def search_names(timeline: DataFrame, terms: DataFrame) -> DataFrame:
     against those at every position of a name. Each match is then verified on the whole term.
     """
     needles = terms.select("term_id", once(F.trim(fold("term")).cast("binary")).alias("needle"))
-    anchored = needles.where("length(needle) > 0").selectExpr(
-        "*", f"substr(needle, 1, if(length(needle) < {_ANCHOR_BYTES}, 1, {_ANCHOR_BYTES})) AS anchor"
-    )
+    anchor = F.expr(f"substr(needle, 1, if(length(needle) < {_ANCHOR_BYTES}, 1, {_ANCHOR_BYTES}))")
+    anchored = needles.where("length(needle) > 0").withColumn("anchor", anchor)
     fragments = (
         timeline.select("*", once(fold("name").cast("binary")).alias("haystack"))
         .where("length(haystack) > 0")

@@ -82,9 +82,8 @@ def gate_threshold_sweep(
         .groupBy("rate", "sample")
         .agg(F.count("*").alias("n_groups_lost"))
     )
-    at_stake = union_all(
-        [measured.selectExpr("rate", "sample", "1 AS n_genres", "n_bands AS band_genre_pairs"), groups]
-    )
+    listings = measured.selectExpr("rate", "sample", "1 AS n_genres", "n_bands AS band_genre_pairs")
+    at_stake = union_all([listings, groups])
     excluded = (
         at_stake.withColumn("drop_limit", F.explode(F.lit(list(drop_limits))))
         .withColumn("min_credits", F.explode(F.lit(list(min_credits))))

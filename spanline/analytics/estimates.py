@@ -38,6 +38,7 @@ def _clues(bands: DataFrame, releases: DataFrame, params: BuildParams) -> DataFr
     }
     band = ("mbid", "role", "actual_genre")
     own = F.create_map(*(part for kind, value in traits.items() for part in (F.lit(kind), value)))
+    musicians = bands.select(*band, F.explode(musician_ids()).alias("clue"))
     shared_releases = (
         describe_releases(releases, params)
         .where("size(credits) > 1")
@@ -46,7 +47,7 @@ def _clues(bands: DataFrame, releases: DataFrame, params: BuildParams) -> DataFr
     return union_all(
         [
             bands.select(*band, F.explode(own).alias("kind", "clue")).where("clue IS NOT NULL"),
-            bands.select(*band, F.lit("musician").alias("kind"), F.explode(musician_ids()).alias("clue")),
+            musicians.withColumn("kind", F.lit("musician")),
             lookup(shared_releases, bands.select(*band), "mbid"),
         ]
     )
@@ -78,11 +79,11 @@ def suggest_top_genre(profiles: DataFrame, releases: DataFrame, params: BuildPar
     rules = stage(rules, "rules")
     agreement = F.expr("(sum(n_agreeing / (n_bands - 1)) + 1) / (sum(n_bands) + 2)")
     kinds = rules.where("n_bands > 1").groupBy("kind").agg(agreement.alias("agreement"))
-    weighed = lookup(rules, stage(kinds, "kinds"), "kind", "left").selectExpr(
-        "kind", "clue", "genre", "n_for / (n_bands - 1 + 1 / coalesce(agreement, 0.5D)) AS reliability"
-    )
+    reliability = F.expr("n_for / (n_bands - 1 + 1 / coalesce(agreement, 0.5D)) AS reliability")
+    weighed = lookup(rules, stage(kinds, "kinds"), "kind", "left")
+    model = stage(weighed.select("kind", "clue", "genre", reliability), "model")
     votes = (
-        lookup(clues.where(F.col("role") != TRAIN), stage(weighed, "rules"), ["kind", "clue"], "left")
+        lookup(clues.where(F.col("role") != TRAIN), model, ["kind", "clue"], "left")
         .groupBy("mbid", "role", "actual_genre", "genre")
         .agg(F.max("reliability").alias("reliability"), F.count("*").alias("n_clues"))
     )
@@ -95,7 +96,8 @@ def suggest_top_genre(profiles: DataFrame, releases: DataFrame, params: BuildPar
 def suggestion_accuracy(suggestions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Return one row: the held-out accuracy, and that of always suggesting the commonest label."""
     label = top_genre_id()
-    counts = profiles.where(_role(label, F.lit(None)) == TRAIN).groupBy(label.alias("genre")).count()
+    training = profiles.where(_role(label, F.lit(None)) == TRAIN)
+    counts = training.groupBy(label.alias("genre")).count()
     commonest = counts.agg(F.min_by("genre", F.struct(-F.col("count"), "genre"))).scalar()
     tested = suggestions.where(F.col("role") == TEST).withColumn("commonest", commonest)
     return tested.selectExpr(
@@ -112,11 +114,12 @@ def _lead_features(params: BuildParams) -> dict[str, Column]:
         lambda year: year.between(params.min_year, params.dump_year),
     )
     member_lead = first_album - F.array_min(joined)
+    release_lead = first_album - F.col("y_first_release")
     return {
         "has_member_year": member_lead.isNotNull(),
         "members_came_before": F.greatest(member_lead, F.lit(0)),
         "members_came_after": F.least(member_lead, F.lit(0)),
-        "release_lead": F.when(member_lead.isNull(), F.log1p(first_album - F.col("y_first_release"))),
+        "release_lead": F.when(member_lead.isNull(), F.log1p(release_lead)),
         "ensemble": member_lead.isNull() & (F.col("type") != GROUP),
         "album_span": F.log1p(F.col("y_last_album") - first_album),
         "album_count": F.log1p("n_albums"),
@@ -163,7 +166,8 @@ def estimate_formation_year(
         predicted = LinearRegression(solver="normal", regParam=0.1).fit(training).transform(wanted)
     estimate = F.col("y_first_album") - F.col("prediction")
     in_window = F.least(F.greatest(estimate, F.lit(params.min_year)), F.lit(params.dump_year))
-    return predicted.select("mbid", "role", "y0_declared", "y_first_album", in_window.alias("y0_estimate"))
+    band = ("mbid", "role", "y0_declared", "y_first_album")
+    return predicted.select(*band, in_window.alias("y0_estimate"))
 
 
 def estimate_error(estimates: DataFrame) -> DataFrame:

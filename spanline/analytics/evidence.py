@@ -32,11 +32,12 @@ def unknown_end_profile(bands: DataFrame) -> DataFrame:
 
 
 def demo_lead_time(artists: DataFrame, releases: DataFrame, params: BuildParams) -> DataFrame:
-    """Return one row: how often a band's first demo precedes its first studio album, and how long."""
+    """Return one row: how often and how long a first demo precedes a first studio album."""
     is_studio = F.coalesce(F.array_size("secondary"), F.lit(0)) == 0
     first_demo = F.min(F.when(F.array_contains("secondary", "Demo"), F.col("y")))
     first_studio = F.min(F.when(is_studio, F.col("y")))
-    leads = _sole_credits(releases, params).groupBy("mbid").agg((first_studio - first_demo).alias("lead"))
+    lead = (first_studio - first_demo).alias("lead")
+    leads = _sole_credits(releases, params).groupBy("mbid").agg(lead)
     # The exact median keeps one counter per distinct value, of which there are as many as years.
     return leads.join(artists, "mbid", "left_semi").selectExpr(
         "count(lead) AS n_both",

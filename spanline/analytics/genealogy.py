@@ -65,11 +65,15 @@ def _send(
     at_slice = at_level.select(
         "person", F.col("to_level").alias("level"), every_slice("n_slices").alias("slice"), "value"
     )
-    received = at_slice.join(levels, ["person", "level", "slice"])
+    # The next step's join implies this filter. Stating it lets all readers share one shuffle.
+    received = at_slice.join(levels, ["person", "level", "slice"]).where("band IS NOT NULL")
     return received.groupBy("band").agg(combine("value").alias("value"))
 
 
-def _steps(start: DataFrame, advance: Callable[[DataFrame], DataFrame], numbers: range) -> DataFrame:
+def _steps(
+    start: DataFrame, advance: Callable[[DataFrame], DataFrame], numbers: range
+) -> DataFrame:
+    """Advance once per number and return the result of every ``step``, all in one plan."""
     results = []
     for number in numbers:
         start = advance(start)
@@ -146,7 +150,8 @@ def _weighted_levels(seats: DataFrame) -> DataFrame:
     """
     levels = stage(career_levels(seats).drop("first_band"), "levels")
     large = levels.groupBy("band").count().where(F.col("count") > MAX_BYTE)
-    crowded = stage(levels.join(large, "band", "left_semi").select("person", "band", "level"), "large")
+    crowded = levels.join(large, "band", "left_semi").select("person", "band", "level")
+    crowded = stage(crowded, "crowded")
     excess = (
         tiled_join(crowded, crowded, "person")
         .where("a.level < b.level")

@@ -52,7 +52,8 @@ def genre_groups(pairs: DataFrame, discounts: Sequence[float] = (0.0, 1.0, 2.0))
 
     by_chance = F.col("size").cast("double") * F.col("other_size") / total
     distance = F.struct(F.col("discount") * by_chance - F.col("weight"), "other")
-    ties = trials.groupBy("discount", "genre", "size").agg(F.min_by("other", distance).alias("other"))
+    closest = F.min_by("other", distance).alias("other")
+    ties = trials.groupBy("discount", "genre", "size").agg(closest)
     # Closeness is symmetric, so ties only ever loop in twos. Cutting those leaves a forest.
     returned = ties.selectExpr("discount", "other AS genre", "genre AS other", "true AS mutual")
     forest = ties.join(returned, ["discount", "genre", "other"], "left").selectExpr(
@@ -95,7 +96,7 @@ def genre_display_order(bands: DataFrame) -> DataFrame:
         arcs.where("other_size > size OR other_size = size AND other < genre")
         .groupBy("genre")
         .agg(
-            F.min_by("other", F.struct(-F.col("weight"), "other_size", "other")).alias("anchor_mbid"),
+            F.expr("min_by(other, struct(-weight, other_size, other))").alias("anchor_mbid"),
             F.max("weight").alias("n_shared"),
         )
     )

@@ -44,8 +44,9 @@ def overlapping_lineups(lineups: DataFrame, min_shared: Column) -> DataFrame:
     probes = stage(rarer.select("person", "lineup", "size", "needed"), "probes")
     candidates = (
         tiled_join(probes, probes, "person")
-        .where("a.lineup < b.lineup AND least(a.size, b.size) >= greatest(a.needed, b.needed)")
-        .selectExpr("a.lineup AS id_a", "b.lineup AS id_b", "greatest(a.needed, b.needed) AS needed")
+        .withColumn("needed", F.greatest("a.needed", "b.needed"))
+        .where("a.lineup < b.lineup AND least(a.size, b.size) >= needed")
+        .selectExpr("a.lineup AS id_a", "b.lineup AS id_b", "needed")
     )
     pairs = stage(candidates.distinct(), "candidates")
     for side in "ab":
@@ -84,7 +85,10 @@ def similar_lineups(artists: DataFrame, min_jaccard: float = 0.6, min_size: int
     )
     pairs = tiled_join(halves, owners, "lineup").where("NOT a.same_lineup OR a.mbid < b.mbid")
     return pairs.selectExpr(
-        "least(a.mbid, b.mbid) AS mbid_a", "greatest(a.mbid, b.mbid) AS mbid_b", "a.n_shared", "a.jaccard"
+        "least(a.mbid, b.mbid) AS mbid_a",
+        "greatest(a.mbid, b.mbid) AS mbid_b",
+        "a.n_shared",
+        "a.jaccard",
     )
 
 
@@ -112,7 +116,8 @@ def lineage_coverage(seats: DataFrame) -> DataFrame:
     lineups = stage(alike.select("*", _lineup_id("y0", "musicians")), "lineups")
 
     per_musician = careers.selectExpr(
-        "in_year * (in_career - in_year) AS oriented_ends", f"{_pairs_among('in_year')} AS same_year"
+        "in_year * (in_career - in_year) AS oriented_ends",
+        f"{_pairs_among('in_year')} AS same_year",
     )
     within_lineup = lineups.selectExpr(
         f"-{_pairs_among('n')} * (size(musicians) - 1) AS same_year",

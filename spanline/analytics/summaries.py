@@ -49,7 +49,8 @@ def lifespan_quantiles(
         .join(genres.where("density_eligible"), "genre_mbid", "left_semi")
     )
     so_far = F.sum("count").over(Window.partitionBy(*row).orderBy("lifespan"))
-    cumulative = histogram.withColumn("share", so_far / F.sum("count").over(Window.partitionBy(*row)))
+    n_bands = F.sum("count").over(Window.partitionBy(*row))
+    cumulative = histogram.withColumn("share", so_far / n_bands)
     reached = [
         F.min(F.when(F.col("share") >= q, F.col("lifespan"))).alias(name)
         for name, q in quantiles.items()

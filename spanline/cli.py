@@ -5,8 +5,8 @@ The exit status is 0 on success and 1 when the data was refused.
 
 import argparse
 import logging
-from collections.abc import Sequence
-from dataclasses import fields
+from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,13 +23,15 @@ from spanline.plans.publish import Provenance, Publication, build_and_publish
 from spanline.plans.refresh import start_live_catalogue
 from spanline.plans.run import run_dump
 from spanline.plans.validate import validate
+from spanline.quality.counts import single_count_record
 from spanline.quality.expectations import AGREED, Expectations
 from spanline.queries.registry import all_queries
 from spanline.session import get_session
 from spanline.sources.archives import list_archives
 from spanline.sources.checksums import read_checksum_file
 from spanline.sources.corrections import read_corrections
-from spanline.sources.tables import read_table, stream_table
+from spanline.sources.jsonl import read_artists, read_releases
+from spanline.sources.tables import stream_table
 from spanline.storage import files
 from spanline.storage.scratch import scratch_scope
 from spanline.storage.store import TableStore
@@ -37,6 +39,7 @@ from spanline.streaming.feed import keep_catalogue_current
 from spanline.streaming.sink import drain
 
 Args = argparse.Namespace
+Parser = argparse.ArgumentParser
 
 
 def _params(args: Args) -> BuildParams:
@@ -54,6 +57,24 @@ def _dump_tables(spark: SparkSession, args: Args) -> tuple[DataFrame, DataFrame]
     )
 
 
+def _corrections(spark: SparkSession, args: Args) -> DataFrame | None:
+    return read_corrections(spark, args.corrections) if args.corrections else None
+
+
+def _inputs(spark: SparkSession, args: Args) -> Inputs:
+    if args.data:
+        has_records = files.exists(spark, f"{args.data}/extraction_records.parquet")
+        inputs = Inputs.read(spark, args.data, count_records=has_records)
+    else:
+        inputs = Inputs.of(read_artists(spark, args.jsonl[0]), read_releases(spark, args.jsonl[1]))
+    if args.corrections:
+        inputs = replace(inputs, corrections=_corrections(spark, args))
+    if args.count_record:
+        record = single_count_record(spark, files.read_text(spark, args.count_record))
+        inputs = replace(inputs, count_records=record)
+    return inputs
+
+
 def _announce(publication: Publication) -> bool:
     if publication.delivery is not None:
         print(publication.delivery.folder)
@@ -71,7 +92,7 @@ def run(spark: SparkSession, args: Args) -> bool:
     """Turn a dump's archives into a checked, published delivery."""
     outcome = run_dump(
         *_dump_tables(spark, args),
-        read_corrections(spark, args.corrections) if args.corrections else None,
+        _corrections(spark, args),
         args.dump,
         args.work,
         args.deliveries,
@@ -90,8 +111,8 @@ def extract(spark: SparkSession, args: Args) -> bool:
 
 
 def build(spark: SparkSession, args: Args) -> bool:
-    """Build and check the derived tables of a data folder without publishing them."""
-    inputs = Inputs.read(spark, args.data).staged()
+    """Build and check an extraction's derived tables without publishing them."""
+    inputs = _inputs(spark, args).staged()
     catalogue = build_catalogue(inputs, f"{args.work}/catalogue", _params(args))
     control_figures(catalogue.tables).show()
     verdict = validate(catalogue, inputs, f"{args.work}/checks", _expectations(args))
@@ -105,9 +126,9 @@ def build(spark: SparkSession, args: Args) -> bool:
 
 
 def publish(spark: SparkSession, args: Args) -> bool:
-    """Build, gate and publish the extraction in a data folder."""
+    """Build, gate and publish an existing extraction."""
     publication = build_and_publish(
-        Inputs.read(spark, args.data, count_records=args.reconcile),
+        _inputs(spark, args),
         args.work,
         args.deliveries,
         _params(args),
@@ -122,13 +143,14 @@ def audit(spark: SparkSession, args: Args) -> bool:
     delivery = Delivery.latest(spark, args.root)
     if delivery is None:
         raise DataError(f"no delivery under {args.root}")
-    return _is_clean(delivery.audit().where("status != 'ok'")) and _is_clean(delivery.misalignments())
+    faults = delivery.audit().where("status != 'ok'")
+    return _is_clean(faults) and _is_clean(delivery.misalignments())
 
 
 def subset(spark: SparkSession, args: Args) -> bool:
-    """Write the watched artists and their releases as a small extraction."""
-    names = ("raw_artists", "raw_release_groups", "watch_list")
-    written = write_subset(*(read_table(spark, args.data, name) for name in names), args.out)
+    """Write chosen artists and their releases as a small extraction."""
+    inputs, wanted = _inputs(spark, args), spark.read.text(args.ids).toDF("mbid")
+    written = write_subset(inputs.raw_artists, inputs.raw_releases, wanted, args.out)
     written.groupBy("kind").count().show()
     return True
 
@@ -137,9 +159,8 @@ def follow(spark: SparkSession, args: Args) -> bool:
     """Apply the feed files that arrived since the last call to bands, density and lineage."""
     store = TableStore(spark, args.store)
     if store.latest() is None:
-        inputs = Inputs.read(spark, args.data)
-        start_live_catalogue(store, inputs, _params(args), density=True, lineage=True)
-    drain(keep_catalogue_current(stream_table(spark, args.data, "dump_updates"), store))
+        start_live_catalogue(store, _inputs(spark, args), _params(args), density=True, lineage=True)
+    drain(keep_catalogue_current(stream_table(spark, args.feed, "dump_updates"), store))
     print(store.current().folder)
     return True
 
@@ -154,49 +175,83 @@ def query(spark: SparkSession, args: Args) -> bool:
     return True
 
 
-def _parser() -> argparse.ArgumentParser:
-    dump, data, params, work, deliveries = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    dump.add_argument("--dump", required=True, help="id of the dump")
-    dump.add_argument("--archives", required=True, help="folder of its tar.xz archives")
-    dump.add_argument("--checksums", required=True, help="its list of SHA-256 sums")
-    data.add_argument("--data", required=True, help="folder of the input tables")
+def _dump_options(parser: Parser) -> None:
+    parser.add_argument("--dump", required=True, help="id of the dump")
+    parser.add_argument("--archives", required=True, help="folder of its tar.xz archives")
+    parser.add_argument("--checksums", required=True, help="its list of SHA-256 sums")
+
+
+def _corrections_option(parser: Parser) -> None:
+    parser.add_argument("--corrections", help="CSV list of manual date corrections")
+
+
+def _extraction_options(parser: Parser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="folder of the input tables")
+    source.add_argument("--jsonl", nargs=2, metavar=("ARTISTS", "RELEASES"), help="JSON lines")
+    parser.add_argument("--count-record", help="JSON count record of an unsharded extraction")
+    _corrections_option(parser)
+
+
+def _build_options(parser: Parser) -> None:
     for field in fields(BuildParams):
         option = f"--{field.name.replace('_', '-')}"
-        params.add_argument(option, type=field.type, default=field.default, help="(%(default)s)")
-    work.add_argument("--work", required=True, help="folder for builds and check reports")
-    work.add_argument(
+        parser.add_argument(option, type=field.type, default=field.default, help="(%(default)s)")
+
+
+def _check_options(parser: Parser) -> None:
+    _build_options(parser)
+    parser.add_argument("--work", required=True, help="folder for builds and check reports")
+    parser.add_argument(
         "--expect-last-year",
         type=int,
         default=AGREED.last_year,
         help="last year that the checks allow; it does not follow --dump-year (%(default)s)",
     )
-    deliveries.add_argument("--deliveries", required=True, help="folder to publish under")
-    deliveries.add_argument("--git-sha", help="version of the code, for the manifest")
 
-    parser = argparse.ArgumentParser(prog="spanline", description=__doc__)
+
+def _publish_options(parser: Parser) -> None:
+    _check_options(parser)
+    parser.add_argument("--deliveries", required=True, help="folder to publish under")
+    parser.add_argument("--git-sha", help="version of the code, for the manifest")
+
+
+def _parser() -> Parser:
+    parser = Parser(prog="spanline", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    shared_options = {
-        run: [dump, params, work, deliveries],
-        extract: [dump],
-        build: [data, params, work],
-        publish: [data, params, work, deliveries],
-        audit: [],
-        subset: [data],
-        follow: [data, params],
-        query: [data],
-    }
-    of = {}
-    for command, parents in shared_options.items():
-        of[command] = commands.add_parser(command.__name__, help=command.__doc__, parents=parents)
-        of[command].set_defaults(command=command)
-    of[run].add_argument("--corrections", help="CSV list of manual date corrections")
-    of[extract].add_argument("--out", required=True, help="folder for extractions")
-    of[build].add_argument("--baseline", help="figures to compare with; frozen here if absent")
-    of[audit].add_argument("root", help="folder that holds the delivery's versions")
-    of[subset].add_argument("--out", required=True, help="new folder for the JSON lines")
-    of[follow].add_argument("--store", required=True, help="folder of the live catalogue")
-    of[query].add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
-    of[query].add_argument("--out", help="new folder for the result as Parquet; else it is shown")
+
+    def add(command: Callable[..., bool], *option_groups: Callable[[Parser], None]) -> Parser:
+        options = commands.add_parser(command.__name__, help=command.__doc__)
+        options.set_defaults(command=command)
+        for add_options in option_groups:
+            add_options(options)
+        return options
+
+    add(run, _dump_options, _corrections_option, _publish_options)
+
+    options = add(extract, _dump_options)
+    options.add_argument("--out", required=True, help="folder for extractions")
+
+    options = add(build, _extraction_options, _check_options)
+    options.add_argument("--baseline", help="figures to compare with; frozen here if absent")
+
+    add(publish, _extraction_options, _publish_options)
+
+    options = add(audit)
+    options.add_argument("root", help="folder that holds the delivery's versions")
+
+    options = add(subset, _extraction_options)
+    options.add_argument("--ids", required=True, help="text file with one artist id per line")
+    options.add_argument("--out", required=True, help="new folder for the JSON lines")
+
+    options = add(follow, _extraction_options, _build_options)
+    options.add_argument("--feed", required=True, help="folder that holds dump_updates.parquet")
+    options.add_argument("--store", required=True, help="folder of the live catalogue")
+
+    options = add(query)
+    options.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
+    options.add_argument("--data", required=True, help="folder of the input tables")
+    options.add_argument("--out", help="new folder for the result as Parquet; else it is shown")
     return parser
 
 

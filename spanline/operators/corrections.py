@@ -14,9 +14,11 @@ def apply_corrections(artists: DataFrame, corrections: DataFrame) -> DataFrame:
     erases the date. Of several corrections to one cell the greatest wins; the checks report them.
     """
     # A struct tells a correction to null from no correction.
-    fixes = corrections.groupBy("mbid").agg(
-        *(F.expr(f"max(struct(value)) FILTER (WHERE field = '{f}') AS {f}_fix") for f in CORRECTABLE)
-    )
+    winners = [
+        F.expr(f"max(struct(value)) FILTER (WHERE field = '{field}') AS {field}_fix")
+        for field in CORRECTABLE
+    ]
+    fixes = corrections.groupBy("mbid").agg(*winners)
     columns = {}
     for field, date in CORRECTABLE.items():
         columns[date] = F.expr(f"if({field}_fix IS NULL, {date}, {field}_fix.value)")

@@ -51,7 +51,7 @@ def rejected_rows(raw: DataFrame, screened: DataFrame) -> DataFrame:
 
 
 def screening_report(raw: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
-    """Return each id's status and its numbers of rows and of distinct rows; null ids count as one."""
+    """Return each id's status, rows and distinct rows. All null ids count as one id."""
     versions = raw.groupBy(*raw.columns).count()
     measures = [F.sum("count").alias("n_rows"), F.count("*").alias("n_versions")]
     if types is not None:

@@ -65,7 +65,7 @@ class Catalogue:
 def build_catalogue(
     inputs: Inputs, folder: str, params: BuildParams = STANDARD, *, source: Any = None
 ) -> Catalogue:
-    """Build all tables and store them, with the rejected raw rows, as a new version in ``folder``."""
+    """Build all tables and store them, with the rejected raw rows, as a version of ``folder``."""
     spark = inputs.spark
     inputs = inputs.staged()
     build = Build.of(inputs, params)

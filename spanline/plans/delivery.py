@@ -68,7 +68,8 @@ def write_archive_tables(tables: Mapping[str, DataFrame], target: Target) -> dic
 
 def split_bands(bands: DataFrame) -> dict[str, DataFrame]:
     """Halve the bands, so that a timeline need not download those it cannot place."""
-    return {"bands_timeline": bands.where("y0 IS NOT NULL"), "bands_rest": bands.where("y0 IS NULL")}
+    undated = F.isnull("y0")
+    return {"bands_timeline": bands.where(~undated), "bands_rest": bands.where(undated)}
 
 
 def write_json_exports(spark: SparkSession, exports: Mapping[str, DataFrame], web: Target) -> None:
@@ -88,7 +89,9 @@ def write_web_exports(tables: Mapping[str, DataFrame], web: Target) -> None:
     in_parallel(
         spark,
         lambda: write_json_exports(spark, as_json, web),
-        lambda: write_timeline_blobs(timeline, encode_genres(timeline, bands, genres), web / "frieze"),
+        lambda: write_timeline_blobs(
+            timeline, encode_genres(timeline, bands, genres), web / "frieze"
+        ),
         lambda: write_link_blobs(timeline, tables["lineage"], web / "lineage"),
         lambda: write_id_blobs(timeline, web / "frieze_ids"),
     )
@@ -138,9 +141,10 @@ class Delivery:
         """Count the records in the files of each ``data_set``."""
         path = F.col("file_path")
         content = F.when(path.endswith(".gz"), gunzip("content")).otherwise(F.col("content"))
-        keys = F.from_json(F.col("bytes").cast("string"), "mbid array<string>, genre_mbid array<string>")
+        keys = F.from_json(F.expr("string(bytes)"), "mbid array<string>, genre_mbid array<string>")
         n_in_json = F.size(F.coalesce(keys["mbid"], keys["genre_mbid"]))
-        n_rows = F.when(path.endswith(JSON_SUFFIX), n_in_json).otherwise(record_count(F.col("bytes")))
+        n_in_blob = record_count(F.col("bytes"))
+        n_rows = F.when(path.endswith(JSON_SUFFIX), n_in_json).otherwise(n_in_blob)
         exports = (
             read_files(self.spark, f"{self.folder}/{WEB}")
             .select("file_path", once(content).alias("bytes"))

@@ -9,11 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanline.errors import ChecksumError, MissingVotesError
-from spanline.operators.frames import literal_rows
 from spanline.params import ARTIST, RELEASE
 from spanline.plans.progress import ARCHIVES_READ, ARTISTS_EXTRACTED, CHECKSUMS_VERIFIED, log_step
-from spanline.quality.counts import ONLY_SHARD
-from spanline.schemas import INPUT_TABLES
+from spanline.quality.counts import single_count_record
 from spanline.session import in_parallel
 from spanline.sources.archives import record_lines
 from spanline.sources.checksums import verify_checksums
@@ -67,8 +65,7 @@ class Extraction:
 
     def count_records(self) -> DataFrame:
         """Return the count record as the one row of an ``extraction_records`` table."""
-        row = {"shard_id": ONLY_SHARD, "content": self._count_record()}
-        return literal_rows(self.artists.sparkSession, [row], INPUT_TABLES["extraction_records"])
+        return single_count_record(self.artists.sparkSession, self._count_record())
 
 
 def require_verified(archives: DataFrame, sums: DataFrame) -> None:

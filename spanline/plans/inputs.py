@@ -38,7 +38,7 @@ class Inputs:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, *, count_records: bool = False) -> Self:
-        """Take the raw tables and corrections of a data folder, and on request its count records."""
+        """Take a data folder's raw tables and corrections, and on request its count records."""
         names = ["raw_artists", "raw_release_groups", "corrections"]
         if count_records:
             names.append("extraction_records")

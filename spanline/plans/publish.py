@@ -151,4 +151,5 @@ def build_and_publish(
     """From an existing extraction, build in ``work_folder``, gate, and publish under ``root``."""
     inputs = inputs.staged()
     catalogue = build_catalogue(inputs, f"{work_folder}/catalogue", params)
-    return publish(catalogue, inputs, root, f"{work_folder}/checks", origin=origin, expected=expected)
+    reports = f"{work_folder}/checks"
+    return publish(catalogue, inputs, root, reports, origin=origin, expected=expected)

@@ -2,8 +2,8 @@
 
 An update can only change the bands it names or credits. Those are derived again, and what
 differs is passed on: to the density as signed tallies, to the lineage as the links around the
-bands that moved. The large tables are scanned but neither shuffled whole nor rewritten, and the
-result always equals a full rebuild.
+bands that moved. The large tables are read but never rewritten, and the result always equals a
+full rebuild.
 """
 
 from dataclasses import asdict
@@ -60,11 +60,12 @@ def start_live_catalogue(
     Links are stored under their bands' ids, because the timeline index shifts between builds.
     """
     draft = store.begin_empty()
-    corrections, (artists, releases) = in_parallel(
-        store.spark,
-        lambda: None if inputs.corrections is None else draft.replace("corrections", inputs.corrections),
-        lambda: write_starting_tables(draft, artists=inputs.artists, releases=inputs.releases),
+    artists, releases = write_starting_tables(
+        draft, artists=inputs.artists, releases=inputs.releases
     )
+    corrections = inputs.corrections
+    if corrections is not None:
+        corrections = draft.replace("corrections", corrections)
     bands = draft.replace("bands", Build(artists, releases, corrections, params).lazy_profiles)
     if density:
         draft.replace("density", genre_density(draft.replace("spans", genre_spans(bands)), params))
@@ -78,7 +79,7 @@ def _changed_profiles(draft: Draft, updates: DataFrame, params: BuildParams) ->
     releases_before = draft.read("releases")
     patches = merge_feed(draft, updates)
     replaced = releases_before.join(patches["releases"], "mbid", "left_semi")
-    credited = (t.select(F.explode("artists").alias("mbid")) for t in (replaced, patches["releases"]))
+    credited = (t.selectExpr("explode(artists) AS mbid") for t in (replaced, patches["releases"]))
     touched = stage(union_all([patches["artists"].select("mbid"), *credited]).distinct(), "touched")
 
     credits = candidate_credits(candidate_releases(draft.read("releases"), params))

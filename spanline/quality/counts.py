@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanline.functions.expressions import once
@@ -13,7 +13,7 @@ from spanline.schemas import INPUT_TABLES
 # The keys of the count record that an extraction leaves.
 COUNT_KEYS = ("artists_kept", "artists_dropped", "release_groups_kept", "release_groups_dropped")
 # An extraction without a ``shard_id`` column counts as this one shard.
-ONLY_SHARD = 0
+_ONLY_SHARD = 0
 
 
 @dataclass(frozen=True)
@@ -25,10 +25,16 @@ class CountSummary:
     match: bool | None
 
 
+def single_count_record(spark: SparkSession, content: str) -> DataFrame:
+    """Return the count record of an unsharded extraction as an ``extraction_records`` table."""
+    row = {"shard_id": _ONLY_SHARD, "content": content}
+    return literal_rows(spark, [row], INPUT_TABLES["extraction_records"])
+
+
 def _per_shard(raw_artists: DataFrame, raw_releases: DataFrame, records: DataFrame) -> DataFrame:
     def shard_of(raw: DataFrame) -> Column:
         shard = F.col("shard_id") if "shard_id" in raw.columns else F.lit(None)
-        return F.coalesce(shard, F.lit(ONLY_SHARD)).cast("bigint").alias("shard_id")
+        return F.coalesce(shard, F.lit(_ONLY_SHARD)).cast("bigint").alias("shard_id")
 
     def count_in_record(key: str) -> Column:
         value = F.col("record")[key]

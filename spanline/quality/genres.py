@@ -19,7 +19,8 @@ def check_genres(bands: DataFrame, genres: DataFrame) -> DataFrame:
     def outranked_by_next(genre: Column, position: Column) -> Column:
         after = F.get("genres", position + 1)
         tied = after["votes"] == genre["votes"]
-        return F.when(tied, after["name"] < genre["name"]).otherwise(after["votes"] > genre["votes"])
+        earlier_name, more_votes = after["name"] < genre["name"], after["votes"] > genre["votes"]
+        return F.when(tied, earlier_name).otherwise(more_votes)
 
     unsorted = F.array_contains(F.transform("genres", outranked_by_next), True)
     entries = bands.select(F.explode("genres.mbid").alias("mbid"))
@@ -88,8 +89,9 @@ def unreliable_genres(
     per_artist = credits.groupBy("mbid").agg(
         F.count("*").alias("n_credits"), F.count_if("shared").alias("n_shared")
     )
+    credited = bands.select("mbid", "genres").join(per_artist, "mbid")
     per_genre = (
-        carried_genres(bands.select("mbid", "genres").join(per_artist, "mbid"), "n_credits", "n_shared")
+        carried_genres(credited, "n_credits", "n_shared")
         .groupBy("genre_mbid")
         .agg(F.sum("n_credits").alias("n_credits"), F.sum("n_shared").alias("n_shared"))
     )

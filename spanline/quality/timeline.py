@@ -39,7 +39,9 @@ def check_timeline_encoding(timeline: DataFrame, expected: Expectations = AGREED
     A fault of the index as a whole is reported with ``i`` 1.
     """
     per_index = timeline.groupBy("i").count()
-    totals = per_index.selectExpr("sum(count) AS n_rows", "count(i) AS n_distinct", "max(i) AS last")
+    totals = per_index.selectExpr(
+        "sum(count) AS n_rows", "count(i) AS n_distinct", "max(i) AS last"
+    )
     whole_index = totals.selectExpr("n_rows", "explode(array(n_distinct, last + 1)) AS implied")
     broken = union_all(
         [
@@ -52,9 +54,8 @@ def check_timeline_encoding(timeline: DataFrame, expected: Expectations = AGREED
         "frieze_year_unencodable": ~F.coalesce(years_fit, F.lit(False)),
         "frieze_mbid_unencodable": ~F.coalesce(F.col("mbid").rlike(_UUID), F.lit(False)),
     }
-    return union_all(
-        [broken.selectExpr("'frieze_index_broken' AS check_name", "i"), offences(timeline, rules, "i")]
-    )
+    labelled = broken.selectExpr("'frieze_index_broken' AS check_name", "i")
+    return union_all([labelled, offences(timeline, rules, "i")])
 
 
 def check_export_alignment(

@@ -114,7 +114,9 @@ SELECT check_name, mbid, NULL FROM (UNPIVOT (
 ) ON COLUMNS(* EXCLUDE mbid) INTO NAME check_name VALUE offends) WHERE offends"""
 
 
-CHECK_YEAR_BOUNDS_SQL = statement(ACCEPTED, build_steps("", WIDE_WINDOW), select=year_offences_sql(""))
+CHECK_YEAR_BOUNDS_SQL = statement(
+    ACCEPTED, build_steps("wide_", WIDE_WINDOW), select=year_offences_sql("wide_")
+)
 
 
 def unreliable_genres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +156,10 @@ CHECK_GENRE_GATE_SQL = statement(
 def check_albums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find current albums that disagree with the bands and releases after the feed."""
     albums, refreshed = _before_and_after_feed(
-        spark, data_dir, lambda old: stage(old.albums, "albums"), lambda new: (new.bands, new.releases)
+        spark,
+        data_dir,
+        lambda old: stage(old.albums, "albums"),
+        lambda new: (new.bands, new.releases),
     )
     return bands.check_albums(albums, *refreshed)
 
@@ -243,7 +248,10 @@ UNION ALL SELECT 'frieze_missing_band', mbid FROM new_timeline ANTI JOIN timelin
 def check_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find current links that the bands and members after the feed no longer support."""
     current, refreshed = _before_and_after_feed(
-        spark, data_dir, lambda old: (old.lineage, old.timeline), lambda new: (new.bands, new.members)
+        spark,
+        data_dir,
+        lambda old: (old.lineage, old.timeline),
+        lambda new: (new.bands, new.members),
     )
     return lineage.check_lineage(*current, *refreshed).drop("check_name")
 

@@ -82,7 +82,8 @@ def resume_stopped_run(spark: SparkSession, data_dir: str, dump: str = DEFAULT_D
     tables = [read_table(spark, data_dir, name) for name in names]
 
     rows = []
-    for attempt, stop_at in enumerate([progress.ARTISTS_EXTRACTED, progress.FILES_WRITTEN, None], 1):
+    stops = (progress.ARTISTS_EXTRACTED, progress.FILES_WRITTEN, None)
+    for attempt, stop_at in enumerate(stops, 1):
         steps: list[str] = []
         with suppress(_Stopped):
             on_step = partial(_record_until, stop_at, steps)

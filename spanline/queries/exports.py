@@ -66,7 +66,9 @@ def _json_round_trip(spark: SparkSession, exports: Mapping[str, DataFrame]) -> D
     web = _new_target(spark)
     write_json_exports(spark, exports, web)
     return union_all(
-        read_columnar_json(spark, (web / name).folder, table.schema).withColumn("export", F.lit(name))
+        read_columnar_json(spark, (web / name).folder, table.schema).withColumn(
+            "export", F.lit(name)
+        )
         for name, table in exports.items()
     )
 
@@ -74,8 +76,7 @@ def _json_round_trip(spark: SparkSession, exports: Mapping[str, DataFrame]) -> D
 def export_columnar_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the vocabulary and the density as columnar JSON, and decode the files."""
     build = Build.read(spark, data_dir)
-    lazy_density = build.density
-    genres, density = in_parallel(spark, lambda: build.genres, lambda: stage(lazy_density, "density"))
+    genres, density = build.genres, stage(build.density, "density")
     return _json_round_trip(spark, {"genres": genres, "density": density}).select(
         "export",
         "chunk",

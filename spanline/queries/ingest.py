@@ -51,7 +51,9 @@ def project_artists(spark: SparkSession, data_dir: str, dump: str = DEFAULT_DUMP
     """Write a dump's band extraction and show it, with its lists as text."""
     reduced, _ = extract.reduce_archives(_archives(spark, data_dir, dump, ARTIST))
     genres = F.transform("genres", lambda g: show_values(g["mbid"], g["name"], g["votes"]))
-    members = F.transform("members", lambda m: show_values(m["mbid"], m["begin_date"], m["end_date"]))
+    members = F.transform(
+        "members", lambda m: show_values(m["mbid"], m["begin_date"], m["end_date"])
+    )
     written = stage(records.kept_artists(reduced), "artists")
     return written.withColumns({"genres": show_list(genres), "members": show_list(members)})
 

@@ -29,22 +29,33 @@ LOOSE = BuildParams(
 
 
 def run_dump_to_delivery(
-    spark: SparkSession, data_dir: str, dump: str = DEFAULT_DUMP, params: BuildParams = STANDARD
+    spark: SparkSession,
+    data_dir: str,
+    dump: str = DEFAULT_DUMP,
+    params: BuildParams = STANDARD,
+    folder: str | None = None,
 ) -> DataFrame:
-    """Turn a dump into a delivery. Return its extraction counts and the delivered figures."""
+    """Turn a dump into a delivery. Return its extraction counts and the delivered figures.
+
+    A second call with the same ``folder`` reuses the finished extraction and build.
+    """
     names = ("dump_archives", "archive_sums", "corrections")
     tables = (read_table(spark, data_dir, name) for name in names)
-    folder = new_folder(spark, "run")
+    folder = folder or new_folder(spark, "run")
     run = run_dump(*tables, dump, f"{folder}/work", f"{folder}/deliveries", params)
 
     delivery = run.publication.delivery
     metrics = {**run.extraction.recorded_counts(), "published": int(delivery is not None)}
     rows = ({"metric": metric, "value": value} for metric, value in metrics.items())
     summary = literal_rows(spark, rows, "metric string, value bigint")
-    return summary if delivery is None else summary.union(control.control_figures(delivery.tables()))
+    if delivery is None:
+        return summary
+    return summary.union(control.control_figures(delivery.tables()))
 
 
-def build_catalogue(spark: SparkSession, data_dir: str, params: BuildParams = STANDARD) -> DataFrame:
+def build_catalogue(
+    spark: SparkSession, data_dir: str, params: BuildParams = STANDARD
+) -> DataFrame:
     """Build and store all derived tables, and return their control figures."""
     inputs = Inputs.read(spark, data_dir)
     built = catalogue.build_catalogue(inputs, new_folder(spark, "catalogue"), params)
@@ -70,7 +81,8 @@ def validate_build(spark: SparkSession, data_dir: str) -> DataFrame:
         for build, verdict in zip(builds, verdicts, strict=True)
         for check, n in verdict.offences.items()
     )
-    return literal_rows(spark, rows, "build string, check_name string, n_offences bigint, passed boolean")
+    schema = "build string, check_name string, n_offences bigint, passed boolean"
+    return literal_rows(spark, rows, schema)
 
 
 # The tables of one build agree with each other, so only its bounds and its inputs can offend.

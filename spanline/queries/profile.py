@@ -36,7 +36,8 @@ def provenance_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PROVENANCE_BREAKDOWN_SQL = from_build("""
 SELECT edge, source, count(*) AS n_bands, count(*) / (SELECT count(*) FROM bands) AS share
-FROM (SELECT unnest(['y0', 'y_end']) AS edge, unnest([y0_source, y_end_source]) AS source FROM bands)
+FROM (
+    SELECT unnest(['y0', 'y_end']) AS edge, unnest([y0_source, y_end_source]) AS source FROM bands)
 GROUP BY edge, source""")
 
 
@@ -113,7 +114,8 @@ GROUP BY ALL""")
 def isolated_last_album(spark: SparkSession, data_dir: str) -> DataFrame:
     """List groups whose inferred end rests on one album far later than the rest."""
     build = Build.read(spark, data_dir)
-    isolated = evidence.isolated_last_album(build.lazy_profiles, candidate_credits(build.candidates))
+    credits = candidate_credits(build.candidates)
+    isolated = evidence.isolated_last_album(build.lazy_profiles, credits)
     return isolated.withColumn("over_25", F.col("gap") > 25)
 
 
@@ -165,7 +167,8 @@ def gate_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 GATE_THRESHOLD_SWEEP_SQL = from_build("""
 , judged AS (
     SELECT drop_limit, min_credits, genre_mbid, n_bands,
-           (multi_artist_drop_pct >= drop_limit AND n_candidate_credits >= min_credits) IS TRUE AS cut
+           (multi_artist_drop_pct >= drop_limit AND n_candidate_credits >= min_credits) IS TRUE
+               AS cut
     FROM unnest([30, 40, 50, 60, 70, 80, 90]) AS a(drop_limit)
     CROSS JOIN unnest([1, 50, 200, 1000, 10000]) AS b(min_credits) LEFT JOIN genres ON true
 ), lost AS (

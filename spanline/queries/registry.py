@@ -17,7 +17,8 @@ def all_queries() -> dict[str, Query]:
     """Return every public function of ``(spark, data_dir)`` in this package, by name."""
     found = {}
     for entry in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
+        module = importlib.import_module(entry.name)
+        for name, function in inspect.getmembers(module, inspect.isfunction):
             leading = list(inspect.signature(function).parameters)[:2]
             if function.__module__ == entry.name and leading == ["spark", "data_dir"]:
                 found[name] = function

@@ -18,7 +18,7 @@ def year(date: str) -> str:
 
 
 def date_flags(params: BuildParams = STANDARD) -> str:
-    """Return the seven anomaly flags of ``begin_date`` and ``end_date``, of years ``b`` and ``e``."""
+    """Return the anomaly flags of ``begin_date`` and ``end_date``, of years ``b`` and ``e``."""
     return f"""
         begin_date IS NOT NULL AND b IS NULL AS begin_illegible,
         end_date IS NOT NULL AND e IS NULL AS end_illegible,
@@ -86,8 +86,8 @@ def build_steps(
 {p}bands AS (
     SELECT mbid, name, type, y0_declared, y_end_declared, ended, country, begin_area,
            y_first_album, y_last_album,
-           coalesce(y0_declared,
-               if(begin_below_min_year OR y_first_album > y_end_declared, NULL, y_first_album)) AS y0,
+           coalesce(y0_declared, if(
+               begin_below_min_year OR y_first_album > y_end_declared, NULL, y_first_album)) AS y0,
            if(y0 IS NULL, NULL, if(y0_declared IS NULL, 'first_album', 'declared')) AS y0_source,
            coalesce(y_end_declared, if(y_last_album < y0_declared, NULL, y_last_album)) AS y_end,
            if(y_end IS NULL, NULL, if(y_end_declared IS NULL, 'last_album', 'declared'))
@@ -233,7 +233,8 @@ new_releases AS (
     UNION ALL
     SELECT mbid, doc ->> '/title', doc ->> '/first-release-date',
            from_json(doc -> '/secondary-types', '["TEXT"]'),
-           [c.artist.id FOR c IN from_json(doc -> '/artist-credit', '[{"artist": {"id": "TEXT"}}]')],
+           [c.artist.id FOR c IN from_json(
+               doc -> '/artist-credit', '[{"artist": {"id": "TEXT"}}]')],
            update_id
     FROM winners WHERE NOT is_artist AND status = 'kept'
 )"""

@@ -63,7 +63,8 @@ def order_report(stored: DataFrame, key: Sequence[str]) -> DataFrame:
         )
     )
     # From here on there is one short row per file.
-    seams = per_file.withColumn("broken", F.col("first") <= F.lag("last").over(Window.orderBy(CHUNK)))
+    last_before = F.lag("last").over(Window.orderBy(CHUNK))
+    seams = per_file.withColumn("broken", F.col("first") <= last_before)
     first, last = (show_values(*(F.col(end)[name] for name in key)) for end in ("first", "last"))
     return seams.agg(
         F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),

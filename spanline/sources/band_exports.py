@@ -56,11 +56,11 @@ def decode_band_exports(export_files: DataFrame) -> DataFrame:
         .when(F.array_min(sizes) != F.array_max(sizes), "ragged")
         .when(F.array_contains(well_typed, False), "wrong_type")
     )
-    judged = parsed.select(
-        *FILE_KEY,
-        reason.alias("reason"),
-        *(arrays[n].try_cast(f"array<{sql_type}>").alias(n) for n, (_, sql_type) in _COLUMNS.items()),
-    )
+    typed = [
+        arrays[name].try_cast(f"array<{sql_type}>").alias(name)
+        for name, (_, sql_type) in _COLUMNS.items()
+    ]
+    judged = parsed.select(*FILE_KEY, reason.alias("reason"), *typed)
     bands = F.posexplode_outer(F.when(F.isnull("reason"), F.arrays_zip(*_COLUMNS)))
     return judged.select(*FILE_KEY, "reason", bands.alias("position", "band")).select(
         *FILE_KEY, "position", "band.*", "reason"

@@ -61,7 +61,8 @@ def _link_columns(sections: _Sections, n_links: int) -> dict[str, pa.Array]:
 def _id_columns(sections: _Sections, n_bands: int) -> dict[str, pa.Array]:
     sections.take("<u4", 1)
     packed = pa.py_buffer(sections.take("u1", 16 * n_bands))
-    return {"packed": pa.Array.from_buffers(pa.binary(16), n_bands, [None, packed]).cast(pa.binary())}
+    ids = pa.Array.from_buffers(pa.binary(16), n_bands, [None, packed])
+    return {"packed": ids.cast(pa.binary())}
 
 
 def _decode(
@@ -81,7 +82,9 @@ def _decode(
     return read_blobs(spark, folder, layout).mapInArrow(decode_files, f"i bigint, {schema}")
 
 
-def read_timeline(spark: SparkSession, folder: str, rows_per_chunk: int = WEB_CHUNK_ROWS) -> DataFrame:
+def read_timeline(
+    spark: SparkSession, folder: str, rows_per_chunk: int = WEB_CHUNK_ROWS
+) -> DataFrame:
     """Decode timeline files. A band's index is its position, and a missing name is empty."""
     schema = """
         name string, y0 smallint, y1 smallint, ended boolean, y_end_is_declared boolean,

@@ -1,12 +1,20 @@
-"""Extractions as JSON lines, the form in which they are exchanged."""
+"""Extractions as JSON lines, the form in which they are exchanged.
 
-from pyspark.sql import DataFrame, SparkSession
+They are read under declared schemas. An absent key loads as null, and a line that does not fit
+its schema fails the job.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spanline.functions.strict_json import STRICT_DIALECT
 from spanline.schemas import INPUT_TABLES
 from spanline.session import in_parallel
 
 RAW_TABLES = ("raw_artists", "raw_release_groups")
+_ENDS = ("begin", "end")
 
 
 def write_extraction(raw_artists: DataFrame, raw_releases: DataFrame, folder: str) -> None:
@@ -19,15 +27,34 @@ def write_extraction(raw_artists: DataFrame, raw_releases: DataFrame, folder: st
     )
 
 
-def read_extraction(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Read both raw tables under their declared schemas.
-
-    An absent key loads as null. A line that does not fit the schema fails the job.
-    """
-    raw_artists, raw_releases = (
-        spark.read.schema(INPUT_TABLES[name])
-        .options(mode="FAILFAST", **STRICT_DIALECT)
-        .json(f"{folder}/{name}")
-        for name in RAW_TABLES
+def _read_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).options(mode="FAILFAST", **STRICT_DIALECT).json(path)
+
+
+def read_artists(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``raw_artists``. The date keys may also be spelt ``begin`` and ``end``."""
+    schema = INPUT_TABLES["raw_artists"].replace(
+        "end_date: string", "end_date: string, `begin`: string, `end`: string"
     )
-    return raw_artists, raw_releases
+    lines = _read_lines(spark, path, f"{schema}, `begin` string, `end` string")
+
+    def dates(field: Callable[[str], Column]) -> dict[str, Column]:
+        return {f"{end}_date": F.coalesce(field(f"{end}_date"), field(end)) for end in _ENDS}
+
+    def stint(member: Column) -> Column:
+        spelt_out = (date.alias(name) for name, date in dates(member.getField).items())
+        return F.when(member.isNotNull(), F.struct(member["mbid"].alias("mbid"), *spelt_out))
+
+    return lines.withColumns(dates(F.col) | {"members": F.transform("members", stint)}).drop(*_ENDS)
+
+
+def read_releases(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``raw_release_groups``. The date key may also be spelt ``date``."""
+    lines = _read_lines(spark, path, f"{INPUT_TABLES['raw_release_groups']}, `date` string")
+    return lines.withColumn("release_date", F.coalesce("release_date", "date")).drop("date")
+
+
+def read_extraction(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Read the two raw tables that :func:`write_extraction` wrote."""
+    artists_path, releases_path = (f"{folder}/{name}" for name in RAW_TABLES)
+    return read_artists(spark, artists_path), read_releases(spark, releases_path)

@@ -19,6 +19,6 @@ def stream_table(
 
     A backlog is worked off in batches of bounded size, each of which holds at least one file.
     """
-    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch)
+    reader = spark.readStream.schema(INPUT_TABLES[name]).options(maxBytesPerTrigger=bytes_per_batch)
     # Given a plain path, the file source insists on a folder. A pattern also matches one file.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

@@ -47,7 +47,7 @@ def read_text(spark: SparkSession, path: str) -> str:
     file_system, hadoop_path = _locate(spark, path)
     stream = file_system.open(hadoop_path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes()).decode(errors="replace")
     finally:
         stream.close()
 

@@ -15,9 +15,9 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spanline.params import STANDARD
 from spanline.plans.build import Build
 from spanline.plans.inputs import Inputs
-from spanline.params import STANDARD
 from spanline.schemas import INPUT_TABLES
 
 FEED_START = datetime(2026, 9, 10, tzinfo=UTC)
@@ -26,7 +26,8 @@ FEED_START = datetime(2026, 9, 10, tzinfo=UTC)
 def arrow_table(schema, records):
     """Build an Arrow table from dicts or tuples. ``schema`` is DDL or an input table's name."""
     struct = StructType.fromDDL(INPUT_TABLES.get(schema, schema))
-    dicts = [r if isinstance(r, dict) else dict(zip(struct.names, r, strict=False)) for r in records]
+    names = struct.names
+    dicts = [r if isinstance(r, dict) else dict(zip(names, r, strict=False)) for r in records]
     return pa.Table.from_pylist(dicts, to_arrow_schema(struct))
 
 

@@ -66,7 +66,7 @@ def test_only_record_lines_of_regular_members_are_scanned(spark, monkeypatch):
     content = tar_xz(
         {
             "META": "{outside}",
-            "mbdump/a": "# note\n\n  {é one\rline}\r\n{twice}\n{twice}",
+            "mbdump/a": "# note\n\n  {é\u2028one\rline}\r\n{twice}\n{twice}",
             "mbdump/latest": link,
             "mbdump/empty": "",
             "mbdump/deep/b": "{cut\n",
@@ -75,7 +75,7 @@ def test_only_record_lines_of_regular_members_are_scanned(spark, monkeypatch):
     scanned = archives.scan_archives(frame(spark, "dump_archives", [("f", "d1", content)]))
     assert bag(scanned, "member", "line_no", "line") == Counter(
         [
-            ("mbdump/a", 3, "{é one\rline}"),
+            ("mbdump/a", 3, "{é\u2028one\rline}"),
             ("mbdump/a", 4, "{twice}"),
             ("mbdump/a", 5, "{twice}"),
             ("mbdump/deep/b", 1, "{cut"),
@@ -105,7 +105,10 @@ def test_records_are_projected_without_cleaning(spark):
             {"type": "member of band", "end": "1991", "artist": {"id": "p"}},
         ],
     }
-    credits = {"artist-credit": [{"artist": {"id": "a"}}, {}, None], "secondary-types": [None, "Live"]}
+    credits = {
+        "artist-credit": [{"artist": {"id": "a"}}, {}, None],
+        "secondary-types": [None, "Live"],
+    }
     lines = [
         ("artist", json.dumps(full)),
         ("artist", '{"type": "Group", "name": "raw\ttab", "genres": null}'),
@@ -192,7 +195,8 @@ def records_by_status(dump_lines, entity):
             found["malformed"].append(text)
             continue
         kind = record.get("type", record.get("primary-type"))
-        found["kept" if kind in ("Group", "Orchestra", "Choir", "Album") else "dropped"].append(record)
+        wanted = kind in ("Group", "Orchestra", "Choir", "Album")
+        found["kept" if wanted else "dropped"].append(record)
     return found
 
 
@@ -221,11 +225,16 @@ def test_the_stored_artists_are_projected(spark, data_dir, dump_lines):
     expected = Counter()
     for record in kept:
         stints = [r for r in record.get("relations") or [] if r.get("type") == "member of band"]
-        lists = shown(record.get("genres"), "id", "name", "count"), shown(stints, "artist.id", "begin", "end")
+        genres = shown(record.get("genres"), "id", "name", "count")
+        lists = genres, shown(stints, "artist.id", "begin", "end")
         expected[*(at(record, path) for path in paths.split()), *lists] += 1
     assert bag(ingest.project_artists(spark, data_dir)) == expected
 
-    relations = [(r.get("type"), a["id"], at(r, "artist.id")) for a in kept for r in a.get("relations") or []]
+    relations = [
+        (relation.get("type"), record["id"], at(relation, "artist.id"))
+        for record in kept
+        for relation in record.get("relations") or []
+    ]
     assert bag(ingest.relation_type_counts(spark, data_dir)) == Counter(
         (
             kind,

@@ -43,16 +43,17 @@ def test_contemporaries_equal_a_comparison_of_all_pairs(spark, as_if_large):
 
 
 def test_search_is_literal_and_covers_the_whole_name(spark, as_if_large):
-    names = ["Rúbo rubo", "x" * 3000 + "RÚBO", "a%b", "Bøla", "two\nlines 🎸", "", None]
-    terms = [" rubo ", "%", ".*", "bola", "o\nl", "🎸", "  ", None, "́", "ru"]
+    names = ["Rúbo rubo", "x" * 3000 + "RU\u0301BO", "a%b", "Bøla", "two\nlines 🎸", "", None]
+    terms = [" rubo ", "%", ".*", "bola", "o\nl", "🎸", "  ", None, "\u0301", "ru"]
     found = browse.search_names(
         frame(spark, "i long, name string", enumerate(names)),
         frame(spark, "search_terms", enumerate(terms)),
     )
-    assert bag(found, "term_id", "i") == Counter([(0, 0), (0, 1), (1, 2), (4, 4), (5, 4), (9, 0), (9, 1)])
+    expected = [(0, 0), (0, 1), (1, 2), (4, 4), (5, 4), (9, 0), (9, 1)]
+    assert bag(found, "term_id", "i") == Counter(expected)
 
 
 def test_homonyms_compare_exactly_and_ignore_null(spark):
-    names = ["a", "a", "A", "a ", "é", "é", "", "", "", None, None]
+    names = ["a", "a", "A", "a ", "é", "e\u0301", "", "", "", None, None]
     found = browse.homonyms(frame(spark, "i long, name string", enumerate(names)))
     assert by_key(found, "i", "n_same_name") == {0: 2, 1: 2, 6: 3, 7: 3, 8: 3}

@@ -73,7 +73,8 @@ def test_offsets_run_across_partitions(spark):
 def test_components_of_a_long_path_a_star_and_a_pair(spark):
     path = random.Random(2).sample(range(40), 40)
     edges = [*pairwise(path), *((100, leaf) for leaf in range(101, 130)), (200, 201), (201, 200)]
-    components = by_key(connected_components(frame(spark, "a long, b long", edges)), "node", "component")
+    found = connected_components(frame(spark, "a long, b long", edges))
+    components = by_key(found, "node", "component")
     assert sorted(Counter(components.values()).values()) == [2, 30, 40]
     assert all(node // 100 == component // 100 for node, component in components.items())
 

@@ -1,4 +1,4 @@
-"""The main job from files on disk, through the command line. The dump is made up for the tests."""
+"""Every command, from files on disk. The dump and the extraction are made up for the tests."""
 
 import json
 
@@ -7,12 +7,27 @@ import pytest
 
 from spanline.cli import main
 from spanline.plans import progress
+from spanline.plans.catalogue import Catalogue
 from spanline.plans.delivery import Delivery
+from spanline.plans.extract import Extraction
 from spanline.plans.run import run_dump
 from spanline.sources.archives import list_archives
 from spanline.sources.checksums import read_checksum_file
 from spanline.sources.corrections import read_corrections
-from tests.support import archive, artist_line, by_key, file_bytes, release_line, sums_of, uuid
+from spanline.sources.jsonl import RAW_TABLES
+from spanline.storage.store import TableStore
+from tests.support import (
+    archive,
+    arrow_table,
+    artist_line,
+    bag,
+    by_key,
+    deletion,
+    file_bytes,
+    release_line,
+    sums_of,
+    uuid,
+)
 
 ARCHIVES = [
     archive("artist-1.tar.xz", [artist_line(uuid(1), "1980", None, ["rock"], ["ann"]), "{cut"]),
@@ -87,6 +102,57 @@ def test_an_altered_archive_stops_the_run_before_any_write(spark, home, caplog):
     assert not (home / "work").exists() and not (home / "deliveries").exists()
 
 
+def write_jsonl(folder, artists, releases):
+    paths = [folder / "artists.jsonl", folder / "releases.jsonl"]
+    for path, records in zip(paths, (artists, releases), strict=True):
+        path.write_text("\n".join(map(json.dumps, records)))
+    return ["--jsonl", *map(str, paths)]
+
+
+@pytest.fixture
+def jsonl(tmp_path):
+    """An extraction of two bands, with the short spelling of the date keys."""
+    band = {"type": "Group", "genres": [{"mbid": "g"}], "members": [{"mbid": "p", "end": "1985"}]}
+    artists = [band | {"mbid": uuid(1), "begin": "1980"}, band | {"mbid": uuid(2), "end": "1995"}]
+    return write_jsonl(tmp_path, artists, [{"mbid": "r", "date": "1990", "artists": [uuid(2)]}])
+
+
+def test_a_subset_builds_and_drifts_from_the_baseline_of_the_whole(spark, jsonl, tmp_path):
+    options = [f"--work={tmp_path}/work", f"--baseline={tmp_path}/baseline"]
+    assert main(["build", *jsonl, *options]) == 0
+
+    (tmp_path / "ids").write_text(uuid(2))
+    assert main(["subset", *jsonl, f"--ids={tmp_path}/ids", f"--out={tmp_path}/cut"]) == 0
+    cut = [f"{tmp_path}/cut/{name}" for name in RAW_TABLES]
+    assert main(["build", "--jsonl", *cut, *options]) == 1
+    tables = Catalogue.latest(spark, f"{tmp_path}/work/catalogue").tables
+    assert by_key(tables["bands"], "mbid", "y0", "y_end") == {uuid(2): (1990, 1995)}
+    assert by_key(tables["members"], "person_mbid", "y_begin", "y_end") == {"p": (None, 1985)}
+
+
+def test_a_truncated_extraction_is_not_published(spark, jsonl, tmp_path, caplog):
+    (tmp_path / "counts").write_text('{"artists_kept": 3, "release_groups_kept": 1}')
+    folders = [f"--work={tmp_path}/work", f"--deliveries={tmp_path}/deliveries"]
+    assert main(["publish", *jsonl, f"--count-record={tmp_path}/counts", *folders]) == 1
+    assert "contradict the counts" in caplog.text
+    assert main(["audit", f"{tmp_path}/deliveries"]) == 1
+
+
+def test_the_feed_is_followed(spark, jsonl, tmp_path):
+    feed = arrow_table("dump_updates", [deletion(1, "artist", uuid(2))])
+    pq.write_table(feed, tmp_path / "dump_updates.parquet")
+    assert main(["follow", *jsonl, f"--feed={tmp_path}", f"--store={tmp_path}/live"]) == 0
+    live = TableStore(spark, f"{tmp_path}/live").current()
+    assert bag(live.read("density")) == {("g", 1980, 1): 1}
+    assert bag(live.read("link_changes"), "change") == {("removed",): 1}
+
+
+def test_extracting_alone(spark, home):
+    paths = [f"--{name}={home / name}" for name in ("archives", "checksums", "out")]
+    assert main(["extract", "--dump=d1", *paths]) == 0
+    assert Extraction.latest(spark, f"{home}/out", "d1").malformed_lines.count() == 1
+
+
 def test_a_query_is_run_by_name(spark, data_dir, tmp_path):
     assert main(["query", "verify_checksums", f"--data={data_dir}", f"--out={tmp_path}/out"]) == 0
     assert "ok" in pq.read_table(tmp_path / "out")["status"].to_pylist()

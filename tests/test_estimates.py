@@ -5,7 +5,7 @@ from spanline.analytics.coverage import density_completeness, density_cutoff_yea
 from spanline.params import BuildParams
 from spanline.queries import learned, profile
 from spanline.queries.shared_sql import from_build
-from tests.support import artist, build_of, by_key, release, run_sql
+from tests.support import artist, bag, build_of, by_key, release, run_sql
 
 
 def test_suggestions_beat_the_commonest_label(spark, data_dir):
@@ -36,7 +36,7 @@ def test_without_training_bands_there_is_no_suggestion_and_no_shift(spark):
         [release("r", "1995", "a0"), release("s", "1850", "b")],
     )
     suggested = estimates.suggest_top_genre(build.profiles, build.releases, build.params)
-    assert set(by_key(suggested, "mbid", "suggested_genre", "confidence").values()) == {(None, None)}
+    assert bag(suggested, "suggested_genre", "confidence") == {(None, None): 2}
     estimated = estimates.estimate_formation_year(build.profiles, build.releases, build.params)
     assert by_key(estimated, "mbid", "role", "y0_estimate") == {
         "a0": ("test", 1995),
@@ -67,7 +67,8 @@ def test_musician_estimates_are_close_to_exact_counts(spark, data_dir):
         FROM bands JOIN band_genres USING (mbid) JOIN members ON band_mbid = mbid
         WHERE y0 IS NOT NULL GROUP BY CUBE (genre_mbid, decade)""")
     counts = {(r["genre_mbid"], r["decade"]): r["n"] for r in run_sql(data_dir, exact).to_pylist()}
-    estimated = {(g, d): n for g, d, n in profile.approx_musicians_per_genre(spark, data_dir).collect()}
+    rows = profile.approx_musicians_per_genre(spark, data_dir).collect()
+    estimated = {(genre, decade): n for genre, decade, n in rows}
     assert estimated.keys() == counts.keys()
     assert all(abs(estimated[cell] - n) <= max(0.05 * n, 2) for cell, n in counts.items())
 
@@ -81,7 +82,8 @@ def cutoff_with_recent_groups(spark, n_tagged, n_untagged):
         for k in range(tagged + untagged)
     ]
     build = build_of(spark, artists, params=BuildParams(dump_year=2008))
-    row = density_cutoff_year(density_completeness(build.bands, build.density, build.params)).first()
+    completeness = density_completeness(build.bands, build.density, build.params)
+    row = density_cutoff_year(completeness).first()
     return row.cutoff_year, row.n_years_cut
 
 

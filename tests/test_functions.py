@@ -32,12 +32,13 @@ def test_the_day_is_utc_in_any_session_time_zone(spark):
 
 
 def test_folding_removes_case_and_accents_but_not_letters(spark):
-    folded = {"RÚBO": "rubo", "Rúbo": "rubo", "Bøla": "bøla", "ЙОД": "иод", "": "", None: None}
+    folded = {"RÚBO": "rubo", "Ru\u0301bo": "rubo", "Bøla": "bøla", "ЙОД": "иод"}
+    folded |= {"": "", None: None}
     assert applied(spark, "string", folded, fold("x")) == folded
 
 
 def test_trimming_leaves_other_white_space(spark):
-    trimmed = {" \t\x0b\x0c{a }\r\n": "{a }", " a ": " a "}
+    trimmed = {" \t\x0b\x0c{a }\r\n": "{a }", "\u2028a\u00a0": "\u2028a\u00a0"}
     assert applied(spark, "string", trimmed, trim_ascii("x")) == trimmed
 
 
@@ -69,7 +70,8 @@ def test_only_one_whole_json_object_parses(spark):
 def test_unsigned_integers_are_little_endian_both_ways(spark, n_bytes):
     values = [0, 1, 0x12345678 % 256**n_bytes, 256**n_bytes - 1]
     encoded = unsigned(F.col("x"), n_bytes)
-    assert applied(spark, "bigint", values, encoded) == {v: v.to_bytes(n_bytes, "little") for v in values}
+    expected = {value: value.to_bytes(n_bytes, "little") for value in values}
+    assert applied(spark, "bigint", values, encoded) == expected
     decoded = read_unsigned(F.concat(F.lit(b"..."), encoded), 3, n_bytes)
     assert applied(spark, "bigint", values, decoded) == {v: v for v in values}
 

@@ -70,7 +70,8 @@ def test_generations_even_with_salted_levels(timeline, seats, monkeypatch, as_if
     for a, b in sorted(LINKS):
         best[b] = min(best[b], (best[a][0] - 1, best[a][1]))
     expected = {i: (-cost, founder) for i, (cost, founder) in best.items()}
-    assert by_key(genealogy.generations(timeline, seats), "i", "generation", "founder_i") == expected
+    found = genealogy.generations(timeline, seats)
+    assert by_key(found, "i", "generation", "founder_i") == expected
 
 
 def test_descendants(spark, timeline, seats):

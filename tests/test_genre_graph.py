@@ -38,7 +38,8 @@ def modularity(neighbours, group):
 
 
 def test_groups_are_connected_and_no_less_modular_than_heaviest_ties(spark, data_dir, neighbours):
-    rows = by_key(graphs.genre_groups(spark, data_dir), "genre_mbid", "strength", "group_mbid", "group_size")
+    groups = graphs.genre_groups(spark, data_dir)
+    rows = by_key(groups, "genre_mbid", "strength", "group_mbid", "group_size")
     group = {genre: row[1] for genre, row in rows.items()}
     sizes = Counter(group.values())
     assert rows == {g: (sum(n.values()), group[g], sizes[group[g]]) for g, n in neighbours.items()}
@@ -58,7 +59,7 @@ def test_a_ubiquitous_genre_does_not_swallow_the_others(spark):
 
 def test_the_order_keeps_kin_together_and_loners_last(spark):
     lists = ["az"] * 5 + ["ay"] * 3 + ["zq"] * 1 + ["bx"] * 4 + ["b", "m"]
-    bands = frame(spark, "raw_artists", [artist(str(k), genres=list(g)) for k, g in enumerate(lists)])
+    bands = frame(spark, "raw_artists", [artist("any", genres=list(letters)) for letters in lists])
     order = by_key(genre_display_order(bands), "position", "genre_mbid")
     assert "".join(order[position] for position in range(7)) == "azqybxm"
 
@@ -71,7 +72,8 @@ def test_the_order_is_total_and_much_closer_than_that_of_ids(spark, data_dir, ne
 
     def spread(order):
         place = {genre: k for k, genre in enumerate(order)}
-        return sum(n * abs(place[a] - place[b]) for a in neighbours for b, n in neighbours[a].items())
+        arcs = ((a, b, n) for a in neighbours for b, n in neighbours[a].items())
+        return sum(n * abs(place[a] - place[b]) for a, b, n in arcs)
 
     def side_by_side(order):
         return sum(neighbours.get(a, {}).get(b, 0) for a, b in pairwise(order))

@@ -70,7 +70,7 @@ def test_a_genre_takes_its_least_spelling(build):
 
 
 def test_density_counts_only_dated_groups_in_eligible_genres(build):
-    cells = [(genre, year, 1) for genre in ("few", "just misses", "silent") for year in (2000, 2001)]
+    cells = [(genre, y, 1) for genre in ("few", "just misses", "silent") for y in (2000, 2001)]
     assert bag(build.density) == Counter([*cells, ("silent", 1999, 1)])
 
 

@@ -75,7 +75,7 @@ def test_the_stored_lists_are_read_and_checked(spark, data_dir):
 
 def test_every_value_survives_json_lines_and_a_bad_line_fails(spark, tmp_path):
     artists = [
-        artist("a", "", name=' "q"\t\r\n 🎸 ', genres=[(None, None, None), None]),
+        artist("a", "", name=' "q"\t\r\n\u2028🎸 ', genres=[(None, None, None), None]),
         artist("b", name=None) | {"members": None},
         artist("p", type="Person"),
     ]
@@ -103,7 +103,8 @@ def test_a_count_record_that_says_nothing_is_no_verdict(spark):
         "[1, 0]": None,
         None: None,
     }
-    artists = frame(spark, "raw_artists", [artist("a", shard_id=k) for k in range(len(verdicts) + 1)])
+    one_per_shard = [artist("a", shard_id=k) for k in range(len(verdicts) + 1)]
+    artists = frame(spark, "raw_artists", one_per_shard)
     releases = frame(spark, "raw_release_groups", [])
     records = frame(spark, "extraction_records", enumerate(verdicts))
     reconciled = by_key(reconcile_counts(artists, releases, records), "shard_id", "counts_match")
@@ -119,8 +120,10 @@ def test_a_count_record_that_says_nothing_is_no_verdict(spark):
 def test_the_audit_tells_every_kind_of_fault(spark):
     digest = hashlib.sha256(b"x").hexdigest()
     manifest = json.dumps({"output_sha256": dict.fromkeys(["same", "changed", "gone"], digest)})
-    unusable = [manifest[:-1], manifest + "}", '{"output_sha256": {"same": 1}}', '{"output_sha256": []}']
-    files = [("d", "manifest.json", manifest.encode()), ("d", "changed", b"y"), ("d", "a/manifest.json", b"")]
+    unusable = [manifest[:-1], manifest + "}"]
+    unusable += ['{"output_sha256": {"same": 1}}', '{"output_sha256": []}']
+    files = [("d", "manifest.json", manifest.encode())]
+    files += [("d", "changed", b"y"), ("d", "a/manifest.json", b"")]
     files += [(f"bad{k}", "manifest.json", text.encode()) for k, text in enumerate(unusable)]
     files += [("bad4", "manifest.json", manifest.encode().replace(b"gone", b"\xff"))]
     files += [(folder, "same", b"x") for folder in ("d", *(f"bad{k}" for k in range(6)))]
@@ -173,7 +176,8 @@ def test_the_stored_exports_are_imported(spark, data_dir):
     for file in stored_rows(data_dir, "delivery_files"):
         if file["file_path"] in BAND_EXPORT_PATHS:
             try:
-                rows = list(zip(*json.loads(gzip.decompress(file["content"])).values(), strict=True))
+                columns = json.loads(gzip.decompress(file["content"]))
+                rows = list(zip(*columns.values(), strict=True))
             except (EOFError, ValueError):
                 continue
             expected += [(file["folder"], file["file_path"], k, *row) for k, row in enumerate(rows)]

@@ -28,7 +28,11 @@ LIFESPANS = {
 @pytest.fixture(scope="module")
 def lifespans(spark):
     artists = [artist(case, begin, end) for case, (begin, end, _, _) in LIFESPANS.items()]
-    albums = [release(f"{c}{y}", str(y), c) for c, (_, _, years, _) in LIFESPANS.items() for y in years]
+    albums = [
+        release(f"{case}{year}", str(year), case)
+        for case, (_, _, years, _) in LIFESPANS.items()
+        for year in years
+    ]
     bands = build_of(spark, artists, albums).bands
     return by_key(bands, "mbid", "y0", "y0_source", "y_end", "y_end_source", "y_presence_end")
 

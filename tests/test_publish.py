@@ -60,21 +60,23 @@ def test_the_manifest_describes_exactly_what_is_stored(delivery, small_inputs):
     }
 
 
-def test_a_refusal_changes_no_delivered_byte(spark, small_catalogue, small_inputs, delivery, root, tmp_path):
+def test_a_refusal_changes_no_byte(spark, small_catalogue, small_inputs, delivery, root, tmp_path):
     before = file_bytes(root)
     record = json.dumps({"artists_kept": len(ARTISTS) + 1, "release_groups_kept": len(RELEASES)})
-    truncated = replace(small_inputs, count_records=frame(spark, "extraction_records", [(1, record)]))
+    records = frame(spark, "extraction_records", [(1, record)])
+    truncated = replace(small_inputs, count_records=records)
     outcome = publish(small_catalogue, truncated, root, str(tmp_path))
     assert (outcome.delivery, outcome.verdict.passed, outcome.counts.match) == (None, True, False)
 
     doubled = replace(small_inputs, corrections=frame(spark, "corrections", CORRECTIONS * 2))
     outcome = publish(small_catalogue, doubled, root, str(tmp_path))
-    assert (outcome.delivery, outcome.refusals) == (None, ["corrections_duplicate: 1 offending row(s)"])
+    assert outcome.refusals == ["corrections_duplicate: 1 offending row(s)"]
+    assert outcome.delivery is None
     assert file_bytes(root) == before
     assert Delivery.latest(spark, root) == delivery
 
 
-def test_the_same_rows_give_the_same_bytes_under_other_plans(spark, delivery, tmp_path, as_if_large):
+def test_the_same_rows_give_the_same_bytes_by_other_plans(spark, delivery, tmp_path, as_if_large):
     reordered = inputs_of(spark, ARTISTS[::-1], RELEASES[::-1], CORRECTIONS)
     again = build_and_publish(reordered, f"{tmp_path}/work", f"{tmp_path}/out", origin=ORIGIN)
     assert file_bytes(again.delivery.folder) == file_bytes(delivery.folder)
@@ -87,9 +89,12 @@ def test_tampering_shows_in_the_audit_and_in_a_comparison(spark, delivery, tmp_p
         ids.write(b"\0")
     tampered = Delivery.latest(spark, str(tmp_path))
     faults = tampered.audit().where("status != 'ok'")
-    assert bag(faults, "data_set", "status") == {("albums", "stale"): 1, ("web/frieze_ids", "altered"): 1}
+    assert by_key(faults, "data_set", "status") == {"albums": "stale", "web/frieze_ids": "altered"}
     unequal = compare_deliveries(delivery, tampered).where("NOT (same_paths AND same_bytes)")
-    assert bag(unequal) == {("albums", 4, False, True, 2): 1, ("web/frieze_ids", 3, True, False, 1): 1}
+    assert by_key(unequal, *unequal.columns) == {
+        "albums": (4, False, True, 2),
+        "web/frieze_ids": (3, True, False, 1),
+    }
 
 
 def test_the_corrections_digest_follows_content_not_order(spark):

@@ -133,7 +133,9 @@ def test_checks_import_no_rule_and_no_parameter():
         for node in ast.walk(ast.parse(source.read_text()))
         if isinstance(node, ast.ImportFrom)
     }
-    of_the_build = ("spanline.operators", "spanline.params", "spanline.plans", "spanline.functions.dates")
+    of_the_build = tuple(
+        f"spanline.{name}" for name in ("operators", "params", "plans", "functions.dates")
+    )
     assert {module for module in imported if module.startswith(of_the_build)} == {
         "spanline.operators.frames",
         "spanline.operators.skew",

@@ -53,7 +53,10 @@ def test_refreshing_equals_rebuilding_and_repeats_change_nothing(spark, small_in
     start_live_catalogue(store, small_inputs, density=True, lineage=True)
 
     # One credit fewer makes the genre "duet" eligible, and an earlier album turns a link around.
-    releases = [deletion(1, RELEASE, "duet0"), update(2, RELEASE, release_line("demo", "1970", MIDDLE))]
+    releases = [
+        deletion(1, RELEASE, "duet0"),
+        update(2, RELEASE, release_line("demo", "1970", MIDDLE)),
+    ]
     live = refresh(store, frame(spark, "dump_updates", releases))
     assert_equals_rebuild(live, small_inputs, releases)
     assert bag(live.read("band_changes")) == {

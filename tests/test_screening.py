@@ -65,7 +65,8 @@ def test_corrections_replace_or_erase_exactly_the_cells_they_name(spark):
         ("unknown", "begin", "1970"),
     ]
     corrected = apply_corrections(artists, frame(spark, "corrections", fixes))
-    assert by_key(corrected, "mbid", "begin_date", "end_date", "begin_corrected", "end_corrected") == {
+    columns = ("begin_date", "end_date", "begin_corrected", "end_corrected")
+    assert by_key(corrected, "mbid", *columns) == {
         "a": ("1985", "2000", True, False),
         "b": ("1990", None, False, True),
         "c": ("1990", "2003", False, True),
@@ -82,7 +83,7 @@ def test_a_subset_keeps_copies_but_never_doubles_a_row(spark, as_if_large):
         release("uncredited", "2000", artists=None),
     ]
     subset = subset_extraction(
-        frame(spark, "raw_artists", [artist("a"), artist("a"), artist("b"), artist("c"), artist(None)]),
+        frame(spark, "raw_artists", map(artist, ["a", "a", "b", "c", None])),
         frame(spark, "raw_release_groups", releases),
         frame(spark, "watch_list", [("a",), ("a",), ("b",), ("C",), ("gone",), (None,)]),
     )

@@ -27,7 +27,7 @@ IN_ORDER = [
     ("a", 1, [{"name": None}]),
     ("a", 2, None),
     ("a", None, [{"name": '"\n'}]),
-    ("￿", 1, []),
+    ("\uffff", 1, []),
     ("🎸", 1, []),
     (None, 1, []),
 ]
@@ -80,13 +80,13 @@ def uncompressed(folder):
     return [gzip.decompress(data) if name.endswith(".gz") else data for name, data in stored]
 
 
-def test_parquet_files_in_name_order_give_the_rows_in_key_order(spark, tmp_path, target, as_if_large):
+def test_parquet_files_in_name_order_are_in_key_order(spark, tmp_path, target, as_if_large):
     assert write_ordered_parquet(frame(spark, SCHEMA, IN_ORDER[::-1]), KEY, target, 3) == 7
     files = [pq.ParquetFile(path) for path in sorted((tmp_path / "out").iterdir())]
     assert [file.metadata.num_rows for file in files] == [3, 3, 1]
     assert files[0].metadata.row_group(0).column(0).compression == "ZSTD"
     assert [tuple(row.values()) for file in files for row in file.read().to_pylist()] == IN_ORDER
-    assert tuple(order_report(spark.read.parquet(target.folder), KEY).first()) == (7, "B|1", "~|1", 0)
+    assert bag(order_report(spark.read.parquet(target.folder), KEY)) == {(7, "B|1", "~|1", 0): 1}
 
     pq.write_table(files[0].read().take([2, 2, 0]), tmp_path / "out/part-00000003.parquet")
     assert order_report(spark.read.parquet(target.folder), KEY).first().order_breaks == 3

@@ -13,7 +13,8 @@ QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
     """Start the selected queries together, since each alone leaves most cores idle."""
-    selected = [i.callspec.params["name"] for i in request.session.items if i.module is request.module]
+    tests = (test for test in request.session.items if test.module is request.module)
+    selected = [test.callspec.params["name"] for test in tests]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {n: pool.submit(lambda n=n: QUERIES[n](spark, data_dir).toArrow()) for n in selected}
     pool.shutdown(cancel_futures=True)

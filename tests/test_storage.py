@@ -43,7 +43,8 @@ def test_patches_apply_in_order_even_after_folding(spark, tmp_path, monkeypatch)
     draft.commit()
     for patch in [{"a": 1, "b": None}, {"a": None, "d": 2}, {"a": 3}, {}, {"d": 5}]:
         draft = store.begin()
-        draft.patch("t", frame(spark, PATCH, [(k, v, v is None) for k, v in patch.items()]), ["key"])
+        rows = [(key, value, value is None) for key, value in patch.items()]
+        draft.patch("t", frame(spark, PATCH, rows), ["key"])
         state = {key: value for key, value in (state | patch).items() if value is not None}
         assert by_key(draft.commit().read("t"), "key", "value") == state
 
