@@ -19,33 +19,36 @@ def _pairs_among(n: str) -> str:
     return f"({n} * ({n} - 1) DIV 2)"
 
 
-def overlapping_lineups(lineups: DataFrame, min_shared: Column) -> DataFrame:
-    """Pair the distinct line-ups that share at least ``min_shared`` of each one's musicians.
+def overlapping_lineups(lineups: DataFrame, of_smaller: Column, of_larger: Column) -> DataFrame:
+    """Pair the distinct line-ups that share enough musicians.
 
-    ``lineups`` has a key ``lineup`` and the array ``musicians``. The result has both rows as the
-    structs ``a`` and ``b``, and ``n_shared``.
+    ``lineups`` has a key ``lineup`` and the array ``musicians``. ``of_smaller`` is how many a
+    line-up must share if it is the smaller of the two, and ``of_larger`` if it is the larger.
+    The result has both rows as the structs ``a`` and ``b``, and ``n_shared``.
 
-    This is exact prefix filtering (Chaudhuri, Ganti and Kaushik, 2006): if k musicians must be
+    This is exact prefix filtering (Bayardo, Ma and Srikant, 2007): if k musicians must be
     shared, the rarest shared one cannot be among a line-up's k - 1 most prolific, so those are
     never joined on. A musician who plays everywhere thus pairs nothing.
     """
     entries = lineups.select(
         "lineup",
         F.size("musicians").alias("size"),
-        min_shared.alias("needed"),
+        of_smaller.alias("of_smaller"),
+        of_larger.alias("of_larger"),
         F.explode("musicians").alias("person"),
     )
     prolific_first = Window.partitionBy("lineup").orderBy(F.desc("count"), "person")
     rarer = (
         lookup(entries, entries.groupBy("person").count().where("count > 1"), "person")
         .withColumn("rank", F.row_number().over(prolific_first))
-        .where("rank >= needed")
+        .where("rank >= least(of_smaller, of_larger)")
     )
-    probes = stage(rarer.select("person", "lineup", "size", "needed"), "probes")
+    probes = stage(rarer.drop("count"), "probes")
     candidates = (
-        tiled_join(probes, probes, "person")
-        .withColumn("needed", F.greatest("a.needed", "b.needed"))
-        .where("a.lineup < b.lineup AND least(a.size, b.size) >= needed")
+        tiled_join(probes.where("rank >= of_smaller"), probes.where("rank >= of_larger"), "person")
+        .where("(a.size, a.lineup) < (b.size, b.lineup)")
+        .withColumn("needed", F.greatest("a.of_smaller", "b.of_larger"))
+        .where("least(a.rank, b.rank) >= needed")
         .selectExpr("a.lineup AS id_a", "b.lineup AS id_b", "needed")
     )
     pairs = stage(candidates.distinct(), "candidates")
@@ -66,8 +69,11 @@ def similar_lineups(artists: DataFrame, min_jaccard: float = 0.6, min_size: int
     bands = stage(bands, "bands")
     lineups = stage(bands.select("lineup", "musicians").distinct(), "lineups")
 
-    needed = F.ceil(F.size("musicians") * min_jaccard - _ROUNDING_SLACK)
-    near = overlapping_lineups(lineups, needed).selectExpr(
+    of_smaller, of_larger = (
+        F.ceil(F.size("musicians") * share - _ROUNDING_SLACK)
+        for share in (2 * min_jaccard / (1 + min_jaccard), min_jaccard)
+    )
+    near = overlapping_lineups(lineups, of_smaller, of_larger).selectExpr(
         "a.lineup AS lineup",
         "b.lineup AS other",
         "n_shared",
@@ -124,7 +130,7 @@ def lineage_coverage(seats: DataFrame) -> DataFrame:
         "n AS paired",
         "if(oriented, n, 0) AS oriented",
     )
-    across_lineups = overlapping_lineups(lineups, F.lit(2)).selectExpr(
+    across_lineups = overlapping_lineups(lineups, F.lit(2), F.lit(2)).selectExpr(
         "if(a.y0 != b.y0, -2 * a.n * b.n * (n_shared - 1), 0) AS oriented_ends",
         "if(a.y0 = b.y0, -a.n * b.n * (n_shared - 1), 0) AS same_year",
         "if(a.y0 != b.y0, a.n * b.n, 0) AS strong",

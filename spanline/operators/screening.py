@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spanline.functions.expressions import sql_list
 from spanline.operators.skew import lookup
+from spanline.storage.scratch import stage
 
 ACCEPTED = "accepted"
 
@@ -45,7 +46,8 @@ def accepted_rows(screened: DataFrame) -> DataFrame:
 
 def rejected_rows(raw: DataFrame, screened: DataFrame) -> DataFrame:
     """Return every raw row that was not accepted, whole and with its ``status``."""
-    refused = screened.where(F.col("status") != ACCEPTED).select("mbid", "status")
+    # Staged, the few refused ids are known to be few, and the raw rows need no shuffle.
+    refused = stage(screened.where(F.col("status") != ACCEPTED).select("mbid", "status"), "refused")
     without_id = raw.where("mbid IS NULL").withColumn("status", F.lit("no_id"))
     return without_id.unionByName(lookup(raw, refused, "mbid"))
 

@@ -22,16 +22,19 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def _heavy_keys(rows: DataFrame, key: Sequence[str], rows_per_slice: int) -> DataFrame:
+def _heavy_keys(rows: DataFrame, key: Sequence[str], rows_per_slice: int, name: str) -> DataFrame:
+    """Return the hash of each key that needs several slices, and their number as ``name``."""
     counts = rows.groupBy(F.xxhash64(*key).alias(_KEY_HASH)).count()
-    heavy = counts.where(F.col("count") > rows_per_slice)
+    heavy = counts.where(f"count > {rows_per_slice}")
     heaviest = heavy.orderBy(F.desc("count"), _KEY_HASH).limit(MAX_SPLIT_KEYS)
-    return heaviest.select(_KEY_HASH, F.ceil(F.col("count") / rows_per_slice).alias(_N_SLICES))
+    return heaviest.selectExpr(_KEY_HASH, f"ceil(count / {rows_per_slice}) AS {name}")
 
 
-def _with_slice_count(rows: DataFrame, key: Sequence[str], heavy: DataFrame) -> DataFrame:
-    hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*key))
-    return hashed.join(F.broadcast(heavy), _KEY_HASH, "left").fillna({_N_SLICES: 1})
+def _with_slice_counts(rows: DataFrame, key: Sequence[str], *heavy_keys: DataFrame) -> DataFrame:
+    rows = rows.withColumn(_KEY_HASH, F.xxhash64(*key))
+    for heavy in heavy_keys:
+        rows = rows.join(F.broadcast(heavy), _KEY_HASH, "left").fillna(1, heavy.columns[-1])
+    return rows
 
 
 def one_slice(row_id: Sequence[str], n_slices: str) -> Column:
@@ -65,10 +68,10 @@ def lookup(
         table = table.select(*key)
     if fits_broadcast(table):
         return facts.join(table, key, how)
-    heavy = _heavy_keys(facts, key, rows_per_slice)
+    heavy = _heavy_keys(facts, key, rows_per_slice, _N_SLICES)
     salt = F.pmod(F.spark_partition_id(), F.col(_N_SLICES)).alias(_SLICE)
-    salted = _with_slice_count(facts, key, heavy).select(*facts.columns, salt)
-    repeated = _with_slice_count(table, key, heavy).select(
+    salted = _with_slice_counts(facts, key, heavy).select(*facts.columns, salt)
+    repeated = _with_slice_counts(table, key, heavy).select(
         *table.columns, every_slice(_N_SLICES).alias(_SLICE)
     )
     return salted.join(repeated, [*key, _SLICE], how).drop(_SLICE)
@@ -79,22 +82,23 @@ def tiled_join(
 ) -> DataFrame:
     """Join many rows to many, for results that are themselves lists of pairs.
 
-    Returns ``key`` and each side's other columns as the structs ``a`` and ``b``. A key with many
-    rows in ``right`` is cut into a square of tiles that hash to different tasks, so no task has
-    to produce a large key's pairs alone.
+    Returns ``key`` and each side's other columns as the structs ``a`` and ``b``. Each side of a
+    large key is cut into slices, and every pair of slices is a tile that hashes to a task of its
+    own. No task produces a key's pairs alone, and rows are repeated in proportion to the result.
     """
-    heavy = _heavy_keys(right, [key], rows_per_side)
+    heavy_a = _heavy_keys(left, [key], rows_per_side, "_n_a")
+    heavy_b = _heavy_keys(right, [key], rows_per_side, "_n_b")
     # A fixed number of partitions, since adaptive execution would merge them by their input size.
     n_partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tile = [key, "tile_a", "tile_b"]
+    tile = [key, "slice_a", "slice_b"]
 
     def tiled(rows: DataFrame, side: str, other_side: str) -> DataFrame:
         values = [name for name in rows.columns if name != key]
-        spread = _with_slice_count(rows, [key], heavy).select(
+        spread = _with_slice_counts(rows, [key], heavy_a, heavy_b).select(
             key,
             F.struct(*values).alias(side),
-            one_slice(values, _N_SLICES).alias(f"tile_{side}"),
-            every_slice(_N_SLICES).alias(f"tile_{other_side}"),
+            one_slice(values, f"_n_{side}").alias(f"slice_{side}"),
+            every_slice(f"_n_{other_side}").alias(f"slice_{other_side}"),
         )
         return spread.repartition(n_partitions, *tile)
 

@@ -52,6 +52,10 @@ class Target:
     def __truediv__(self, name: str) -> Self:
         return type(self)(f"{self.folder}/{name}", self.pending)
 
+    def create(self, spark: SparkSession) -> tuple[str, str]:
+        """Create both folders and return the URIs under which tasks reach them."""
+        return files.make_folder(spark, self.folder), files.make_folder(spark, self.pending)
+
 
 def chunk_of_path(path: Column | str) -> Column:
     """Return the chunk that a file path names."""
@@ -63,16 +67,20 @@ def chunk_of_rank(rank: str, rows_per_chunk: int) -> Column:
     return F.expr(f"CAST({rank} DIV {rows_per_chunk} AS int)").alias(CHUNK)
 
 
-def with_chunks(table: DataFrame, key: Sequence[str], rows_per_chunk: int) -> DataFrame:
-    """Add each row's ``chunk`` in ``key`` order. A repeated key leaves no total order and fails."""
+def count_unique(table: DataFrame, key: Sequence[str]) -> int:
+    """Count the rows. A repeated ``key`` leaves them without a total order and fails."""
     per_key = table.groupBy(*key).count()
     n_rows, n_keys = per_key.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     if n_rows != n_keys:
         raise DuplicateKeyError(f"{n_rows} rows have only {n_keys} values of ({', '.join(key)})")
-    if n_rows <= rows_per_chunk:
+    return n_rows
+
+
+def with_chunks(table: DataFrame, key: Sequence[str], n_rows: int, per_chunk: int) -> DataFrame:
+    """Add the ``chunk`` of each of the table's ``n_rows`` rows, in ``key`` order."""
+    if n_rows <= per_chunk:
         return table.withColumn(CHUNK, F.lit(0))
-    ranked = with_row_index(table, key, _RANK)
-    return ranked.select(*table.columns, chunk_of_rank(_RANK, rows_per_chunk))
+    return with_row_index(table, key, _RANK).select(*table.columns, chunk_of_rank(_RANK, per_chunk))
 
 
 def _cut_at_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -94,7 +102,7 @@ def write_chunks(
 
     ``encode`` receives a chunk's ``columns`` as a stream of batches, sorted by ``order``.
     """
-    folder, pending = target.folder, target.pending
+    folder, pending = target.create(rows.sparkSession)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = []
@@ -109,7 +117,6 @@ def write_chunks(
                 encode(counted(pieces), stream)
         yield pa.record_batch({"n_rows": pa.array([sum(sizes)], pa.int64())})
 
-    files.make_folder(rows.sparkSession, folder)
     ordered = rows.repartition(CHUNK).sortWithinPartitions(CHUNK, *map(F.asc_nulls_last, order))
     per_task = ordered.select(CHUNK, *columns).mapInArrow(write_partition, "n_rows bigint")
     return sum(task.n_rows for task in per_task.collect())

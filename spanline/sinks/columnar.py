@@ -12,6 +12,7 @@ from spanline.sinks.chunks import (
     PART,
     WEB_CHUNK_ROWS,
     Target,
+    count_unique,
     read_chunks,
     with_chunks,
     write_pieces,
@@ -26,7 +27,7 @@ def write_columnar_json(
     """Write ``table`` in ``key`` order, one document per chunk. Nulls keep their position."""
     keyed = F.struct(nulls_last_key(key).alias("key"), F.struct(*table.columns).alias("row"))
     chunks = (
-        with_chunks(table, key, rows_per_chunk)
+        with_chunks(table, key, count_unique(table, key), rows_per_chunk)
         .repartition(CHUNK)
         .groupBy(CHUNK)
         .agg(F.sort_array(F.collect_list(keyed))["row"].alias("rows"))

@@ -1,5 +1,6 @@
 """Archive tables: zstd Parquet files that, read in name order, give the rows in key order."""
 
+import math
 from collections.abc import Iterator, Sequence
 from typing import BinaryIO
 
@@ -10,10 +11,20 @@ from pyspark.sql import functions as F
 
 from spanline.functions.expressions import nulls_last_key
 from spanline.functions.text import show_values
-from spanline.sinks.chunks import CHUNK, PART, Target, chunk_of_path, with_chunks, write_chunks
+from spanline.sinks.chunks import (
+    CHUNK,
+    PART,
+    Target,
+    chunk_of_path,
+    count_unique,
+    with_chunks,
+    write_chunks,
+)
 from spanline.storage.streams import create_stream
 
-ROWS_PER_FILE = 500_000
+# File sizes follow from the row count alone: enough files to write in parallel, within bounds.
+_WANTED_FILES = 64
+_FEWEST_ROWS, _MOST_ROWS = 50_000, 1_000_000
 _FILE_NAME = f"{PART}.parquet"
 
 
@@ -23,21 +34,28 @@ def _encode(batches: Iterator[pa.RecordBatch], stream: BinaryIO) -> None:
     pq.write_table(table, stream, compression="zstd", store_schema=False)
 
 
+def _write_schema_only(table: DataFrame, target: Target) -> None:
+    no_rows = pa.RecordBatch.from_pylist([], table.limit(0).toArrow().schema)
+    folder, pending = target.create(table.sparkSession)
+    with create_stream(f"{folder}/{_FILE_NAME.format(chunk=0)}", pending) as stream:
+        _encode(iter([no_rows]), stream)
+
+
 def write_ordered_parquet(
-    table: DataFrame, key: Sequence[str], target: Target, rows_per_file: int = ROWS_PER_FILE
+    table: DataFrame, key: Sequence[str], target: Target, rows_per_file: int | None = None
 ) -> int:
-    """Write ``table`` ascending by ``key``, nulls last, and return its number of rows.
+    """Write ``table`` ascending by ``key``, nulls last, and return the number of rows written.
 
     An empty table still gets one file, which carries its schema.
     """
-    chunked = with_chunks(table, key, rows_per_file)
-    n_rows = write_chunks(chunked, key, table.columns, target, _FILE_NAME, _encode)
+    n_rows = count_unique(table, key)
     if n_rows == 0:
-        no_rows = pa.RecordBatch.from_pylist([], table.limit(0).toArrow().schema)
-        only_file = f"{target.folder}/{_FILE_NAME.format(chunk=0)}"
-        with create_stream(only_file, target.pending) as stream:
-            _encode(iter([no_rows]), stream)
-    return n_rows
+        _write_schema_only(table, target)
+        return 0
+    if rows_per_file is None:
+        rows_per_file = min(max(math.ceil(n_rows / _WANTED_FILES), _FEWEST_ROWS), _MOST_ROWS)
+    chunked = with_chunks(table, key, n_rows, rows_per_file)
+    return write_chunks(chunked, key, table.columns, target, _FILE_NAME, _encode)
 
 
 def order_report(stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -30,10 +30,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create ``folder`` and its parents."""
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create ``folder`` and its parents, and return its URI with any mount point resolved."""
     file_system, hadoop_path = _locate(spark, folder)
     file_system.mkdirs(hadoop_path)
+    return file_system.resolvePath(hadoop_path).toString()
 
 
 def remove_folder(spark: SparkSession, folder: str) -> None:
