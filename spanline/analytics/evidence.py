@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spanline.operators.bands import band_profiles
 from spanline.operators.frames import sum_by
 from spanline.operators.lifespan import is_dated_group
 from spanline.operators.releases import describe_releases
+from spanline.operators.skew import lookup
 from spanline.params import GROUP, BuildParams
+from spanline.storage.scratch import stage
 
 
 def _sole_credits(releases: DataFrame, params: BuildParams) -> DataFrame:
@@ -121,3 +124,32 @@ def isolated_last_album(bands: DataFrame, credits: DataFrame, gap: int = 15) ->
     ).withColumn("gap", F.col("y_last") - F.col("y_previous"))
     inferred = bands.where((F.col("type") == GROUP) & (F.col("y_end_source") == "last_album"))
     return gaps.where(F.col("gap") > gap).join(inferred, "mbid", "left_semi")
+
+
+def correction_effects(
+    artists: DataFrame, credits: DataFrame, corrections: DataFrame, params: BuildParams
+) -> DataFrame:
+    """Show the years of each corrected band with and without its corrections.
+
+    The list of corrections is kept short, so those with no ``effect`` are the ones to retire:
+    the source has caught up with them, or their value is itself neutralised.
+    """
+    named = corrections.select("mbid").distinct()
+    artists = stage(artists.join(named, "mbid", "left_semi"), "corrected")
+    credits = lookup(credits, named, "mbid", "left_semi")
+    before, after = (
+        band_profiles(artists, credits, applied, params).selectExpr(
+            "mbid", f"struct(y0, y0_source, y_end, y_end_source) AS {side}"
+        )
+        for side, applied in {"before": None, "after": corrections}.items()
+    )
+    return before.join(after, "mbid").selectExpr(
+        "mbid",
+        "before.y0 AS y0_before",
+        "after.y0 AS y0_after",
+        "before.y_end AS y_end_before",
+        "after.y_end AS y_end_after",
+        """CASE WHEN before = after THEN 'none'
+                WHEN before.y0 <=> after.y0 AND before.y_end <=> after.y_end THEN 'source'
+                ELSE 'years' END AS effect""",
+    )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanline.operators.genres import genre_vocabulary
@@ -82,30 +82,52 @@ def genre_groups(pairs: DataFrame, discounts: Sequence[float] = (0.0, 1.0, 2.0))
     )
 
 
-def genre_display_order(bands: DataFrame) -> DataFrame:
-    """Give every genre a ``position`` such that genres sharing many bands lie side by side.
-
-    Each genre follows its ``anchor_mbid``: the more popular genre with which it shares the most
-    bands. The followers of an anchor come by shared bands, each with its own followers directly
-    behind it. Every tie is broken by id, so the order is total and reproducible.
-    """
-    bands = stage(bands.select("genres").where("size(genres) > 0"), "genre-lists")
-    vocabulary = stage(genre_vocabulary(bands).withColumnRenamed("genre_mbid", "genre"), "genres")
+def _anchored_vocabulary(bands: DataFrame) -> DataFrame:
+    """Give each genre its ``anchor_mbid``: the more popular one it shares the most bands with."""
+    bands = stage(bands.select("genres"), "genre-lists")
+    vocabulary = stage(genre_vocabulary(bands), "vocabulary")
     arcs = _both_ways(genre_cooccurrence(bands, min_bands=1), vocabulary.drop("name"))
     anchors = (
         arcs.where("other_size > size OR other_size = size AND other < genre")
-        .groupBy("genre")
+        .groupBy(F.col("genre").alias("genre_mbid"))
         .agg(
             F.expr("min_by(other, struct(-weight, other_size, other))").alias("anchor_mbid"),
             F.max("weight").alias("n_shared"),
         )
     )
-    forest = vocabulary.join(anchors, "genre", "left").selectExpr(
-        "genre AS node",
-        "anchor_mbid AS parent",
-        "array(struct(-coalesce(n_shared, n_bands) AS rank, genre)) AS path",
-        "* EXCEPT (genre)",
+    return stage(vocabulary.join(anchors, "genre_mbid", "left").fillna(0, "n_shared"), "anchors")
+
+
+def genre_display_order(bands: DataFrame) -> DataFrame:
+    """Give every genre a ``position`` such that genres sharing many bands lie side by side.
+
+    Genres line up behind their anchor, the closest first, each followed by its own followers.
+    A hub, whose second follower is closer to it than its own anchor is, takes followers on both
+    sides instead. Every tie is broken by id, so the order is total and reproducible.
+    """
+    genres = _anchored_vocabulary(bands)
+    followers = Window.partitionBy("anchor_mbid")
+    closest_first = (F.desc("n_shared"), F.desc("n_bands"), "genre_mbid")
+    second_followers = (
+        genres.withColumn("rank", F.row_number().over(followers.orderBy(*closest_first)))
+        .where("rank = 2")
+        .selectExpr("anchor_mbid AS genre_mbid", "n_shared AS second_tie")
     )
-    return with_row_index(climb(forest), ["path"], "position").selectExpr(
-        "position", "node AS genre_mbid", "name", "n_bands", "anchor_mbid", "n_shared"
+    hubs = genres.join(second_followers, "genre_mbid").where("second_tie > n_shared")
+    forest = (
+        genres.join(hubs.selectExpr("genre_mbid", "true AS is_hub"), "genre_mbid", "left")
+        .join(hubs.selectExpr("genre_mbid AS anchor_mbid", "true AS at_hub"), "anchor_mbid", "left")
+        .withColumn("stands_apart", F.expr("is_hub IS TRUE AND anchor_mbid IS NOT NULL"))
+        .withColumn("rank", F.row_number().over(followers.orderBy("stands_apart", *closest_first)))
+        .selectExpr(
+            *genres.columns,
+            "genre_mbid AS node",
+            "anchor_mbid AS parent",
+            "array(if(at_hub AND rank % 2 = 0, -rank, rank)) AS path",
+        )
     )
+    # Each step to the left mirrors all steps after it. The final 0 is the genre's own place.
+    mirrored = "size(filter(slice(path, 1, k), earlier -> earlier < 0)) % 2 = 1"
+    place = F.expr(f"transform(path || array(0), (step, k) -> if({mirrored}, -step, step))")
+    ordered = with_row_index(climb(forest).withColumn("place", place), ["place"], "position")
+    return ordered.select("position", *genres.columns)

@@ -98,6 +98,21 @@ def similar_lineups(artists: DataFrame, min_jaccard: float = 0.6, min_size: int
     )
 
 
+def musician_careers(seats: DataFrame) -> DataFrame:
+    """Sum up each musician who has several bands, with the ``n_links`` that they take part in.
+
+    The links are counted and not listed, so this tells how large a lineage will be beforehand.
+    """
+    years = seats.groupBy("person", "y0").agg(F.count("*").alias("n"))
+    careers = years.groupBy(F.col("person").alias("person_mbid")).agg(
+        F.sum("n").alias("n_bands"),
+        F.min("y0").alias("first_y0"),
+        F.max("y0").alias("last_y0"),
+        F.expr(f"{_pairs_among('sum(n)')} - sum({_pairs_among('n')}) AS n_links"),
+    )
+    return careers.where("n_bands > 1")
+
+
 def lineage_coverage(seats: DataFrame) -> DataFrame:
     """Return one row: how many pairs of bands share a musician, and how many can be oriented.
 

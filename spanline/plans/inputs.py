@@ -12,6 +12,20 @@ from spanline.sources.tables import read_table
 from spanline.storage.scratch import stage
 
 
+def accepted_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return a data folder's accepted artists, for work that needs no other table."""
+    return _accepted(screen(read_table(spark, data_dir, "raw_artists"), BAND_TYPES))
+
+
+def accepted_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return a data folder's accepted releases, for work that needs no other table."""
+    return _accepted(screen(read_table(spark, data_dir, "raw_release_groups")))
+
+
+def _accepted(screened: DataFrame) -> DataFrame:
+    return accepted_rows(screened).drop("shard_id")
+
+
 @dataclass(frozen=True)
 class Inputs:
     """A raw extraction with its screening, and the optional corrections and count records."""
@@ -52,12 +66,12 @@ class Inputs:
     @property
     def artists(self) -> DataFrame:
         """The accepted artists, one row per id."""
-        return accepted_rows(self.screened_artists).drop("shard_id")
+        return _accepted(self.screened_artists)
 
     @property
     def releases(self) -> DataFrame:
         """The accepted releases, one row per id."""
-        return accepted_rows(self.screened_releases).drop("shard_id")
+        return _accepted(self.screened_releases)
 
     def quarantine(self) -> dict[str, DataFrame]:
         """Return the raw rows that were not accepted, by the name they are stored under."""

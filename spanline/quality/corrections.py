@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spanline.operators.frames import union_all
 from spanline.operators.skew import lookup
 from spanline.quality.expectations import AGREED, Expectations, offences
+from spanline.storage.scratch import stage
 
 
 def check_corrections(
@@ -17,7 +18,9 @@ def check_corrections(
     correction that changes nothing would otherwise go unnoticed.
     """
     cell = ("file_id", "mbid", "field")
-    known = raw_artists.selectExpr("mbid", "true AS known").distinct()
+    named = corrections.select("mbid").distinct()
+    known = lookup(raw_artists.selectExpr("mbid", "true AS known"), named, "mbid", "left_semi")
+    known = stage(known.distinct(), "known")
     resolved = lookup(corrections.select(*cell), known, "mbid", "left")
     invalid = F.isnull("known") | ~F.col("field").isin(*expected.correctable_fields)
     per_cell = corrections.groupBy(*cell).agg(F.count("*").alias("n_rows"))

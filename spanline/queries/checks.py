@@ -10,12 +10,13 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spanline.operators.changes import overlay
 from spanline.operators.genres import genre_vocabulary, sort_genres
 from spanline.operators.lineage import member_entries
 from spanline.operators.timeline import encode_genres
 from spanline.params import STANDARD
 from spanline.plans.build import Build
-from spanline.plans.inputs import Inputs
+from spanline.plans.inputs import Inputs, accepted_artists, accepted_releases
 from spanline.plans.refresh import rebuild
 from spanline.quality import bands, corrections, genres, lineage, timeline
 from spanline.queries.shared_sql import (
@@ -29,6 +30,7 @@ from spanline.queries.shared_sql import (
 )
 from spanline.session import in_parallel
 from spanline.sources.corrections import sound_corrections, split_records
+from spanline.sources.feed import artist_patch, triage_feed
 from spanline.sources.tables import read_table
 from spanline.storage.scratch import stage
 
@@ -66,8 +68,8 @@ WHERE (type IN ('Group', 'Orchestra', 'Choir')) IS NOT TRUE"""
 
 def check_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find unscreened memberships without a band or a musician, and repeated ones."""
-    inputs = Inputs.read(spark, data_dir)
-    return lineage.check_members(member_entries(inputs.raw_artists), inputs.artists)
+    entries = member_entries(read_table(spark, data_dir, "raw_artists"))
+    return lineage.check_members(entries, accepted_artists(spark, data_dir))
 
 
 CHECK_MEMBERS_SQL = statement(
@@ -121,8 +123,8 @@ CHECK_YEAR_BOUNDS_SQL = statement(
 
 def unreliable_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure from the releases alone which genres the single-credit rule makes unreliable."""
-    inputs = Inputs.read(spark, data_dir)
-    return genres.unreliable_genres(inputs.artists, inputs.releases).dropna()
+    artists, releases = accepted_artists(spark, data_dir), accepted_releases(spark, data_dir)
+    return genres.unreliable_genres(artists, releases).where("genre_mbid IS NOT NULL")
 
 
 UNRELIABLE_GENRES_SQL = from_build("""
@@ -180,17 +182,14 @@ FROM albums JOIN new_described USING (rg_mbid) WHERE NOT plain""",
 
 def check_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the uncleaned genre lists after the feed against the current vocabulary."""
-    inputs = Inputs.read(spark, data_dir)
-    inputs = replace(inputs, screened_artists=stage(inputs.screened_artists, "artists"))
-    vocabulary = genre_vocabulary(sort_genres(inputs.artists))
-    updated = rebuild(inputs, read_table(spark, data_dir, "dump_updates")).artists
-    return genres.check_genres(
-        *in_parallel(
-            spark,
-            lambda: stage(updated.select("mbid", "genres"), "genre-lists"),
-            lambda: stage(vocabulary, "vocabulary"),
-        )
+    updates = read_table(spark, data_dir, "dump_updates")
+    lists, patch = in_parallel(
+        spark,
+        lambda: stage(accepted_artists(spark, data_dir).select("mbid", "genres"), "genre-lists"),
+        lambda: stage(artist_patch(triage_feed(updates)), "patch"),
     )
+    vocabulary = stage(genre_vocabulary(sort_genres(lists)), "vocabulary")
+    return genres.check_genres(overlay(lists, patch, ["mbid"]), vocabulary)
 
 
 CHECK_GENRES_SQL = statement(

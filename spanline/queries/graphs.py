@@ -7,6 +7,7 @@ from spanline.operators.genres import sort_genres
 from spanline.operators.lineage import links_around, seats_of, with_musicians
 from spanline.operators.skew import lookup
 from spanline.plans.build import Build
+from spanline.plans.inputs import accepted_artists
 from spanline.queries.shared_sql import from_build
 from spanline.sources.tables import read_table
 from spanline.storage.scratch import stage
@@ -56,6 +57,17 @@ SELECT count(*) // 2 AS n_pairs, count(*) FILTER (oriented) // 2 AS n_oriented,
 FROM (SELECT unnest([src, dst]) AS i, oriented, n_shared FROM band_pairs)""")
 
 
+def musician_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the musicians who tie timeline bands together, and how many links each one makes."""
+    return lineups.musician_careers(seats_of(_timeline_lineups(spark, data_dir), "mbid"))
+
+
+MUSICIAN_CAREERS_SQL = from_build("""
+SELECT person_mbid, count(DISTINCT a.i) AS n_bands, min(a.y0) AS first_y0, max(a.y0) AS last_y0,
+       count(*) FILTER (a.y0 < b.y0) AS n_links
+FROM seats a JOIN seats b USING (person_mbid) GROUP BY ALL HAVING n_bands > 1""")
+
+
 def lineage_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group timeline bands into families connected by any chain of links."""
     build = Build.read(spark, data_dir)
@@ -111,7 +123,7 @@ def lineage_ancestry_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find bands with nearly the same musicians: renames, side projects or double entries."""
-    return lineups.similar_lineups(Build.read(spark, data_dir).artists)
+    return lineups.similar_lineups(accepted_artists(spark, data_dir))
 
 
 SIMILAR_LINEUPS_SQL = from_build("""
@@ -127,7 +139,7 @@ GROUP BY mbid_a, mbid_b, a.size, b.size HAVING jaccard >= 0.6""")
 
 def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the bands that carry each pair of genres, from five bands up."""
-    return genre_graph.genre_cooccurrence(Build.read(spark, data_dir).artists)
+    return genre_graph.genre_cooccurrence(accepted_artists(spark, data_dir))
 
 
 GENRE_COOCCURRENCE_SQL = from_build("""
@@ -143,4 +155,4 @@ def genre_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_display_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order the whole vocabulary so that genres sharing many bands lie side by side."""
-    return genre_graph.genre_display_order(sort_genres(Build.read(spark, data_dir).artists))
+    return genre_graph.genre_display_order(sort_genres(accepted_artists(spark, data_dir)))

@@ -17,7 +17,14 @@ from spanline.quality.counts import summarise_counts
 from spanline.queries.checks import gate_offences_sql, year_offences_sql
 from spanline.queries.ingest import DEFAULT_DUMP
 from spanline.queries.profile import LOSS_COUNTERS_SELECT
-from spanline.queries.shared_sql import BUILD, build_steps, figures, from_build, statement
+from spanline.queries.shared_sql import (
+    BUILD,
+    UNCORRECTED_BUILD,
+    build_steps,
+    figures,
+    from_build,
+    statement,
+)
 from spanline.session import in_parallel
 from spanline.sinks.manifest import read_manifest_figures, write_manifest
 from spanline.sources.tables import read_table
@@ -146,7 +153,7 @@ def _baseline_sql(p: str) -> str:
 
 CONTROL_TOTALS_SQL = statement(
     BUILD,
-    build_steps("plain_", corrections="(SELECT * FROM corrections WHERE false)"),
+    UNCORRECTED_BUILD,
     select=f"""
 SELECT metric, a.value AS expected, b.value AS actual, actual - expected AS difference,
        difference = 0 AS ok

@@ -6,11 +6,17 @@ from pyspark.sql import functions as F
 from spanline.analytics import coverage, evidence, summaries
 from spanline.operators.lifespan import loss_counters
 from spanline.operators.releases import candidate_credits
+from spanline.params import STANDARD
 from spanline.plans.build import Build
-from spanline.queries.shared_sql import from_build
+from spanline.plans.inputs import accepted_artists, accepted_releases
+from spanline.queries.shared_sql import BUILD, UNCORRECTED_BUILD, from_build, statement
 from spanline.queries.tables import genre_density
 
 
+def _accepted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return accepted_artists(spark, data_dir), accepted_releases(spark, data_dir)
+
+
 def neutralisation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every neutralised date and every refused album inference."""
     return loss_counters(Build.read(spark, data_dir).lazy_profiles)
@@ -54,8 +60,7 @@ FROM bands SEMI JOIN group_years USING (mbid) GROUP BY 1, 2""")
 
 def demo_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often and how long a first demo precedes a first studio album."""
-    build = Build.read(spark, data_dir)
-    return evidence.demo_lead_time(build.artists, build.releases, build.params)
+    return evidence.demo_lead_time(*_accepted(spark, data_dir), STANDARD)
 
 
 DEMO_LEAD_TIME_SQL = from_build("""
@@ -68,8 +73,7 @@ FROM (
 
 def late_live_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """List bands with a live release more than twenty years after their last album."""
-    build = Build.read(spark, data_dir)
-    return evidence.late_live_bands(build.artists, build.releases, build.params)
+    return evidence.late_live_bands(*_accepted(spark, data_dir), STANDARD)
 
 
 LATE_LIVE_BANDS_SQL = from_build("""
@@ -80,8 +84,7 @@ WHERE 'Live' IN secondary AND y BETWEEN y_last_album + 21 AND 2026 GROUP BY ALL"
 
 def bands_without_album(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the bands for which no release passes the album rules."""
-    build = Build.read(spark, data_dir)
-    return evidence.bands_without_album(build.artists, build.releases, build.params)
+    return evidence.bands_without_album(*_accepted(spark, data_dir), STANDARD)
 
 
 BANDS_WITHOUT_ALBUM_SQL = from_build("""
@@ -93,8 +96,7 @@ GROUP BY ROLLUP (bands.type)""")
 
 def album_rule_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every release by decade and by the rule that kept it from being an album."""
-    build = Build.read(spark, data_dir)
-    return evidence.album_rule_losses(build.artists, build.releases, build.params)
+    return evidence.album_rule_losses(*_accepted(spark, data_dir), STANDARD)
 
 
 ALBUM_RULE_LOSSES_SQL = from_build("""
@@ -126,6 +128,24 @@ FROM (SELECT band_mbid AS mbid, list(y ORDER BY y) AS years FROM albums GROUP BY
 JOIN bands USING (mbid) WHERE type = 'Group' AND y_end_source = 'last_album' AND gap > 15""")
 
 
+def correction_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the corrections do to each band they name, to find those no longer needed."""
+    build = Build.read(spark, data_dir)
+    credits = candidate_credits(build.candidates)
+    return evidence.correction_effects(build.artists, credits, build.corrections, build.params)
+
+
+CORRECTION_EFFECTS_SQL = statement(
+    BUILD,
+    UNCORRECTED_BUILD,
+    select="""
+SELECT mbid, p.y0 AS y0_before, b.y0 AS y0_after, p.y_end AS y_end_before, b.y_end AS y_end_after,
+       CASE WHEN [p.y0, p.y_end] IS DISTINCT FROM [b.y0, b.y_end] THEN 'years'
+            WHEN p IS DISTINCT FROM b THEN 'source' ELSE 'none' END AS effect
+FROM plain_bands p JOIN bands b USING (mbid) SEMI JOIN corrections USING (mbid)""",
+)
+
+
 def untagged_by_era(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the share of groups without any genre by formation era."""
     build = Build.read(spark, data_dir)

@@ -152,6 +152,7 @@ def build_steps(
 
 
 BUILD = f"{ACCEPTED},{build_steps()}"
+UNCORRECTED_BUILD = build_steps("plain_", corrections="(SELECT * FROM corrections WHERE false)")
 
 
 def from_build(select: str) -> str:

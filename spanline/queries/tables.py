@@ -4,16 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanline.functions.text import show_list
-from spanline.operators import corrections, genres, lifespan, lineage, timeline
+from spanline.operators import corrections, genres, lifespan, lineage, releases, timeline
 from spanline.operators.bands import BAND_COLUMNS
+from spanline.params import STANDARD
 from spanline.plans.build import Build
+from spanline.plans.inputs import accepted_artists, accepted_releases
 from spanline.queries.shared_sql import from_build
+from spanline.sources.tables import read_table
+
+
+def _corrected_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    fixes = read_table(spark, data_dir, "corrections")
+    return corrections.apply_corrections(accepted_artists(spark, data_dir), fixes)
+
+
+def _uncorrected_build(spark: SparkSession, data_dir: str) -> Build:
+    """Return a build for the tables in which the bands' own dates play no part."""
+    return Build(accepted_artists(spark, data_dir), accepted_releases(spark, data_dir))
 
 
 def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each band's raw dates after the manual corrections."""
-    build = Build.read(spark, data_dir)
-    return corrections.apply_corrections(build.artists, build.corrections).select(
+    return _corrected_artists(spark, data_dir).select(
         "mbid", "begin_date", "end_date", "begin_corrected", "end_corrected"
     )
 
@@ -25,9 +37,7 @@ APPLY_CORRECTIONS_SQL = from_build(
 
 def clean_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each band's declared years, and why any of them was neutralised."""
-    build = Build.read(spark, data_dir)
-    corrected = corrections.apply_corrections(build.artists, build.corrections)
-    return lifespan.clean_dates(corrected, build.params).select(
+    return lifespan.clean_dates(_corrected_artists(spark, data_dir), STANDARD).select(
         "mbid", "y0_declared", "y_end_declared", *lifespan.DATE_ANOMALIES
     )
 
@@ -37,7 +47,7 @@ CLEAN_DATES_SQL = from_build("SELECT * FROM cleaned")
 
 def candidate_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the releases that count as evidence of activity, with their distinct credits."""
-    return Build.read(spark, data_dir).candidates.select(
+    return releases.candidate_releases(accepted_releases(spark, data_dir), STANDARD).select(
         "rg_mbid",
         "y",
         F.size("credits").alias("n_credits"),
@@ -54,7 +64,7 @@ FROM candidates""")
 
 def build_albums(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each qualifying release with the one band it credits."""
-    return Build.read(spark, data_dir).albums
+    return _uncorrected_build(spark, data_dir).albums
 
 
 BUILD_ALBUMS_SQL = from_build("SELECT * FROM albums")
@@ -78,7 +88,7 @@ BAND_PRESENCE_SQL = from_build("SELECT mbid, y0, y_presence_end FROM bands WHERE
 
 def sort_band_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each band's genres by votes; position 0 is its top genre."""
-    ordered = genres.sort_genres(Build.read(spark, data_dir).artists)
+    ordered = genres.sort_genres(accepted_artists(spark, data_dir))
     listed = ordered.selectExpr("mbid", "posexplode_outer(genres) AS (position, g)").dropna()
     return listed.selectExpr("mbid", "position", "g.mbid AS genre_mbid", "g.name", "g.votes")
 
@@ -88,7 +98,7 @@ SORT_BAND_GENRES_SQL = from_build("SELECT * FROM band_genres")
 
 def build_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the genre vocabulary with what the single-credit rule costs each genre."""
-    build = Build.read(spark, data_dir)
+    build = _uncorrected_build(spark, data_dir)
     return genres.build_genres(build.lazy_profiles, build.params)
 
 
@@ -124,7 +134,7 @@ BUILD_TIMELINE_SQL = from_build("SELECT * FROM timeline")
 
 def build_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """List who played in which band, and in which years."""
-    return lineage.build_members(Build.read(spark, data_dir).artists)
+    return lineage.build_members(accepted_artists(spark, data_dir))
 
 
 BUILD_MEMBERS_SQL = from_build("SELECT * FROM members")

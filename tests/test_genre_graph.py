@@ -57,11 +57,11 @@ def test_a_ubiquitous_genre_does_not_swallow_the_others(spark):
     assert [group[b] for _, b, _ in couples] == [a for a, _, _ in couples]
 
 
-def test_the_order_keeps_kin_together_and_loners_last(spark):
+def test_a_hub_stands_between_its_followers_and_loners_come_last(spark):
     lists = ["az"] * 5 + ["ay"] * 3 + ["zq"] * 1 + ["bx"] * 4 + ["b", "m"]
     bands = frame(spark, "raw_artists", [artist("any", genres=list(letters)) for letters in lists])
     order = by_key(genre_display_order(bands), "position", "genre_mbid")
-    assert "".join(order[position] for position in range(7)) == "azqybxm"
+    assert "".join(order[position] for position in range(7)) == "yazqbxm"
 
 
 def test_the_order_is_total_and_much_closer_than_that_of_ids(spark, data_dir, neighbours):
