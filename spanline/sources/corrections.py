@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanline.errors import DataError
+from spanline.functions.expressions import once
 from spanline.operators.frames import literal_rows
 from spanline.schemas import CORRECTION_COLUMNS, INPUT_TABLES
 
@@ -40,7 +41,8 @@ def split_records(correction_files: DataFrame) -> DataFrame:
     records = F.array_remove(F.regexp_extract_all("content", F.lit(_RECORD)), "")
     numbered = correction_files.select("file_id", F.posexplode(records).alias("record_no", "text"))
     fields = F.regexp_extract_all(F.concat("text", F.lit(",")), F.lit(f"({_FIELD}),"))
-    return numbered.where("record_no > 0").withColumn("fields", F.transform(fields, _field_value))
+    spread = numbered.where("record_no > 0").hint("rebalance", "file_id", "record_no")
+    return spread.withColumn("fields", once(F.transform(fields, _field_value)))
 
 
 def sound_corrections(records: DataFrame) -> DataFrame:

@@ -28,9 +28,12 @@ def triage_updates(updates: DataFrame) -> DataFrame:
     The order is ``noise`` (no record at all), ``malformed``, ``no_id``, ``deleted``, ``dropped``,
     ``no_count``, ``kept``. Each row is judged alone, so this also works on a stream.
     """
-    parsed = parse_records(updates.withColumn("line", trim_ascii("line")))
+    # Trimming scans the whole text, so it is kept for the few lines that can need it.
+    line = F.col("line")
+    trimmed = F.when(line.startswith("{") & line.endswith("}"), line).otherwise(trim_ascii(line))
+    parsed = parse_records(updates.withColumn("line", trimmed))
     status = (
-        F.when(~F.coalesce(F.col("line").startswith("{"), F.lit(False)), NOISE)
+        F.when(~F.coalesce(line.startswith("{"), F.lit(False)), NOISE)
         .when(F.col("status") == MALFORMED, MALFORMED)
         .when(F.isnull("mbid"), NO_ID)
         .when(F.col("deleted"), DELETED)

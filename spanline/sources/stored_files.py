@@ -31,7 +31,10 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
 def spread_files(file_table: DataFrame) -> DataFrame:
     """Deal files out over all tasks before work that is far larger than their stored size."""
     n_tasks = int(file_table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return file_table.repartition(n_tasks)
+    if "content" in file_table.columns:
+        return file_table.repartition(n_tasks)
+    # Paths are cheap to sample, and ranges never put two of a few huge files into one task.
+    return file_table.repartitionByRange(n_tasks, "path")
 
 
 def _hash_paths(paths: pa.Array) -> pa.Array:
