@@ -42,8 +42,8 @@ def run_dump(
     """Extract, build, gate and publish ``dump`` under ``delivery_folder/dump``.
 
     The job can be stopped anywhere and started again on the same folders. It reuses a finished
-    extraction of the dump, and a finished build of that extraction with the same corrections,
-    parameters and ``git_sha``. The gate always runs.
+    extraction of the dump. If ``git_sha`` vouches that the rules are unchanged, it also reuses a
+    finished build with the same extraction, corrections and parameters. The gate always runs.
     """
     spark = archives.sparkSession
     extraction_folder = f"{work_folder}/extraction"
@@ -62,7 +62,7 @@ def run_dump(
         "git_sha": git_sha,
     }
     catalogue_folder = f"{work_folder}/catalogue/{dump}"
-    catalogue = Catalogue.latest(spark, catalogue_folder)
+    catalogue = Catalogue.latest(spark, catalogue_folder) if git_sha else None
     if catalogue is not None and (catalogue.source, catalogue.params) == (source, params):
         on_step(CATALOGUE_REUSED)
     else:

@@ -13,11 +13,14 @@ links
 ids
     four zero bytes; each band's UUID as 16 bytes.
 
-Each row contributes one piece to each section, and sorting the pieces lays out the file.
+Rows contribute pieces to each section, and sorting the pieces lays out the file.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +34,7 @@ from spanline.sinks.chunks import (
     WEB_CHUNK_ROWS,
     Target,
     chunk_of_rank,
+    cut_at_chunks,
     read_chunks,
     write_pieces,
 )
@@ -47,10 +51,12 @@ TIMELINE = Layout(b"MFZ1", ".bin.gz")
 LINKS = Layout(b"MLN1", ".bin.gz")
 IDS = Layout(b"MID1", ".bin")
 
-_VERSION = (1).to_bytes(2, "little") + bytes(2)
-_COUNT_OFFSET = 8
 HEADER_BYTES = 12
 YEAR_BITS = 15
+
+_VERSION = (1).to_bytes(2, "little") + bytes(2)
+_COUNT_OFFSET = 8
+_LINK_SECTIONS = {"src": "<u4", "dst": "<u4", "shared": "u1"}
 _ZERO_U32 = bytes(4)
 _UUID = r"^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
 
@@ -120,19 +126,36 @@ def write_timeline_blobs(
     write_pieces(pieces, ["section", "i", "position"], target, PART + TIMELINE.suffix)
 
 
+def _pack_link_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each run of sorted links into one piece per section, under the run's first link."""
+    for chunk, run in cut_at_chunks(batches):
+        packed = [
+            run[name].cast(pa.from_numpy_dtype(dtype)).to_numpy().tobytes()
+            for name, dtype in _LINK_SECTIONS.items()
+        ]
+        first = {CHUNK: pa.scalar(chunk, pa.int32()), "src": run["src"][0], "dst": run["dst"][0]}
+        columns = {name: pa.repeat(value, len(packed)) for name, value in first.items()}
+        sections = np.arange(len(packed), dtype=np.int32)
+        yield pa.record_batch(columns | {"section": sections, "bytes": packed})
+
+
 def write_link_blobs(
     timeline: DataFrame, lineage: DataFrame, target: Target, rows_per_chunk: int = WEB_CHUNK_ROWS
 ) -> None:
-    """Write, for every timeline chunk, the links that start in it, even if there are none."""
+    """Write, for every timeline chunk, the links that start in it, even if there are none.
+
+    A chunk's links are not bounded. They are sorted and packed by all tasks together, and the
+    task that writes the file only joins the packed runs.
+    """
     links = lineage.withColumn(CHUNK, chunk_of_rank("src", rows_per_chunk))
     headers = (
         union_all([timeline.select(chunk_of_rank("i", rows_per_chunk)), links.select(CHUNK, "src")])
         .groupBy(CHUNK)
         .agg(F.lit(-1).alias("section"), _header(LINKS, F.count("src")).alias("bytes"))
     )
-    widths = {"src": 4, "dst": 4, "shared": 1}
-    sections = F.array(*(unsigned(F.col(name), n_bytes) for name, n_bytes in widths.items()))
-    body = links.select(CHUNK, "src", "dst", F.posexplode(sections).alias("section", "bytes"))
+    body = links.orderBy("src", "dst").mapInArrow(
+        _pack_link_runs, f"{CHUNK} int, src bigint, dst bigint, section int, bytes binary"
+    )
     write_pieces(union_all([headers, body]), ["section", "src", "dst"], target, PART + LINKS.suffix)
 
 

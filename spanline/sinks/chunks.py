@@ -83,7 +83,8 @@ def with_chunks(table: DataFrame, key: Sequence[str], n_rows: int, per_chunk: in
     return with_row_index(table, key, _RANK).select(*table.columns, chunk_of_rank(_RANK, per_chunk))
 
 
-def _cut_at_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+def cut_at_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Cut batches that are sorted by ``chunk`` into runs of one chunk each."""
     for batch in batches:
         chunks, starts, sizes = np.unique(batch[CHUNK], return_index=True, return_counts=True)
         for chunk, start, size in zip(chunks, starts, sizes, strict=True):
@@ -112,7 +113,7 @@ def write_chunks(
                 sizes.append(batch.num_rows)
                 yield batch
 
-        for chunk, pieces in groupby(_cut_at_chunks(batches), itemgetter(0)):
+        for chunk, pieces in groupby(cut_at_chunks(batches), itemgetter(0)):
             with create_stream(f"{folder}/{file_name.format(chunk=chunk)}", pending) as stream:
                 encode(counted(pieces), stream)
         yield pa.record_batch({"n_rows": pa.array([sum(sizes)], pa.int64())})

@@ -5,26 +5,27 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Return the JVM's Hadoop ``FileSystem`` and ``Path`` for ``path``."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def qualify(spark: SparkSession, path: str) -> str:
     """Return ``path`` as an absolute URI that means the same on every machine."""
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     return file_system.makeQualified(hadoop_path).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Say whether a file or folder is there."""
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     return file_system.exists(hadoop_path)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the names directly inside ``folder``; none if it does not exist."""
-    file_system, hadoop_path = _locate(spark, folder)
+    file_system, hadoop_path = locate(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
@@ -32,20 +33,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create ``folder`` and its parents, and return its URI with any mount point resolved."""
-    file_system, hadoop_path = _locate(spark, folder)
+    file_system, hadoop_path = locate(spark, folder)
     file_system.mkdirs(hadoop_path)
     return file_system.resolvePath(hadoop_path).toString()
 
 
-def remove_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that the caller created, with everything in it."""
-    file_system, hadoop_path = _locate(spark, folder)
-    file_system.delete(hadoop_path, True)
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     stream = file_system.open(hadoop_path)
     try:
         return bytes(stream.readAllBytes()).decode(errors="replace")
@@ -55,8 +50,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all. It must not exist yet."""
-    file_system, target = _locate(spark, path)
-    _, partial = _locate(spark, f"{path}.partial")
+    file_system, target = locate(spark, path)
+    _, partial = locate(spark, f"{path}.partial")
     stream = file_system.create(partial, False)
     try:
         stream.write(text.encode())

@@ -65,5 +65,6 @@ def stage(table: DataFrame, label: str) -> DataFrame:
     folder = new_folder(spark, label)
     table.write.parquet(folder, mode="errorifexists")
     if (removals := _scope.get()) is not None:
-        removals.callback(files.remove_folder, spark, folder)
+        file_system, just_written = files.locate(spark, folder)
+        removals.callback(file_system.delete, just_written, True)
     return spark.read.schema(table.schema).parquet(folder)

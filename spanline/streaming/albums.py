@@ -9,6 +9,7 @@ from spanline.operators.releases import candidate_releases
 from spanline.params import STANDARD, BuildParams
 from spanline.storage.scratch import stage
 from spanline.storage.store import Draft, TableStore
+from spanline.streaming.dedupe import first_deliveries
 from spanline.streaming.sink import into_store
 
 
@@ -28,7 +29,7 @@ def keep_album_bounds(
         "get(credits, 0) AS band_mbid", "stack(2, rg_mbid, NULL, NULL, y) AS (rg_mbid, y)"
     )
     bounds = (
-        facts.dropDuplicates()
+        first_deliveries(facts, facts.columns)
         .groupBy("band_mbid")
         .agg(
             F.min("y").alias("y_first_album"),

@@ -21,11 +21,12 @@ from spanline.sources.feed import (
 from spanline.sources.records import kept_artists
 from spanline.storage.scratch import stage
 from spanline.storage.store import Draft, TableStore
+from spanline.streaming.dedupe import first_deliveries
 from spanline.streaming.sink import into_store
 
 
-def _first_deliveries(updates: DataFrame) -> DataFrame:
-    return triage_updates(updates.dropDuplicates(["update_id"]))
+def _triaged_once(updates: DataFrame) -> DataFrame:
+    return triage_updates(first_deliveries(updates, ["update_id"]))
 
 
 def keep_latest_records(updates: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -38,7 +39,7 @@ def keep_latest_records(updates: DataFrame, store: TableStore) -> DataStreamWrit
     refused_update = F.when(F.col("status").isin(*QUARANTINED), F.col("update_id"))
     update = F.struct(*EDIT_ORDER, "status", "artist", "release", "line")
     latest = (
-        _first_deliveries(updates)
+        _triaged_once(updates)
         .where(F.col("status") != NOISE)
         .groupBy("entity", "mbid", refused_update)
         .agg(F.max(update).alias("latest"), F.count("*").alias("n_updates"))
@@ -62,7 +63,7 @@ def keep_daily_date_anomalies(
     updates: DataFrame, store: TableStore, params: BuildParams = STANDARD
 ) -> DataStreamWriter:
     """Keep ``daily_anomalies``: band edits and their date anomalies, by UTC day of the edit."""
-    triaged = _first_deliveries(updates.where(F.col("entity") == ARTIST))
+    triaged = _triaged_once(updates.where(F.col("entity") == ARTIST))
     daily = (
         clean_dates(kept_artists(triaged, "changed_at"), params)
         .groupBy(utc_day("changed_at").alias("day"))

@@ -49,7 +49,8 @@ def home(tmp_path):
 
 def run_command(home):
     paths = ("archives", "checksums", "corrections", "work", "deliveries")
-    return main(["run", "--dump=d1", *(f"--{name}={home / name}" for name in paths)])
+    options = [f"--{name}={home / name}" for name in paths]
+    return main(["run", "--dump=d1", "--git-sha=abc123", *options])
 
 
 def run_until(spark, home, last_step):
@@ -65,6 +66,7 @@ def run_until(spark, home, last_step):
             "d1",
             f"{home}/work",
             f"{home}/deliveries",
+            git_sha="abc123",
             on_step=stop,
         )
 
