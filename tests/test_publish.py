@@ -1,12 +1,16 @@
 """Deliveries: their content, their gate and their reproducibility."""
 
+import gzip
 import hashlib
 import json
 import shutil
+from collections import Counter
 from dataclasses import asdict, replace
 
+import pyarrow as pa
 import pytest
 
+from spanline.operators.bands import BAND_COLUMNS
 from spanline.params import STANDARD
 from spanline.plans.control import compare_with_baseline, freeze_baseline
 from spanline.plans.delivery import Delivery, compare_deliveries
@@ -37,6 +41,24 @@ def test_all_data_sets_are_delivered(delivery):
     assert delivery.misalignments().isEmpty()
 
 
+def test_the_web_exports_alone_give_back_the_density(delivery):
+    stored = file_bytes(delivery.folder)
+    bands, genres, density = (
+        pa.table(json.loads(gzip.decompress(stored[f"web/{name}/part-00000000.json.gz"])))
+        for name in ("bands_timeline", "genres", "density")
+    )
+    assert bands.column_names == [*BAND_COLUMNS, "genres"]
+    eligible = {genre["genre_mbid"] for genre in genres.to_pylist() if genre["density_eligible"]}
+    recounted = Counter(
+        (genre["mbid"], year)
+        for band in bands.to_pylist()
+        for genre in band["genres"]
+        for year in range(band["y0"], band["y_presence_end"] + 1)
+        if band["type"] == "Group" and genre["mbid"] in eligible
+    )
+    assert recounted == {(c["genre_mbid"], c["year"]): c["present"] for c in density.to_pylist()}
+
+
 def test_the_manifest_describes_exactly_what_is_stored(delivery, small_inputs):
     stored = file_bytes(delivery.folder)
     manifest = json.loads(stored.pop("manifest.json"))

@@ -163,6 +163,26 @@ def test_blobs_have_the_client_layout_and_decode_again(spark, target):
         read_links(spark, bands).collect()
 
 
+def test_a_cut_file_is_refused(spark, tmp_path):
+    (tmp_path / "part-00000000.bin").write_bytes(id_bytes(TIMELINE)[:-1])
+    with pytest.raises(PySparkException, match="buffer is smaller"):
+        read_ids(spark, str(tmp_path)).collect()
+
+
+def test_links_packed_by_many_tasks_form_one_ordered_file(spark, target, as_if_large):
+    links = [(src, dst, 1 + dst % 255) for src in range(3) for dst in range(3, 400)]
+    lineage = frame(spark, "src long, dst long, shared short", links[::-1])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        blobs.write_link_blobs(spark.range(3).toDF("i"), lineage, target, 2)
+    assert uncompressed(target.folder) == [link_bytes(links[:794]), link_bytes(links[794:])]
+
+
+def test_a_link_that_does_not_fit_fails(spark, target):
+    lineage = frame(spark, "src long, dst long, shared short", [(0, 2**32, 1)])
+    with pytest.raises(PySparkException, match="not in range"):
+        blobs.write_link_blobs(spark.range(1).toDF("i"), lineage, target)
+
+
 @pytest.mark.parametrize("mbid", [uuid(1).upper(), uuid(1)[:-2], uuid(1) + "\n", None])
 def test_an_id_that_is_no_canonical_uuid_fails(spark, target, mbid):
     with pytest.raises(PySparkException, match="no canonical UUID"):
