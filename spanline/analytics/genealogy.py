@@ -2,8 +2,8 @@
 
 A musician in d bands makes up to d²/2 links, but those links only say "every band of an earlier
 year leads to every band of a later one". So the bands of a career are put on levels, one per
-distinct year, and a value travels band -> level -> band with an aggregate at each stop. The
-work is linear in the memberships, however prolific a musician is.
+distinct year, and a value travels band -> level -> band with an aggregate at each stop. A
+membership sends at most one message per year, however prolific its musician is.
 
 All functions take ``seats``: one row per timeline ``band`` (its index), ``y0`` and ``person``.
 """

@@ -42,6 +42,7 @@ def rebuild(inputs: Inputs, updates: DataFrame, params: BuildParams = STANDARD)
 
 
 def _lineups(profiles: DataFrame, params: BuildParams) -> DataFrame:
+    """Return all that the links depend on: each timeline band's start year and musicians."""
     genres = stage(build_genres(profiles, params), "genres")
     return with_musicians(timeline_bands(profiles, genres).select("mbid", "y0"), profiles)
 
@@ -76,6 +77,7 @@ def start_live_catalogue(
 
 
 def _changed_profiles(draft: Draft, updates: DataFrame, params: BuildParams) -> DataFrame:
+    """Merge the updates, derive the bands they touch again, and return the differences."""
     releases_before = draft.read("releases")
     patches = merge_feed(draft, updates)
     replaced = releases_before.join(patches["releases"], "mbid", "left_semi")
@@ -94,6 +96,7 @@ def _changed_profiles(draft: Draft, updates: DataFrame, params: BuildParams) ->
 
 
 def _band_change_list(changes: DataFrame) -> DataFrame:
+    """Report the changes that show in the delivered scalar columns."""
     compared = sorted(set(BAND_COLUMNS) - set(_BAND_KEY))
     differing = labels_where({name: F.expr(f"NOT old.{name} <=> new.{name}") for name in compared})
     listed = changes.select(
@@ -112,6 +115,7 @@ def _refresh_density(draft: Draft, changes: DataFrame, params: BuildParams) -> N
 
 
 def _refresh_links(draft: Draft, params: BuildParams) -> None:
+    """Derive the links around every band whose line-up, year or place on the timeline moved."""
     # A genre's eligibility can flip and move bands that no update names, so all are compared.
     moves = differences(draft.read("lineups"), _lineups(draft.read("bands"), params), _BAND_KEY)
     moved = draft.patch("lineups", as_patch(moves, _BAND_KEY), _BAND_KEY)
