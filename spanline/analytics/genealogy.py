@@ -14,9 +14,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spanline.analytics.lineups import lineup_id, overlapping_lineups
 from spanline.operators.frames import union_all
 from spanline.operators.graphs import connected_components
-from spanline.operators.skew import ROWS_PER_SLICE, every_slice, lookup, one_slice, tiled_join
+from spanline.operators.skew import ROWS_PER_SLICE, every_slice, lookup, one_slice
 from spanline.params import MAX_BYTE
 from spanline.storage.scratch import stage
 
@@ -48,7 +49,7 @@ def career_levels(seats: DataFrame) -> DataFrame:
             F.ceil(F.max("n_bands").over(whole_career) / ROWS_PER_SLICE).alias("n_slices"),
         )
     )
-    placed = lookup(seats, levels.where("n_levels > 1"), ["person", "y0"]).drop("y0")
+    placed = lookup(seats, levels.where("n_levels > 1"), ["person", "y0"])
     return placed.withColumn("slice", one_slice(["band"], "n_slices"))
 
 
@@ -142,33 +143,38 @@ def families(timeline: DataFrame, seats: DataFrame) -> DataFrame:
     )
 
 
-def _weighted_levels(seats: DataFrame) -> DataFrame:
-    """Return career levels whose ``weight`` adds up to the capped weight of every link.
-
-    Each musician weighs 1. Two bands that share more than the cap, which takes two very large
-    line-ups, get an extra two-level career whose negative weight cancels the excess.
-    """
-    levels = stage(career_levels(seats).drop("first_band"), "levels")
+def _cancelling_careers(levels: DataFrame) -> DataFrame:
+    """Return a two-level career of negative ``weight`` for line-ups that share over the cap."""
     large = levels.groupBy("band").count().where(F.col("count") > MAX_BYTE)
-    crowded = levels.join(large, "band", "left_semi").select("person", "band", "level")
-    crowded = stage(crowded, "crowded")
-    excess = (
-        tiled_join(crowded, crowded, "person")
-        .where("a.level < b.level")
-        .groupBy(F.col("a.band").alias("src"), F.col("b.band").alias("dst"))
-        .agg((MAX_BYTE - F.count("*")).alias("weight"))
-        .where("weight < 0")
+    bands = (
+        levels.join(large, "band", "left_semi")
+        .groupBy("band", "y0")
+        .agg(F.sort_array(F.collect_list("person")).alias("musicians"))
+    )
+    bands = stage(bands.select("*", lineup_id("y0", "musicians")), "large-bands")
+    lineups = bands.groupBy("lineup", "y0", "musicians").count()
+    over_cap = F.lit(MAX_BYTE + 1)
+    ends = (
+        overlapping_lineups(lineups, over_cap, over_cap)
+        .where("a.y0 != b.y0")
+        .selectExpr(
+            "'excess ' || hex(a.lineup) || hex(b.lineup) AS person",
+            "stack(2, a.lineup, a.y0 > b.y0, b.lineup, b.y0 > a.y0) AS (lineup, is_later)",
+            f"ceil(greatest(a.count, b.count) / {ROWS_PER_SLICE}) AS n_slices",
+            f"{MAX_BYTE} - n_shared AS weight",
+        )
     )
-    cancelling = excess.selectExpr(
-        "concat_ws(' ', 'excess', src, dst) AS person",
-        "stack(2, src, 1, dst, 2) AS (band, level)",
-        "2 AS n_levels",
-        "1L AS n_slices",
-        "0L AS slice",
-        "weight",
+    careers = lookup(bands.select("lineup", "band"), stage(ends, "excess"), "lineup").selectExpr(
+        "person", "band", "if(is_later, 2, 1) AS level", "2 AS n_levels", "n_slices", "weight"
     )
+    return careers.withColumn("slice", one_slice(["band"], "n_slices"))
+
+
+def _weighted_levels(seats: DataFrame) -> DataFrame:
+    """Return career levels whose ``weight`` adds up to the capped weight of every link."""
+    levels = stage(career_levels(seats).drop("first_band"), "levels")
     musicians = levels.withColumns({"person": F.expr("'person ' || person"), "weight": F.lit(1)})
-    return union_all([musicians, cancelling])
+    return musicians.drop("y0").unionByName(_cancelling_careers(levels))
 
 
 def ancestry_rank(
@@ -181,7 +187,7 @@ def ancestry_rank(
     steps. Those flows are traced without waiting for any global sum, they thin out as they reach
     the oldest bands, and their totals then give the weights.
     """
-    levels = stage(_weighted_levels(seats), "levels")
+    levels = _weighted_levels(seats)
     units = timeline.selectExpr("i AS band", "1D AS value")
     incoming = _send(units, levels, _LATER, F.col("weight"), F.sum).toDF("band", "incoming")
     levels = stage(levels.join(incoming, "band", "left"), "levels")

@@ -11,7 +11,8 @@ from spanline.storage.scratch import stage
 _ROUNDING_SLACK = 1e-9
 
 
-def _lineup_id(*columns: str) -> Column:
+def lineup_id(*columns: str) -> Column:
+    """Return a short key ``lineup`` that bands have in common if these columns are equal."""
     return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)).alias("lineup")
 
 
@@ -65,7 +66,7 @@ def similar_lineups(artists: DataFrame, min_jaccard: float = 0.6, min_size: int
     Bands with the same line-up are compared as one and only expanded again in the result.
     """
     sized = artists.select("mbid", musician_ids().alias("musicians"))
-    bands = sized.where(F.size("musicians") >= min_size).select("*", _lineup_id("musicians"))
+    bands = sized.where(F.size("musicians") >= min_size).select("*", lineup_id("musicians"))
     bands = stage(bands, "bands")
     lineups = stage(bands.select("lineup", "musicians").distinct(), "lineups")
 
@@ -134,7 +135,7 @@ def lineage_coverage(seats: DataFrame) -> DataFrame:
         )
     )
     alike = bands.groupBy("y0", "musicians", "oriented").agg(F.count("*").alias("n"))
-    lineups = stage(alike.select("*", _lineup_id("y0", "musicians")), "lineups")
+    lineups = stage(alike.select("*", lineup_id("y0", "musicians")), "lineups")
 
     per_musician = careers.selectExpr(
         "in_year * (in_career - in_year) AS oriented_ends",

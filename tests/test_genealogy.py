@@ -25,6 +25,7 @@ def made_up_bands():
     people[50] = {"t1", "t2", "t3", "t4", "prolific"}
     for i in (10, 32, 65):
         people[i] |= {f"crowd{k}" for k in range(270)}
+    people[33], years[33] = people[32], years[32]
     return list(zip(years, people, strict=True))
 
 
