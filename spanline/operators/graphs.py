@@ -4,7 +4,8 @@ Every pass is staged, so plans stay short and a lost executor costs at most one
 """
 
 from collections.abc import Iterator
-from itertools import batched, count
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,7 @@ from pyspark.sql import functions as F
 from spanline.operators.skew import lookup
 from spanline.storage.scratch import stage
 
-# With Arrow's default batch size, a task holds two million edges at a time.
-_BATCHES_PER_BLOCK = 200
+EDGES_PER_BLOCK = 1_000_000
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
@@ -24,48 +24,66 @@ def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     return relabelled.withColumn(column, F.coalesce("merged_into", column)).select(rows.columns)
 
 
-def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within a task, merge the groups that edges join. ``root`` is each group's lowest index."""
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    held, n_rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (n_rows := n_rows + batch.num_rows) >= size:
+            yield pa.Table.from_batches(held)
+            held, n_rows = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _stars(block_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each block of edges by edges from every node to the lowest-ranked one it reaches."""
-    for block in batched(batches, _BATCHES_PER_BLOCK):
-        edges = pa.Table.from_batches(block)
+    for edges in _blocks(batches, block_size):
         ends = np.concatenate([edges["a"], edges["b"]])
         nodes, first_seen, end_index = np.unique(ends, return_index=True, return_inverse=True)
         ranks = np.concatenate([edges["rank_a"], edges["rank_b"]])[first_seen]
         by_rank = np.argsort(ranks, kind="stable")
         a, b = np.argsort(by_rank)[end_index].reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
+        root = unite(np.arange(len(nodes)), a, b)
         nodes, ranks = nodes[by_rank], ranks[by_rank]
         yield pa.record_batch({"a": nodes, "b": nodes[root], "rank_b": ranks[root]})
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, *, block_size: int = EDGES_PER_BLOCK) -> DataFrame:
     """Return each ``node`` of the bigint edges ``a``-``b`` and a node that names its ``component``.
 
     Each pass ranks the nodes by a hash and merges every node into the lowest one it reaches
     within a block of edges. That is at least its lowest neighbour, so a constant share of the
     nodes goes whatever the graph's diameter (randomised contraction; Bögeholz, Brand and Todor,
-    2020). It ends when no edge is left.
+    2020). The last pass is the one whose edges fit into a single block.
     """
-    passes = []
+    passes, edges = [], stage(edges.select("a", "b"), "edges")
     for salt in count():
-        ranked = edges.hint("rebalance", "a").selectExpr(
+        n_blocks = edges.count() // block_size + 1
+        dealt = edges.coalesce(1) if n_blocks == 1 else edges.hint("rebalance", "a")
+        ranked = dealt.selectExpr(
             "a", "b", f"xxhash64(a, {salt}) AS rank_a", f"xxhash64(b, {salt}) AS rank_b"
         )
-        stars = stage(ranked.mapInArrow(_stars, "a bigint, b bigint, rank_b bigint"), "stars")
+        stars = ranked.mapInArrow(partial(_stars, block_size), "a bigint, b bigint, rank_b bigint")
+        stars = stage(stars, "stars")
+        if n_blocks == 1:
+            break
         lowest = F.min_by("b", "rank_b").alias("component")
         merges = stage(stars.groupBy(F.col("a").alias("node")).agg(lowest), "merges")
         passes.append(merges)
         between = _relabel(_relabel(stars.select("a", "b"), "a", merges), "b", merges)
         ordered = between.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         edges = stage(ordered.distinct(), "edges")
-        if edges.isEmpty():
-            break
 
-    components = passes.pop()
+    components = stars.selectExpr("a AS node", "b AS component")
     for merges in reversed(passes):
         components = stage(_relabel(merges, "component", components), "components")
     return components

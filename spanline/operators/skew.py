@@ -54,6 +54,7 @@ def lookup(
     how: str = "inner",
     *,
     rows_per_slice: int = ROWS_PER_SLICE,
+    strategy: str | None = None,
 ) -> DataFrame:
     """Join ``facts``, whose keys may be heavily skewed, to a ``table`` with few rows per key.
 
@@ -61,7 +62,7 @@ def lookup(
     Beyond it, the facts of each heavy key are salted into slices and only those keys' table rows
     are repeated; ``facts`` is then read twice. The salt is the input partition, which spreads
     even identical rows and is the same when a task is retried. ``how`` is ``inner``, ``left``,
-    ``left_semi`` or ``left_anti``.
+    ``left_semi`` or ``left_anti``, and ``strategy`` is a join hint for the salted join.
     """
     key = [key] if isinstance(key, str) else list(key)
     if how in ("left_semi", "left_anti"):
@@ -74,6 +75,8 @@ def lookup(
     repeated = _with_slice_counts(table, key, heavy).select(
         *table.columns, every_slice(_N_SLICES).alias(_SLICE)
     )
+    if strategy:
+        repeated = repeated.hint(strategy)
     return salted.join(repeated, [*key, _SLICE], how).drop(_SLICE)
 
 

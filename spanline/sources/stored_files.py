@@ -5,17 +5,45 @@ bytes inside tasks, so it also serves files beyond the 2 GiB that a binary colum
 """
 
 import hashlib
+from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanline.storage import files
-from spanline.storage.streams import open_stream
+from spanline.storage.streams import list_folder, open_stream
 
 BLOCK_BYTES = 4 << 20
 
 
+def _open_folders(recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder of a listing by what it holds."""
+    for batch in batches:
+        yield batch.drop_null()
+        for folder in batch.filter(batch["n_bytes"].is_null())["path"].to_pylist():
+            entries = list_folder(folder, recursive=recursive)
+            rows = [{"path": path, "n_bytes": size} for path, size in entries]
+            yield pa.RecordBatch.from_pylist(rows, batch.schema)
+
+
+def list_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
+    """Return ``path``, ``file_path`` (relative to ``folder``) and ``n_bytes`` of files below it.
+
+    Every file whose name ends in ``suffix`` is found, also an empty or hidden one, which Spark's
+    readers skip. Tasks list the subfolders side by side, each time the result is computed.
+    """
+    root, schema = files.resolve(spark, folder), "path string, n_bytes bigint"
+    top = spark.range(1, numPartitions=1).select(
+        F.lit(root).alias("path"), F.lit(None).cast("bigint").alias("n_bytes")
+    )
+    children = top.mapInArrow(partial(_open_folders, False), schema).repartition("path")
+    found = children.mapInArrow(partial(_open_folders, True), schema).dropna()
+    relative = F.substr("path", F.lit(len(root) + 2)).alias("file_path")
+    return found.where(F.col("path").endswith(suffix)).select("path", relative, "n_bytes")
+
+
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """Return ``path``, ``file_path`` (relative to ``folder``) and ``content`` of files below it.
 

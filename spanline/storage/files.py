@@ -31,11 +31,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
 
 
+def resolve(spark: SparkSession, path: str) -> str:
+    """Return the URI of an existing ``path`` with any mount point resolved, as tasks need it."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.resolvePath(hadoop_path).toString()
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
-    """Create ``folder`` and its parents, and return its URI with any mount point resolved."""
+    """Create ``folder`` and its parents, and return its resolved URI."""
     file_system, hadoop_path = locate(spark, folder)
     file_system.mkdirs(hadoop_path)
-    return file_system.resolvePath(hadoop_path).toString()
+    return resolve(spark, folder)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
+from urllib.parse import quote
 
 from pyarrow import fs
 
@@ -13,7 +14,15 @@ def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = uri.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
+
+
+def list_folder(uri: str, *, recursive: bool) -> Iterator[tuple[str, int | None]]:
+    """Yield the URI and size of everything in a folder, hidden or empty. Folders have no size."""
+    file_system, path = _resolve(uri)
+    for entry in file_system.get_file_info(fs.FileSelector(path, recursive=recursive)):
+        is_folder = entry.type == fs.FileType.Directory
+        yield uri + entry.path.removeprefix(path), None if is_folder else entry.size
 
 
 def open_stream(uri: str) -> BinaryIO:
@@ -22,6 +31,12 @@ def open_stream(uri: str) -> BinaryIO:
     return file_system.open_input_stream(path, compression=None)
 
 
+def open_file(uri: str) -> BinaryIO:
+    """Open a file, given as a qualified URI, for reading at any offset."""
+    file_system, path = _resolve(uri)
+    return file_system.open_input_file(path)
+
+
 @contextmanager
 def create_stream(uri: str, pending_uri: str) -> Iterator[BinaryIO]:
     """Write a file that takes its name only once it is complete.
