@@ -15,7 +15,7 @@ from spanline.llm.frames import ROW_KEY, ascii_lower, attach, beside, row_key, t
 from spanline.storage.scratch import stage
 
 # After lower-casing, a word is a run of digits, small letters and characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = r"[a-z0-9\x80-\x{10FFFF}]+"
 _POSITION_MASK = (1 << 31) - 1
 
 

@@ -4,9 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanline.llm.decontamination import find_contamination
+from spanline.llm.embedding_dedup import group_near_duplicates
+from spanline.llm.jaccard_join import JaccardJoin
+from spanline.llm.language_id import train_identifier
+from spanline.llm.licence_model import UNKNOWN
+from spanline.llm.licence_scan import scan_licences, train_classifier
 from spanline.llm.packing import pack_documents
 from spanline.llm.secret_scan import scan_secrets
 from spanline.llm.token_counts import count_tokens
+from spanline.llm.warc import read_archives, write_archives
+from spanline.storage.scratch import new_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,6 +88,71 @@ FROM split LEFT JOIN hits USING (doc_id) WHERE is_doc
 """
 
 
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that five-word shingles link at a Jaccard similarity of 0.75."""
+    return JaccardJoin.of(read_table(spark, data_dir, "documents")).components()
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licence families of each document's confirmed notices, and locate the surest."""
+    docs = read_table(spark, data_dir, "documents")
+    confirmed = F.filter("notices", lambda notice: notice["confirmed"])
+    fields = ("probability", "family", "similarity", "start", "end")
+    surest = F.array_max(F.transform(confirmed, lambda n: F.struct(*(n[f].alias(f) for f in fields))))
+    return scan_licences(docs, train_classifier(docs)).select(
+        "doc_id",
+        F.coalesce(surest["family"], F.lit(UNKNOWN)).alias("licence"),
+        *(surest[name].alias(name) for name in fields if name != "family"),
+        F.array_join("families", ",").alias("families"),
+        F.size(confirmed).cast("bigint").alias("n_notices"),
+        (F.size("notices") - F.size(confirmed)).cast("bigint").alias("n_unconfirmed"),
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC, storing repeated payloads once, and describe what reads back."""
+    archives = write_archives(read_table(spark, data_dir, "pages"), new_folder(spark, "warc"))
+    headers, stored = F.col("headers"), F.col("record_type") == "response"
+    declared_bytes = F.regexp_extract("http_headers", r"Content-Length: (\d+)", 1).cast("bigint")
+    declared_digest = F.substring_index(headers["warc-payload-digest"], ":", -1)
+    return read_archives(archives).select(
+        headers["warc-page-id"].cast("bigint").alias("page_id"),
+        F.when(stored, F.octet_length("payload")).otherwise(declared_bytes).alias("payload_bytes"),
+        F.when(stored, F.sha1("payload")).otherwise(declared_digest).alias("payload_digest"),
+        "record_type",
+        headers["warc-refers-to-page-id"].cast("bigint").alias("refers_to"),
+        headers["warc-target-uri"].alias("url"),
+    )
+
+
+WARC_ROUND_TRIP_SQL = r"""
+WITH payloads AS (SELECT page_id, url, coalesce(html, '') AS payload FROM pages),
+stored AS (
+    SELECT *, CASE WHEN strlen(payload) >= 1000
+        THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END AS refers_to
+    FROM payloads
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+    if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to,
+    coalesce(nullif(url, ''), 'about:blank').replace(chr(13), '%0D').replace(chr(10), '%0A')
+        .replace(chr(9), '%09').replace(' ', '%20') AS url
+FROM stored
+"""
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings that a cosine of 0.95 links, and keep the first of each group."""
+    return group_near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, having learned from three quarters of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    predicted = train_identifier(docs.where(~held_out)).identify(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), *predicted.columns[1:])
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens and say where each piece lies."""
     return with_checksums(pack_documents(read_table(spark, data_dir, "documents"))).drop("ids")
