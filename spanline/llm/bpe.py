@@ -4,6 +4,7 @@ import json
 import os
 import re
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -120,12 +121,16 @@ class BytePairModel:
         classes[wide] = np.repeat(_classes(distinct)[which], widths)
         return classes
 
+    def _special_spans(self, raw: bytes, offsets: np.ndarray) -> list[tuple[int, int]]:
+        present = sorted((text for text in self.special if text in raw), key=len, reverse=True)
+        search = re.compile(b"|".join(map(re.escape, present))).finditer
+        texts = pairwise(offsets.tolist()) if present else ()
+        return [match.span() for start, stop in texts for match in search(raw, start, stop)]
+
     def _pre_tokenise(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Return the offsets of the pieces that no merge may cross."""
         raw = data.tobytes()
-        longest_first = sorted(self.special, key=len, reverse=True)
-        pattern = b"|".join(map(re.escape, longest_first))
-        specials = [match.span() for match in re.finditer(pattern, raw)] if pattern else []
+        specials = self._special_spans(raw, offsets)
         walls = np.zeros(len(data) + 1, bool)
         walls[offsets] = True
         walls[np.array(specials, np.int64).ravel()] = True
