@@ -176,7 +176,7 @@ def _masked(rows: DataFrame, text: Column, mask: str) -> DataFrame:
         }
     )
     clear = F.transform(
-        F.filter("gaps", lambda gap: gap["start"] <= F.least(gap["end"], F.size("characters"))),
+        F.filter("gaps", lambda gap: gap["start"] <= gap["end"]),
         lambda gap: F.array_join(
             F.slice("characters", gap["start"] + 1, gap["end"] - gap["start"]), ""
         ),
@@ -205,7 +205,5 @@ def redact_secrets(
     rows = beside(docs, secrets.withColumn("secrets", spans), id_col, text_col, "left")
     row = F.col("row")
     changed = {text_col: F.col("masked"), length_col: F.length("masked")}
-    return _masked(rows, row[text_col], mask).select(
-        (F.coalesce(changed[name], row[name]) if name in changed else row[name]).alias(name)
-        for name in docs.columns
-    )
+    columns = [F.coalesce(changed[n], row[n]) if n in changed else row[n] for n in docs.columns]
+    return _masked(rows, row[text_col], mask).select(columns).toDF(*docs.columns)
