@@ -3,13 +3,19 @@
 A character is a 16-bit code, so an n-gram is one 64-bit number with its last character lowest.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from spanline.llm.arrays import SortedHashes, offsets_of, reduce_rows, unpack
+from spanline.operators.frames import union_all
+from spanline.storage.scratch import stage
 
 ORDER = 4
 _BITS = 16
@@ -63,8 +69,8 @@ def _code_points(data: np.ndarray) -> bytes:
     return data.tobytes().decode(errors="surrogateescape").encode("utf-32-le", "surrogatepass")
 
 
-def _last(grams: np.ndarray, n: int) -> np.ndarray:
-    return grams & np.uint64((1 << _BITS * n) - 1)
+def _mask(n: int) -> int:
+    return (1 << _BITS * n) - 1
 
 
 @dataclass(frozen=True)
@@ -77,35 +83,63 @@ class _Level:
     leftovers: np.ndarray
 
     @classmethod
-    def of(cls, grams: np.ndarray, counts: np.ndarray) -> "_Level":
-        once, twice = np.sum(counts == 1), np.sum(counts == 2)
-        discount = once / (once + 2 * twice) if once and twice else 0.75
+    def of(cls, entries: pa.Table) -> "_Level":
+        grams, shares = entries["gram"].to_numpy().view(np.uint64), entries["share"].to_numpy()
         contexts, context = np.unique(grams >> np.uint64(_BITS), return_inverse=True)
-        totals = np.bincount(context, counts)
         # The appended values are those of a miss, whose place is -1.
-        shares = np.append((counts - discount) / totals[context], 0)
-        leftovers = np.append(discount * np.bincount(context) / totals, 1)
-        return cls(
-            SortedHashes(grams), shares.astype("f4"), SortedHashes(contexts), leftovers.astype("f4")
-        )
+        leftovers = np.append(1 - np.bincount(context, shares), 1).astype(np.float32)
+        shares = np.append(shares, 0).astype(np.float32)
+        return cls(SortedHashes(grams), shares, SortedHashes(contexts), leftovers)
 
 
 class CharacterModel:
     """The probability of each character, given the three before it."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray) -> None:
-        """Estimate from distinct 4-grams. A shorter n-gram counts the characters seen before it."""
-        grams, counts = grams[counts > 0], counts[counts > 0]
-        self.levels: list[_Level] = []
-        for n in range(ORDER, 0, -1):
-            self.levels.insert(0, _Level.of(grams, counts))
-            grams, counts = np.unique(_last(grams, n - 1), return_counts=True)
+    def __init__(self, entries: pa.Table) -> None:
+        """Take one model's rows of ``estimate``."""
+        by_order = (entries.filter(pc.field("order") == n) for n in range(1, ORDER + 1))
+        self.levels = [_Level.of(level.sort_by("gram")) for level in by_order]
 
     def surprisal(self, grams: np.ndarray) -> np.ndarray:
         """Return the bits that the last character of each 4-gram costs."""
         probability = np.full(len(grams), 2.0**-UNIFORM_ENTROPY)
         for n, level in enumerate(self.levels, 1):
-            gram = _last(grams, n)
+            gram = grams & np.uint64(_mask(n))
             probability *= level.leftovers[level.contexts.find(gram >> np.uint64(_BITS))]
             probability += level.shares[level.grams.find(gram)]
         return -np.log2(probability)
+
+
+def estimate(counts: DataFrame, model: Sequence[str], per_order: int) -> DataFrame:
+    """Turn the count ``n`` of each 4-``gram`` into the entries of one model per ``model`` key.
+
+    Returns that key, ``order``, ``gram`` and its discounted ``share`` of its context. A shorter
+    n-gram counts the distinct characters seen before it. All counts enter the shares; then each
+    order keeps its ``per_order`` most frequent n-grams, and the rest of a context's probability
+    goes to the order below. The cut-off comes from a histogram of the counts' logarithms, which
+    has at most 1,024 rows per model and order, so no task sorts a model.
+    """
+    level, levels = [*model, "order"], [counts.withColumn("order", F.lit(ORDER))]
+    for n in range(ORDER - 1, 0, -1):
+        endings = levels[-1].groupBy(*model, F.col("gram").bitwiseAND(_mask(n)).alias("gram"))
+        levels.append(endings.agg(F.count("*").alias("n"), F.lit(n).alias("order")))
+    graded = stage(union_all(levels).withColumn("grade", F.floor(16 * F.log2("n"))), "ngrams")
+
+    def n_seen(times: int) -> Column:
+        matching = F.when(F.col("least") == times, F.col("n_grams"))
+        return F.sum(matching).over(Window.partitionBy(*level))
+
+    histogram = graded.groupBy(*level, "grade").agg(
+        F.count("*").alias("n_grams"), F.min("n").alias("least")
+    )
+    grades = histogram.select(
+        *level,
+        "grade",
+        F.coalesce(n_seen(1) / (n_seen(1) + 2 * n_seen(2)), F.lit(0.75)).alias("discount"),
+        F.sum("n_grams").over(Window.partitionBy(*level).orderBy(F.desc("grade"))).alias("so_far"),
+    )
+    context = Window.partitionBy(*level, F.shiftrightunsigned("gram", _BITS))
+    kept = graded.withColumn("total", F.sum("n").over(context)).join(
+        F.broadcast(grades.where(F.col("so_far") <= per_order)), [*level, "grade"]
+    )
+    return kept.select(*level, "gram", F.expr("(n - discount) / total AS share"))

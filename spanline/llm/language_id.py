@@ -7,12 +7,19 @@ from statistics import NormalDist
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanline.llm.arrays import chunks, reduce_rows
 from spanline.llm.frames import column, texts_of
-from spanline.llm.kneser_ney import UNIFORM_ENTROPY, CharacterModel, character_codes, ngrams
+from spanline.llm.kneser_ney import (
+    ORDER,
+    UNIFORM_ENTROPY,
+    CharacterModel,
+    character_codes,
+    estimate,
+    ngrams,
+)
 from spanline.storage.scratch import stage
 
 UNDETERMINED = "und"
@@ -106,7 +113,7 @@ class LanguageIdentifier:
 
 
 def _count_ngrams(labelled: DataFrame, codes: np.ndarray) -> DataFrame:
-    """Count each language's 4-grams in all its texts, and in those outside the calibration fold."""
+    """Count each language's 4-grams in all its texts, and for a ``trial`` without the held out."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,33 +122,21 @@ def _count_ngrams(labelled: DataFrame, codes: np.ndarray) -> DataFrame:
                 texts = batch["text"].take(rows)
                 for chunk in chunks(texts):
                     counted = pc.value_counts(ngrams(texts[chunk], codes)[0].view(np.int64))
-                    counts = counted.field("counts").to_numpy()
                     yield pa.record_batch(
                         {
                             "lang": pa.repeat(lang, len(counted)),
+                            "held_out": pa.repeat(bool(held_out), len(counted)),
                             "gram": counted.field("values"),
-                            "n": counts,
-                            "n_fit": counts * (not held_out),
+                            "n": counted.field("counts"),
                         }
                     )
 
-    partial = labelled.mapInArrow(count, "lang string, gram bigint, n bigint, n_fit bigint")
-    return partial.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum("n_fit").alias("n_fit"))
-
-
-def _most_frequent(counts: DataFrame, max_ngrams: int) -> pa.Table:
-    """Fetch each language's most frequent n-grams, ``max_ngrams`` in all.
-
-    The cut-offs come from a histogram of the counts' logarithms, so no task sorts a language.
-    """
-    n_languages = counts.select("lang").distinct().count()
-    if n_languages > MAX_LANGUAGES:
-        raise ValueError(f"the labels name {n_languages} languages, more than {MAX_LANGUAGES}")
-    graded = counts.withColumn("grade", F.floor(16 * F.log2("n")))
-    so_far = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("grade")))
-    grades = graded.groupBy("lang", "grade").count().withColumn("so_far", so_far)
-    fitting = grades.where(F.col("so_far") * n_languages <= max_ngrams).select("lang", "grade")
-    return graded.join(F.broadcast(fitting), ["lang", "grade"], "left_semi").drop("grade").toArrow()
+    partial = labelled.mapInArrow(count, "lang string, held_out boolean, gram bigint, n bigint")
+    sums = partial.groupBy("lang", "gram").agg(
+        F.sum("n").alias("n_all"), F.expr("sum(n) FILTER (WHERE NOT held_out) AS n_trial")
+    )
+    both = "stack(2, false, n_all, true, n_trial) AS (trial, n)"
+    return stage(sums.selectExpr("lang", "gram", both).dropna(), "counts")
 
 
 def _limits(
@@ -149,9 +144,9 @@ def _limits(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Set each language's limit halfway between its own texts and those of an unlearned one.
 
-    An unlearned language is played by the same texts under the best of the other models. The
-    slack is the noise of a short text, from the middle of the distribution, which junk among the
-    labelled texts cannot move.
+    An unlearned language is played by the same texts under the best of the other models, and is
+    taken to cost at least twice the usual bits. The slack is the noise of a short text. All of it
+    comes from medians, which junk among the labelled texts cannot move.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +186,7 @@ def train_identifier(
     """Learn from the whole text of every row that has a label and a letter.
 
     Spark counts all n-grams. The models keep the ``max_ngrams`` most frequent, shared evenly among
-    the languages, which bounds them to about 100 bytes times that; rarer ones are scored by their
+    the languages, which bounds them to some 50 bytes times that; rarer ones are scored by their
     shorter endings. Limits are calibrated on an eighth of the texts, under trial models that have
     not seen those or their copies. ``false_rejection`` is the chance that noise alone takes a text
     from the midpoint over the limit. A language with too few texts to calibrate rejects nothing.
@@ -202,14 +197,18 @@ def train_identifier(
     ).dropna()
     in_fold = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLD)) == 0
     labelled = labelled.withColumn("held_out", in_fold)
-    counts = _most_frequent(stage(_count_ngrams(labelled, codes), "ngrams"), max_ngrams)
-    languages = sorted(counts["lang"].unique().to_pylist())
+    counts = _count_ngrams(labelled, codes)
+    languages = sorted(row.lang for row in counts.select("lang").distinct().take(MAX_LANGUAGES + 1))
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
+    per_order = max_ngrams // (ORDER * max(len(languages), 1))
+    entries = estimate(counts, ["lang", "trial"], per_order).toArrow()
 
-    def models(count: str) -> list[CharacterModel]:
-        own = (counts.filter(pc.field("lang") == language) for language in languages)
-        return [CharacterModel(t["gram"].to_numpy().view("u8"), t[count].to_numpy()) for t in own]
+    def models(trial: bool) -> list[CharacterModel]:
+        own = entries.filter(pc.field("trial") == trial)
+        return [CharacterModel(own.filter(pc.field("lang") == lang)) for lang in languages]
 
     no_limits = np.full(len(languages), np.inf), np.zeros(len(languages))
-    trial = LanguageIdentifier(languages, models("n_fit"), *no_limits, codes)
+    trial = LanguageIdentifier(languages, models(trial=True), *no_limits, codes)
     midpoints, slacks = _limits(trial, labelled.where("held_out"), false_rejection)
-    return replace(trial, models=models("n"), midpoints=midpoints, slacks=slacks)
+    return replace(trial, models=models(trial=False), midpoints=midpoints, slacks=slacks)

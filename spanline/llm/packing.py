@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanline.llm.arrays import chunks, offsets_of, pack, ranges, row_numbers, run_offsets, unpack
+from spanline.llm.arrays import chunks, pack, ranges, row_numbers, run_offsets, unpack
 from spanline.llm.bpe import BytePairModel, Encoded
 from spanline.llm.frames import shuffle_partitions, texts_of
 from spanline.operators.indexing import with_offsets
