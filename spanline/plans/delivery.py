@@ -9,16 +9,16 @@
         manifest.json
 """
 
+import zlib
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from gzip import BadGzipFile
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanline.functions.binary import gunzip
-from spanline.functions.expressions import once
 from spanline.operators.frames import sum_by, union_all
 from spanline.operators.timeline import encode_genres
 from spanline.plans.catalogue import TABLE_KEYS
@@ -26,17 +26,21 @@ from spanline.quality.deliveries import audit_deliveries
 from spanline.quality.timeline import check_export_alignment
 from spanline.session import in_parallel
 from spanline.sinks.blobs import (
+    HEADER_BYTES,
+    IDS,
+    LINKS,
+    TIMELINE,
     record_count,
     write_id_blobs,
     write_link_blobs,
     write_timeline_blobs,
 )
 from spanline.sinks.chunks import Target
-from spanline.sinks.columnar import JSON_SUFFIX, read_columnar_json, write_columnar_json
+from spanline.sinks.columnar import count_columnar_rows, read_columnar_json, write_columnar_json
 from spanline.sinks.manifest import MANIFEST
 from spanline.sinks.parquet import write_ordered_parquet
 from spanline.sources.blobs import read_ids, read_links, read_timeline
-from spanline.sources.stored_files import read_files
+from spanline.sources.stored_files import for_each_path, list_files, open_unpacked
 from spanline.storage.scratch import stage
 from spanline.storage.versions import Versions
 
@@ -48,7 +52,7 @@ JSON_EXPORT_KEYS = {
     "bands_timeline": TABLE_KEYS["bands"],
     "bands_rest": TABLE_KEYS["bands"],
 }
-BINARY_EXPORTS = ("frieze", "lineage", "frieze_ids")
+BINARY_EXPORTS = {"frieze": TIMELINE, "lineage": LINKS, "frieze_ids": IDS}
 DATA_SETS = (*TABLE_KEYS, *(f"{WEB}/{name}" for name in (*JSON_EXPORT_KEYS, *BINARY_EXPORTS)))
 
 
@@ -97,6 +101,17 @@ def write_web_exports(tables: Mapping[str, DataFrame], web: Target) -> None:
     )
 
 
+def _count_records(path: str) -> int | None:
+    """Count the records of a web export's file. A damaged one has none; the audit names it."""
+    try:
+        if layout := BINARY_EXPORTS.get(path.split("/")[-2]):
+            with open_unpacked(path) as stream:
+                return record_count(stream.read(HEADER_BYTES), layout)
+        return count_columnar_rows(path)
+    except (ValueError, EOFError, BadGzipFile, zlib.error):
+        return None
+
+
 @dataclass(frozen=True)
 class Delivery:
     """A published delivery, as a consumer sees it."""
@@ -121,7 +136,7 @@ class Delivery:
 
     def audit(self) -> DataFrame:
         """Compare every stored or listed file with the manifest, and name its ``data_set``."""
-        stored = read_files(self.spark, self.folder).withColumn("folder", F.lit(self.folder))
+        stored = list_files(self.spark, self.folder).withColumn("folder", F.lit(self.folder))
         data_set = F.regexp_replace("file_path", "/[^/]*$", "")
         return audit_deliveries(stored).withColumn("data_set", data_set).drop("folder")
 
@@ -139,19 +154,10 @@ class Delivery:
 
     def row_counts(self) -> DataFrame:
         """Count the records in the files of each ``data_set``."""
-        path = F.col("file_path")
-        content = F.when(path.endswith(".gz"), gunzip("content")).otherwise(F.col("content"))
-        keys = F.from_json(F.expr("string(bytes)"), "mbid array<string>, genre_mbid array<string>")
-        n_in_json = F.size(F.coalesce(keys["mbid"], keys["genre_mbid"]))
-        n_in_blob = record_count(F.col("bytes"))
-        n_rows = F.when(path.endswith(JSON_SUFFIX), n_in_json).otherwise(n_in_blob)
-        exports = (
-            read_files(self.spark, f"{self.folder}/{WEB}")
-            .select("file_path", once(content).alias("bytes"))
-            .select(
-                F.concat(F.lit(f"{WEB}/"), F.substring_index(path, "/", 1)).alias("data_set"),
-                n_rows.alias("n_rows"),
-            )
+        stored = list_files(self.spark, f"{self.folder}/{WEB}")
+        exports = stored.where(F.col("file_path").rlike("/part-[^/]*$")).select(
+            F.concat(F.lit(f"{WEB}/"), F.substring_index("file_path", "/", 1)).alias("data_set"),
+            for_each_path(_count_records, "bigint").alias("n_rows"),
         )
         tables = [
             table.select(F.lit(name).alias("data_set"), F.lit(1).alias("n_rows"))

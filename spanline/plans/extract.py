@@ -31,7 +31,6 @@ from spanline.storage.store import Snapshot, TableStore
 
 COUNT_RECORD = "extraction.json"
 _RECORD_PREFIXES = {ARTIST: "artists", RELEASE: "release_groups"}
-_EXAMPLES_IN_ERRORS = 5
 
 
 @dataclass(frozen=True)
@@ -71,9 +70,11 @@ class Extraction:
 def require_verified(archives: DataFrame, sums: DataFrame) -> None:
     """Fail unless the archives are exactly those listed, each with its listed digest."""
     refused = verify_checksums(archives, sums).where("status != 'ok'")
-    examples = refused.orderBy("file_name").take(_EXAMPLES_IN_ERRORS)
-    if examples:
-        raise ChecksumError(", ".join(f"{row.file_name}: {row.status}" for row in examples))
+    tallies = sorted(refused.groupBy("status").agg(F.count("*"), F.min("file_name")).collect())
+    if tallies:
+        details = (f"{n} {status} (first {name}: {status})" for status, n, name in tallies)
+        total = sum(n for _, n, _ in tallies)
+        raise ChecksumError(f"{total} archive(s) refused: {', '.join(details)}")
 
 
 def reduce_archives(archives: DataFrame) -> tuple[DataFrame, dict[str, dict[str, int]]]:

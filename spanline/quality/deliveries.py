@@ -7,6 +7,7 @@ from spanline.functions.expressions import once
 from spanline.functions.strict_json import json_type_in, parse_object
 from spanline.operators.skew import lookup
 from spanline.sinks.manifest import MANIFEST
+from spanline.sources.stored_files import document_at, sha256_of
 from spanline.storage.scratch import stage
 
 _FILE = ["folder", "file_path"]
@@ -16,15 +17,17 @@ def audit_deliveries(delivery_files: DataFrame) -> DataFrame:
     """Give every stored or listed file of every ``folder`` a ``status``. No file is changed.
 
     The status is the first that applies: ``no_manifest`` (the folder has no usable one),
-    ``missing``, ``stale`` (stored but not listed), ``ok``, ``altered``. Contents are read once
-    and reduced to digests before anything is shuffled.
+    ``missing``, ``stale`` (stored but not listed), ``ok``, ``altered``. Files are given by
+    ``content`` or ``path``, and are reduced to digests where they are read.
     """
     is_manifest = F.col("file_path") == MANIFEST
-    text = F.when(is_manifest, F.try_validate_utf8(F.col("content").cast("string")))
+    held = "content" in delivery_files.columns
+    content = F.col("content") if held else document_at(F.when(is_manifest, F.col("path")))
+    text = F.when(is_manifest, F.try_validate_utf8(content.cast("string")))
     listing = parse_object(text, "output_sha256 map<string, variant>")["output_sha256"]
     all_text = F.forall(F.map_values("listing"), lambda digest: json_type_in(digest, "STRING"))
     digested = delivery_files.select(
-        *_FILE, F.sha2("content", 256).alias("actual"), once(listing).alias("listing")
+        *_FILE, sha256_of(delivery_files).alias("actual"), once(listing).alias("listing")
     ).withColumn("listing", F.when(all_text, F.map_entries("listing")))
     entries = F.col("listing").cast("array<struct<path: string, digest: string>>")
     digested = stage(digested.withColumn("listing", entries), "digests")

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanline.functions.binary import read_unsigned
 from spanline.functions.text import show_list
 from spanline.operators.frames import union_all
 from spanline.operators.genres import top_genre_id
@@ -26,7 +27,7 @@ from spanline.sinks import blobs
 from spanline.sinks.chunks import Target
 from spanline.sinks.columnar import read_columnar_json
 from spanline.sinks.parquet import order_report
-from spanline.sources.blobs import read_ids, read_timeline
+from spanline.sources.blobs import describe_blobs, read_ids, read_timeline
 from spanline.sources.tables import read_table
 from spanline.storage.scratch import new_folder, stage
 
@@ -128,18 +129,15 @@ LEFT JOIN (
 ) USING (mbid)""")
 
 
-_FINGERPRINT = ("bigint(octet_length(bytes)) AS n_bytes", "sha2(bytes, 256) AS sha256")
-
-
 def export_timeline_blobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the timeline's binary chunks, and describe each file as read back."""
     build, target = Build.read(spark, data_dir), _new_target(spark)
     codes = encode_genres(build.timeline, build.bands, build.genres)
     blobs.write_timeline_blobs(build.timeline, codes, target)
     return (
-        blobs.read_blobs(spark, target.folder, blobs.TIMELINE)
-        .withColumn("n_pairs", blobs.genre_code_count(F.col("bytes")))
-        .selectExpr("chunk", "n_records AS n_bands", "n_pairs", *_FINGERPRINT)
+        describe_blobs(spark, target.folder, blobs.TIMELINE)
+        .withColumn("n_pairs", read_unsigned(F.col("head"), blobs.HEADER_BYTES, 4))
+        .selectExpr("chunk", "n_records AS n_bands", "n_pairs", "n_bytes", "sha256")
     )
 
 
@@ -153,8 +151,8 @@ def export_link_blobs(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: blobs.write_id_blobs(timeline, web / "frieze_ids"),
     )
     return union_all(
-        blobs.read_blobs(spark, (web / name).folder, layout).selectExpr(
-            f"'{name}' AS export", "chunk", "n_records", *_FINGERPRINT
+        describe_blobs(spark, (web / name).folder, layout).selectExpr(
+            f"'{name}' AS export", "chunk", "n_records", "n_bytes", "sha256"
         )
         for name, layout in {"lineage": blobs.LINKS, "frieze_ids": blobs.IDS}.items()
     )

@@ -21,11 +21,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanline.errors import DataError
-from spanline.functions.binary import read_unsigned, require_bits, unsigned
+from spanline.functions.binary import require_bits, unsigned
 from spanline.operators.frames import union_all
 from spanline.operators.timeline import name_line
 from spanline.sinks.chunks import (
@@ -35,7 +35,6 @@ from spanline.sinks.chunks import (
     Target,
     chunk_of_rank,
     cut_at_chunks,
-    read_chunks,
     write_pieces,
 )
 
@@ -175,20 +174,8 @@ def write_id_blobs(
         raise DataError(f"{n_written} ids were written for {n_rows} timeline rows")
 
 
-def record_count(blob: Column) -> Column:
-    """Return the number of records that an uncompressed file of any layout declares."""
-    return read_unsigned(blob, _COUNT_OFFSET, 4)
-
-
-def genre_code_count(timeline_blob: Column) -> Column:
-    """Return the number of genre codes that an uncompressed timeline file declares."""
-    return read_unsigned(timeline_blob, HEADER_BYTES, 4)
-
-
-def read_blobs(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
-    """Return ``chunk``, uncompressed ``bytes`` and ``n_records``. Another layout fails the job."""
-    signature = layout.magic + _VERSION
-    recognised = F.substring("bytes", 1, len(signature)) == F.lit(signature)
-    refusal = F.raise_error(F.format_string(f"chunk %s is no {layout.magic.decode()} file", CHUNK))
-    n_records = F.when(recognised, record_count(F.col("bytes"))).otherwise(refusal)
-    return read_chunks(spark, folder, layout.suffix).withColumn("n_records", n_records)
+def record_count(header: bytes, layout: Layout) -> int:
+    """Return the number of records that a file's first bytes declare. Another layout fails."""
+    if not header.startswith(layout.magic + _VERSION) or len(header) < HEADER_BYTES:
+        raise ValueError(f"this is no {layout.magic.decode()} file")
+    return int.from_bytes(header[_COUNT_OFFSET:HEADER_BYTES], "little")

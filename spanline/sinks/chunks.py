@@ -18,10 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanline.errors import DuplicateKeyError
-from spanline.functions.binary import gunzip
-from spanline.functions.expressions import once
 from spanline.operators.indexing import with_row_index
-from spanline.sources.stored_files import read_files
+from spanline.sources.stored_files import list_files
 from spanline.storage import files
 from spanline.storage.streams import create_stream
 
@@ -150,8 +148,6 @@ def write_pieces(pieces: DataFrame, order: Sequence[str], target: Target, file_n
     return write_chunks(pieces, order, ["bytes"], target, file_name, encode)
 
 
-def read_chunks(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """Read what :func:`write_pieces` wrote: each ``chunk`` and its uncompressed ``bytes``."""
-    content = once(gunzip("content")) if suffix.endswith(".gz") else F.col("content")
-    stored = read_files(spark, folder, f"*{suffix}")
-    return stored.select(chunk_of_path("file_path"), content.alias("bytes"))
+def list_chunks(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """List what :func:`write_chunks` wrote: each ``chunk`` and its ``path``."""
+    return list_files(spark, folder, suffix).select(chunk_of_path("file_path"), "path")

@@ -1,6 +1,9 @@
 """Web exports as gzipped JSON objects with one array per column, in bounded chunks."""
 
+import io
+import json
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +16,11 @@ from spanline.sinks.chunks import (
     WEB_CHUNK_ROWS,
     Target,
     count_unique,
-    read_chunks,
+    list_chunks,
     with_chunks,
     write_pieces,
 )
+from spanline.sources.stored_files import document_at, open_unpacked
 
 JSON_SUFFIX = ".json.gz"
 
@@ -37,12 +41,23 @@ def write_columnar_json(
     write_pieces(chunks.select(CHUNK, document.alias("bytes")), [], target, PART + JSON_SUFFIX)
 
 
+def count_columnar_rows(path: str) -> int:
+    """In a task, count the rows of one file, reading only as far as its first column ends."""
+    with open_unpacked(path) as stream:
+        characters, text = io.TextIOWrapper(stream, "utf-8"), ""
+        while more := characters.read(len(text) + io.DEFAULT_BUFFER_SIZE):
+            text += more
+            with suppress(ValueError):
+                return len(json.JSONDecoder().raw_decode(text, text.index("["))[0])
+    raise ValueError(f"{path} holds no column")
+
+
 def read_columnar_json(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Decode an export into ``chunk``, ``position`` and the columns named by ``schema``."""
     arrays = StructType([StructField(field.name, ArrayType(field.dataType)) for field in schema])
-    parsed = F.from_json(F.col("bytes").cast("string"), arrays, {"mode": "FAILFAST"})
+    parsed = F.from_json(document_at("path").cast("string"), arrays, {"mode": "FAILFAST"})
     return (
-        read_chunks(spark, folder, JSON_SUFFIX)
+        list_chunks(spark, folder, JSON_SUFFIX)
         .select(CHUNK, once(parsed).alias("document"))
         .select(CHUNK, "document.*")
         .select(CHUNK, F.posexplode(F.arrays_zip(*schema.names)).alias("position", "row"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spanline.operators.frames import literal_rows, union_all
 from spanline.sinks.chunks import CHUNK, Target, write_pieces
-from spanline.sources.stored_files import read_files, sha256_of
+from spanline.sources.stored_files import list_files, sha256_of
 
 MANIFEST = "manifest.json"
 # The manifest's sections of numbers, and where each one lies in the document.
@@ -30,7 +30,7 @@ _NUMERIC_SCHEMA = """
 
 def digest_outputs(spark: SparkSession, folder: str) -> DataFrame:
     """Hash every file below ``folder`` but the manifest, as stored: ``file_path``, ``sha256``."""
-    stored = read_files(spark, folder).where(F.col("file_path") != MANIFEST)
+    stored = list_files(spark, folder).where(F.col("file_path") != MANIFEST)
     return stored.select("file_path", sha256_of(stored).alias("sha256"))
 
 

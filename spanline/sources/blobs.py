@@ -9,12 +9,14 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanline.sinks.blobs import HEADER_BYTES, IDS, LINKS, TIMELINE, YEAR_BITS, Layout, read_blobs
-from spanline.sinks.chunks import WEB_CHUNK_ROWS
+from spanline.sinks.blobs import HEADER_BYTES, IDS, LINKS, TIMELINE, YEAR_BITS, Layout, record_count
+from spanline.sinks.chunks import CHUNK, WEB_CHUNK_ROWS, list_chunks
+from spanline.sources.stored_files import digest_stream, for_each_path, open_unpacked
 
+LINKS_PER_BATCH = 500_000
 _UUID_GROUPS = "(.{8})(.{4})(.{4})(.{4})(.{12})"
 
 
@@ -50,14 +52,6 @@ def _timeline_columns(sections: _Sections, n_bands: int) -> dict[str, pa.Array]:
     }
 
 
-def _link_columns(sections: _Sections, n_links: int) -> dict[str, pa.Array]:
-    return {
-        "src": pa.array(sections.take("<u4", n_links), pa.int64()),
-        "dst": pa.array(sections.take("<u4", n_links), pa.int64()),
-        "shared": pa.array(sections.take("u1", n_links), pa.int16()),
-    }
-
-
 def _id_columns(sections: _Sections, n_bands: int) -> dict[str, pa.Array]:
     sections.take("<u4", 1)
     packed = pa.py_buffer(sections.take("u1", 16 * n_bands))
@@ -75,11 +69,14 @@ def _decode(
 ) -> DataFrame:
     def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (row for batch in batches for row in batch.to_pylist()):
-            columns = columns_of(_Sections(file["bytes"]), file["n_records"])
-            index = np.arange(file["n_records"], dtype="i8") + file["chunk"] * rows_per_chunk
+            with open_unpacked(file["path"]) as stream:
+                blob = stream.read()
+            n_records = record_count(blob, layout)
+            columns = columns_of(_Sections(blob), n_records)
+            index = np.arange(n_records, dtype="i8") + file["chunk"] * rows_per_chunk
             yield pa.record_batch({"i": index, **columns})
 
-    return read_blobs(spark, folder, layout).mapInArrow(decode_files, f"i bigint, {schema}")
+    return list_chunks(spark, folder, layout.suffix).mapInArrow(decode_files, f"i bigint, {schema}")
 
 
 def read_timeline(
@@ -93,14 +90,53 @@ def read_timeline(
     return _decode(spark, folder, TIMELINE, _timeline_columns, schema, rows_per_chunk)
 
 
+def _link_batches(path: str) -> Iterator[pa.RecordBatch]:
+    """Read a file of any size with one stream for each of its three sections."""
+    with open_unpacked(path) as src, open_unpacked(path) as dst, open_unpacked(path) as shared:
+        n_links = record_count(src.read(HEADER_BYTES), LINKS)
+        dst.seek(HEADER_BYTES + 4 * n_links)
+        shared.seek(HEADER_BYTES + 8 * n_links)
+        for done in range(0, n_links, LINKS_PER_BATCH):
+            n = min(LINKS_PER_BATCH, n_links - done)
+            yield pa.record_batch(
+                {
+                    "src": np.frombuffer(src.read(4 * n), "<u4", n).astype("i8"),
+                    "dst": np.frombuffer(dst.read(4 * n), "<u4", n).astype("i8"),
+                    "shared": np.frombuffer(shared.read(n), "u1", n).astype("i2"),
+                }
+            )
+
+
 def read_links(spark: SparkSession, folder: str) -> DataFrame:
     """Decode link files into ``src``, ``dst`` and ``shared``."""
-    schema = "src bigint, dst bigint, shared smallint"
-    return _decode(spark, folder, LINKS, _link_columns, schema, rows_per_chunk=0).drop("i")
+
+    def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            yield from _link_batches(path)
+
+    stored = list_chunks(spark, folder, LINKS.suffix)
+    return stored.mapInArrow(decode_files, "src bigint, dst bigint, shared smallint")
+
+
+def uuid_text(packed: Column | str) -> Column:
+    """Spell 16 bytes as a lower-case, hyphenated UUID."""
+    return F.regexp_replace(F.lower(F.hex(packed)), _UUID_GROUPS, "$1-$2-$3-$4-$5")
 
 
 def read_ids(spark: SparkSession, folder: str, rows_per_chunk: int = WEB_CHUNK_ROWS) -> DataFrame:
     """Decode id files into ``i`` and ``mbid``."""
     ids = _decode(spark, folder, IDS, _id_columns, "packed binary", rows_per_chunk)
-    hyphenated = F.regexp_replace(F.lower(F.hex("packed")), _UUID_GROUPS, "$1-$2-$3-$4-$5")
-    return ids.select("i", hyphenated.alias("mbid"))
+    return ids.select("i", uuid_text("packed").alias("mbid"))
+
+
+def describe_blobs(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
+    """Stream each ``chunk`` for its ``n_records``, first 16 bytes, ``n_bytes`` and ``sha256``."""
+
+    def describe(path: str) -> tuple[int, bytes, int, str]:
+        with open_unpacked(path) as stream:
+            head = stream.read(HEADER_BYTES + 4)
+            return record_count(head, layout), head, *digest_stream(stream, head)
+
+    facts = for_each_path(describe, "n_records bigint, head binary, n_bytes bigint, sha256 string")
+    described = list_chunks(spark, folder, layout.suffix).withColumn("facts", facts)
+    return described.select(CHUNK, "facts.*")

@@ -4,20 +4,29 @@ A file table holds either each file's ``content`` or its ``path``. The second fo
 bytes inside tasks, so it also serves files beyond the 2 GiB that a binary column can hold.
 """
 
+import gzip
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
+from typing import Any, BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from spanline.storage import files
-from spanline.storage.streams import list_folder, open_stream
+from spanline.storage.streams import list_folder, open_file, open_stream
 
 BLOCK_BYTES = 4 << 20
 
 
+def _n_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _open_folders(recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each folder of a listing by what it holds."""
     for batch in batches:
@@ -32,7 +41,8 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
     """Return ``path``, ``file_path`` (relative to ``folder``) and ``n_bytes`` of files below it.
 
     Every file whose name ends in ``suffix`` is found, also an empty or hidden one, which Spark's
-    readers skip. Tasks list the subfolders side by side, each time the result is computed.
+    readers skip. Tasks do the listing, each time the result is computed, and the files are dealt
+    out over all shuffle partitions.
     """
     root, schema = files.resolve(spark, folder), "path string, n_bytes bigint"
     top = spark.range(1, numPartitions=1).select(
@@ -41,43 +51,65 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
     children = top.mapInArrow(partial(_open_folders, False), schema).repartition("path")
     found = children.mapInArrow(partial(_open_folders, True), schema).dropna()
     relative = F.substr("path", F.lit(len(root) + 2)).alias("file_path")
-    return found.where(F.col("path").endswith(suffix)).select("path", relative, "n_bytes")
-
-
-def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Return ``path``, ``file_path`` (relative to ``folder``) and ``content`` of files below it.
-
-    Files whose name matches ``pattern`` are found at any depth. None is opened unless
-    ``content`` is used.
-    """
-    folder = files.qualify(spark, folder)
-    found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    relative = F.substr("path", F.lit(len(folder) + 2))
-    return found.select("path", relative.alias("file_path"), "content")
+    chosen = found.where(F.col("path").endswith(suffix)).repartition(_n_tasks(spark), "path")
+    return chosen.select("path", relative, "n_bytes")
 
 
 def spread_files(file_table: DataFrame) -> DataFrame:
     """Deal files out over all tasks before work that is far larger than their stored size."""
-    n_tasks = int(file_table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = _n_tasks(file_table.sparkSession)
     if "content" in file_table.columns:
         return file_table.repartition(n_tasks)
     # Paths are cheap to sample, and ranges never put two of a few huge files into one task.
     return file_table.repartitionByRange(n_tasks, "path")
 
 
-def _hash_paths(paths: pa.Array) -> pa.Array:
-    def digest(path: str) -> str:
-        hasher = hashlib.sha256()
-        with open_stream(path) as stream:
-            while block := stream.read(BLOCK_BYTES):
-                hasher.update(block)
-        return hasher.hexdigest()
+@contextmanager
+def open_unpacked(path: str) -> Iterator[BinaryIO]:
+    """Open a file in a task, decompressing it on the way if its name ends in ``.gz``."""
+    with open_file(path) as stream:
+        yield gzip.GzipFile(fileobj=stream, mode="rb") if path.endswith(".gz") else stream
+
+
+def digest_stream(stream: BinaryIO, head: bytes = b"") -> tuple[int, str]:
+    """Return the length and hex SHA-256 of ``head`` and the rest of a stream, block by block."""
+    hasher, n_bytes = hashlib.sha256(head), len(head)
+    while block := stream.read(BLOCK_BYTES):
+        hasher.update(block)
+        n_bytes += len(block)
+    return n_bytes, hasher.hexdigest()
+
 
-    return pa.array([digest(path) for path in paths.to_pylist()], paths.type)
+def for_each_path(
+    function: Callable[[str], Any], result: str, path: Column | str = "path"
+) -> Column:
+    """Apply a function to each non-null path, in the task that holds it. ``result`` is its type."""
+    spark_type = DataType.fromDDL(result)
+    arrow_type = to_arrow_type(spark_type)
+
+    def apply(paths: pa.Array) -> pa.Array:
+        return pa.array([one and function(one) for one in paths.to_pylist()], arrow_type)
+
+    return F.arrow_udf(apply, spark_type)(path)
+
+
+def _stored_digest(path: str) -> str:
+    with open_stream(path) as stream:
+        return digest_stream(stream)[1]
+
+
+def _unpacked_bytes(path: str) -> bytes:
+    with open_unpacked(path) as stream:
+        return stream.read()
 
 
 def sha256_of(file_table: DataFrame) -> Column:
     """Return the lower-case hex SHA-256 of each file of a file table."""
     if "content" in file_table.columns:
         return F.sha2("content", 256)
-    return F.arrow_udf(_hash_paths, "string")("path")
+    return for_each_path(_stored_digest, "string")
+
+
+def document_at(path: Column | str) -> Column:
+    """Return the uncompressed bytes of a file that must be parsed as one value."""
+    return for_each_path(_unpacked_bytes, "binary", path)

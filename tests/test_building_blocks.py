@@ -70,10 +70,11 @@ def test_offsets_run_across_partitions(spark):
     assert by_key(offsets, "i", "text_start", "text_stop") == expected
 
 
-def test_components_of_a_long_path_a_star_and_a_pair(spark):
+@pytest.mark.parametrize("block_size", [10, 1_000])
+def test_components_of_a_long_path_a_star_and_a_pair(spark, block_size):
     path = random.Random(2).sample(range(40), 40)
     edges = [*pairwise(path), *((100, leaf) for leaf in range(101, 130)), (200, 201), (201, 200)]
-    found = connected_components(frame(spark, "a long, b long", edges))
+    found = connected_components(frame(spark, "a long, b long", edges), block_size=block_size)
     components = by_key(found, "node", "component")
     assert sorted(Counter(components.values()).values()) == [2, 30, 40]
     assert all(node // 100 == component // 100 for node, component in components.items())

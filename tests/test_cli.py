@@ -158,3 +158,10 @@ def test_extracting_alone(spark, home):
 def test_a_query_is_run_by_name(spark, data_dir, tmp_path):
     assert main(["query", "verify_checksums", f"--data={data_dir}", f"--out={tmp_path}/out"]) == 0
     assert "ok" in pq.read_table(tmp_path / "out")["status"].to_pylist()
+
+
+def test_empty_and_hidden_archives_are_refused_and_all_are_counted(spark, home, caplog):
+    for name in ["artist-1", "_hidden", *(f"artist-{k}" for k in range(10, 17))]:
+        (home / f"archives/{name}.tar.xz").write_bytes(b"")
+    assert run_command(home) == 1
+    assert "9 archive(s) refused: 1 mismatch" in caplog.text and "8 unlisted" in caplog.text

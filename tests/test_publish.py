@@ -138,3 +138,20 @@ def test_a_baseline_shows_drift_and_is_never_replaced(small_catalogue, tmp_path)
         ("lineage", 2, 1, -1, False): 1,
         ("strong_links", 1, 0, -1, False): 1,
     }
+
+
+def test_empty_and_hidden_files_do_not_escape_the_audit(spark, delivery, tmp_path):
+    copy = shutil.copytree(local(delivery.folder), tmp_path / "v000001")
+    strays = {"bands/_old.parquet": b"x", "albums/.x": b"x", "web/lineage/part-9.bin.gz": b""}
+    for name, content in {**strays, "web/genres/part-00000000.json.gz": b""}.items():
+        (copy / name).write_bytes(content)
+    tampered = Delivery.latest(spark, str(tmp_path))
+    assert by_key(tampered.audit().where("status != 'ok'"), "file_path", "status") == {
+        **dict.fromkeys(strays, "stale"),
+        "web/genres/part-00000000.json.gz": "altered",
+    }
+    assert by_key(tampered.summary().where("NOT digests_match"), "data_set", "n_rows") == {
+        **{name: ROW_COUNTS[name] for name in ("bands", "albums")},
+        "web/lineage": ROW_COUNTS["lineage"],
+        "web/genres": 0,
+    }

@@ -17,7 +17,7 @@ from spanline.sinks import blobs
 from spanline.sinks.chunks import Target
 from spanline.sinks.columnar import read_columnar_json, write_columnar_json
 from spanline.sinks.parquet import order_report, write_ordered_parquet
-from spanline.sources.blobs import read_ids, read_links, read_timeline
+from spanline.sources.blobs import describe_blobs, read_ids, read_links, read_timeline
 from tests.support import bag, by_key, file_bytes, frame, run_sql, settings, uuid
 
 SCHEMA = "id string, year int, tags array<struct<name: string>>"
@@ -169,13 +169,21 @@ def test_a_cut_file_is_refused(spark, tmp_path):
         read_ids(spark, str(tmp_path)).collect()
 
 
-def test_links_packed_by_many_tasks_form_one_ordered_file(spark, target, as_if_large):
+def test_links_packed_by_many_tasks_form_one_ordered_file(spark, target, as_if_large, monkeypatch):
     links = [(src, dst, 1 + dst % 255) for src in range(3) for dst in range(3, 400)]
     lineage = frame(spark, "src long, dst long, shared short", links[::-1])
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         blobs.write_link_blobs(spark.range(3).toDF("i"), lineage, target, 2)
     assert uncompressed(target.folder) == [link_bytes(links[:794]), link_bytes(links[794:])]
 
+    monkeypatch.setattr("spanline.sources.blobs.LINKS_PER_BATCH", 100)
+    monkeypatch.setattr("spanline.sources.stored_files.BLOCK_BYTES", 100)
+    assert bag(read_links(spark, target.folder)) == Counter(links)
+    described = describe_blobs(spark, target.folder, blobs.LINKS)
+    assert bag(described, "n_bytes", "sha256") == Counter(
+        (len(data), hashlib.sha256(data).hexdigest()) for data in uncompressed(target.folder)
+    )
+
 
 def test_a_link_that_does_not_fit_fails(spark, target):
     lineage = frame(spark, "src long, dst long, shared short", [(0, 2**32, 1)])
