@@ -1,21 +1,26 @@
 """JSON parsing that accepts a whole, valid document or nothing."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRICT_DIALECT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A member name that no parsed text can know.
+_SEAL = f"seal{uuid.uuid4().hex}"
 
 
 def parse_object(text: Column, fields: str, *, control_characters: bool = False) -> Column:
     """Parse ``text`` as exactly one JSON object with the given fields, else return null.
 
     On its own, ``from_json`` returns the fields read before an error and ignores whatever
-    follows the first value. Parsing the text inside an envelope exposes both cases.
+    follows the first value. So the text is parsed as the first of two elements of a list whose
+    name and last element it cannot forge. It can neither stop short nor close the list unnoticed.
     ``control_characters`` allows raw tabs and the like inside strings.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"`values` array<struct<{fields}>>, closed boolean, error string",
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}')),
+        f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>, error string",
         {
             **STRICT_DIALECT,
             "allowUnquotedControlChars": str(control_characters).lower(),
@@ -24,8 +29,9 @@ def parse_object(text: Column, fields: str, *, control_characters: bool = False)
     )
 
     def only_value(parsed: Column) -> Column:
-        whole = parsed["error"].isNull() & parsed["closed"] & (F.size(parsed["values"]) == 1)
-        return F.when(whole, parsed["values"][0])
+        values = parsed[_SEAL]
+        whole = parsed["error"].isNull() & (F.size(values) == 2) & F.get(values, 1)[_SEAL]
+        return F.when(whole, values[0].dropFields(_SEAL))
 
     # As the argument of a lambda, the envelope is parsed once however often it is used.
     return F.transform(F.array(envelope), only_value)[0]

@@ -16,14 +16,16 @@ def trim_ascii(text: Column | str) -> Column:
 
 def _fold(texts: pa.Array) -> pa.Array:
     decomposed = pc.utf8_normalize(texts, "NFD")
-    return pc.utf8_lower(pc.replace_substring_regex(decomposed, r"\p{Mn}", ""))
+    lowered = pc.utf8_lower(pc.replace_substring_regex(decomposed, r"\p{Mn}", ""))
+    return pc.replace_substring(lowered, "ς", "σ")
 
 
 def fold(text: Column | str) -> Column:
     """Remove case and accents: decompose, drop nonspacing marks, then lower-case.
 
-    Letters that do not decompose, such as a slashed o, stay distinct. Spark's accent-blind
-    collations would merge them, so this runs on Arrow's vectorised string kernels.
+    The two small sigmas share one capital, so they fold alike. Letters that do not decompose, such
+    as a slashed o, stay distinct. Spark's accent-blind collations would merge them, so this runs
+    on Arrow's vectorised string kernels.
     """
     return F.arrow_udf(_fold, "string")(text)
 

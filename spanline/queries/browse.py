@@ -40,7 +40,8 @@ def search_names(spark: SparkSession, data_dir: str) -> DataFrame:
 SEARCH_NAMES_SQL = from_build(f"""
 SELECT term_id, i, name, y0, top_genre FROM timeline JOIN {_TOP_GENRES_SQL} USING (mbid)
 JOIN (SELECT term_id, trim(lower(strip_accents(term)), ' ') AS needle FROM search_terms)
-    ON needle <> '' AND contains(lower(strip_accents(name)), needle)""")
+    ON needle <> ''
+    AND contains(replace(lower(strip_accents(name)), 'ς', 'σ'), replace(needle, 'ς', 'σ'))""")
 
 
 def homonyms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,15 @@ its schema fails the job.
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from spanline.functions.strict_json import STRICT_DIALECT
+from spanline.functions.expressions import once
+from spanline.functions.strict_json import parse_object
 from spanline.schemas import INPUT_TABLES
 from spanline.session import in_parallel
 
@@ -27,8 +31,40 @@ def write_extraction(raw_artists: DataFrame, raw_releases: DataFrame, folder: st
     )
 
 
+def _any_text(value: Column, declared: DataType, holds: Callable[[Column], Column]) -> Column:
+    """Say whether a condition holds for any field, at any depth, that is declared as text."""
+    if isinstance(declared, StructType):
+        return reduce(or_, (_any_text(value[f.name], f.dataType, holds) for f in declared))
+    if isinstance(declared, ArrayType):
+        return F.exists(value, lambda entry: _any_text(entry, declared.elementType, holds))
+    return holds(value) if isinstance(declared, StringType) else F.lit(False)
+
+
+def _is_nested(variant: Column) -> Column:
+    return F.schema_of_variant(variant).rlike("^(OBJECT|ARRAY)")
+
+
 def _read_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).options(mode="FAILFAST", **STRICT_DIALECT).json(path)
+    """Read one whole object from every line that is not blank.
+
+    Spark's own reader drops whatever follows a line's first value, and loads an object or a list
+    into a text field as its JSON. The few lines whose texts could have come about that way are
+    parsed a second time, with the JSON type of each text.
+    """
+    declared, line = StructType.fromDDL(schema), F.col("value")
+    bracketed = _any_text(F.col("row"), declared, lambda text: F.left(text, F.lit(1)).isin("{", "["))
+    nested = F.exists(
+        F.array(parse_object(line, schema.replace("string", "variant"))),
+        lambda typed: _any_text(typed, declared, _is_nested),
+    )
+    fits = F.col("row").isNotNull() & ~F.when(bracketed, nested).eqNullSafe(True)
+    refusal = F.format_string("a line of %s does not fit its schema: %.200s", "file", line)
+    lines = spark.read.text(path).where(line.rlike(r"\S"))
+    parsed = lines.select(
+        line, F.col("_metadata.file_path").alias("file"), once(parse_object(line, schema)).alias("row")
+    )
+    checked = F.when(fits, F.col("row")).otherwise(F.raise_error(refusal))
+    return parsed.select(once(checked).alias("row")).select("row.*")
 
 
 def read_artists(spark: SparkSession, path: str) -> DataFrame:

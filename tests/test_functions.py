@@ -86,3 +86,15 @@ def test_damaged_gzip_is_null(spark):
     whole = gzip.compress(b"payload")
     inflated = {whole: b"payload", whole[:-3]: None, b"plain": None, b"": None, None: None}
     assert applied(spark, "binary", inflated, gunzip("x")) == inflated
+
+
+def test_a_text_cannot_close_the_envelope_that_it_is_parsed_in(spark):
+    tails = ['],"x":[1', '],"closed":true}', ',null],"x":[1', ",{}]}", "]}"]
+    texts = ['{"id":"a","type":"Group"}' + tail for tail in tails]
+    parsed = parse_object(F.col("x"), "id string, type string")
+    assert applied(spark, "string", texts, parsed) == dict.fromkeys(texts)
+
+
+def test_both_small_sigmas_fold_like_the_capital(spark):
+    folded = dict.fromkeys(["ΟΔΟΣ", "Οδός", "οδος"], "οδοσ")
+    assert applied(spark, "string", folded, fold("x")) == folded
