@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanline.errors import ChecksumError, MissingVotesError
+from spanline.errors import ChecksumError
 from spanline.params import ARTIST, RELEASE
 from spanline.plans.progress import ARCHIVES_READ, ARTISTS_EXTRACTED, CHECKSUMS_VERIFIED, log_step
 from spanline.quality.counts import single_count_record
@@ -23,6 +23,7 @@ from spanline.sources.records import (
     kept_artists,
     kept_releases,
     parse_records,
+    require_votes,
     slim_records,
 )
 from spanline.storage import files
@@ -87,11 +88,7 @@ def reduce_archives(archives: DataFrame) -> tuple[DataFrame, dict[str, dict[str,
     counts = {entity: dict.fromkeys((KEPT, DROPPED, MALFORMED), 0) for entity in (ARTIST, RELEASE)}
     for entity, status, n_lines in records.groupBy("entity", "status").count().collect():
         if status == NO_COUNT:
-            first = records.where(F.col("status") == NO_COUNT).first()
-            raise MissingVotesError(
-                f"{n_lines} artist line(s) have a genre without count, such as "
-                f"line {first.line_no} of {first.member} in {first.file_name}"
-            )
+            require_votes(records)
         counts[entity][status] = n_lines
     return records, counts
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanline import schemas
+from spanline.errors import MissingVotesError
 from spanline.functions.expressions import once
 from spanline.functions.strict_json import parse_object
 from spanline.params import ALBUM, ARTIST, BAND_TYPES, MEMBER_RELATION
@@ -104,6 +105,16 @@ def slim_records(records: DataFrame, *quarantined: str) -> DataFrame:
     return records.withColumn("line", line).drop("relations")
 
 
+def require_votes(records: DataFrame) -> None:
+    """Fail if a band among parsed archive lines has a genre that lacks its vote count."""
+    lacking = records.where(F.col("status") == NO_COUNT)
+    if first := lacking.first():
+        raise MissingVotesError(
+            f"{lacking.count()} artist line(s) have a genre without count, such as "
+            f"line {first.line_no} of {first.member} in {first.file_name}"
+        )
+
+
 def kept_artists(records: DataFrame, *columns: str) -> DataFrame:
     """Return the artist extraction of parsed records, after ``columns``."""
     return records.where("artist IS NOT NULL").select(*columns, "artist.*")
