@@ -114,11 +114,55 @@ def musician_careers(seats: DataFrame) -> DataFrame:
     return careers.where("n_bands > 1")
 
 
-def lineage_coverage(seats: DataFrame) -> DataFrame:
+def _overcount(pairs: DataFrame) -> DataFrame:
+    """Correct for ``n`` pairs that share ``n_shared`` musicians, ``n_known`` of them allowed for."""
+    surplus = "n * (greatest(n_shared, 1) - greatest(n_known, 1))"
+    return pairs.selectExpr(
+        f"if(one_year, 0, -2 * {surplus}) AS oriented_ends",
+        f"if(one_year, -{surplus}, 0) AS same_year",
+        "if(NOT one_year AND n_shared > 1 AND n_known < 2, n, 0) AS strong",
+    )
+
+
+def _pairs_within(groups: DataFrame, n_known: str) -> DataFrame:
+    return groups.selectExpr(
+        f"{_pairs_among('n')} AS n",
+        "true AS one_year",
+        "size(musicians) AS n_shared",
+        f"{n_known} AS n_known",
+    )
+
+
+def _pairs_of_cores(lineups: DataFrame) -> DataFrame:
+    """Count pairs by the prolific musicians that they share, between groups of bands."""
+    cored = lineups.where("size(core) > 1").groupBy("y0", F.col("core").alias("musicians"))
+    cores = cored.agg(F.sum("n").alias("n")).select("*", lineup_id("y0", "musicians"))
+    cores = stage(cores, "cores")
+    across = overlapping_lineups(cores, F.lit(2), F.lit(2)).selectExpr(
+        "a.n * b.n AS n", "a.y0 = b.y0 AS one_year", "n_shared", "0 AS n_known"
+    )
+    return union_all([_pairs_within(cores, "0"), across])
+
+
+def _pairs_with_a_rare_musician(lineups: DataFrame) -> DataFrame:
+    """List the line-ups that share a musician who is not prolific, so only a few for each."""
+    lineup = F.struct("lineup", "y0", "n", "core")
+    rare = F.explode(F.array_except("musicians", "core")).alias("person")
+    a, b = (lineups.where("size(musicians) > 1").select(lineup.alias(s), rare) for s in "ab")
+    across = a.join(b, "person").where("a.lineup < b.lineup").groupBy("a", "b").count()
+    across = across.withColumn("n_known", F.size(F.array_intersect("a.core", "b.core"))).selectExpr(
+        "a.n * b.n AS n", "a.y0 = b.y0 AS one_year", "n_known + count AS n_shared", "n_known"
+    )
+    return union_all([_pairs_within(lineups, "size(core)"), across])
+
+
+def lineage_coverage(seats: DataFrame, prolific_from: int = 64) -> DataFrame:
     """Return one row: how many pairs of bands share a musician, and how many can be oriented.
 
     Pairs are counted by arithmetic on each musician's number of bands. That counts a pair once
-    per shared musician, so only the pairs that share two or more are found and corrected for.
+    per shared musician, which is then corrected for. Bands with the same year and the same core
+    of musicians who have ``prolific_from`` bands or more are counted as one group, and only the
+    pairs that also share another musician are listed. Any ``prolific_from`` gives the same result.
     """
     career = Window.partitionBy("person")
     years = seats.groupBy("person", "y0").agg(F.count("*").alias("in_year"))
@@ -126,32 +170,26 @@ def lineage_coverage(seats: DataFrame) -> DataFrame:
         {"in_career": F.sum("in_year").over(career), "n_years": F.count("*").over(career)}
     )
     careers = stage(careers.where("in_career > 1"), "careers")
+    prolific = F.when(F.col("in_career") >= prolific_from, F.col("person"))
     bands = (
         lookup(seats, careers, ["person", "y0"])
         .groupBy("band", "y0")
         .agg(
             F.sort_array(F.collect_list("person")).alias("musicians"),
+            F.sort_array(F.collect_list(prolific)).alias("core"),
             (F.max("n_years") > 1).alias("oriented"),
         )
     )
-    alike = bands.groupBy("y0", "musicians", "oriented").agg(F.count("*").alias("n"))
+    alike = bands.groupBy("y0", "musicians", "core", "oriented").agg(F.count("*").alias("n"))
     lineups = stage(alike.select("*", lineup_id("y0", "musicians")), "lineups")
 
     per_musician = careers.selectExpr(
         "in_year * (in_career - in_year) AS oriented_ends",
         f"{_pairs_among('in_year')} AS same_year",
     )
-    within_lineup = lineups.selectExpr(
-        f"-{_pairs_among('n')} * (size(musicians) - 1) AS same_year",
-        "n AS paired",
-        "if(oriented, n, 0) AS oriented",
-    )
-    across_lineups = overlapping_lineups(lineups, F.lit(2), F.lit(2)).selectExpr(
-        "if(a.y0 != b.y0, -2 * a.n * b.n * (n_shared - 1), 0) AS oriented_ends",
-        "if(a.y0 = b.y0, -a.n * b.n * (n_shared - 1), 0) AS same_year",
-        "if(a.y0 != b.y0, a.n * b.n, 0) AS strong",
-    )
-    terms = union_all([per_musician, within_lineup, across_lineups])
+    per_lineup = lineups.selectExpr("n AS paired", "if(oriented, n, 0) AS oriented")
+    repeated = union_all([_pairs_of_cores(lineups), _pairs_with_a_rare_musician(lineups)])
+    terms = union_all([per_musician, per_lineup, _overcount(repeated)])
     totals = terms.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in terms.columns))
     return totals.selectExpr(
         "oriented_ends DIV 2 + same_year AS n_pairs",

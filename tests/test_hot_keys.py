@@ -1,5 +1,7 @@
 """One musician in 60,000 bands. Listing their 1.8 billion pairs would never finish in a test."""
 
+import random
+from itertools import combinations
 from math import comb
 
 import pytest
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spanline.analytics import genealogy, lineups
 from spanline.operators.lineage import links_around
-from tests.support import bag, by_key
+from tests.support import bag, by_key, frame
 
 N_YEARS, PER_YEAR = 3, 20_000
 N_BANDS = N_YEARS * PER_YEAR
@@ -46,3 +48,27 @@ def test_trios_around_the_same_two_musicians_are_not_compared(timeline):
     artists = timeline.selectExpr("mbid", f"transform({people}, p -> struct(p AS mbid)) AS members")
     similar = lineups.similar_lineups(artists).groupBy("jaccard").count()
     assert bag(similar) == {(1.0, N_BANDS // 2): 1}
+
+
+def test_coverage_of_distinct_lineups_around_the_same_two_musicians(seats):
+    # Each band also shares one musician with the band before it and one with the band after it.
+    people = "array('hot', 'also hot', string(i), string(i + 1))"
+    chained = seats.selectExpr("band AS i", "y0").selectExpr("i AS band", "y0", f"explode({people})")
+    n_pairs, same_year = comb(N_BANDS, 2), N_YEARS * comb(PER_YEAR, 2)
+    oriented = n_pairs - same_year
+    coverage = lineups.lineage_coverage(chained.toDF(*seats.columns)).first()
+    assert coverage == (n_pairs, oriented, same_year, oriented, N_BANDS, N_BANDS)
+
+
+def test_coverage_is_exact_for_any_mix_of_prolific_and_rare_musicians(spark):
+    rng = random.Random(3)
+    weights = [1 / (1 + k) for k in range(40)]
+    bands = [(rng.randrange(3), set(rng.choices(range(40), weights, k=5))) for _ in range(80)]
+    bands += bands[:10]
+    pairs = [(a[0] != b[0], len(a[1] & b[1])) for a, b in combinations(bands, 2) if a[1] & b[1]]
+    oriented = [n_shared for differ, n_shared in pairs if differ]
+    rows = [(band, y0, person) for band, (y0, people) in enumerate(bands) for person in people]
+    seats = frame(spark, "band long, y0 int, person int", rows)
+    coverage = lineups.lineage_coverage(seats, prolific_from=12).first()
+    strong = sum(n_shared > 1 for n_shared in oriented)
+    assert coverage[:4] == (len(pairs), len(oriented), len(pairs) - len(oriented), strong)
