@@ -9,16 +9,21 @@ from spanline.functions.expressions import once
 from spanline.functions.strict_json import json_type_in, parse_object
 from spanline.operators.frames import literal_rows, union_all
 from spanline.schemas import INPUT_TABLES
+from spanline.storage.scratch import stage
 
 # The keys of the count record that an extraction leaves.
 COUNT_KEYS = ("artists_kept", "artists_dropped", "release_groups_kept", "release_groups_dropped")
-# An extraction without a ``shard_id`` column counts as this one shard.
+# Rows without a ``shard_id`` count as this one shard, and so do all rows if the record has none.
 _ONLY_SHARD = 0
+READABLE, ABSENT, UNREADABLE = "readable", "absent", "unreadable"
 
 
 @dataclass(frozen=True)
 class CountSummary:
-    """Totals over all shards. ``match`` is None when nothing disagrees but something is unknown."""
+    """Totals over all shards. ``match`` is None when nothing disagrees but something is unknown.
+
+    ``recorded`` is None if a shard has no record, and ``{"unreadable": True}`` if one is broken.
+    """
 
     rows_loaded: dict[str, int]
     recorded: dict[str, int | None] | None
@@ -26,14 +31,14 @@ class CountSummary:
 
 
 def single_count_record(spark: SparkSession, content: str) -> DataFrame:
-    """Return the count record of an unsharded extraction as an ``extraction_records`` table."""
-    row = {"shard_id": _ONLY_SHARD, "content": content}
-    return literal_rows(spark, [row], INPUT_TABLES["extraction_records"])
+    """Return a count record that covers a whole extraction, whatever shards its rows name."""
+    return literal_rows(spark, [{"content": content}], "content string")
 
 
 def _per_shard(raw_artists: DataFrame, raw_releases: DataFrame, records: DataFrame) -> DataFrame:
     def shard_of(raw: DataFrame) -> Column:
-        shard = F.col("shard_id") if "shard_id" in raw.columns else F.lit(None)
+        sharded = "shard_id" in raw.columns and "shard_id" in records.columns
+        shard = F.col("shard_id") if sharded else F.lit(None)
         return F.coalesce(shard, F.lit(_ONLY_SHARD)).cast("bigint").alias("shard_id")
 
     def count_in_record(key: str) -> Column:
@@ -41,11 +46,12 @@ def _per_shard(raw_artists: DataFrame, raw_releases: DataFrame, records: DataFra
         return F.when(json_type_in(value, "BIGINT"), value.try_cast("bigint")).alias(key)
 
     parsed = parse_object(F.col("content"), ", ".join(f"{key} variant" for key in COUNT_KEYS))
-    recorded = records.select("shard_id", once(parsed).alias("record"))
+    recorded = records.select(shard_of(records), once(parsed).alias("record"))
+    readable = F.isnotnull("record").alias("readable")
     rows = [
         raw_artists.select(shard_of(raw_artists), F.lit(1).alias("artist")),
         raw_releases.select(shard_of(raw_releases), F.lit(1).alias("release")),
-        recorded.select("shard_id", *map(count_in_record, COUNT_KEYS)),
+        recorded.select("shard_id", readable, *map(count_in_record, COUNT_KEYS)),
     ]
     shards = (
         union_all(rows)
@@ -53,12 +59,31 @@ def _per_shard(raw_artists: DataFrame, raw_releases: DataFrame, records: DataFra
         .agg(
             F.count("artist").alias("artists_loaded"),
             F.count("release").alias("releases_loaded"),
-            *(F.max(key).alias(key) for key in COUNT_KEYS),
+            *(F.max(key).alias(key) for key in ("readable", *COUNT_KEYS)),
         )
     )
     known = F.expr("artists_kept IS NOT NULL AND release_groups_kept IS NOT NULL")
     equal = F.expr("artists_kept = artists_loaded AND release_groups_kept = releases_loaded")
-    return shards.withColumn("counts_match", F.when(known, equal))
+    state = F.when(F.isnull("readable"), ABSENT).when(F.col("readable"), READABLE)
+    return shards.withColumns(
+        {"counts_match": F.when(known, equal), "state": state.otherwise(UNREADABLE)}
+    )
+
+
+def _recorded_totals() -> list[str]:
+    """Return the worst ``state`` of all shards, and the sums that no shard is missing from."""
+    state = f"""
+        CASE WHEN bool_or(state = '{UNREADABLE}') THEN '{UNREADABLE}'
+             WHEN bool_and(state = '{READABLE}') THEN '{READABLE}' ELSE '{ABSENT}' END AS state"""
+    return [state, *(f"if(count({k}) = count(*), try_sum({k}), NULL) AS {k}" for k in COUNT_KEYS)]
+
+
+def recorded_counts(
+    raw_artists: DataFrame, raw_releases: DataFrame, records: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Return the ``state`` and counts of each shard's record, and one row of their totals."""
+    shards = stage(_per_shard(raw_artists, raw_releases, records), "shards")
+    return shards.select("shard_id", "state", *COUNT_KEYS), shards.selectExpr(_recorded_totals())
 
 
 def reconcile_counts(
@@ -91,11 +116,12 @@ def summarise_counts(
         "coalesce(sum(releases_loaded), 0) AS raw_release_groups",
         "CASE WHEN bool_or(NOT counts_match) THEN false"
         " WHEN bool_and(counts_match IS TRUE) THEN true END AS match",
-        *(f"sum({key}) AS {key}" for key in COUNT_KEYS),
+        *_recorded_totals(),
     )
     row = totals.first()
+    by_state = {READABLE: {key: row[key] for key in COUNT_KEYS}, UNREADABLE: {UNREADABLE: True}}
     return CountSummary(
         rows_loaded={name: row[name] for name in ("raw_artists", "raw_release_groups")},
-        recorded=None if records is None else {key: row[key] for key in COUNT_KEYS},
+        recorded=by_state.get(row["state"]),
         match=row["match"],
     )

@@ -13,13 +13,18 @@ from pyspark.errors import PySparkException
 
 from spanline.errors import DataError
 from spanline.plans import intake
-from spanline.quality.counts import reconcile_counts, summarise_counts
+from spanline.quality.counts import (
+    COUNT_KEYS,
+    reconcile_counts,
+    single_count_record,
+    summarise_counts,
+)
 from spanline.quality.deliveries import audit_deliveries
 from spanline.queries import checks, exports, ingest
 from spanline.schemas import CORRECTION_COLUMNS
 from spanline.sources.band_exports import BAND_EXPORT_PATHS
 from spanline.sources.corrections import read_corrections
-from spanline.sources.jsonl import write_extraction
+from spanline.sources.jsonl import read_releases, write_extraction
 from tests.support import artist, bag, by_key, frame, release, stored_rows
 
 HEADER = ",".join(CORRECTION_COLUMNS)
@@ -88,10 +93,51 @@ def test_every_value_survives_json_lines_and_a_bad_line_fails(spark, tmp_path):
     assert bag(loaded.read("rejected_artists"), "mbid", "status") == {("p", "bad_type"): 1}
 
     (tmp_path / "jsonl/raw_artists/extra.json").write_text('{"mbid": "c", "genres": "rock"}\n')
-    with pytest.raises((PySparkException, Py4JJavaError), match="FAILED_READ_FILE"):
+    with pytest.raises((PySparkException, Py4JJavaError), match="extra.json does not fit"):
         intake.load_extraction(spark, f"{tmp_path}/jsonl", f"{tmp_path}/store")
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        '{"mbid":"a"}{"mbid":"b"}',
+        '{"mbid":"a"},{"mbid":"b"}',
+        '{"mbid":"a"} junk',
+        '[{"mbid":"a"},{"mbid":"b"}]',
+        '{"mbid":{"x":1},"title":["t"]}',
+        '{"mbid":"a","artists":[{"id":"z"}]}',
+        "null",
+    ],
+)
+def test_a_line_that_is_not_exactly_one_record_fails(spark, tmp_path, line):
+    (tmp_path / "raw_artists").write_text('{"mbid":"a"}\n')
+    (tmp_path / "raw_release_groups").write_text(f'{{"mbid":"r"}}\n{line}\n')
+    with pytest.raises((PySparkException, Py4JJavaError), match="does not fit its schema"):
+        intake.load_extraction(spark, str(tmp_path), f"{tmp_path}/store")
+
+
+def test_texts_that_look_like_json_and_blank_lines_load(spark, tmp_path):
+    line = json.dumps({"mbid": "r", "title": '{"x":1}', "artists": ["[unknown]"]})
+    (tmp_path / "releases").write_text(f"\n{line}\r\n \n")
+    (row,) = read_releases(spark, f"{tmp_path}/releases").collect()
+    assert (row.title, row.artists) == ('{"x":1}', ["[unknown]"])
+
+
+def test_one_count_record_covers_all_shards_and_partial_sums_are_no_totals(spark):
+    artists = frame(spark, "raw_artists", [artist("a"), artist("b", shard_id=2)])
+    releases = frame(spark, "raw_release_groups", [release("r", None)])
+    record = '{"artists_kept": 2, "release_groups_kept": 1}'
+    assert summarise_counts(artists, releases, single_count_record(spark, record)).match is True
+
+    def recorded(*others):
+        records = frame(spark, "extraction_records", [(1, record), *others])
+        return summarise_counts(artists, releases, records).recorded
+
+    assert recorded() is None
+    assert recorded((2, record[:-1])) == {"unreadable": True}
+    assert recorded((2, '{"artists_kept": 1}')) == dict.fromkeys(COUNT_KEYS) | {"artists_kept": 3}
+
+
 def test_a_count_record_that_says_nothing_is_no_verdict(spark):
     verdicts = {
         '{"artists_kept": 1, "release_groups_kept": 0, "artists_dropped": "many"}': True,
