@@ -29,7 +29,7 @@ from spanline.queries.registry import all_queries
 from spanline.session import get_session
 from spanline.sources.archives import list_archives
 from spanline.sources.checksums import read_checksum_file
-from spanline.sources.corrections import read_corrections
+from spanline.sources.corrections import corrections_file_digest, read_corrections
 from spanline.sources.jsonl import read_artists, read_releases
 from spanline.sources.tables import stream_table
 from spanline.storage import files
@@ -98,6 +98,7 @@ def run(spark: SparkSession, args: Args) -> bool:
         args.deliveries,
         _params(args),
         git_sha=args.git_sha,
+        corrections_sha256=corrections_file_digest(spark, args.corrections),
         expected=_expectations(args),
     )
     return _announce(outcome.publication)
@@ -127,12 +128,13 @@ def build(spark: SparkSession, args: Args) -> bool:
 
 def publish(spark: SparkSession, args: Args) -> bool:
     """Build, gate and publish an existing extraction."""
+    digest = corrections_file_digest(spark, args.corrections)
     publication = build_and_publish(
         _inputs(spark, args),
         args.work,
         args.deliveries,
         _params(args),
-        origin=Provenance(git_sha=args.git_sha),
+        origin=Provenance(git_sha=args.git_sha, corrections_sha256=digest),
         expected=_expectations(args),
     )
     return _announce(publication)

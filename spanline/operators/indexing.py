@@ -19,7 +19,10 @@ _ROW_MASK = 2**33 - 1
 
 
 def _sorted_ranges(table: DataFrame, order: Sequence[str]) -> DataFrame:
-    ordered = table.orderBy(*map(F.asc_nulls_last, order))
+    return _staged_ranges(table.orderBy(*map(F.asc_nulls_last, order)))
+
+
+def _staged_ranges(ordered: DataFrame) -> DataFrame:
     position = {
         _RANGE: F.spark_partition_id(),
         _ROW: F.monotonically_increasing_id().bitwiseAND(_ROW_MASK),
@@ -46,6 +49,20 @@ def with_row_index(table: DataFrame, order: Sequence[str], name: str) -> DataFra
     return ranges.select((rows_before + F.col(_ROW)).alias(name), *table.columns)
 
 
+def with_rank_and_copies(table: DataFrame, key: Sequence[str], rank: str, copies: str) -> DataFrame:
+    """Number the rows like :func:`with_row_index`, and say how many rows share each one's key.
+
+    Equal keys are neighbours in one range, so counting them takes no other shuffle or sort.
+    """
+    flags = {f"_{name}_is_null": F.isnull(name) for name in key}
+    order = [name for pair in zip(flags, key, strict=True) for name in pair]
+    ordered = table.withColumns(flags).orderBy(order)
+    counted = ordered.withColumn(copies, F.count("*").over(Window.partitionBy(order)))
+    ranges = _staged_ranges(counted.drop(*flags))
+    (rows_before,) = _totals_before_range(ranges, [F.lit(1)])
+    return ranges.select(*table.columns, (rows_before + F.col(_ROW)).alias(rank), copies)
+
+
 def with_offsets(table: DataFrame, order: Sequence[str], sizes: Mapping[str, str]) -> DataFrame:
     """Lay the rows end to end by ``order`` and say where each one starts and stops.
 

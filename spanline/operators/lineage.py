@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanline.functions.dates import year_of
-from spanline.operators.skew import tiled_join
+from spanline.operators.skew import lookup, tiled_join
 from spanline.params import MAX_BYTE
 
 
@@ -55,6 +55,12 @@ def link_bands(seats: DataFrame) -> DataFrame:
     return pairs.groupBy(F.col("a.band").alias("src"), F.col("b.band").alias("dst")).agg(_shared())
 
 
+def link_ends(seats: DataFrame) -> DataFrame:
+    """Return each linked ``band``: one with a musician whose bands start in different years."""
+    careers = seats.groupBy("person").agg((F.min("y0") < F.max("y0")).alias("links"))
+    return lookup(seats, careers.where("links"), "person", "left_semi").select("band").distinct()
+
+
 def links_around(seats: DataFrame, chosen: DataFrame) -> DataFrame:
     """Return the links that touch the ``chosen`` bands, without deriving any others.
 

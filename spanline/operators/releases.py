@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from spanline.functions.dates import year_of
 from spanline.functions.expressions import sql_list
-from spanline.operators.skew import lookup
+from spanline.operators.skew import fits_broadcast, lookup
 from spanline.params import ALBUM_SECONDARY_TYPES, BuildParams
+from spanline.storage.scratch import stage
 
 
 def describe_releases(releases: DataFrame, params: BuildParams) -> DataFrame:
@@ -65,4 +66,8 @@ def build_albums(candidates: DataFrame, bands: DataFrame) -> DataFrame:
     single = candidates.where("size(credits) = 1").selectExpr(
         "get(credits, 0) AS band_mbid", "rg_mbid", "title", "y", "soundtrack"
     )
-    return lookup(single, bands.selectExpr("mbid AS band_mbid"), "band_mbid", "left_semi")
+    known = bands.selectExpr("mbid AS band_mbid")
+    if not fits_broadcast(known):
+        # A salted join reads its rows twice, which would finish the screening twice.
+        single = stage(single, "candidates")
+    return lookup(single, known, "band_mbid", "left_semi")

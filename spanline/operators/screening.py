@@ -6,7 +6,7 @@ column, in which case none is chosen; ``bad_type`` for an artist that is no band
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanline.functions.expressions import sql_list
@@ -23,20 +23,26 @@ def _status(conflicting: str, types: Sequence[str] | None) -> str:
              WHEN {wanted} THEN '{ACCEPTED}' ELSE 'bad_type' END AS status"""
 
 
+def _version() -> Column:
+    """Return 128 bits of a row's SHA-256. As JSON, a null differs from an empty list or text."""
+    return F.expr("unhex(left(sha2(to_json(struct(* EXCEPT (mbid))), 256), 32))")
+
+
 def screen(raw: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
     """Return one row per non-null id, with its ``status``. ``types`` restricts column ``type``.
 
-    An id's rows are all equal exactly when its least and its greatest row are. Both aggregates
-    combine map-side, so an id with any number of copies or rivals shuffles two rows per task.
+    Each row is reduced to a digest where it is read. An id's rows are all equal exactly when its
+    least and its greatest digest are, and any one of them then gives the columns. So only the
+    columns that a query uses are shuffled, once per task however many copies an id has.
     """
-    row = F.expr("struct(* EXCEPT (mbid))")
-    extremes = (
+    columns = [F.first(name).alias(name) for name in raw.columns if name != "mbid"]
+    per_id = (
         raw.where("mbid IS NOT NULL")
+        .withColumn("version", _version())
         .groupBy("mbid")
-        .agg(F.min(row).alias("least"), F.max(row).alias("greatest"))
-        .selectExpr("mbid", "least.*", "least != greatest AS conflicting")
+        .agg(*columns, F.expr("min(version) != max(version) AS conflicting"))
     )
-    return extremes.selectExpr("* EXCEPT (conflicting)", _status("conflicting", types))
+    return per_id.selectExpr("* EXCEPT (conflicting)", _status("conflicting", types))
 
 
 def accepted_rows(screened: DataFrame) -> DataFrame:
@@ -54,7 +60,8 @@ def rejected_rows(raw: DataFrame, screened: DataFrame) -> DataFrame:
 
 def screening_report(raw: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
     """Return each id's status, rows and distinct rows. All null ids count as one id."""
-    versions = raw.groupBy(*raw.columns).count()
+    key = ["mbid", "version"] if types is None else ["mbid", "version", "type"]
+    versions = raw.withColumn("version", _version()).groupBy(key).count()
     measures = [F.sum("count").alias("n_rows"), F.count("*").alias("n_versions")]
     if types is not None:
         measures.append(F.min("type").alias("type"))

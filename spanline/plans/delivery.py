@@ -10,7 +10,7 @@
 """
 
 import zlib
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 from gzip import BadGzipFile
@@ -35,7 +35,7 @@ from spanline.sinks.blobs import (
     write_link_blobs,
     write_timeline_blobs,
 )
-from spanline.sinks.chunks import Target
+from spanline.sinks.chunks import Ranked, Target
 from spanline.sinks.columnar import count_columnar_rows, read_columnar_json, write_columnar_json
 from spanline.sinks.manifest import MANIFEST
 from spanline.sinks.parquet import write_ordered_parquet
@@ -61,13 +61,25 @@ def begin_delivery(spark: SparkSession, root: str) -> Target:
     return Target.at(spark, Versions(spark, root, MANIFEST).begin())
 
 
-def write_archive_tables(tables: Mapping[str, DataFrame], target: Target) -> dict[str, int]:
-    """Write the seven tables as ordered Parquet and return how many rows each got."""
-    writes = [
-        partial(write_ordered_parquet, tables[name], key, target / name)
-        for name, key in TABLE_KEYS.items()
-    ]
-    return dict(zip(TABLE_KEYS, in_parallel(tables["bands"].sparkSession, *writes), strict=True))
+def write_archive_tables(
+    tables: Mapping[str, DataFrame], target: Target, also_as_json: Collection[str] = ()
+) -> dict[str, int]:
+    """Write the seven tables as ordered Parquet and return how many rows each got.
+
+    Each is ranked once. Those in ``also_as_json`` go to the web folder from the same ranking.
+    """
+    spark = tables["bands"].sparkSession
+
+    def write(name: str) -> int:
+        table, key = tables[name], TABLE_KEYS[name]
+        ranked = Ranked.as_numbered(table, *key) if name == "frieze" else Ranked.by(table, key)
+        writes = [partial(write_ordered_parquet, ranked, target / name)]
+        if name in also_as_json:
+            writes.append(partial(write_columnar_json, ranked, target / WEB / name))
+        return in_parallel(spark, *writes)[0]
+
+    written = in_parallel(spark, *(partial(write, name) for name in TABLE_KEYS))
+    return dict(zip(TABLE_KEYS, written, strict=True))
 
 
 def split_bands(bands: DataFrame) -> dict[str, DataFrame]:
@@ -78,27 +90,28 @@ def split_bands(bands: DataFrame) -> dict[str, DataFrame]:
 
 def write_json_exports(spark: SparkSession, exports: Mapping[str, DataFrame], web: Target) -> None:
     """Write some of the columnar JSON exports, each into the folder of its name."""
-    writes = [
-        partial(write_columnar_json, table, JSON_EXPORT_KEYS[name], web / name)
-        for name, table in exports.items()
-    ]
-    in_parallel(spark, *writes)
+
+    def write(name: str) -> None:
+        write_columnar_json(Ranked.by(exports[name], JSON_EXPORT_KEYS[name]), web / name)
+
+    in_parallel(spark, *(partial(write, name) for name in exports))
 
 
-def write_web_exports(tables: Mapping[str, DataFrame], web: Target) -> None:
-    """Write the four columnar and the three binary exports."""
+def write_data_sets(tables: Mapping[str, DataFrame], target: Target) -> dict[str, int]:
+    """Write everything but the manifest, and return how many rows each archive table got."""
     bands, genres, timeline = tables["bands"], tables["genres"], tables["frieze"]
-    spark = bands.sparkSession
-    as_json = {"genres": genres, "density": tables["density"], **split_bands(bands)}
-    in_parallel(
+    spark, web = bands.sparkSession, target / WEB
+    rows_written, *_ = in_parallel(
         spark,
-        lambda: write_json_exports(spark, as_json, web),
+        lambda: write_archive_tables(tables, target, also_as_json=JSON_EXPORT_KEYS),
+        lambda: write_json_exports(spark, split_bands(bands), web),
         lambda: write_timeline_blobs(
             timeline, encode_genres(timeline, bands, genres), web / "frieze"
         ),
         lambda: write_link_blobs(timeline, tables["lineage"], web / "lineage"),
         lambda: write_id_blobs(timeline, web / "frieze_ids"),
     )
+    return rows_written
 
 
 def _count_records(path: str) -> int | None:
@@ -144,11 +157,12 @@ class Delivery:
         """Decode the exports that pair by position and report where they do not line up."""
         web = f"{self.folder}/{WEB}"
         timeline = stage(read_timeline(self.spark, f"{web}/frieze"), "timeline")
+        links = read_links(self.spark, f"{web}/lineage")
         return check_export_alignment(
             years=timeline,
             ids=read_ids(self.spark, f"{web}/frieze_ids"),
             codes=timeline.select("i", F.explode("genre_codes").alias("genre_code")),
-            links=read_links(self.spark, f"{web}/lineage"),
+            link_ends=links.selectExpr("explode(array(src, dst)) AS i"),
             vocabulary=read_columnar_json(self.spark, f"{web}/genres", self.table("genres").schema),
         )
 

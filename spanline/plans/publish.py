@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 from spanline.operators.lifespan import DATE_ANOMALIES, REFUSED_INFERENCES
 from spanline.params import STANDARD, BuildParams
 from spanline.plans.catalogue import Catalogue, build_catalogue
-from spanline.plans.delivery import (
-    WEB,
-    Delivery,
-    begin_delivery,
-    write_archive_tables,
-    write_web_exports,
-)
+from spanline.plans.delivery import Delivery, begin_delivery, write_data_sets
 from spanline.plans.inputs import Inputs
 from spanline.plans.progress import FILES_WRITTEN, GATE_PASSED, PUBLISHED, log_step, logger
 from spanline.plans.validate import Verdict, validate
@@ -32,12 +26,14 @@ from spanline.storage.scratch import scratch_scope
 class Provenance:
     """What the manifest says about a delivery's origin. Whatever is not supplied stays null.
 
-    ``archive_sha256`` has two columns, a file name and its digest.
+    ``archive_sha256`` has two columns, a file name and its digest. ``corrections_sha256`` is that
+    of the file that the corrections came from; without one, their rows are digested.
     """
 
     dump: str | None = None
     archive_sha256: DataFrame | None = None
     git_sha: str | None = None
+    corrections_sha256: str | None = None
 
 
 UNKNOWN_ORIGIN = Provenance()
@@ -83,7 +79,7 @@ def manifest_entries(
     return {
         "dump": origin.dump,
         "git_sha": origin.git_sha,
-        "corrections_sha256": corrections_digest(inputs.corrections),
+        "corrections_sha256": origin.corrections_sha256 or corrections_digest(inputs.corrections),
         "parameters": asdict(catalogue.params),
         "inputs": {
             "rows_loaded": counts.rows_loaded,
@@ -127,11 +123,7 @@ def publish(
     on_step(GATE_PASSED)
 
     target = begin_delivery(spark, root)
-    rows_written, _ = in_parallel(
-        spark,
-        lambda: write_archive_tables(catalogue.tables, target),
-        lambda: write_web_exports(catalogue.tables, target / WEB),
-    )
+    rows_written = write_data_sets(catalogue.tables, target)
     on_step(FILES_WRITTEN)
     write_manifest(spark, target, manifest_entries(catalogue, inputs, rows_written, counts, origin))
     on_step(PUBLISHED)

@@ -36,6 +36,7 @@ def run_dump(
     params: BuildParams = STANDARD,
     *,
     git_sha: str | None = None,
+    corrections_sha256: str | None = None,
     expected: Expectations = AGREED,
     on_step: Callable[[str], None] = log_step,
 ) -> Run:
@@ -75,7 +76,7 @@ def run_dump(
         inputs,
         f"{delivery_folder}/{dump}",
         f"{work_folder}/checks/{dump}",
-        origin=Provenance(dump, listed, git_sha),
+        origin=Provenance(dump, listed, git_sha, corrections_sha256),
         expected=expected,
         on_step=on_step,
     )

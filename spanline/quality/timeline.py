@@ -8,9 +8,8 @@ from spanline.operators.skew import lookup
 from spanline.quality.expectations import AGREED, Expectations, offences
 from spanline.quality.genres import carried_genres
 
-# Lower-case hex digits in hyphenated groups of these lengths.
-_UUID_GROUPS = (8, 4, 4, 4, 12)
-_UUID = r"\A" + "-".join(f"[0-9a-f]{{{n}}}" for n in _UUID_GROUPS) + r"\z"
+# A canonical lower-case UUID.
+_UUID = r"\A[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 
 def check_timeline_population(
@@ -59,12 +58,12 @@ def check_timeline_encoding(timeline: DataFrame, expected: Expectations = AGREED
 
 
 def check_export_alignment(
-    years: DataFrame, ids: DataFrame, codes: DataFrame, links: DataFrame, vocabulary: DataFrame
+    years: DataFrame, ids: DataFrame, codes: DataFrame, link_ends: DataFrame, vocabulary: DataFrame
 ) -> DataFrame:
     """Find exports that no longer line up by position, as when one of them is stale.
 
     The inputs are the timeline's ``i`` with ``y0``, with ``mbid`` and with ``genre_code``, the
-    links, and the genres that the codes index.
+    ``i`` at either end of any link, and the genres that the codes index.
     """
     paired = years.selectExpr("i", "y0", "true AS has_year").join(
         ids.selectExpr("i", "mbid", "true AS has_id"), "i", "full"
@@ -75,7 +74,7 @@ def check_export_alignment(
 
     n_genres, n_bands = (table.agg(F.count("*")).scalar() for table in (vocabulary, years))
     bad_codes = codes.where(F.col("genre_code") >= n_genres)
-    bad_ends = links.selectExpr("explode(array(src, dst)) AS i").where(F.col("i") >= n_bands)
+    bad_ends = link_ends.where(F.col("i") >= n_bands)
     return union_all(
         [
             offences(neighbours, rules, "i"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spanline.operators.changes import overlay
 from spanline.operators.genres import genre_vocabulary, sort_genres
-from spanline.operators.lineage import member_entries
+from spanline.operators.lineage import link_ends, member_entries
 from spanline.operators.timeline import encode_genres
 from spanline.params import STANDARD
 from spanline.plans.build import Build
@@ -272,12 +272,13 @@ def check_export_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find what breaks if cached years and genres are paired with exports from after the feed."""
 
     def fresh_exports(new: Build) -> tuple[DataFrame, ...]:
-        return new.timeline, encode_genres(new.timeline, new.bands, new.genres), new.lineage
+        codes = encode_genres(new.timeline, new.bands, new.genres)
+        return new.timeline, codes, link_ends(new.seats).toDF("i")
 
-    (years, vocabulary), (ids, codes, links) = _before_and_after_feed(
+    (years, vocabulary), (ids, codes, ends) = _before_and_after_feed(
         spark, data_dir, lambda old: (old.timeline, old.genres), fresh_exports
     )
-    return timeline.check_export_alignment(years, ids, codes, links, vocabulary)
+    return timeline.check_export_alignment(years, ids, codes, ends, vocabulary)
 
 
 CHECK_EXPORT_ALIGNMENT_SQL = statement(

@@ -44,7 +44,7 @@ def run_dump_to_delivery(
 ) -> DataFrame:
     """Turn a dump into a delivery. Return its extraction counts and the delivered figures.
 
-    A second call with the same ``folder`` reuses the finished extraction and build.
+    A second call with the same ``folder`` reuses the finished extraction, and builds again.
     """
     names = ("dump_archives", "archive_sums", "corrections")
     tables = (read_table(spark, data_dir, name) for name in names)

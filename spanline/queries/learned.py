@@ -1,4 +1,8 @@
-"""Queries that learn from the catalogue, each with a report of its held-out quality."""
+"""Queries that learn from the catalogue, each with a report of its held-out quality.
+
+Estimates must not be taken for facts, so their quality is logged as a warning, which shows by
+default.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +23,7 @@ def _suggestions_and_accuracy(spark: SparkSession, data_dir: str) -> tuple[DataF
 def suggest_top_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a main genre for untagged and held-out bands, and log the accuracy reached."""
     suggested, accuracy = _suggestions_and_accuracy(spark, data_dir)
-    logger.info("genre suggestions on held-out bands: %s", accuracy.first().asDict())
+    logger.warning("genre suggestions on held-out bands: %s", accuracy.first().asDict())
     return suggested
 
 
@@ -38,7 +42,7 @@ def estimate_formation_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the start of bands that declare none, and log the held-out error."""
     estimated = _formation_years(spark, data_dir)
     error = estimates.estimate_error(estimated).first().asDict()
-    logger.info("formation years of held-out bands: %s", error)
+    logger.warning("formation years of held-out bands: %s", error)
     return estimated
 
 

@@ -14,11 +14,11 @@ from typing import BinaryIO, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanline.errors import DuplicateKeyError
-from spanline.operators.indexing import with_row_index
+from spanline.operators.indexing import with_rank_and_copies
 from spanline.sources.stored_files import list_files
 from spanline.storage import files
 from spanline.storage.streams import create_stream
@@ -27,7 +27,8 @@ CHUNK = "chunk"
 WEB_CHUNK_ROWS = 10_000
 # The stem of a chunk's file name. Names sort in chunk order.
 PART = "part-{chunk:08d}"
-_RANK = "_rank"
+ROWS_RANKED_IN_ONE_TASK = 50_000
+_RANK, _COPIES = "_rank", "_copies"
 _GZIP_LEVEL = 6
 _GZIP_BLOCK_BYTES = 1 << 20
 
@@ -65,20 +66,40 @@ def chunk_of_rank(rank: str, rows_per_chunk: int) -> Column:
     return F.expr(f"CAST({rank} DIV {rows_per_chunk} AS int)").alias(CHUNK)
 
 
-def count_unique(table: DataFrame, key: Sequence[str]) -> int:
-    """Count the rows. A repeated ``key`` leaves them without a total order and fails."""
-    per_key = table.groupBy(*key).count()
-    n_rows, n_keys = per_key.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    if n_rows != n_keys:
-        raise DuplicateKeyError(f"{n_rows} rows have only {n_keys} values of ({', '.join(key)})")
-    return n_rows
+@dataclass(frozen=True)
+class Ranked:
+    """A table with the zero-based ``rank`` of each row by its key. All its writers share it."""
+
+    rows: DataFrame
+    columns: Sequence[str]
+    rank: str
+    n_rows: int
 
+    @classmethod
+    def by(cls, table: DataFrame, key: Sequence[str]) -> Self:
+        """Rank ascending, nulls last. A repeated key leaves no total order and fails."""
+        n_rows = table.count()
+        if n_rows <= ROWS_RANKED_IN_ONE_TASK:
+            in_order = Window.partitionBy(CHUNK).orderBy(*map(F.asc_nulls_last, key))
+            peers = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+            rows = table.coalesce(1).withColumn(CHUNK, F.spark_partition_id())
+            rows = rows.withColumns(
+                {_RANK: F.row_number().over(in_order) - 1, _COPIES: F.count("*").over(peers)}
+            )
+        else:
+            rows = with_rank_and_copies(table, key, _RANK, _COPIES)
+        if repeated := rows.where(F.col(_COPIES) > 1).select(*key).first():
+            raise DuplicateKeyError(f"several rows have the key {repeated.asDict()}")
+        return cls(rows.select(*table.columns, _RANK), table.columns, _RANK, n_rows)
+
+    @classmethod
+    def as_numbered(cls, table: DataFrame, index: str) -> Self:
+        """Take a table whose column ``index`` already counts its rows from zero."""
+        return cls(table, table.columns, index, table.count())
 
-def with_chunks(table: DataFrame, key: Sequence[str], n_rows: int, per_chunk: int) -> DataFrame:
-    """Add the ``chunk`` of each of the table's ``n_rows`` rows, in ``key`` order."""
-    if n_rows <= per_chunk:
-        return table.withColumn(CHUNK, F.lit(0))
-    return with_row_index(table, key, _RANK).select(*table.columns, chunk_of_rank(_RANK, per_chunk))
+    def in_chunks(self, rows_per_chunk: int) -> DataFrame:
+        """Return the rows with their rank and ``chunk``."""
+        return self.rows.withColumn(CHUNK, chunk_of_rank(self.rank, rows_per_chunk))
 
 
 def cut_at_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:

@@ -2,22 +2,20 @@
 
 import io
 import json
-from collections.abc import Sequence
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from spanline.functions.expressions import nulls_last_key, once
+from spanline.functions.expressions import once
 from spanline.sinks.chunks import (
     CHUNK,
     PART,
     WEB_CHUNK_ROWS,
+    Ranked,
     Target,
-    count_unique,
     list_chunks,
-    with_chunks,
     write_pieces,
 )
 from spanline.sources.stored_files import document_at, open_unpacked
@@ -26,12 +24,12 @@ JSON_SUFFIX = ".json.gz"
 
 
 def write_columnar_json(
-    table: DataFrame, key: Sequence[str], target: Target, rows_per_chunk: int = WEB_CHUNK_ROWS
+    table: Ranked, target: Target, rows_per_chunk: int = WEB_CHUNK_ROWS
 ) -> None:
-    """Write ``table`` in ``key`` order, one document per chunk. Nulls keep their position."""
-    keyed = F.struct(nulls_last_key(key).alias("key"), F.struct(*table.columns).alias("row"))
+    """Write ``table`` in rank order, one document per chunk. Nulls keep their position."""
+    keyed = F.struct(table.rank, F.struct(*table.columns).alias("row"))
     chunks = (
-        with_chunks(table, key, count_unique(table, key), rows_per_chunk)
+        table.in_chunks(rows_per_chunk)
         .repartition(CHUNK)
         .groupBy(CHUNK)
         .agg(F.sort_array(F.collect_list(keyed))["row"].alias("rows"))

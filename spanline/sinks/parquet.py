@@ -11,27 +11,26 @@ from pyspark.sql import functions as F
 
 from spanline.functions.expressions import nulls_last_key
 from spanline.functions.text import show_values
-from spanline.sinks.chunks import (
-    CHUNK,
-    PART,
-    Target,
-    chunk_of_path,
-    count_unique,
-    with_chunks,
-    write_chunks,
-)
+from spanline.sinks.chunks import CHUNK, PART, Ranked, Target, chunk_of_path, write_chunks
 from spanline.storage.streams import create_stream
 
 # File sizes follow from the row count alone: enough files to write in parallel, within bounds.
 _WANTED_FILES = 64
 _FEWEST_ROWS, _MOST_ROWS = 50_000, 1_000_000
+ROW_GROUP_ROWS = 100_000
 _FILE_NAME = f"{PART}.parquet"
 
 
 def _encode(batches: Iterator[pa.RecordBatch], stream: BinaryIO) -> None:
-    # Pages end where arrays do, so the batches are merged to keep the bytes independent of them.
-    table = pa.Table.from_batches(list(batches)).combine_chunks()
-    pq.write_table(table, stream, compression="zstd", store_schema=False)
+    # Pages end where arrays do, so a row group is merged to keep its bytes independent of batches.
+    waiting = pa.Table.from_batches([next(batches)])
+    with pq.ParquetWriter(stream, waiting.schema, compression="zstd", store_schema=False) as writer:
+        for batch in batches:
+            waiting = pa.concat_tables([waiting, pa.Table.from_batches([batch])])
+            while waiting.num_rows > ROW_GROUP_ROWS:
+                writer.write_table(waiting[:ROW_GROUP_ROWS].combine_chunks())
+                waiting = waiting[ROW_GROUP_ROWS:]
+        writer.write_table(waiting.combine_chunks(), ROW_GROUP_ROWS)
 
 
 def _write_schema_only(table: DataFrame, target: Target) -> None:
@@ -41,21 +40,18 @@ def _write_schema_only(table: DataFrame, target: Target) -> None:
         _encode(iter([no_rows]), stream)
 
 
-def write_ordered_parquet(
-    table: DataFrame, key: Sequence[str], target: Target, rows_per_file: int | None = None
-) -> int:
-    """Write ``table`` ascending by ``key``, nulls last, and return the number of rows written.
+def write_ordered_parquet(table: Ranked, target: Target, rows_per_file: int | None = None) -> int:
+    """Write ``table`` in the order of its ranks and return the number of rows written.
 
     An empty table still gets one file, which carries its schema.
     """
-    n_rows = count_unique(table, key)
-    if n_rows == 0:
-        _write_schema_only(table, target)
+    if table.n_rows == 0:
+        _write_schema_only(table.rows.select(*table.columns), target)
         return 0
     if rows_per_file is None:
-        rows_per_file = min(max(math.ceil(n_rows / _WANTED_FILES), _FEWEST_ROWS), _MOST_ROWS)
-    chunked = with_chunks(table, key, n_rows, rows_per_file)
-    return write_chunks(chunked, key, table.columns, target, _FILE_NAME, _encode)
+        rows_per_file = min(max(math.ceil(table.n_rows / _WANTED_FILES), _FEWEST_ROWS), _MOST_ROWS)
+    chunked = table.in_chunks(rows_per_file)
+    return write_chunks(chunked, [table.rank], table.columns, target, _FILE_NAME, _encode)
 
 
 def order_report(stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -11,6 +11,8 @@ from spanline.errors import DataError
 from spanline.functions.expressions import once
 from spanline.operators.frames import literal_rows
 from spanline.schemas import CORRECTION_COLUMNS, INPUT_TABLES
+from spanline.sources.stored_files import sha256_of
+from spanline.storage import files
 
 # A quoted part may hold commas, line breaks and doubled quotes. Only LF or CRLF ends a record.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -28,6 +30,14 @@ def read_correction_files(spark: SparkSession, path: str | None) -> DataFrame:
     )
 
 
+def corrections_file_digest(spark: SparkSession, path: str | None) -> str | None:
+    """Return the SHA-256 of a list's bytes, if ``path`` names one file."""
+    if path is None or not files.is_file(spark, path):
+        return None
+    stored = literal_rows(spark, [{"path": files.resolve(spark, path)}], "path string")
+    return stored.select(sha256_of(stored)).first()[0]
+
+
 def _field_value(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(~field.isin("", '""'), F.when(field.rlike(_QUOTED_FIELD), inner).otherwise(field))

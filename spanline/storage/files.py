@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Say whether ``path`` is a file, rather than a folder or a pattern."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.isFile(hadoop_path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the names directly inside ``folder``; none if it does not exist."""
     file_system, hadoop_path = locate(spark, folder)

@@ -1,5 +1,6 @@
 """Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names."""
 
+import re
 import tempfile
 import threading
 import uuid
@@ -33,7 +34,7 @@ def scratch_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
     with _local_folder_lock:
         return f"file:{Path(_local_folder().name).as_posix()}"

@@ -1,5 +1,6 @@
 """Every command, from files on disk. The dump and the extraction are made up for the tests."""
 
+import hashlib
 import json
 
 import pyarrow.parquet as pq
@@ -86,6 +87,8 @@ def test_a_run_stopped_twice_ends_in_one_whole_delivery(spark, home, caplog):
     }
     manifest = json.loads(file_bytes(delivery.folder)["manifest.json"])
     assert (manifest["dump"], manifest["counts"]["lineage"]) == ("d1", 1)
+    corrections = (home / "corrections").read_bytes()
+    assert manifest["corrections_sha256"] == hashlib.sha256(corrections).hexdigest()
     assert list(manifest["archive_sha256"]) == [name for name, _, _ in ARCHIVES]
     assert manifest["inputs"]["extraction_matches_rows_loaded"] is True
     assert manifest["inputs"]["extraction"] == {

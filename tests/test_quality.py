@@ -115,7 +115,7 @@ def test_misaligned_exports(spark):
         years=frame(spark, "i long, y0 short", [(0, 1990), (1, 1990), (2, 1991)]),
         ids=frame(spark, "i long, mbid string", [(0, "b"), (1, "a"), (2, "a"), (3, "a")]),
         codes=frame(spark, "i long, genre_code int", [(0, 1), (2, 2), (2, 3)]),
-        links=frame(spark, "src long, dst long", [(0, 2), (0, 3), (1, 3)]),
+        link_ends=frame(spark, "i long", [(0,), (2,), (0,), (3,), (1,), (3,)]),
         vocabulary=spark.range(2),
     )
     assert bag(found) == {

@@ -5,8 +5,12 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark import SparkContext
 
+from spanline.operators import indexing
 from spanline.queries import checks, graphs, ingest, profile, tables
+from spanline.sources import archives
+from tests.support import archive, artist_line, frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -53,3 +57,34 @@ def test_counting_rows_reads_one_column(spark, data_dir):
 def test_the_choice_of_dump_reaches_the_scan(spark, data_dir):
     plan = plan_of(ingest.scan_archives(spark, data_dir, "d1"), "formatted")
     assert "EqualTo(dump,d1)" in plan
+
+
+def test_screening_shuffles_only_the_columns_that_the_density_uses(spark, data_dir):
+    plan = plan_of(tables.genre_density(spark, data_dir), "formatted")
+    carried = set(re.findall(r"partial_first\((\w+)", plan))
+    assert "release_date" in carried and not carried & {"title", "members", "name", "shard_id"}
+    shuffled = re.findall(r"\) Exchange\nInput[^\n]*", plan)
+    assert shuffled and not re.search("title|members", "".join(shuffled))
+
+
+def test_albums_screen_the_releases_once(spark, data_dir):
+    assert "raw_release_groups" not in plan_of(tables.build_albums(spark, data_dir), "formatted")
+
+
+def test_only_the_lines_of_an_oversized_archive_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(archives, "SMALL_ARCHIVE_BYTES", 0)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    even = [archive(f"artist-{k}.tar.xz", ["{}"]) for k in range(40)]
+    large = archive("artist-large.tar.xz", [artist_line(str(k**7)) for k in range(3_000)])
+    for stored, n_lines in [(even, 40), ([*even, large], 3_040)]:
+        lines = archives.scan_archives(frame(spark, "dump_archives", stored))
+        shuffled = "".join(re.findall(r"\) Exchange\nInput[^\n]*", plan_of(lines, "formatted")))
+        assert (" line#" in shuffled, lines.count()) == (large in stored, n_lines)
+
+
+def test_ranking_and_finding_repeated_keys_share_one_shuffle_and_sort(spark, monkeypatch):
+    plans, stage = [], indexing.stage
+    monkeypatch.setattr(indexing, "stage", lambda t, n: plans.append(plan_of(t)) or stage(t, n))
+    table = spark.range(9).selectExpr("nullif(id % 4, 0) AS a", "string(id) AS b")
+    indexing.with_rank_and_copies(table, ["a", "b"], "rank", "copies")
+    assert [(plan.count("Exchange"), plan.count("Sort ")) for plan in plans] == [(1, 1)]

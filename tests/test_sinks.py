@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 from spanline.errors import DuplicateKeyError
 from spanline.queries import exports, tables
 from spanline.sinks import blobs
-from spanline.sinks.chunks import Target
+from spanline.sinks.chunks import Ranked, Target
 from spanline.sinks.columnar import read_columnar_json, write_columnar_json
 from spanline.sinks.parquet import order_report, write_ordered_parquet
 from spanline.sources.blobs import describe_blobs, read_ids, read_links, read_timeline
@@ -80,8 +80,14 @@ def uncompressed(folder):
     return [gzip.decompress(data) if name.endswith(".gz") else data for name, data in stored]
 
 
-def test_parquet_files_in_name_order_are_in_key_order(spark, tmp_path, target, as_if_large):
-    assert write_ordered_parquet(frame(spark, SCHEMA, IN_ORDER[::-1]), KEY, target, 3) == 7
+@pytest.fixture(params=[100, 0], ids=["in one task", "in ranges"])
+def either_ranking(request, monkeypatch, as_if_large):
+    monkeypatch.setattr("spanline.sinks.chunks.ROWS_RANKED_IN_ONE_TASK", request.param)
+
+
+def test_parquet_files_in_name_order_are_in_key_order(spark, tmp_path, target, either_ranking):
+    ranked = Ranked.by(frame(spark, SCHEMA, IN_ORDER[::-1]), KEY)
+    assert write_ordered_parquet(ranked, target, 3) == 7
     files = [pq.ParquetFile(path) for path in sorted((tmp_path / "out").iterdir())]
     assert [file.metadata.num_rows for file in files] == [3, 3, 1]
     assert files[0].metadata.row_group(0).column(0).compression == "ZSTD"
@@ -94,22 +100,22 @@ def test_parquet_files_in_name_order_are_in_key_order(spark, tmp_path, target, a
 
 def test_an_empty_table_keeps_its_schema_and_has_no_chunks(spark, target):
     empty = frame(spark, SCHEMA, [])
-    write_ordered_parquet(empty, KEY, target / "table")
+    write_ordered_parquet(Ranked.by(empty, KEY), target / "table")
     stored = spark.read.parquet((target / "table").folder)
     assert stored.dtypes == empty.dtypes
     assert tuple(order_report(stored, KEY).first()) == (0, None, None, 0)
-    write_columnar_json(empty, KEY, target / "json")
+    write_columnar_json(Ranked.by(empty, KEY), target / "json")
     assert read_columnar_json(spark, (target / "json").folder, empty.schema).count() == 0
 
 
-def test_a_repeated_key_fails(spark, target):
-    with pytest.raises(DuplicateKeyError):
-        write_ordered_parquet(frame(spark, SCHEMA, [*IN_ORDER, ("a", None, [])]), KEY, target)
+def test_a_repeated_key_fails(spark, either_ranking):
+    with pytest.raises(DuplicateKeyError, match="'id': 'a', 'year': None"):
+        Ranked.by(frame(spark, SCHEMA, [*IN_ORDER, ("a", None, [])]), KEY)
 
 
 def test_columnar_json_keeps_nulls_in_position(spark, target):
     table = frame(spark, SCHEMA, IN_ORDER[::-1])
-    write_columnar_json(table, KEY, target, 4)
+    write_columnar_json(Ranked.by(table, KEY), target, 4)
     assert [json.loads(document) for document in uncompressed(target.folder)] == [
         dict(zip(table.columns, map(list, zip(*rows, strict=True)), strict=True))
         for rows in (IN_ORDER[:4], IN_ORDER[4:])
@@ -120,12 +126,13 @@ def test_columnar_json_keeps_nulls_in_position(spark, target):
     )
 
 
-def test_bytes_depend_on_neither_order_partitions_nor_batches(spark, target):
+def test_bytes_depend_on_neither_order_partitions_nor_batches(spark, target, monkeypatch):
+    monkeypatch.setattr("spanline.sinks.parquet.ROW_GROUP_ROWS", 4_000)
     table = spark.range(30_000).selectExpr("sha2(string(id), 256) AS id", "int(id % 7) AS year")
 
     def write(rows, name):
-        write_ordered_parquet(rows, KEY, target / name / "table", 25_000)
-        write_columnar_json(rows, KEY, target / name / "json", 25_000)
+        write_ordered_parquet(Ranked.by(rows, KEY), target / name / "table", 25_000)
+        write_columnar_json(Ranked.by(rows, KEY), target / name / "json", 25_000)
         return file_bytes((target / name).folder)
 
     first = write(table, "first")
@@ -134,6 +141,7 @@ def test_bytes_depend_on_neither_order_partitions_nor_batches(spark, target):
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "333",
     }
+    monkeypatch.setattr("spanline.sinks.chunks.ROWS_RANKED_IN_ONE_TASK", 0)
     with settings(spark, other_splits):
         assert write(table.repartition(5), "second") == first
     assert len(first) == 4

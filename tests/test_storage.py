@@ -62,8 +62,9 @@ def test_a_scope_removes_only_what_was_staged_in_it(spark):
     assert before.count() == stage(before, "after").count() == 1
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         scratch_root(SimpleNamespace(conf={}, sparkContext=context))
 
