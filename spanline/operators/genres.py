@@ -105,6 +105,13 @@ def shift_spans(spans: DataFrame, leaving: DataFrame, entering: DataFrame) -> Da
     return _summed(union_all([spans, withdrawn, genre_spans(entering)])).where("n_bands > 0")
 
 
+def eligible_genres(spans: DataFrame, params: BuildParams) -> DataFrame:
+    """Return the genres of :func:`genre_spans` that are ``density_eligible``."""
+    totals = spans.groupBy("genre_mbid").agg(*(F.sum(m).alias(m) for m in SPAN_MEASURES))
+    gated = _with_gate(totals, params)
+    return gated.where("density_eligible").select("genre_mbid", "density_eligible")
+
+
 def genre_density(spans: DataFrame, params: BuildParams) -> DataFrame:
     """Count the groups present in each eligible genre in each year, from :func:`genre_spans`.
 

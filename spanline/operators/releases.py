@@ -44,8 +44,13 @@ def candidate_releases(releases: DataFrame, params: BuildParams) -> DataFrame:
 
 
 def candidate_credits(candidates: DataFrame) -> DataFrame:
-    """Return one row per candidate and credited artist: ``mbid``, ``y`` and ``multi``."""
-    return candidates.selectExpr("explode(credits) AS mbid", "y", "multi")
+    """Return one row per candidate and credited artist: ``mbid``, ``y``, ``multi``, ``n`` = 1."""
+    return candidates.selectExpr("explode(credits) AS mbid", "y", "multi", "1L AS n")
+
+
+def credit_tallies(credits: DataFrame) -> DataFrame:
+    """Sum the signed ``n`` of equal credits, which leaves two rows per artist and year at most."""
+    return credits.groupBy("mbid", "y", "multi").agg(F.sum("n").alias("n")).where("n != 0")
 
 
 def artist_activity(credits: DataFrame) -> DataFrame:
@@ -56,8 +61,8 @@ def artist_activity(credits: DataFrame) -> DataFrame:
     return credits.groupBy("mbid").agg(
         F.expr("min(y) FILTER (WHERE NOT multi) AS y_first_album"),
         F.expr("max(y) FILTER (WHERE NOT multi) AS y_last_album"),
-        F.expr("count_if(NOT multi) AS n_albums"),
-        F.expr("count_if(multi) AS n_shared_credits"),
+        F.expr("sum(if(multi, 0, n)) AS n_albums"),
+        F.expr("sum(if(multi, n, 0)) AS n_shared_credits"),
     )
 
 

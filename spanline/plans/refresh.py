@@ -1,9 +1,9 @@
-"""Keeping derived tables current with the feed, without rebuilding them.
+"""Keeping derived tables current with the feed, at the cost of what a batch touches.
 
-An update can only change the bands it names or credits. Those are derived again, and what
-differs is passed on: to the density as signed tallies, to the lineage as the links around the
-bands that moved. The large tables are read but never rewritten, and the result always equals a
-full rebuild.
+An update can only change the bands it names or credits. Those are derived again from their stored
+credit tallies, and what differs is passed on: to the density of their genres as signed tallies, to
+the lineage as the links around the bands that moved. Every table is read by key and patched, and
+the result always equals a full rebuild.
 """
 
 from dataclasses import asdict
@@ -15,9 +15,15 @@ from spanline.functions.expressions import labels_where
 from spanline.operators.bands import BAND_COLUMNS, band_profiles
 from spanline.operators.changes import as_patch, differences, overlay
 from spanline.operators.frames import union_all
-from spanline.operators.genres import build_genres, genre_density, genre_spans, shift_spans
+from spanline.operators.genres import (
+    band_genres,
+    eligible_genres,
+    genre_density,
+    genre_spans,
+    shift_spans,
+)
 from spanline.operators.lineage import link_bands, links_around, seats_of, with_musicians
-from spanline.operators.releases import candidate_credits, candidate_releases
+from spanline.operators.releases import candidate_credits, candidate_releases, credit_tallies
 from spanline.operators.skew import lookup
 from spanline.operators.timeline import timeline_bands
 from spanline.params import STANDARD, BuildParams
@@ -26,6 +32,7 @@ from spanline.plans.inputs import Inputs
 from spanline.plans.upsert import merge_feed, write_starting_tables
 from spanline.session import in_parallel
 from spanline.sources.feed import artist_patch, release_patch, triage_feed
+from spanline.storage.keyed import Keys
 from spanline.storage.scratch import scratch_scope, stage
 from spanline.storage.store import Draft, Snapshot, TableStore
 
@@ -41,9 +48,27 @@ def rebuild(inputs: Inputs, updates: DataFrame, params: BuildParams = STANDARD)
     return Build(artists, releases, inputs.corrections, params)
 
 
-def _lineups(profiles: DataFrame, params: BuildParams) -> DataFrame:
+def _credits(releases: DataFrame, params: BuildParams) -> DataFrame:
+    return candidate_credits(candidate_releases(releases, params))
+
+
+def _per_genre(spans: DataFrame) -> DataFrame:
+    """Store a genre's tallies as one row. There is at most one for each pair of years."""
+    tallies = F.sort_array(F.collect_list(F.expr("struct(* EXCEPT (genre_mbid))")))
+    return spans.groupBy("genre_mbid").agg(tallies.alias("tallies"))
+
+
+def _read_spans(snapshot: Snapshot, genres: Keys | None = None) -> DataFrame:
+    return snapshot.read("spans", genres).select("genre_mbid", F.inline("tallies"))
+
+
+def _genres_of(profiles: DataFrame) -> Keys:
+    return Keys.of(band_genres(profiles))
+
+
+def _lineups(profiles: DataFrame, spans: DataFrame, params: BuildParams) -> DataFrame:
     """Return all that the links depend on: each timeline band's start year and musicians."""
-    genres = stage(build_genres(profiles, params), "genres")
+    genres = stage(eligible_genres(spans, params), "genres")
     return with_musicians(timeline_bands(profiles, genres).select("mbid", "y0"), profiles)
 
 
@@ -67,32 +92,47 @@ def start_live_catalogue(
     corrections = inputs.corrections
     if corrections is not None:
         corrections = draft.replace("corrections", corrections)
-    bands = draft.replace("bands", Build(artists, releases, corrections, params).lazy_profiles)
+    credits = draft.replace("credits", credit_tallies(_credits(releases, params)), "mbid")
+    bands = draft.replace("bands", band_profiles(artists, credits, corrections, params), "mbid")
+    if density or lineage:
+        draft.replace("spans", _per_genre(genre_spans(bands)), "genre_mbid")
     if density:
-        draft.replace("density", genre_density(draft.replace("spans", genre_spans(bands)), params))
+        draft.replace("density", genre_density(_read_spans(draft), params), "genre_mbid")
     if lineage:
-        seats = seats_of(draft.replace("lineups", _lineups(bands, params)), "mbid")
+        lineups = draft.replace("lineups", _lineups(bands, _read_spans(draft), params), "mbid")
+        seats = draft.replace("seats", seats_of(lineups, "mbid"), "person")
         draft.replace("links", link_bands(seats).toDF(*_LINK_KEY, "shared"))
     return draft.commit(parameters=asdict(params))
 
 
+def _patch(draft: Draft, name: str, old: DataFrame, new: DataFrame, key: list[str]) -> None:
+    draft.patch(name, as_patch(differences(old, new, key), key), key)
+
+
+def _sides(changes: DataFrame) -> list[DataFrame]:
+    """Return the rows that leave and those that enter."""
+    return [changes.where(F.isnotnull(s)).select(*_BAND_KEY, f"{s}.*") for s in ("old", "new")]
+
+
 def _changed_profiles(draft: Draft, updates: DataFrame, params: BuildParams) -> DataFrame:
     """Merge the updates, derive the bands they touch again, and return the differences."""
-    releases_before = draft.read("releases")
+    before = draft.so_far()
     patches = merge_feed(draft, updates)
-    replaced = releases_before.join(patches["releases"], "mbid", "left_semi")
-    credited = (t.selectExpr("explode(artists) AS mbid") for t in (replaced, patches["releases"]))
-    touched = stage(union_all([patches["artists"].select("mbid"), *credited]).distinct(), "touched")
-
-    credits = candidate_credits(candidate_releases(draft.read("releases"), params))
-    new = band_profiles(
-        draft.read("artists").join(touched, "mbid", "left_semi"),
-        lookup(credits, touched, "mbid", "left_semi"),
-        draft.read("corrections") if "corrections" in draft else None,
-        params,
+    replaced = before.read("releases", Keys.of(patches["releases"].select("mbid")))
+    withdrawn = _credits(replaced, params).withColumn("n", -F.col("n"))
+    shifts = stage(credit_tallies(withdrawn.union(_credits(patches["releases"], params))), "shifts")
+    touched = Keys.of(patches["artists"].select("mbid").union(shifts.select("mbid")))
+
+    stored = before.read("credits", touched)
+    credits = credit_tallies(union_all([stored, shifts]))
+    corrections = draft.read("corrections") if "corrections" in draft else None
+    new = band_profiles(draft.read("artists", touched), credits, corrections, params)
+    changes, _ = in_parallel(
+        draft.spark,
+        lambda: stage(differences(before.read("bands", touched), new, _BAND_KEY), "changes"),
+        lambda: _patch(draft, "credits", stored, credits, ["mbid", "y", "multi"]),
     )
-    old = draft.read("bands").join(touched, "mbid", "left_semi")
-    return stage(differences(old, new, _BAND_KEY), "changes")
+    return changes
 
 
 def _band_change_list(changes: DataFrame) -> DataFrame:
@@ -108,27 +148,53 @@ def _band_change_list(changes: DataFrame) -> DataFrame:
     return listed.where("NOT changed_columns <=> ''")
 
 
-def _refresh_density(draft: Draft, changes: DataFrame, params: BuildParams) -> None:
-    leaving, entering = (changes.where(F.isnotnull(s)).select(f"{s}.*") for s in ("old", "new"))
-    spans = draft.replace("spans", shift_spans(draft.read("spans"), leaving, entering))
-    draft.replace("density", genre_density(spans, params))
+def _refresh_genres(draft: Draft, changes: DataFrame, params: BuildParams) -> DataFrame:
+    """Shift the tallies and density of the changed bands' genres. Return those whose gate flips."""
+    leaving, entering = _sides(changes)
+    genres = _genres_of(leaving.union(entering))
+    old = _read_spans(draft, genres)
+    new = stage(shift_spans(old, leaving, entering), "spans")
+    _patch(draft, "spans", draft.read("spans", genres), _per_genre(new), ["genre_mbid"])
+    if "density" in draft:
+        cells = draft.read("density", genres), genre_density(new, params)
+        _patch(draft, "density", *cells, ["genre_mbid", "year"])
+    flips = differences(eligible_genres(old, params), eligible_genres(new, params), ["genre_mbid"])
+    return flips.select("genre_mbid")
 
 
-def _refresh_links(draft: Draft, params: BuildParams) -> None:
-    """Derive the links around every band whose line-up, year or place on the timeline moved."""
-    # A genre's eligibility can flip and move bands that no update names, so all are compared.
-    moves = differences(draft.read("lineups"), _lineups(draft.read("bands"), params), _BAND_KEY)
-    moved = draft.patch("lineups", as_patch(moves, _BAND_KEY), _BAND_KEY)
-    musicians = moved.select(F.explode("musicians").alias("person")).distinct()
-    seats = lookup(seats_of(draft.read("lineups"), "mbid"), musicians, "person", "left_semi")
-    new = links_around(stage(seats, "seats"), moved.selectExpr("mbid AS band")).selectExpr(
-        "if(outgoing, band, other) AS src_mbid", "if(outgoing, other, band) AS dst_mbid", "shared"
-    )
-    old = union_all(
-        lookup(draft.read("links"), moved.select(F.col("mbid").alias(end)), end, "left_semi")
-        for end in _LINK_KEY
+def _moves(draft: Draft, changes: DataFrame, flipped: DataFrame, params: BuildParams) -> DataFrame:
+    """Compare the line-ups of the changed bands, and of all bands of a genre whose gate flipped.
+
+    Only such a flip takes a pass over the stored bands.
+    """
+    candidates = changes.select("mbid")
+    if not flipped.isEmpty():
+        tagged = lookup(band_genres(draft.read("bands"), "mbid"), flipped, "genre_mbid", "left_semi")
+        candidates = candidates.union(tagged.select("mbid"))
+    affected = Keys.of(candidates)
+    profiles = stage(draft.read("bands", affected), "profiles")
+    lineups = _lineups(profiles, _read_spans(draft, _genres_of(profiles)), params)
+    return stage(differences(draft.read("lineups", affected), lineups, _BAND_KEY), "moves")
+
+
+def _refresh_links(draft: Draft, moves: DataFrame) -> None:
+    """Derive the links around the moved bands as they were and as they are, and patch the rest."""
+    before = draft.so_far()
+    leaving, entering = (seats_of(side, "mbid") for side in _sides(moves))
+    musicians, *_ = in_parallel(
+        draft.spark,
+        lambda: Keys.of(leaving.union(entering).select("person")),
+        lambda: draft.patch("lineups", as_patch(moves, _BAND_KEY), _BAND_KEY),
+        lambda: _patch(draft, "seats", leaving, entering, ["person", "band"]),
     )
-    changes = stage(differences(old.distinct(), new.distinct(), _LINK_KEY), "changes")
+
+    def links(snapshot: Snapshot) -> DataFrame:
+        seats = stage(snapshot.read("seats", musicians), "seats")
+        around = links_around(seats, moves.selectExpr("mbid AS band"))
+        ends = ("if(outgoing, band, other) AS src_mbid", "if(outgoing, other, band) AS dst_mbid")
+        return around.selectExpr(*ends, "shared").distinct()
+
+    changes = stage(differences(links(before), links(draft), _LINK_KEY), "changes")
     listed = changes.selectExpr(
         *_LINK_KEY, "change", "old.shared AS old_shared", "new.shared AS new_shared"
     )
@@ -146,15 +212,14 @@ def apply_updates(draft: Draft, updates: DataFrame) -> None:
     """
     params = BuildParams(**draft.note["parameters"])
     changes = _changed_profiles(draft, updates, params)
-    writes = [
+    flipped, *_ = in_parallel(
+        draft.spark,
+        lambda: _refresh_genres(draft, changes, params) if "spans" in draft else None,
         lambda: draft.patch("bands", as_patch(changes, _BAND_KEY), _BAND_KEY),
         lambda: draft.replace("band_changes", _band_change_list(changes)),
-    ]
-    if "density" in draft:
-        writes.append(lambda: _refresh_density(draft, changes, params))
-    in_parallel(draft.spark, *writes)
+    )
     if "links" in draft:
-        _refresh_links(draft, params)
+        _refresh_links(draft, _moves(draft, changes, stage(flipped, "flipped"), params))
 
 
 @scratch_scope()

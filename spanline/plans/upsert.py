@@ -19,6 +19,7 @@ from spanline.sources.feed import (
     release_patch,
     triage_feed,
 )
+from spanline.storage.keyed import Keys
 from spanline.storage.scratch import scratch_scope, stage
 from spanline.storage.store import Draft, Snapshot, TableStore
 
@@ -28,17 +29,17 @@ _PATCH_OF = {"artists": artist_patch, "releases": release_patch}
 def write_starting_tables(draft: Draft, **tables: DataFrame) -> list[DataFrame]:
     """Write accepted ``artists``, ``releases`` or both as records that no update has touched."""
     unedited = ("CAST(NULL AS timestamp) AS changed_at", "CAST(NULL AS bigint) AS update_id")
-    return draft.replace_all(**{name: t.selectExpr("*", *unedited) for name, t in tables.items()})
+    records = {name: table.selectExpr("*", *unedited) for name, table in tables.items()}
+    return draft.replace_all(indexed_by="mbid", **records)
 
 
-def _merge(draft: Draft, table: str, triaged: DataFrame) -> DataFrame:
+def _merge(draft: Draft, table: str, triaged: DataFrame, named: Keys) -> DataFrame:
     patch = _PATCH_OF[table](triaged)
-    earlier = draft.patched_rows(table)
-    if earlier is not None:
-        edit = F.struct(*EDIT_ORDER)
-        compared = patch.join(earlier.select("mbid", edit.alias("stored")), "mbid", "left")
-        patch = compared.where(F.isnull("stored") | (edit > F.col("stored"))).drop("stored")
-    return draft.patch(table, patch, ["mbid"])
+    edit = F.struct(*EDIT_ORDER)
+    earlier = draft.read_with_removals(table, named).where("update_id IS NOT NULL")
+    compared = patch.join(earlier.select("mbid", edit.alias("stored")), "mbid", "left")
+    newer = compared.where(F.isnull("stored") | (edit > F.col("stored"))).drop("stored")
+    return draft.patch(table, newer, ["mbid"])
 
 
 def merge_feed(draft: Draft, updates: DataFrame) -> dict[str, DataFrame]:
@@ -49,10 +50,11 @@ def merge_feed(draft: Draft, updates: DataFrame) -> dict[str, DataFrame]:
     triaged = stage(triage_feed(updates), "updates")
     refused = quarantined_updates(triaged).withColumn(REMOVED, F.lit(False))
     tables = [name for name in _PATCH_OF if name in draft]
+    named = Keys.of(triaged.select("mbid"))
     _, *patches = in_parallel(
         draft.spark,
         lambda: draft.patch("quarantine", refused, ["update_id"]),
-        *(partial(_merge, draft, name, triaged) for name in tables),
+        *(partial(_merge, draft, name, triaged, named) for name in tables),
     )
     return dict(zip(tables, patches, strict=True))
 

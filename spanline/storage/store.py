@@ -6,7 +6,7 @@ readers keep seeing the previous version until the commit file appears.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Any
@@ -15,14 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spanline.operators.changes import REMOVED, latest_per_key, overlay
+from spanline.operators.changes import REMOVED, latest_per_key
+from spanline.operators.frames import union_all
 from spanline.session import in_parallel
 from spanline.storage import files
+from spanline.storage.keyed import KEY_HASH, Keys, indexed_writer
 from spanline.storage.versions import Versions
 
 COMMIT_FILE = "commit.json"
 # Beyond this many, a table's patches are folded into one, so reads do not keep slowing down.
 MAX_PATCHES = 16
+# Once folded patches hold this share of a table's rows, they are merged into it.
+COMPACTION_SHARE = 0.25
 _PATCH_NUMBER = "patch_number"
 
 
@@ -32,6 +36,7 @@ class _Table:
     parts: Sequence[str] = ()
     patches: Sequence[str] = ()
     key: Sequence[str] = ()
+    indexed_by: str | None = None
 
 
 class Snapshot:
@@ -49,68 +54,99 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self._root}/{f}" for f in folders))
+    def table_folders(self) -> list[str]:
+        """Return the folders, relative to the store, from which this version is read."""
+        return [folder for t in self._tables.values() for folder in (*t.parts, *t.patches)]
 
-    def _scan_patches(self, table: _Table, folders: Sequence[str]) -> DataFrame:
+    def _scan(
+        self, schema: StructType, folders: Sequence[str], keys: Keys | None = None
+    ) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*schema]).add(KEY_HASH, "integer"))
+        rows = reader.parquet(*(f"{self._root}/{folder}" for folder in folders))
+        return (rows if keys is None else rows.where(keys.might_match)).drop(KEY_HASH)
+
+    def _scan_patches(
+        self, table: _Table, folders: Sequence[str], keys: Keys | None = None
+    ) -> DataFrame:
         schema = StructType.fromJson(table.schema).add(REMOVED, "boolean")
-        rows = self._scan(schema.add(_PATCH_NUMBER, "integer"), folders)
+        rows = self._scan(schema.add(_PATCH_NUMBER, "integer"), folders, keys)
         if len(folders) > 1:
             rows = latest_per_key(rows, table.key, [_PATCH_NUMBER])
         return rows.drop(_PATCH_NUMBER)
 
-    def patched_rows(self, name: str) -> DataFrame | None:
-        """Return the latest patch of each patched key, removals included; None if unpatched."""
+    def read_with_removals(self, name: str, keys: Keys | None = None) -> DataFrame:
+        """Like :meth:`read`, but each removed key keeps its last row, flagged ``removed``."""
         table = self._tables[name]
-        return self._scan_patches(table, table.patches) if table.patches else None
+        layers = [self._scan_patches(table, table.patches, keys)] if table.patches else []
+        if table.parts:
+            base = self._scan(StructType.fromJson(table.schema), table.parts, keys)
+            untouched = base.join(layers[0], list(table.key), "left_anti") if layers else base
+            layers.append(untouched.withColumn(REMOVED, F.lit(False)))
+        rows = union_all(layers)
+        return rows if keys is None else keys.select_from(rows, table.indexed_by)
 
-    def read(self, name: str) -> DataFrame:
-        """Return a table's current rows."""
-        table = self._tables[name]
-        patched = self.patched_rows(name)
-        if not table.parts:
-            return patched.where(~F.col(REMOVED)).drop(REMOVED)
-        rows = self._scan(StructType.fromJson(table.schema), table.parts)
-        return rows if patched is None else overlay(rows, patched, table.key)
+    def read(self, name: str, keys: Keys | None = None) -> DataFrame:
+        """Return a table's current rows, or those with one of ``keys`` in its indexed column."""
+        return self.read_with_removals(name, keys).where(~F.col(REMOVED)).drop(REMOVED)
 
 
 class Draft(Snapshot):
     """The next version while it is written. Each table can be changed once in it."""
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        rows.write.parquet(f"{self.folder}/{name}")
+    def _write(self, name: str, rows: DataFrame, indexed_by: str | None) -> str:
+        writer = rows.write if indexed_by is None else indexed_writer(rows, indexed_by)
+        writer.parquet(f"{self.folder}/{name}")
         return f"{self._version}/{name}"
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table and return them read back."""
-        self._tables[name] = _Table(rows.schema.jsonValue(), parts=[self._write(name, rows)])
+    def so_far(self) -> Snapshot:
+        """Return the tables as they are now, unaffected by further changes to the draft."""
+        return Snapshot(self.spark, self.folder, dict(self._tables), self.note)
+
+    def replace(self, name: str, rows: DataFrame, indexed_by: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole table and return them read back.
+
+        A table that is ``indexed_by`` a column of its key can be read by values of that column.
+        """
+        parts = [self._write(name, rows, indexed_by)]
+        self._tables[name] = _Table(rows.schema.jsonValue(), parts, indexed_by=indexed_by)
         return self.read(name)
 
-    def replace_all(self, **tables: DataFrame) -> list[DataFrame]:
+    def replace_all(self, indexed_by: str | None = None, **tables: DataFrame) -> list[DataFrame]:
         """Replace several tables, writing them side by side, and return them read back."""
-        return in_parallel(self.spark, *(partial(self.replace, *table) for table in tables.items()))
+        writes = (partial(self.replace, *table, indexed_by) for table in tables.items())
+        return in_parallel(self.spark, *writes)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table and return them read back."""
         table = self._tables.get(name) or _Table(rows.schema.jsonValue())
-        part = self._write(name, rows)
+        part = self._write(name, rows, table.indexed_by)
         self._tables[name] = replace(table, parts=[*table.parts, part])
         return self._scan(rows.schema, [part])
 
+    def _compacted(self, name: str) -> _Table:
+        """Fold a table's patches. Removals always stay patches, so nothing can revive their keys."""
+        table = self._tables[name]
+        folded, parts = self._scan_patches(table, table.patches), table.parts
+        n_stored = self._scan(StructType.fromJson(table.schema), parts).count() if parts else 0
+        if folded.where(~F.col(REMOVED)).count() > COMPACTION_SHARE * n_stored:
+            parts = [self._write(f"{name}.compacted", self.read(name), table.indexed_by)]
+            folded = folded.where(REMOVED)
+        folded = folded.withColumn(_PATCH_NUMBER, F.lit(0))
+        patch = self._write(f"{name}.folded", folded, table.indexed_by)
+        return replace(table, parts=parts, patches=[patch])
+
     def patch(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Insert, replace or remove one row per key and return the patch read back.
 
         ``rows`` has the table's columns and the boolean ``removed``.
         """
         table = self._tables.get(name) or _Table(rows.drop(REMOVED).schema.jsonValue())
-        patches = list(table.patches)
-        if len(patches) >= MAX_PATCHES:
-            folded = self.patched_rows(name).withColumn(_PATCH_NUMBER, F.lit(0))
-            patches = [self._write(f"{name}.folded", folded)]
-        numbered = rows.withColumn(_PATCH_NUMBER, F.lit(len(patches)))
-        patches.append(self._write(f"{name}.patch", numbered))
-        self._tables[name] = table = replace(table, patches=patches, key=list(key))
-        return self._scan_patches(table, patches[-1:])
+        if len(table.patches) >= MAX_PATCHES:
+            table = self._compacted(name)
+        numbered = rows.withColumn(_PATCH_NUMBER, F.lit(len(table.patches)))
+        patch = self._write(f"{name}.patch", numbered, table.indexed_by)
+        self._tables[name] = replace(table, patches=[*table.patches, patch], key=list(key))
+        return self._scan_patches(table, [patch])
 
     def commit(self, **note: Any) -> Snapshot:
         """Make this version the one that readers see, adding ``note`` to its facts."""
@@ -134,10 +170,14 @@ class TableStore:
         tables = {name: _Table(**table) for name, table in document["tables"].items()}
         return tables, document["note"]
 
+    def history(self) -> Iterator[Snapshot]:
+        """Yield the committed versions, newest first."""
+        for folder in self._versions.finished():
+            yield Snapshot(self.spark, folder, *self._load(folder))
+
     def latest(self) -> Snapshot | None:
         """Return the newest committed version, if there is one."""
-        folder = self._versions.latest()
-        return Snapshot(self.spark, folder, *self._load(folder)) if folder else None
+        return next(self.history(), None)
 
     def current(self) -> Snapshot:
         """Return the newest committed version, which must exist."""

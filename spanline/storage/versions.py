@@ -1,6 +1,7 @@
 """Numbered versions of a job's output, of which readers see the newest finished one."""
 
 import re
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +10,16 @@ from spanline.storage import files
 _VERSION_NAME = re.compile(r"v([0-9]+)")
 
 
+def version_name(number: int) -> str:
+    """Return the name of a version's folder."""
+    return f"v{number:06d}"
+
+
+def version_numbers(names: Iterable[str]) -> list[int]:
+    """Return the sorted numbers of those names that are versions."""
+    return sorted(int(match[1]) for match in map(_VERSION_NAME.fullmatch, names) if match)
+
+
 class Versions:
     """The folders ``v000001``, ``v000002``, ... under ``root``.
 
@@ -23,11 +34,10 @@ class Versions:
         self._marker = marker
 
     def _numbers(self) -> list[int]:
-        matches = map(_VERSION_NAME.fullmatch, files.list_names(self._spark, self._root))
-        return sorted(int(match[1]) for match in matches if match)
+        return version_numbers(files.list_names(self._spark, self._root))
 
     def _folder(self, number: int) -> str:
-        return f"{self._root}/v{number:06d}"
+        return f"{self._root}/{version_name(number)}"
 
     def begin(self) -> str:
         """Create the folder of the next version."""
@@ -35,9 +45,12 @@ class Versions:
         files.make_folder(self._spark, folder)
         return folder
 
-    def latest(self) -> str | None:
-        """Return the folder of the newest finished version, if there is one."""
+    def finished(self) -> Iterator[str]:
+        """Yield the folders of the finished versions, newest first."""
         for folder in map(self._folder, reversed(self._numbers())):
             if files.exists(self._spark, f"{folder}/{self._marker}"):
-                return folder
-        return None
+                yield folder
+
+    def latest(self) -> str | None:
+        """Return the folder of the newest finished version, if there is one."""
+        return next(self.finished(), None)

@@ -1,13 +1,27 @@
 """Merging the feed into stored tables always ends where a full rebuild would."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from spanline.params import ARTIST, RELEASE
+from spanline.plans.inputs import Inputs
 from spanline.plans.refresh import rebuild, refresh, start_live_catalogue
 from spanline.plans.upsert import merge_feed, start_extraction, upsert
+from spanline.storage import store as table_store
 from spanline.storage.store import TableStore
 from tests.small_catalogue import DUO, MIDDLE, NEW, OLD, UNDATED
-from tests.support import artist_line, bag, by_key, deletion, frame, release_line, update
+from tests.support import (
+    artist,
+    artist_line,
+    bag,
+    by_key,
+    deletion,
+    file_bytes,
+    frame,
+    release,
+    release_line,
+    update,
+)
 
 EDITS = [
     update(1, ARTIST, artist_line(OLD, name="late and older"), hour=1),
@@ -83,3 +97,46 @@ def test_refreshing_equals_rebuilding_and_repeats_change_nothing(spark, small_in
     assert again.read("band_changes").isEmpty() and again.read("link_changes").isEmpty()
     assert bag(again.read("links")) == bag(live.read("links"))
     assert bag(again.read("density")) == bag(live.read("density"))
+
+
+def test_after_compaction_a_late_update_neither_overwrites_nor_revives(
+    spark, small_inputs, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(table_store, "MAX_PATCHES", 1)
+    store = TableStore(spark, str(tmp_path))
+    start_extraction(store, artists=small_inputs.artists)
+    expected = bag(upsert(store, frame(spark, "dump_updates", EDITS[3:])).read("artists"), "name")
+    compacted = upsert(store, frame(spark, "dump_updates", []))
+    assert {folder.split("/")[0] for folder in compacted.table_folders()} == {"v000003"}
+    late = upsert(store, frame(spark, "dump_updates", EDITS[:3]))
+    assert bag(late.read("artists"), "name") == expected
+
+
+def test_one_update_reads_a_small_share_of_the_store(spark, tmp_path):
+    def hashed(number):
+        return F.expr(f"sha2(string({number}), 256)")
+
+    def many(table, row, n, **columns):
+        copies = frame(spark, table, [row]).selectExpr("*", f"explode(sequence(1, {n})) AS k")
+        return copies.withColumns(columns).drop("k")
+
+    def bytes_read():
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return max(statistics.get(k).getBytesRead() for k in range(statistics.size()))
+
+    band = artist("", genres=["rock"], members=[""])
+    members = F.transform("members", lambda member: member.withField("mbid", hashed("k DIV 2")))
+    inputs = Inputs.of(
+        many("raw_artists", band, 60_000, mbid=hashed("k"), name=hashed("-k"), members=members),
+        many("raw_release_groups", release("", "1990"), 60_000, mbid=hashed("-k"), artists=F.array(hashed("k"))),
+    )
+    store = TableStore(spark, str(tmp_path))
+    started = start_live_catalogue(store, inputs, density=True, lineage=True)
+    stored_bytes = sum(map(len, file_bytes(started.folder).values()))
+    moved, partner = spark.range(1).select(hashed(10), hashed(11)).first()
+
+    before = bytes_read()
+    earlier_album = update(1, RELEASE, release_line("new", "1980", moved))
+    live = refresh(store, frame(spark, "dump_updates", [earlier_album]))
+    assert 0 < bytes_read() - before < stored_bytes / 5
+    assert bag(live.read("link_changes")) == {(moved, partner, "added", None, 1): 1}
