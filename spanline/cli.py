@@ -22,6 +22,7 @@ from spanline.plans.progress import logger
 from spanline.plans.publish import Provenance, Publication, build_and_publish
 from spanline.plans.refresh import start_live_catalogue
 from spanline.plans.run import run_dump
+from spanline.plans.sync import sync_sites
 from spanline.plans.validate import validate
 from spanline.quality.counts import single_count_record
 from spanline.quality.expectations import AGREED, Expectations
@@ -31,8 +32,9 @@ from spanline.sources.archives import list_archives
 from spanline.sources.checksums import read_checksum_file
 from spanline.sources.corrections import corrections_file_digest, read_corrections
 from spanline.sources.jsonl import read_artists, read_releases
-from spanline.sources.tables import stream_table
+from spanline.sources.tables import read_table, stream_table
 from spanline.storage import files
+from spanline.storage.expiry import expired_files
 from spanline.storage.scratch import scratch_scope
 from spanline.storage.store import TableStore
 from spanline.streaming.feed import keep_catalogue_current
@@ -167,6 +169,21 @@ def follow(spark: SparkSession, args: Args) -> bool:
     return True
 
 
+def sync(spark: SparkSession, args: Args) -> bool:
+    """Promote each site's sound web deliveries to the folder that it serves."""
+    report = sync_sites(read_table(spark, args.data, "web_files"), args.served, args.work)
+    print(report.folder)
+    return _is_clean(report.read("faults"))
+
+
+def expired(spark: SparkSession, args: Args) -> bool:
+    """Print the folders of a store or delivery that no kept version needs. Nothing is removed."""
+    folders = expired_files(spark, args.root, args.keep).select("folder").distinct()
+    for row in sorted(folders.collect()):
+        print(f"{args.root}/{row.folder}")
+    return True
+
+
 def query(spark: SparkSession, args: Args) -> bool:
     """Run a ready-made query on a data folder."""
     result = all_queries()[args.name](spark, args.data)
@@ -250,6 +267,15 @@ def _parser() -> Parser:
     options.add_argument("--feed", required=True, help="folder that holds dump_updates.parquet")
     options.add_argument("--store", required=True, help="folder of the live catalogue")
 
+    options = add(sync)
+    options.add_argument("--data", required=True, help="folder that holds web_files.parquet")
+    options.add_argument("--served", required=True, help="folder with one subfolder per site")
+    options.add_argument("--work", required=True, help="folder for the reports")
+
+    options = add(expired)
+    options.add_argument("root", help="folder that holds the versions")
+    options.add_argument("--keep", type=int, default=1, help="versions to keep (%(default)s)")
+
     options = add(query)
     options.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
     options.add_argument("--data", required=True, help="folder of the input tables")

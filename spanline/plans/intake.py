@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanline.operators.frames import union_all
 from spanline.operators.subset import subset_extraction
 from spanline.plans.inputs import Inputs
+from spanline.quality.counts import recorded_counts
 from spanline.session import in_parallel
 from spanline.sources.band_exports import FILE_KEY, band_export_files, decode_band_exports
 from spanline.sources.corrections import misshapen_records, sound_corrections, split_records
 from spanline.sources.feed import quarantined_updates, triage_feed
 from spanline.sources.jsonl import read_extraction, write_extraction
+from spanline.sources.web_blobs import decode_links
 from spanline.storage.scratch import scratch_scope, stage
 from spanline.storage.store import Snapshot, TableStore
 
@@ -73,6 +76,36 @@ def import_band_exports(delivery_files: DataFrame, folder: str) -> Snapshot:
     return draft.commit()
 
 
+@scratch_scope()
+def import_link_blobs(web_files: DataFrame, folder: str) -> Snapshot:
+    """Store the ``links`` of sound web deliveries, and the others in ``quarantine``."""
+    links, refused = decode_links(web_files)
+    draft = TableStore(web_files.sparkSession, folder).begin_empty()
+    draft.replace_all(links=links, quarantine=refused)
+    return draft.commit()
+
+
+@scratch_scope()
+def record_inputs(inputs: Inputs, correction_files: DataFrame, folder: str) -> DataFrame:
+    """Write what a run started from as JSON lines in a new ``folder``, and return it read back.
+
+    By ``kind``, an entry holds the ``sha256`` of a file of ``corrections``, or the ``state`` and
+    counts of one ``shard``'s count record, or their ``total``, which is what a manifest shows.
+    """
+    shards, total = recorded_counts(inputs.raw_artists, inputs.raw_releases, inputs.count_records)
+    entries = union_all(
+        [
+            correction_files.selectExpr(
+                "'corrections' AS kind", "file_id AS input_id", "sha2(content, 256) AS sha256"
+            ),
+            shards.withColumnRenamed("shard_id", "input_id").withColumn("kind", F.lit("shard")),
+            total.withColumn("kind", F.lit("total")),
+        ]
+    )
+    entries.write.json(folder)
+    return inputs.spark.read.json(folder, entries.schema, mode="FAILFAST")
+
+
 def write_subset(
     raw_artists: DataFrame, raw_releases: DataFrame, wanted: DataFrame, folder: str
 ) -> DataFrame:

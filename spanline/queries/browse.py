@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanline.analytics import browse
+from spanline.analytics import browse, lanes
 from spanline.operators.timeline import with_top_genre, with_top_genre_id
 from spanline.plans.build import Build
 from spanline.queries.shared_sql import from_build
@@ -44,6 +44,12 @@ JOIN (SELECT term_id, trim(lower(strip_accents(term)), ' ') AS needle FROM searc
     AND contains(replace(lower(strip_accents(name)), 'ς', 'σ'), replace(needle, 'ς', 'σ'))""")
 
 
+def timeline_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stack the timeline's bars in the fewest lanes, as a whole and under each genre filter."""
+    build = Build.read(spark, data_dir)
+    return lanes.timeline_lanes(build.timeline, build.bands, build.genres)
+
+
 def homonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """List timeline bands that share a name, with the year and genre that tell them apart."""
     build = Build.read(spark, data_dir)

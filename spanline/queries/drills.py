@@ -1,27 +1,37 @@
-"""Drills that show, on real data and storage, that publishing keeps two promises.
+"""Drills that show, on real data and storage, that publishing keeps three promises.
 
-A refused build replaces nothing, and a stopped run exposes nothing.
+A refused build replaces nothing, a stopped run exposes nothing, and nothing that is listed as
+expired is still needed.
 """
 
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import suppress
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from spanline.operators.frames import literal_rows
+from spanline.operators.frames import literal_rows, union_all
+from spanline.params import ARTIST
 from spanline.plans import progress
 from spanline.plans.catalogue import build_catalogue
 from spanline.plans.delivery import Delivery
 from spanline.plans.inputs import Inputs
 from spanline.plans.publish import publish
 from spanline.plans.run import run_dump
+from spanline.plans.upsert import start_extraction, upsert
 from spanline.queries.checks import WIDE_WINDOW
 from spanline.queries.ingest import DEFAULT_DUMP
 from spanline.session import in_parallel
 from spanline.sources.tables import read_table
-from spanline.storage.scratch import new_folder
+from spanline.storage import files
+from spanline.storage.expiry import expired_files
+from spanline.storage.scratch import new_folder, stage
+from spanline.storage.store import TableStore
+from spanline.storage.streams import file_system_of
+
+_SECOND_MERGE_FROM = "TIMESTAMP '2026-09-24 00:00:00Z'"
 
 
 def publish_gate_refusal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +115,79 @@ def resume_stopped_run(spark: SparkSession, data_dir: str, dump: str = DEFAULT_D
         "attempt int, read_archives boolean, visible boolean,"
         " n_bands bigint, n_albums bigint, density_sum bigint",
     )
+
+
+def _fingerprints(tables: Mapping[str, DataFrame]) -> list[Row]:
+    digest = "CAST(xxhash64(to_json(struct(*))) AS decimal(28)) AS digest"
+    rows = union_all(t.selectExpr(f"'{name}' AS name", digest) for name, t in tables.items())
+    return sorted(rows.groupBy("name").agg(F.count("*"), F.sum("digest")).collect())
+
+
+def _publish_three_times(corrected: Inputs, folder: str) -> None:
+    uncorrected = replace(corrected, corrections=None)
+    plain, fixed = in_parallel(
+        corrected.spark,
+        lambda: (build_catalogue(uncorrected, f"{folder}/uncorrected"), uncorrected),
+        lambda: (build_catalogue(corrected, f"{folder}/corrected"), corrected),
+    )
+    for given, stop_at in [(plain, None), (fixed, None), (plain, progress.FILES_WRITTEN)]:
+        with suppress(_Stopped):
+            on_step = partial(_record_until, stop_at, [])
+            publish(*given, f"{folder}/delivery", f"{folder}/checks", on_step=on_step)
+
+
+def _merge_in_two_pieces(store: TableStore, artists: DataFrame, updates: DataFrame) -> None:
+    start_extraction(store, artists=artists)
+    for side in ("<", ">="):
+        upsert(store, updates.where(f"received_at {side} {_SECOND_MERGE_FROM}"))
+
+
+def expire_old_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and merge repeatedly, clear what is then listed as expired, and read both back.
+
+    The drill removes only files that it wrote itself, in a scratch folder that it has just made.
+    """
+    folder, inputs = new_folder(spark, "expiry"), Inputs.read(spark, data_dir).staged()
+    store = TableStore(spark, f"{folder}/artists")
+    updates = read_table(spark, data_dir, "dump_updates").where(F.col("entity") == ARTIST)
+    in_parallel(
+        spark,
+        lambda: _publish_three_times(inputs, folder),
+        lambda: _merge_in_two_pieces(store, inputs.artists, updates),
+    )
+
+    def remove_own(own_files: Iterable[Row]) -> None:
+        for file in own_files:
+            file_system, path = file_system_of(file.path)
+            file_system.delete_file(path)
+
+    def clear(target: str, read: Callable[[], dict[str, DataFrame]], mark: str) -> dict:
+        root, before = files.make_folder(spark, f"{folder}/{target}"), read()
+        fingerprints = before and _fingerprints(before)
+        expired = stage(expired_files(spark, root), "expired")
+        expired.foreachPartition(remove_own)
+        row = {"target": target, "same_rows": not before, "n_removed": expired.count()}
+        if after := read():
+            counts = next(iter(after.values())).agg(F.count("*"), F.count(mark)).first()
+            row |= dict(zip(["n_rows", "n_marked"], counts, strict=True))
+            row["same_rows"] = _fingerprints(after) == fingerprints
+        return row | {"n_left": expired_files(spark, root).count()}
+
+    def delivered() -> dict[str, DataFrame]:
+        live = Delivery.latest(spark, f"{folder}/delivery")
+        return {} if live is None else {**live.tables(), "audit": live.audit()}
+
+    def stored() -> dict[str, DataFrame]:
+        return {name: store.current().read(name) for name in ("artists", "quarantine")}
+
+    rows = in_parallel(
+        spark,
+        lambda: clear("delivery", delivered, "y0"),
+        lambda: clear("artists", stored, "update_id"),
+    )
+    return literal_rows(
+        spark,
+        rows,
+        "target string, n_rows bigint, n_marked bigint, same_rows boolean,"
+        " n_removed bigint, n_left bigint",
+    )

@@ -7,6 +7,7 @@ from spanline.functions.text import show_list, show_values
 from spanline.operators.frames import literal_rows
 from spanline.params import ARTIST, MEMBER_RELATION, RELEASE
 from spanline.plans import extract, intake
+from spanline.plans.inputs import Inputs
 from spanline.quality import counts
 from spanline.sources import archives, checksums, records
 from spanline.sources.tables import read_table
@@ -112,6 +113,37 @@ FULL JOIN (SELECT shard_id, try_cast(content AS JSON) AS doc FROM extraction_rec
     USING (shard_id)"""
 
 
+def manifest_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record each correction file's digest and the state of each shard's count record."""
+    inputs = Inputs.read(spark, data_dir, count_records=True)
+    submitted = read_table(spark, data_dir, "correction_files")
+    return intake.record_inputs(inputs, submitted, new_folder(spark, "inputs"))
+
+
+def _for_each_count(template: str) -> str:
+    return ", ".join(f"{template.format(key)} AS {key}" for key in counts.COUNT_KEYS)
+
+
+MANIFEST_INPUTS_SQL = f"""
+WITH shards AS (
+    SELECT shard_id AS input_id,
+           CASE WHEN recorded IS NULL THEN 'absent' WHEN json_type(doc) = 'OBJECT' THEN 'readable'
+                ELSE 'unreadable' END AS state,
+           {_for_each_count("try_cast(regexp_extract(doc -> '{}', '^-?[0-9]+$') AS BIGINT)")}
+    FROM (SELECT shard_id FROM raw_artists UNION SELECT shard_id FROM raw_release_groups)
+    FULL JOIN (
+        SELECT shard_id, true AS recorded, try_cast(content AS JSON) AS doc FROM extraction_records
+    ) USING (shard_id)
+)
+SELECT 'corrections' AS kind, file_id AS input_id, sha256(content) AS sha256 FROM correction_files
+UNION ALL BY NAME SELECT 'shard' AS kind, * FROM shards
+UNION ALL BY NAME
+SELECT 'total' AS kind,
+       if(max(state) = 'unreadable', 'unreadable', ifnull(min(state), 'absent')) AS state,
+       {_for_each_count("if(count({0}) = count(*), sum({0}), NULL)::BIGINT")}
+FROM shards"""
+
+
 def read_correction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all submitted CSV lists into one table, setting misshapen records aside."""
     submitted = read_table(spark, data_dir, "correction_files")

@@ -43,6 +43,7 @@ INPUT_TABLES = {
         changed_at timestamp, received_at timestamp, line string
     """,
     "delivery_files": "folder string, file_path string, content binary",
+    "web_files": "site_id bigint, dump string, file_path string, content binary",
     "watch_list": "mbid string, note string",
     "search_terms": "term_id bigint, term string",
 }

@@ -6,7 +6,7 @@ bytes inside tasks, so it also serves files beyond the 2 GiB that a binary colum
 
 import gzip
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
 from typing import Any, BinaryIO
@@ -64,6 +64,11 @@ def spread_files(file_table: DataFrame) -> DataFrame:
     return file_table.repartitionByRange(n_tasks, "path")
 
 
+def each_file(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
+    """Yield the rows of a file table, copying only one file's content at a time."""
+    return (batch[k : k + 1].to_pylist()[0] for batch in batches for k in range(batch.num_rows))
+
+
 @contextmanager
 def open_unpacked(path: str) -> Iterator[BinaryIO]:
     """Open a file in a task, decompressing it on the way if its name ends in ``.gz``."""

@@ -10,7 +10,8 @@ from urllib.parse import quote
 from pyarrow import fs
 
 
-def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
+def file_system_of(uri: str) -> tuple[fs.FileSystem, str]:
+    """Return PyArrow's file system for a qualified URI, and the path within it."""
     scheme, _, rest = uri.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
@@ -19,21 +20,22 @@ def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
 
 def list_folder(uri: str, *, recursive: bool) -> Iterator[tuple[str, int | None]]:
     """Yield the URI and size of everything in a folder, hidden or empty. Folders have no size."""
-    file_system, path = _resolve(uri)
-    for entry in file_system.get_file_info(fs.FileSelector(path, recursive=recursive)):
+    file_system, path = file_system_of(uri)
+    selector = fs.FileSelector(path, allow_not_found=True, recursive=recursive)
+    for entry in file_system.get_file_info(selector):
         is_folder = entry.type == fs.FileType.Directory
         yield uri + entry.path.removeprefix(path), None if is_folder else entry.size
 
 
 def open_stream(uri: str) -> BinaryIO:
     """Open the stored bytes of a file, given as a qualified URI, for sequential reading."""
-    file_system, path = _resolve(uri)
+    file_system, path = file_system_of(uri)
     return file_system.open_input_stream(path, compression=None)
 
 
 def open_file(uri: str) -> BinaryIO:
     """Open a file, given as a qualified URI, for reading at any offset."""
-    file_system, path = _resolve(uri)
+    file_system, path = file_system_of(uri)
     return file_system.open_input_file(path)
 
 
@@ -44,8 +46,8 @@ def create_stream(uri: str, pending_uri: str) -> Iterator[BinaryIO]:
     Until then it lies in the folder ``pending_uri`` under a name of its own. A lost task thus
     leaves nothing at ``uri``, and two attempts of one task never write to the same file.
     """
-    file_system, path = _resolve(uri)
-    _, pending_folder = _resolve(pending_uri)
+    file_system, path = file_system_of(uri)
+    _, pending_folder = file_system_of(pending_uri)
     file_system.create_dir(pending_folder)
     file_system.create_dir(posixpath.dirname(path))
     attempt = posixpath.join(pending_folder, uuid.uuid4().hex)

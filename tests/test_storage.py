@@ -4,12 +4,13 @@ from types import SimpleNamespace
 
 import pytest
 
+from spanline.cli import main
 from spanline.session import in_parallel
 from spanline.storage import store as table_store
 from spanline.storage.scratch import CHECKPOINT_DIR, scratch_root, scratch_scope, stage
 from spanline.storage.store import TableStore
 from spanline.storage.streams import create_stream
-from tests.support import bag, by_key, frame, local
+from tests.support import bag, by_key, file_bytes, frame, local
 
 ROWS = "key string, value int"
 PATCH = f"{ROWS}, removed boolean"
@@ -78,3 +79,21 @@ def test_a_lost_writer_leaves_no_file_and_its_retry_succeeds(tmp_path):
     with create_stream(*place) as stream:
         stream.write(b"whole")
     assert (tmp_path / "out/part").read_bytes() == b"whole"
+
+
+def test_only_folders_that_no_kept_version_reads_are_listed_as_expired(spark, tmp_path, capsys):
+    store, rows = TableStore(spark, str(tmp_path)), frame(spark, ROWS, [("a", 1)])
+    for names in (["kept", "replaced"], ["replaced"], ["replaced"]):
+        draft = store.begin()
+        draft.replace_all(**dict.fromkeys(names, rows))
+        draft.commit()
+    for leftover in ("v000004/.hidden", "checkpoint/metadata"):
+        (tmp_path / leftover).parent.mkdir()
+        (tmp_path / leftover).touch()
+
+    before = file_bytes(tmp_path)
+    for keep, superseded in [(1, ["v000001/replaced", "v000002"]), (2, ["v000001/replaced"]), (3, [])]:
+        assert main(["expired", str(tmp_path), f"--keep={keep}"]) == 0
+        listed = [line for line in capsys.readouterr().out.splitlines() if "commit.json" not in line]
+        assert listed == [f"{tmp_path}/{folder}" for folder in [*superseded, "v000004"]]
+    assert file_bytes(tmp_path) == before
