@@ -36,14 +36,16 @@ def _deal_lanes(spans: pa.Table) -> pa.Table:
 
 
 def stack_bars(bars: DataFrame) -> DataFrame:
-    """Give each bar ``i`` of each view ``genre_mbid`` a ``lane`` that is free from ``y0`` to ``y1``.
+    """Give each bar ``i`` of each view ``genre_mbid`` a ``lane`` free from ``y0`` to ``y1``.
 
     A lane is only opened when all others are taken, so ``n_lanes`` is the most bars alive in one
     year. Lanes are dealt in runs to the tallies of equal spans, of which a view has at most one
     per pair of years. The bars themselves are only sorted and joined.
     """
     numbered = with_row_index(bars, [*_SPAN, "i"], "bar")
-    spans = numbered.groupBy(_SPAN).agg(F.min("bar").alias("first_bar"), F.count("*").alias("n_bars"))
+    spans = numbered.groupBy(_SPAN).agg(
+        F.min("bar").alias("first_bar"), F.count("*").alias("n_bars")
+    )
     runs = spans.groupBy("genre_mbid").applyInArrow(
         _deal_lanes, "first_bar bigint, first_lane bigint, length bigint, n_lanes bigint"
     )

@@ -115,7 +115,7 @@ def musician_careers(seats: DataFrame) -> DataFrame:
 
 
 def _overcount(pairs: DataFrame) -> DataFrame:
-    """Correct for ``n`` pairs that share ``n_shared`` musicians, ``n_known`` of them allowed for."""
+    """Correct for ``n`` pairs with ``n_shared`` musicians, beyond the ``n_known`` already done."""
     surplus = "n * (greatest(n_shared, 1) - greatest(n_known, 1))"
     return pairs.selectExpr(
         f"if(one_year, 0, -2 * {surplus}) AS oriented_ends",

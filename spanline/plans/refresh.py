@@ -169,7 +169,8 @@ def _moves(draft: Draft, changes: DataFrame, flipped: DataFrame, params: BuildPa
     """
     candidates = changes.select("mbid")
     if not flipped.isEmpty():
-        tagged = lookup(band_genres(draft.read("bands"), "mbid"), flipped, "genre_mbid", "left_semi")
+        listed = band_genres(draft.read("bands"), "mbid")
+        tagged = lookup(listed, flipped, "genre_mbid", "left_semi")
         candidates = candidates.union(tagged.select("mbid"))
     affected = Keys.of(candidates)
     profiles = stage(draft.read("bands", affected), "profiles")

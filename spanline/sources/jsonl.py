@@ -52,17 +52,15 @@ def _read_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
     parsed a second time, with the JSON type of each text.
     """
     declared, line = StructType.fromDDL(schema), F.col("value")
-    bracketed = _any_text(F.col("row"), declared, lambda text: F.left(text, F.lit(1)).isin("{", "["))
+    bracketed = _any_text(F.col("row"), declared, lambda text: text.substr(1, 1).isin("{", "["))
     nested = F.exists(
         F.array(parse_object(line, schema.replace("string", "variant"))),
         lambda typed: _any_text(typed, declared, _is_nested),
     )
     fits = F.col("row").isNotNull() & ~F.when(bracketed, nested).eqNullSafe(True)
     refusal = F.format_string("a line of %s does not fit its schema: %.200s", "file", line)
-    lines = spark.read.text(path).where(line.rlike(r"\S"))
-    parsed = lines.select(
-        line, F.col("_metadata.file_path").alias("file"), once(parse_object(line, schema)).alias("row")
-    )
+    lines = spark.read.text(path).withColumn("file", F.col("_metadata.file_path"))
+    parsed = lines.where(line.rlike(r"\S")).withColumn("row", once(parse_object(line, schema)))
     checked = F.when(fits, F.col("row")).otherwise(F.raise_error(refusal))
     return parsed.select(once(checked).alias("row")).select("row.*")
 

@@ -94,7 +94,8 @@ def triage_blobs(web_files: DataFrame) -> DataFrame:
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blobs = (_open_blob(f["content"], BLOB_FILES[f["file_path"]]) for f in each_file([batch]))
+            stored = each_file([batch])
+            blobs = (_open_blob(file["content"], BLOB_FILES[file["file_path"]]) for file in stored)
             found = [(blob.status, blob.n_records) for blob in blobs]
             verdict = pa.struct({"status": pa.string(), "n_records": pa.int64()})
             yield batch.drop_columns("content").append_column("verdict", pa.array(found, verdict))

@@ -27,7 +27,7 @@ def expired_files(spark: SparkSession, root: str, keep: int = 1) -> DataFrame:
 
     top, table = (F.substring_index("file_path", "/", depth) for depth in (1, 2))
     version = F.regexp_extract(top, r"^(v[0-9]+)(\.pending|\.dump)?$", 1)
-    is_kept = version.isin([folder.rsplit("/", 1)[1] for folder in kept]) & ~top.endswith(".pending")
+    is_kept = version.isin([folder.split("/")[-1] for folder in kept]) & ~top.endswith(".pending")
     partly_in_use = top.isin([folder.split("/")[0] for folder in in_use])
     expired = list_files(spark, root).where((version != "") & ~is_kept & ~table.isin(in_use))
     return expired.withColumn("folder", F.when(partly_in_use, table).otherwise(top))

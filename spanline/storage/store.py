@@ -124,7 +124,7 @@ class Draft(Snapshot):
         return self._scan(rows.schema, [part])
 
     def _compacted(self, name: str) -> _Table:
-        """Fold a table's patches. Removals always stay patches, so nothing can revive their keys."""
+        """Fold a table's patches. Removals stay patches, so that nothing can revive their keys."""
         table = self._tables[name]
         folded, parts = self._scan_patches(table, table.patches), table.parts
         n_stored = self._scan(StructType.fromJson(table.schema), parts).count() if parts else 0

@@ -52,11 +52,11 @@ def test_trios_around_the_same_two_musicians_are_not_compared(timeline):
 
 def test_coverage_of_distinct_lineups_around_the_same_two_musicians(seats):
     # Each band also shares one musician with the band before it and one with the band after it.
-    people = "array('hot', 'also hot', string(i), string(i + 1))"
-    chained = seats.selectExpr("band AS i", "y0").selectExpr("i AS band", "y0", f"explode({people})")
+    people = "array('hot', 'also hot', string(band), string(band + 1))"
+    chained = seats.withColumn("person", F.explode(F.expr(people)))
     n_pairs, same_year = comb(N_BANDS, 2), N_YEARS * comb(PER_YEAR, 2)
     oriented = n_pairs - same_year
-    coverage = lineups.lineage_coverage(chained.toDF(*seats.columns)).first()
+    coverage = lineups.lineage_coverage(chained).first()
     assert coverage == (n_pairs, oriented, same_year, oriented, N_BANDS, N_BANDS)
 
 

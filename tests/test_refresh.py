@@ -126,9 +126,10 @@ def test_one_update_reads_a_small_share_of_the_store(spark, tmp_path):
 
     band = artist("", genres=["rock"], members=[""])
     members = F.transform("members", lambda member: member.withField("mbid", hashed("k DIV 2")))
+    album, credit = release("", "1990"), F.array(hashed("k"))
     inputs = Inputs.of(
         many("raw_artists", band, 60_000, mbid=hashed("k"), name=hashed("-k"), members=members),
-        many("raw_release_groups", release("", "1990"), 60_000, mbid=hashed("-k"), artists=F.array(hashed("k"))),
+        many("raw_release_groups", album, 60_000, mbid=hashed("-k"), artists=credit),
     )
     store = TableStore(spark, str(tmp_path))
     started = start_live_catalogue(store, inputs, density=True, lineage=True)

@@ -92,8 +92,9 @@ def test_only_folders_that_no_kept_version_reads_are_listed_as_expired(spark, tm
         (tmp_path / leftover).touch()
 
     before = file_bytes(tmp_path)
-    for keep, superseded in [(1, ["v000001/replaced", "v000002"]), (2, ["v000001/replaced"]), (3, [])]:
+    for keep in (1, 2, 3):
+        superseded = ["v000001/replaced", "v000002"][: 3 - keep]
         assert main(["expired", str(tmp_path), f"--keep={keep}"]) == 0
-        listed = [line for line in capsys.readouterr().out.splitlines() if "commit.json" not in line]
+        listed = [line for line in capsys.readouterr().out.split() if "commit.json" not in line]
         assert listed == [f"{tmp_path}/{folder}" for folder in [*superseded, "v000004"]]
     assert file_bytes(tmp_path) == before

@@ -59,7 +59,8 @@ def test_every_fault_of_a_file_has_its_status(spark):
         (LINKS, link_bytes([]), 0),
     ]
     stored = {(k, "d"): SOUND | {path: content} for k, (path, content, _) in enumerate(cases)}
-    found = {(r.site_id, r.file_path): r[3:] for r in triage_blobs(web_files(spark, stored)).collect()}
+    triaged = triage_blobs(web_files(spark, stored)).collect()
+    found = {(row.site_id, row.file_path): row[3:] for row in triaged}
     assert len(found) == 3 * len(cases)
     for k, (path, _, outcome) in enumerate(cases):
         assert found[k, path] == (("ok", outcome) if isinstance(outcome, int) else (outcome, None))
@@ -115,7 +116,8 @@ def test_only_sound_deliveries_are_served_and_a_repeat_changes_no_byte(spark, tm
     assert (1, "b", "altered", "web/density.json.gz", "altered") in bag(report.read("faults"))
     assert file_bytes(tmp_path / "served/1/v000002") == served(second)
 
-    pq.write_table(arrow_table("web_files", rows_of({(1, "c"): second})), tmp_path / "web_files.parquet")
+    repeated = arrow_table("web_files", rows_of({(1, "c"): second}))
+    pq.write_table(repeated, tmp_path / "web_files.parquet")
     again = ["sync", f"--data={tmp_path}", f"--served={tmp_path}/served", f"--work={tmp_path}/work"]
     before = file_bytes(tmp_path / "served")
     assert main(again) == 0 and file_bytes(tmp_path / "served") == before
@@ -128,6 +130,6 @@ def test_the_stored_deliveries_agree_across_the_three_jobs(spark, data_dir):
     n_links = {(r.site_id, r.dump): r.n_records for r in triaged if r.file_path == LINKS}
     decoded = bag(web.decode_link_blobs(spark, data_dir), "site_id", "dump")
     assert decoded and all(n == n_links[delivery] for delivery, n in decoded.items())
-    offers = {(r.site_id, r.dump): r.status for r in web.sync_web_delivery(spark, data_dir).collect()}
+    offers = {row[:2]: row.status for row in web.sync_web_delivery(spark, data_dir).collect()}
     assert offers.keys() == n_links.keys() and "synced" in offers.values()
     assert all(decoded[d] == n_links[d] for d, status in offers.items() if status == "synced")
