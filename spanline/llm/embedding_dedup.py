@@ -25,7 +25,7 @@ from spanline.llm.linking import by_tile, smallest_reachable
 from spanline.llm.vector_graph import Graph, medoids, paired_dots, robust_prune, row_blocks
 from spanline.llm.vector_shards import Clusters, fold
 from spanline.operators.graphs import unite
-from spanline.operators.skew import every_slice, one_slice
+from spanline.operators.skew import every_slice, lookup, one_slice
 from spanline.storage.scratch import stage
 
 _ATTEMPTS = 3
@@ -42,8 +42,8 @@ class GraphSearch:
     """The cosine at which vectors link, and the shape of the index that finds them.
 
     Clusters are fitted on at most ``sample_size`` vectors; all vectors are indexed and searched.
-    The audit takes the vectors whose id is divisible by ``audit_every``, and compares each of them
-    with all others, so raise that number with the size of the table.
+    The audit compares the vectors whose id is divisible by ``audit_every`` with all others. Of more
+    than ``audit_size`` such vectors it draws about that many, which keeps its work linear.
     """
 
     threshold: float = 0.95
@@ -54,6 +54,7 @@ class GraphSearch:
     beam: int = 12
     sample_size: int = 32_768
     audit_every: int = 50
+    audit_size: int = 10_000
     min_recall: float = 0.9
 
 
@@ -82,15 +83,21 @@ def _collapse(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     digest = F.struct(F.xxhash64("vector").alias("a"), F.xxhash64(F.lit(1), "vector").alias("b"))
     rows = rows.withColumn("digest", F.when(usable, digest))
     digests = stage(rows.select("vec_id", "digest"), "digests")
-    groups = digests.where("digest IS NOT NULL").groupBy("digest")
-    groups = stage(groups.agg(F.min("vec_id").alias("node"), F.count("*").alias("weight")), "groups")
-    firsts = attach(rows, groups.withColumn("vec_id", F.col("node")), ["digest", "vec_id"])
-    nodes = firsts.groupBy("node").agg(F.min(F.struct("vector", "weight")).alias("first"))
-    nodes = nodes.select("node", "first.*").withColumn("n_dims", F.size("vector"))
-    members = attach(digests, groups.drop("weight"), ["digest"], "left").select("vec_id", "node")
+    groups = digests.dropna().groupBy("digest").agg(F.min("vec_id"), F.count("*"))
+    groups = stage(groups.toDF("digest", "node", "weight"), "groups")
+    named = rows.selectExpr("vec_id AS node", "digest AS own", "vector").join(groups, "node")
+    first = F.min(F.when(F.expr("own = digest"), F.struct("vector", "weight"))).alias("first")
+    nodes = named.groupBy("node").agg(first).select("node", "first.*")
+    nodes = nodes.withColumn("n_dims", F.size("vector"))
+    members = lookup(digests, groups.drop("weight"), "digest", "left").select("vec_id", "node")
     return stage(members, "members"), stage(nodes, "nodes")
 
 
+def _drawn(nodes: DataFrame, size: int) -> DataFrame:
+    """Thin nodes out by a hash of their ids to about ``size`` or fewer."""
+    return nodes.where(F.pmod(F.hash("node"), F.lit(nodes.count() // size + 1)) == 0)
+
+
 def _fit_clusters(nodes: DataFrame, search: GraphSearch) -> Clusters:
     n_nodes, longest = nodes.agg(F.count("*"), F.max("n_dims")).first()
     n_dims = min(longest or 1, _ROUTING_DIMS)
@@ -101,7 +108,7 @@ def _fit_clusters(nodes: DataFrame, search: GraphSearch) -> Clusters:
             point = as_lists(points.ravel(), np.arange(len(points) + 1) * n_dims)
             yield pa.record_batch({"node": batch["node"], "point": point})
 
-    drawn = nodes.where(F.pmod(F.xxhash64("node"), F.lit(n_nodes // search.sample_size + 1)) == 0)
+    drawn = _drawn(nodes, search.sample_size)
     points = drawn.mapInArrow(shorten, "node bigint, point array<float>")
     points = points.orderBy(F.xxhash64("node")).limit(search.sample_size).toArrow()["point"]
     sample = points.combine_chunks().flatten().to_numpy().reshape(-1, n_dims)
@@ -216,7 +223,7 @@ def _exact_link_total(queries: DataFrame, nodes: DataFrame, threshold: float) ->
 
     def side(rows: DataFrame, own: str, other: str) -> DataFrame:
         placed = rows.withColumns(grid).withColumn(own, one_slice(["node"], f"n_{own}"))
-        return placed.select("*", every_slice(f"n_{other}").alias(other), F.lit(own == "i").alias("asks"))
+        return placed.withColumns({other: every_slice(f"n_{other}"), "asks": F.lit(own == "i")})
 
     tiles = by_tile(side(queries, "i", "j").unionByName(side(nodes, "j", "i")), "n_dims", "i", "j")
     return tiles.applyInArrow(count, "total bigint").agg(F.sum("total")).first()[0] or 0
@@ -244,7 +251,7 @@ def group_near_duplicates(
     ids = column(id_col).cast("bigint").alias("vec_id")
     members, nodes = _collapse(vectors.select(ids, column(vector_col).alias("vector")))
     audited = members.where(F.col("vec_id") % search.audit_every == 0).select("node")
-    audited = stage(audited.dropna().distinct(), "audited")
+    audited = stage(_drawn(audited.dropna().distinct(), search.audit_size), "audited")
     expected = _exact_link_total(attach(nodes, audited, ["node"]), nodes, search.threshold)
 
     clusters = _fit_clusters(nodes, search)
@@ -260,7 +267,7 @@ def group_near_duplicates(
 
     labels = smallest_reachable(links).join(counts, "node")
     summary = nodes.where("weight > 1").select("node", "weight").join(labels, "node", "full")
-    return attach(members, stage(summary, "summary"), ["node"], "left").selectExpr(
+    return lookup(members, stage(summary, "summary"), "node", "left").selectExpr(
         "vec_id",
         "coalesce(n_links, 0) + coalesce(weight, 1) - 1 AS n_links",
         "coalesce(component, node, vec_id) AS component_id",

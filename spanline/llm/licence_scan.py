@@ -42,9 +42,10 @@ def train_classifier(
     text = column(text_col).cast("string")
     lines = F.split(text, "\n")
     line = F.get(lines, F.pmod(F.hash(text), F.size(lines)))
-    drawn = docs.select(F.left(line, F.lit(_SAMPLE_CHARACTERS)).alias("line"), F.xxhash64(text).alias("lot"))
-    sample = drawn.orderBy("lot", "line").limit(sample_size).toArrow()["line"]
-    return LicenceModel(notices, OTHER_TEXTS, sample.drop_null().unique().sort(), false_acceptance)
+    drawn = docs.where(F.pmod(F.xxhash64(text), F.lit(docs.count() // sample_size + 1)) == 0)
+    distinct = drawn.select(F.left(line, F.lit(_SAMPLE_CHARACTERS)).alias("line")).distinct()
+    sample = distinct.dropna().orderBy(F.xxhash64("line")).limit(sample_size).toArrow()["line"]
+    return LicenceModel(notices, OTHER_TEXTS, sample, false_acceptance)
 
 
 def _paragraph_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:

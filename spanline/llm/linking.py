@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
-from spanline.llm.frames import attach, shuffle_partitions
+from spanline.llm.frames import shuffle_partitions
 from spanline.operators.graphs import connected_components
+from spanline.operators.skew import lookup
 from spanline.storage.scratch import stage
 
 
@@ -21,5 +22,5 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """Return each ``node`` of the links ``a``-``b`` and the lowest node of its ``component``."""
     labels = connected_components(links.select("a", "b"))
     lowest = stage(labels.groupBy("component").agg(F.min("node").alias("lowest")), "lowest")
-    named = attach(labels, lowest, ["component"]).selectExpr("node", "lowest AS component")
+    named = lookup(labels, lowest, "component").selectExpr("node", "lowest AS component")
     return stage(named, "components")
