@@ -6,6 +6,7 @@ one, so joining fingerprints misses nothing. Each hit is then extended to the wi
 and those are compared word for word.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -52,12 +53,12 @@ class _Winnower:
     def windows_around(self, hits: Column, words: Column) -> Column:
         """List the windows that may have chosen one of the ``hits`` as their first fingerprint."""
         own = F.filter(hits, lambda hit: hit["k"] == self.k)["position"]
-        around = F.transform(own, lambda p: F.sequence(F.greatest(p - self.choices + 1, F.lit(0)), p))
-        starts = F.array_distinct(F.flatten(around))
+        around = F.flatten(F.transform(own, lambda at: F.sequence(at - self.choices + 1, at)))
+        starts = F.filter(F.array_distinct(around), lambda start: start >= 0)
         return F.concat(*(_windows_at(starts, words, length) for length in self.lengths))
 
 
-def _once(value: Column, use) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Bind an array to a variable, so that it is not computed again for each of its elements."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
@@ -66,7 +67,7 @@ def _least(*values: Column) -> Column:
     return F.least(*values) if len(values) > 1 else values[0]
 
 
-def _sliding(values: Column, width: int, combine) -> Column:
+def _sliding(values: Column, width: int, combine: Callable[..., Column]) -> Column:
     firsts = F.slice(values, 1, F.greatest(F.size(values) - width + 1, F.lit(0)))
     return F.transform(
         firsts, lambda first, i: combine(first, *(values[i + d] for d in range(1, width)))

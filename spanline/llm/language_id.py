@@ -105,7 +105,7 @@ class LanguageIdentifier:
         repeated rows come back as they are, other columns are ignored, and no rows give no rows.
         """
         texts = texts_of(docs, id_col, text_col)
-        return texts.select("doc_id", self.predict(F.col("text")).alias("p")).select("doc_id", "p.*")
+        return texts.withColumn("found", self.predict(F.col("text"))).select("doc_id", "found.*")
 
     def drop_rejected(self, docs: DataFrame, *, text_col: str = "text") -> DataFrame:
         """Return, with all their columns, the rows that ``identify`` does not reject."""
@@ -155,8 +155,9 @@ def _limits(
             language = pc.index_in(batch["lang"], pa.array(trial.languages)).to_numpy()
             is_own = language[:, None] == np.arange(len(trial.languages))
             rival = np.where(is_own, UNIFORM_ENTROPY, entropies).min(axis=1)
-            measured = {"language": language, "own": entropies[is_own], "rival": rival, "n": lengths}
-            yield pa.record_batch(measured)
+            yield pa.record_batch(
+                {"language": language, "own": entropies[is_own], "rival": rival, "n": lengths}
+            )
 
     known = held_out.where(F.col("lang").isin(trial.languages))
     scored = known.mapInArrow(measure, "language int, own double, rival double, n bigint")

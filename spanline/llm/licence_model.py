@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from spanline.llm.arrays import SortedHashes, offsets_of, pack, reduce_rows, row_numbers, unpack
 from spanline.llm.words import extend, hash_words
@@ -30,10 +29,7 @@ class Words:
         """Split at all ASCII but letters and digits, whatever the case or spelling of licence."""
         data, offsets = unpack(paragraphs)
         folded = data.tobytes().translate(_FOLD).replace(b"licenc", b"licens")
-        pieces = pc.ascii_split_whitespace(pack(np.frombuffer(folded, "u1"), offsets).view(pa.string()))
-        is_word = pc.binary_length(pieces.flatten()).to_numpy() > 0
-        bounds = offsets_of(is_word)[offsets_of(pieces.value_lengths().to_numpy())]
-        return cls(hash_words(pieces.flatten())[is_word], bounds)
+        return cls(*hash_words(pack(np.frombuffer(folded, "u1"), offsets).view(pa.string())))
 
     @classmethod
     def stack(cls, rows: Sequence[np.ndarray]) -> "Words":
@@ -64,7 +60,7 @@ class Templates:
 
     def __init__(self, notices: Mapping[str, Sequence[str]]) -> None:
         self.texts = [text for texts in notices.values() for text in texts]
-        self.families = np.repeat(np.arange(len(notices)), [len(texts) for texts in notices.values()])
+        self.families = np.repeat(np.arange(len(notices)), list(map(len, notices.values())))
         self.words = Words.of(pa.array(self.texts))
         pairs = Words.stack([np.unique(self._pairs(self.words[k])) for k in range(len(self.texts))])
         distinct, which = np.unique(pairs.hashes, return_inverse=True)
@@ -143,7 +139,8 @@ class LicenceModel:
         self.weights = np.zeros((len(features), len(self.families)), np.float32)
         self.bias = np.zeros(len(self.families), np.float32)
 
-        rows, labels = _examples(self.templates, Words.of(pa.array(other_texts)), Words.of(background))
+        others = Words.of(pa.array(other_texts))
+        rows, labels = _examples(self.templates, others, Words.of(background))
         cut = len(rows) // 5
         self._fit(*self._sparse(Words.stack(rows[cut:])), labels[cut:])
         self.threshold = self._calibrate(Words.stack(rows[:cut]), labels[:cut], false_acceptance)
@@ -181,7 +178,8 @@ class LicenceModel:
         )
         self.weights /= temperature
         self.bias /= temperature
-        impostors = _softmax(logits / temperature)[labels == len(self.families) - 1, :-1].max(axis=1)
+        unknown = labels == len(self.families) - 1
+        impostors = _softmax(logits / temperature)[unknown, :-1].max(axis=1)
         return max(float(np.quantile(impostors, 1 - false_acceptance, method="higher")), 0.25)
 
     def classify(self, paragraphs: Words) -> tuple[np.ndarray, np.ndarray]:

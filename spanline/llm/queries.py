@@ -73,13 +73,15 @@ WITH texts AS (
     FROM split, unnest(range(1, greatest(len(words) - 9, 1) + 1)) t(i)
     WHERE NOT is_doc AND len(words) > 0
 ), runs AS (
-    SELECT doc_id, n, unnest(range(1, len(words) - n + 2)) AS i,
-        unnest([array_to_string(words[j:j + n - 1], ' ') FOR j IN range(1, len(words) - n + 2)]) AS run
-    FROM split, (SELECT DISTINCT n FROM windows) WHERE is_doc
+    SELECT doc_id, n, unnest(starts) AS i,
+        unnest([array_to_string(words[j:j + n - 1], ' ') FOR j IN starts]) AS run
+    FROM (
+        SELECT *, range(1, len(words) - n + 2) AS starts
+        FROM split, (SELECT DISTINCT n FROM windows) WHERE is_doc)
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
         string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS items
-    FROM (SELECT doc_id, item_id, unnest(range(i, i + n)) AS word FROM runs JOIN windows USING (n, run))
+    FROM (SELECT *, unnest(range(i, i + n)) AS word FROM runs JOIN windows USING (n, run))
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
@@ -98,7 +100,9 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     confirmed = F.filter("notices", lambda notice: notice["confirmed"])
     fields = ("probability", "family", "similarity", "start", "end")
-    surest = F.array_max(F.transform(confirmed, lambda n: F.struct(*(n[f].alias(f) for f in fields))))
+    surest = F.array_max(
+        F.transform(confirmed, lambda notice: F.struct(*(notice[f].alias(f) for f in fields)))
+    )
     return scan_licences(docs, train_classifier(docs)).select(
         "doc_id",
         F.coalesce(surest["family"], F.lit(UNKNOWN)).alias("licence"),

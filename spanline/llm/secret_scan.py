@@ -201,7 +201,7 @@ def redact_secrets(
     """
     secrets = _secrets_by_row(_held_texts(docs, policy, id_col, text_col), policy)
     private = F.filter("secrets", lambda secret: secret["verdict"] != "example")
-    spans = F.transform(private, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
+    spans = F.arrays_zip(private["start"].alias("start"), private["end"].alias("end"))
     rows = beside(docs, secrets.withColumn("secrets", spans), id_col, text_col, "left")
     row = F.col("row")
     changed = {text_col: F.col("masked"), length_col: F.length("masked")}

@@ -128,7 +128,7 @@ def judge_urls(
     ``rules`` has ``host``, ``path`` and a ``verdict`` of ``allow`` or ``block``. A rule fits its
     host and all subdomains where the path starts with its own. The longest fitting ``rule``, its
     host and path together, decides; on a tie a block wins, then the rule that sorts last. Without
-    one, a page is blocked if it is ``listed``: its canonical URL is that of a ``url`` in ``listed``.
+    one, a page is blocked if its canonical URL is that of a ``url`` in the table ``listed``.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Long URLs are
     compared whole. Rules without host or verdict and listed URLs without host are ignored, and a

@@ -88,7 +88,9 @@ class Graph:
         sources, targets = np.divmod(np.unique(np.concatenate([a * n + b, b * n + a])), n)
         return cls(units, targets, offsets_of(np.bincount(sources, minlength=n)))
 
-    def search(self, queries: np.ndarray, starts: np.ndarray, radius: float, beam: int) -> np.ndarray:
+    def search(
+        self, queries: np.ndarray, starts: np.ndarray, radius: float, beam: int
+    ) -> np.ndarray:
         """Walk from each query's ``starts``. Return its cosine with each node met, else -2.
 
         A greedy search expands the best ``beam`` nodes until all of them are expanded. Its range
@@ -101,7 +103,8 @@ class Graph:
         np.put_along_axis(reached, starts, True, axis=1)
         active = np.arange(len(queries))
         while len(active):
-            rows, nodes = np.divmod(np.flatnonzero(reached[active] & (cosines[active] == _UNSEEN)), n)
+            fresh = reached[active] & (cosines[active] == _UNSEEN)
+            rows, nodes = np.divmod(np.flatnonzero(fresh), n)
             cosines[active[rows], nodes] = paired_dots(queries, active[rows], self.units, nodes)
 
             known = cosines[active]

@@ -249,7 +249,8 @@ def _rows(path: str, size: int, start: int, stop: int, strict: bool) -> Iterator
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Return ``path`` and ``size`` of the ``.warc.gz`` files below a folder."""
-    return stage(list_files(spark, folder, ".warc.gz").selectExpr("path", "n_bytes AS size"), "files")
+    found = list_files(spark, folder, ".warc.gz")
+    return stage(found.selectExpr("path", "n_bytes AS size"), "archives")
 
 
 def read_archives(

@@ -10,12 +10,16 @@ from spanline.llm.arrays import offsets_of, ranges, scramble
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
-def hash_words(words: pa.Array) -> np.ndarray:
-    """Hash a column of words, each distinct one once."""
-    coded = words.cast(pa.binary()).dictionary_encode()
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Split texts at ASCII white space into ragged word hashes, hashing each distinct word once."""
+    pieces = pc.ascii_split_whitespace(texts)
+    words = pieces.flatten().cast(pa.binary())
+    coded = words.dictionary_encode()
     distinct = coded.dictionary.to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes.take(coded.indices.to_numpy())
+    is_word = pc.binary_length(words).to_numpy() > 0
+    offsets = offsets_of(is_word)[offsets_of(pieces.value_lengths().to_numpy())]
+    return hashes.take(coded.indices.to_numpy()[is_word]), offsets
 
 
 def extend(grams: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -39,11 +43,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
     Words are split at ASCII white space, with A to Z lower-cased. Fewer words are one shingle.
     """
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
-    flat = pieces.flatten()
-    is_word = pc.binary_length(flat).to_numpy() > 0
-    words = hash_words(flat)[is_word]
-    offsets = offsets_of(is_word)[offsets_of(pieces.value_lengths().to_numpy())]
+    words, offsets = hash_words(pc.ascii_lower(pc.fill_null(texts, "")))
     n_words = np.diff(offsets)
 
     padding = np.where(n_words > 0, np.maximum(width - n_words, 0), 0)
