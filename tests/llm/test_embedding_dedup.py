@@ -31,7 +31,8 @@ def planted():
 def test_nearly_all_links_are_found_and_none_is_invented(spark, cluster_size):
     matrix = planted()
     linked = (units(matrix) @ units(matrix).T >= 0.95) & ~np.eye(len(matrix), dtype=bool)
-    lowest = np.array(list(lowest_reachable(range(len(matrix)), np.argwhere(linked).tolist()).values()))
+    reachable = lowest_reachable(range(len(matrix)), np.argwhere(linked).tolist())
+    lowest = np.array(list(reachable.values()))
 
     table = embeddings(spark, enumerate(matrix.tolist()))
     found = group_near_duplicates(table, GraphSearch(cluster_size=cluster_size))

@@ -39,7 +39,8 @@ def corpus():
     passage = prose(rng, 60)
     texts += [f"{prose(rng, rng.randint(0, 30))} {passage}" for _ in range(80)]
     texts += [prose(rng, 50) for _ in range(40)]
-    texts += ["a b", "A\tB\r\n", "a b c", "É", "é", "x " * 50, "x " * 5, "x\u00a0y", "x y", None, ""]
+    texts += ["a b", "A\tB\r\n", "a b c", "É", "é", "x " * 50, "x " * 5, "x\u00a0y", "x y"]
+    texts += [None, ""]
     rng.shuffle(texts)
     return [(3 * k - 100, text) for k, text in enumerate(texts)]
 

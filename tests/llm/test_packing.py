@@ -42,7 +42,8 @@ def test_sequences_hold_every_token_once_and_in_order(
 ):
     monkeypatch.setattr(packing, "TOKENS_PER_PLAN", tokens_per_plan)
     pieces = in_order(pack_documents(documents(spark, ROWS), shard_bytes=100_000))
-    docs = [(i, [*library_ids(t), 1]) for i, t in sorted(ROWS, key=lambda r: (r[0] is not None, r[0]))]
+    by_id = sorted(ROWS, key=lambda row: (row[0] is not None, row[0]))
+    docs = [(doc_id, [*library_ids(text), 1]) for doc_id, text in by_id]
     expected = [(i, k, len(ids), token) for i, ids in docs for k, token in enumerate(ids)]
     assert expected == [
         (piece.doc_id, k, piece.doc_tokens, token)
@@ -63,7 +64,8 @@ def test_the_result_does_not_depend_on_partitions(spark):
 
 
 def test_a_sentence_is_cut_only_to_save_more_padding_than_its_penalty(spark):
-    docs = documents(spark, [(1, "a b c d e f g h i j"), (2, "a b c d e f g h i j k l. a b c d e f g")])
+    rows = [(1, "a b c d e f g h i j"), (2, "a b c d e f g h i j k l. a b c d e f g")]
+    docs = documents(spark, rows)
     for penalty, cut in [(8, 5), (20, 13)]:
         costs = PackingCosts(length=16, between_sentences=2, within_sentence=penalty, stride=1)
         pieces = pack_documents(docs, costs=costs)

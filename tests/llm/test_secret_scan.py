@@ -10,14 +10,15 @@ from tests.llm.corpus import bag, documents, odd_rows
 
 HEX = "0f1e2d3c4b5a69788796a5b4c3d2e1f0"
 ACCESS = "AKIA" + "MADEUP0FOR1TESTS"
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 BASE = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    ("assign", ASSIGN, 2, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 ]
 SCRAPS = [
-    "token", "Api_Key", "PASSWD", "ſecret", " ", "=", ": ", '"', "\n", "😀", "é", "short", "x9Yz.8w7",
-    HEX, HEX[:23], ACCESS, ACCESS[:19], "token=token = ",
+    "token", "Api_Key", "PASSWD", "ſecret", " ", "=", ": ", '"', "\n", "😀", "é", "short",
+    "x9Yz.8w7", HEX, HEX[:23], ACCESS, ACCESS[:19], "token=token = ",
 ]
 
 
@@ -44,7 +45,7 @@ def test_base_spans_equal_a_plain_search(spark, request, written_plans, large):
     rows += [(0, f"same id, other text {HEX}"), (400, f"é words {HEX} " * 5_000)]
     rows += odd_rows(500, f"token = '{HEX}'")
     found = scan_secrets(owned(spark, [(*row, rng.choice(["a", None])) for row in rows])).collect()
-    spans = [(r.doc_id, tuple((s.kind, s.start, s.end) for s in r.secrets if s.base)) for r in found]
+    spans = [(k, tuple((s.kind, s.start, s.end) for s in own if s.base)) for k, own in found]
     assert bag(spans) == bag((doc_id, base_spans(text)) for doc_id, text in rows)
     assert not re.search("EvalPython|InArrow|InPandas|Cartesian|NestedLoop", "".join(written_plans))
 
@@ -56,7 +57,10 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     rows += [(40, "password: changeme", None), (41, f"use {vendor}", None)]
     rows += [(42, "db://admin:m4deUp9x@host", None)]
     found = dict(scan_secrets(owned(spark, rows + rows[-1:])).collect())
-    judged = {k: [(s.kind, s.verdict, s.n_repositories, s.n_owners) for s in found[k]] for k in found}
+    judged = {
+        doc_id: [(s.kind, s.verdict, s.n_repositories, s.n_owners) for s in secrets]
+        for doc_id, secrets in found.items()
+    }
     assert judged[0] == [("access", "example", 5, 3)]
     assert judged[10] == [("hex", "live", 20, 1)]
     assert judged[40] == [("assign", "weak", 1, 1)]
@@ -84,4 +88,4 @@ def test_redaction_masks_overlaps_once_and_leaves_the_rest(spark):
 
 
 def test_no_rows_give_no_rows(spark):
-    assert scan_secrets(owned(spark, [])).collect() == redact_secrets(owned(spark, [])).collect() == []
+    assert scan_secrets(owned(spark, [])).isEmpty() and redact_secrets(owned(spark, [])).isEmpty()

@@ -16,9 +16,9 @@ from spanline.llm.token_counts import count_tokens
 from tests.llm.corpus import bag, documents, odd_rows, prose
 
 AWKWARD = [
-    " ", "  ", "\n", "\t", "\u00a0", "\u3000", "\x85", "\x1c", "'", "'s", "'ll", "'re", "l", "e", "a",
-    "aaa", "S", "1", "000", "²", "!", "...", "é", "e\u0301", "語", "😀", "<|endoftext|>", "<|endof",
-    "text|>", "\0",
+    " ", "  ", "\n", "\t", "\u00a0", "\u3000", "\x85", "\x1c", "'", "'s", "'ll", "'re",
+    "l", "e", "a", "aaa", "S", "1", "000", "²", "!", "...", "é", "e\u0301", "語", "😀",
+    "<|endoftext|>", "<|endof", "text|>", "\0",
 ]
 
 

@@ -19,7 +19,8 @@ RULES = [
     ("allow", "tie.net", ""),
     ("block", "tie.net", ""),
 ]
-HOSTS = ["org", "Example.ORG", "a.example.org", "notexample.org", "example.org:80", "a.b.com", "É.net"]
+HOSTS = ["org", "Example.ORG", "a.example.org", "notexample.org", "example.org:80", "a.b.com"]
+HOSTS += ["É.net", "tie.net", ""]
 PATHS = ["", "/", "/es", "/es/x?y#z", "/ES/", "/en/1", "/en/123", "/de/", "?q=/de/", "#/es/"]
 
 
@@ -50,7 +51,7 @@ def test_verdicts_are_exact_even_if_the_filter_passes_everything(
 ):
     if saturated:
         request.getfixturevalue("as_if_large")
-    urls = [f"https://{host}{path}" for host, path in product([*HOSTS, "tie.net", ""], PATHS)]
+    urls = [f"https://{host}{path}" for host, path in product(HOSTS, PATHS)]
     urls += ["example.org/es/", "a://b.com/de/://org/", "http://org/" + "long\n" * 50_000]
     rows = [*enumerate(urls), (0, "http://com/de/"), *odd_rows(1_000, "ftp://tie.net/x")]
     listed = [f"http://www.{host}{path}/" for host in ("É.net", "org") for path in ("/es", "/en/1")]

@@ -51,12 +51,12 @@ def test_pages_round_trip_with_revisits(spark, request, tmp_path, large):
     assert bag(list_archives(spark, str(tmp_path)).collect()) == bag(archives.collect())
     records = read_archives(archives, split_bytes=997 if large else 1 << 20).collect()
 
-    expected = [
-        (page_id and str(page_id), "revisit" if revisit else "response", b"" if revisit else payload)
-        + (f"sha1:{hashlib.sha1(payload).hexdigest()}",)
-        for page_id, _, html in PAGES
-        for payload, revisit in [((html or "").encode(), page_id in (1, None))]
-    ]
+    expected = []
+    for page_id, _, html in PAGES:
+        payload = (html or "").encode()
+        stored = ("revisit", b"") if page_id in (1, None) else ("response", payload)
+        digest = f"sha1:{hashlib.sha1(payload).hexdigest()}"
+        expected.append((page_id and str(page_id), *stored, digest))
     assert bag(expected) == bag(
         (r.headers.get("warc-page-id"), r.record_type, r.payload, r.headers["warc-payload-digest"])
         for r in records
