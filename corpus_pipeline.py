@@ -4,6 +4,8 @@ Each stage takes all the documents that the stage before it kept. All but the la
 columns that they were given, extra ones included, and an empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spanline.llm.decontamination import drop_contaminated
@@ -12,6 +14,7 @@ from spanline.llm.language_id import train_identifier
 from spanline.llm.packing import pack_documents
 from spanline.llm.queries import read_table, with_checksums
 from spanline.llm.secret_scan import redact_secrets
+from spanline.session import get_session
 from spanline.storage.scratch import new_folder, scratch_scope
 
 
@@ -77,3 +80,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             apply(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(folder)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(get_session(), args.data).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
