@@ -4,7 +4,7 @@
 2. A census of all sketch blocks (see ``parity``) finds the blocks that only one set has. A set
    with more of them than its budget links with nothing. That is most of a corpus.
 3. The other sets keep their rarest blocks, just enough for the pigeonhole principle, and meet in
-   one bucket for each block.
+   the buckets of those blocks.
 4. Every set is compared with one leader of its buckets, which settles a group of near copies of
    any size in linear work.
 5. Sets that still share a bucket with another component are compared with it in bounded tiles.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from spanline.llm import arrays
 from spanline.llm.frames import attach, column, row_key, shuffle_partitions, texts_of
 from spanline.llm.linking import by_tile, smallest_reachable
-from spanline.llm.parity import Similarity, hamming
+from spanline.llm.parity import Signatures, Similarity, hamming
 from spanline.llm.words import shingle_sets
 from spanline.operators.skew import one_slice
 from spanline.storage.scratch import stage
@@ -70,77 +70,83 @@ def _members(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return stage(attach(profiles, copied, _DIGEST, "left").withColumn("set_id", set_id), "members")
 
 
-def _sole_owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the distinct keys, each with its owner, or with 0 if it has several."""
+def _contested(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sort by key. Return keys, owners, the runs of equal keys and which have several owners."""
     order = np.argsort(keys)
     keys, owners = keys[order], owners[order]
     runs = arrays.run_offsets(keys)
     rivals = np.flatnonzero((keys[1:] == keys[:-1]) & (owners[1:] != owners[:-1]))
-    keys, owners = keys[runs[:-1]], owners[runs[:-1]]
-    owners[np.searchsorted(runs, rivals, side="right") - 1] = 0
-    return keys, owners
+    contested = np.zeros(len(runs) - 1, bool)
+    contested[np.searchsorted(runs, rivals, side="right") - 1] = True
+    return keys, owners, runs, contested
+
+
+def _claims(signed: Signatures, names: np.ndarray, n_parts: int) -> pa.Table:
+    """Deal a chunk's distinct keys out to the parts of the census, and charge their owners.
+
+    A key travels packed, as its part and 32 more bits. One that is already shared within the
+    chunk costs nobody and goes once, with the owner 0, however many rows hold it.
+    """
+    names, sketches = np.unique(np.append(np.uint64(0), names), return_inverse=True)
+    holders = np.repeat(sketches[1:], np.diff(signed.offsets))
+    keys, owners, runs, contested = _contested(signed.keys, holders)
+    keys, owners = keys[runs[:-1]], np.where(contested, 0, owners[runs[:-1]])
+    amounts = -np.bincount(owners, minlength=len(names))
+    amounts[sketches[1:]] += signed.budgets
+    named = names[1:].view(np.int64)
+    balances = {"part": named % n_parts, "owner": named, "amount": amounts[1:]}
+
+    lots = (keys >> 32).view(np.int64) % n_parts * len(names) + owners
+    order = np.argsort(lots)
+    runs = arrays.run_offsets(lots[order])
+    parts, owners = np.divmod(lots[order[runs[:-1]]], len(names))
+    part_runs = arrays.run_offsets(parts)
+    claims = {
+        "part": parts[part_runs[:-1]],
+        "keys": arrays.pack(keys.astype("<u4")[order], runs[part_runs]),
+        "owners": arrays.pack(names[owners], part_runs),
+        "counts": arrays.pack(np.diff(runs).astype("<u4"), part_runs),
+    }
+    return pa.concat_tables([pa.table(balances), pa.table(claims)], promote_options="default")
+
+
+def _settle(part: pa.Table) -> pa.Table:
+    """Pass on the balances, and refund each claim to a key that another sketch has too."""
+    counts, _ = arrays.unpack(part["counts"], "<u4")
+    owners = np.repeat(arrays.unpack(part["owners"], "<i8")[0], counts)
+    _, owners, runs, contested = _contested(arrays.unpack(part["keys"], "<u4")[0], owners)
+    refunded = owners[np.repeat(contested, np.diff(runs)) & (owners != 0)]
+    refunds = pa.table({"owner": refunded, "amount": np.ones_like(refunded)})
+    return pa.concat_tables([part.select(["owner", "amount"]).drop_null(), refunds])
 
 
 def _census(texts: DataFrame, similarity: Similarity, n_parts: int) -> DataFrame:
-    """Count for each sketch, named by ``owner``, the ``n_sole`` blocks that no other has.
+    """Return the ``owner`` of each sketch whose budget covers the blocks that no other has.
 
-    Keys cross the shuffle packed, as a part number and 32 more bits, and once per chunk however
-    many rows hold them. Keys that collide can only make a block look shared.
+    An owner is the set's digest with the band in its lowest bit. Copies of a set add up to a
+    multiple of its balance, and keys that collide can only raise a balance.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, shingles, offsets in _shingled(batches, similarity.width):
             signed = similarity.signatures(shingles, offsets)
-            names = np.append(0, _digest(shingles, offsets)[signed.rows] ^ signed.bands)
-            names, sketches = np.unique(names.view(np.uint64), return_inverse=True)
-            keys, owners = _sole_owners(signed.keys, np.repeat(sketches[1:], np.diff(signed.offsets)))
-            lots = (keys >> 32).view(np.int64) % n_parts * len(names) + owners
-            order = np.argsort(lots)
-            runs = arrays.run_offsets(lots[order])
-            parts, owners = np.divmod(lots[order[runs[:-1]]], len(names))
-            part_runs = arrays.run_offsets(parts)
-            yield pa.record_batch(
-                {
-                    "part": parts[part_runs[:-1]],
-                    "keys": arrays.pack(keys.astype("<u4")[order], runs[part_runs]),
-                    "owners": arrays.pack(names[owners], part_runs),
-                    "counts": arrays.pack(np.diff(runs).astype("<u4"), part_runs),
-                }
-            )
-
-    def count(part: pa.Table) -> pa.Table:
-        listed = np.append(np.uint64(0), arrays.unpack(part["owners"], "<u8")[0])
-        names, sketches = np.unique(listed, return_inverse=True)
-        owners = np.repeat(sketches[1:].astype(np.int32), arrays.unpack(part["counts"], "<u4")[0])
-        _, owners = _sole_owners(arrays.unpack(part["keys"], "<u4")[0], owners)
-        n_sole = np.bincount(owners, minlength=len(names))
-        return pa.table({"owner": names[1:].view(np.int64), "n_sole": n_sole[1:]})
+            names = _digest(shingles, offsets)[signed.rows] & ~1 | signed.bands & 1
+            yield from _claims(signed, names.view(np.uint64), n_parts).to_batches()
 
-    dealt = texts.mapInArrow(deal, "part bigint, keys binary, owners binary, counts binary")
-    counted = by_tile(dealt, "part").applyInArrow(count, "owner bigint, n_sole bigint")
-    return counted.groupBy("owner").agg(F.sum("n_sole").alias("n_sole"))
+    schema = "part bigint, owner bigint, amount bigint, keys binary, owners binary, counts binary"
+    parts = by_tile(texts.mapInArrow(deal, schema), "part")
+    entries = parts.applyInArrow(_settle, "owner bigint, amount bigint")
+    return entries.groupBy("owner").agg(F.sum("amount").alias("balance")).where("balance >= 0")
 
 
 def _contenders(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """Return ``set_id``, ``size`` and ``shingles`` of the sets that the census cannot rule out."""
     total = members.agg(F.sum("size")).first()[0] or 0
     n_parts = max(shuffle_partitions(texts), total // SHINGLES_PER_CENSUS_PART + 1)
-    band = F.length(F.bin("size"))
-    below = F.expr("shiftleft(1L, length(bin(size)) - 1) - 1")
-    sketches = members.where("size > 0 AND doc_id = set_id").select(
-        "doc_id",
-        "size",
-        F.stack(
-            F.lit(2),
-            *(band, F.expr(f"100 * size div {similarity.percent}")),
-            *(band - 1, F.when(100 * below >= similarity.percent * F.col("size"), below)),
-        ).alias("band", "largest_partner"),
-        "digest_a",
-    )
-    owned = sketches.withColumn("owner", F.col("digest_a").bitwiseXOR(F.col("band")))
-    counted = owned.join(_census(texts, similarity, n_parts), "owner", "left").fillna(0, "n_sole")
-    in_reach = similarity.allows(F.col("n_sole"), F.col("size"), F.col("largest_partner"))
-    ids = stage(counted.where(in_reach).select("doc_id").distinct(), "contenders")
+    solvent = _census(texts, similarity, n_parts).selectExpr("owner | 1 AS digest")
+    firsts = members.where("size > 0 AND doc_id = set_id")
+    firsts = firsts.selectExpr("doc_id", "digest_a | 1 AS digest")
+    ids = stage(firsts.join(solvent, "digest", "left_semi").select("doc_id"), "contenders")
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, shingles, offsets in _shingled(batches, similarity.width):
@@ -152,47 +158,44 @@ def _contenders(texts: DataFrame, members: DataFrame, similarity: Similarity) ->
 
 
 def _buckets(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """List the rarest shared block ``key``s of each sketch, with the number of ``rarer`` ones.
+    """List the ``bucket``s of each set's rarest shared blocks, with the number of ``rarer`` ones.
 
-    All sketches order their blocks alike, so two linked sets share a block that has no more rarer
-    ones in either than the sets have differences.
+    Blocks that the same sets share are one bucket. All sketches order their buckets alike, so two
+    linked sets meet in one that has no more rarer blocks in either than the sets have differences.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in arrays.chunks(batch["shingles"]):
-                shingles, offsets = arrays.unpack(batch["shingles"][rows], "<u8")
-                signed = similarity.signatures(shingles, offsets)
+                signed = similarity.signatures(*arrays.unpack(batch["shingles"][rows], "<u8"))
                 sketches = {
                     "set_id": batch["set_id"][rows].take(signed.rows),
-                    "size": np.diff(offsets)[signed.rows],
-                    "sketch": _digest(shingles, offsets)[signed.rows] ^ signed.bands,
+                    "band": signed.bands,
                     "budget": signed.budgets,
                     "keys": arrays.as_lists(signed.keys.view(np.int64), signed.offsets),
                 }
                 yield pa.record_batch(sketches)
 
-    sketches = sets.mapInArrow(
-        sign, "set_id bigint, size bigint, sketch bigint, budget bigint, keys array<bigint>"
-    )
+    sketches = sets.mapInArrow(sign, "set_id bigint, band bigint, budget bigint, keys array<bigint>")
     blocks = sketches.selectExpr("* EXCEPT (keys)", "size(keys) AS n_keys", "explode(keys) AS key")
-    shared = stage(blocks.groupBy("key").count().where("count > 1"), "shared")
-    sketch = Window.partitionBy("set_id", "sketch").orderBy(F.desc("count"), F.desc("key"))
-    ranked = attach(blocks, shared, ["key"]).withColumn(
-        "rarer", F.col("n_keys") - F.dense_rank().over(sketch)
-    )
-    return stage(ranked.where("rarer <= budget").select("key", "set_id", "size", "rarer"), "buckets")
+    holders = F.xxhash64(F.min("set_id"), F.bit_xor(F.xxhash64("set_id"))).alias("bucket")
+    shared = blocks.groupBy("key").agg(F.count("*").alias("n_sets"), holders).where("n_sets > 1")
+    # Staged, both sides of the join are plain shuffles, whose hot keys adaptive execution splits.
+    sketch = ["set_id", "band", "budget", "n_keys"]
+    met = blocks.join(stage(shared, "shared"), "key").groupBy(*sketch, "n_sets", "bucket").count()
+    commonest_first = Window.partitionBy(*sketch).orderBy(F.desc("n_sets"), "bucket")
+    ranked = met.withColumn("rarer", F.col("n_keys") - F.sum("count").over(commonest_first))
+    return stage(ranked.where("rarer <= budget").select("bucket", "set_id", "rarer"), "buckets")
 
 
-def _leaders(buckets: DataFrame) -> DataFrame:
+def _leaders(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     """Give each set a ``leader``: of those it meets, the one with the fewest blocks of its own."""
     own = buckets.groupBy("set_id").agg(F.min("rarer").alias("n_sole"))
-    ranked = attach(buckets, stage(own, "sole"), ["set_id"])
-    best = ranked.groupBy("key").agg(F.min(F.struct("n_sole", "set_id")).alias("best"))
-    best = stage(best.selectExpr("key", "best.n_sole", "best.set_id AS leader"), "best")
-    followers = attach(buckets, best, ["key"]).groupBy("set_id")
-    leader = F.min(F.struct("n_sole", "leader"))["leader"]
-    return stage(followers.agg(leader.alias("leader"), F.max("size").alias("size")), "leaders")
+    best = F.min(F.struct("n_sole", F.col("set_id").alias("leader"))).alias("best")
+    leading = stage(buckets.join(own, "set_id").groupBy("bucket").agg(best), "leading")
+    chosen = buckets.join(leading, "bucket").groupBy("set_id").agg(F.min("best").alias("best"))
+    sizes = sets.groupBy("set_id").agg(F.max("size").alias("size"))
+    return stage(chosen.join(sizes, "set_id").select("set_id", "size", "best.leader"), "leaders")
 
 
 def _visits(buckets: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
@@ -204,14 +207,14 @@ def _visits(buckets: DataFrame, groups: DataFrame, similarity: Similarity) -> Da
     group = ["group", "settled"]
     sizes = stage(groups.groupBy(*group).count(), "groups")
     groups = stage(attach(groups, sizes, group), "grouped")
-    placed = attach(buckets, groups.drop("size"), ["set_id"]).withColumn(
+    placed = attach(buckets, groups, ["set_id"]).withColumn(
         "home", F.struct("count", *group)
     )
-    present = placed.groupBy("key", "count", *group).agg(
+    present = placed.groupBy("bucket", "count", *group).agg(
         F.max("size").alias("largest"), F.min("rarer").alias("fewest")
     )
-    present = present.select("key", F.struct("count", *group).alias("host"), "largest", "fewest")
-    meetings = placed.join(stage(present, "present"), "key").where(
+    present = present.select("bucket", F.struct("count", *group).alias("host"), "largest", "fewest")
+    meetings = placed.join(stage(present, "present"), "bucket").where(
         F.expr("home < host OR (home = host AND NOT settled)")
         & similarity.allows(F.greatest("rarer", "fewest"), F.col("size"), F.col("largest"))
     )
@@ -303,7 +306,7 @@ class JaccardJoin:
         members = _members(texts, similarity)
         sets = _contenders(texts, members, similarity)
         buckets = _buckets(sets, similarity)
-        return cls(similarity, members, sets, buckets, _leaders(buckets))
+        return cls(similarity, members, sets, buckets, _leaders(buckets, sets))
 
     def components(self) -> DataFrame:
         """Return ``doc_id``, ``n_shingles``, ``component_id`` and ``set_id`` for every row.
