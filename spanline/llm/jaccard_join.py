@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanline.llm import arrays
@@ -176,7 +176,9 @@ def _buckets(sets: DataFrame, similarity: Similarity) -> DataFrame:
                 }
                 yield pa.record_batch(sketches)
 
-    sketches = sets.mapInArrow(sign, "set_id bigint, band bigint, budget bigint, keys array<bigint>")
+    sketches = sets.mapInArrow(
+        sign, "set_id bigint, band bigint, budget bigint, keys array<bigint>"
+    )
     blocks = sketches.selectExpr("* EXCEPT (keys)", "size(keys) AS n_keys", "explode(keys) AS key")
     holders = F.xxhash64(F.min("set_id"), F.bit_xor(F.xxhash64("set_id"))).alias("bucket")
     shared = blocks.groupBy("key").agg(F.count("*").alias("n_sets"), holders).where("n_sets > 1")
@@ -218,9 +220,9 @@ def _visits(buckets: DataFrame, groups: DataFrame, similarity: Similarity) -> Da
         F.expr("home < host OR (home = host AND NOT settled)")
         & similarity.allows(F.greatest("rarer", "fewest"), F.col("size"), F.col("largest"))
     )
-    visitors = meetings.select(F.xxhash64("host.group", "host.settled"), "set_id", "size").distinct()
+    visitors = meetings.select(F.xxhash64("host.group", "host.settled"), "set_id", "size")
     hosts = groups.select(F.xxhash64(*group).alias("arena"), "set_id", "size")
-    return _seats(hosts, visitors)
+    return _seats(hosts, visitors.distinct())
 
 
 def _seats(hosts: DataFrame, visitors: DataFrame) -> DataFrame:
@@ -256,13 +258,13 @@ def _links_in_tile(tile: pa.Table, similarity: Similarity, spanning: bool) -> pa
 def _verify(seats: DataFrame, sets: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
     """Cut the hosts and the visitors of each arena into slices, and compare slice with slice."""
 
-    def slices(side: str):
+    def slices(side: str) -> Column:
         weight = F.sum(F.when(F.expr(side), F.col("size") + _SET_WEIGHT))
         return F.ceil(weight / SHINGLES_PER_TILE_SIDE)
 
-    def place(side: str, n_slices: str):
-        own = F.array(one_slice(["set_id"], n_slices))
-        return F.explode(F.when(F.expr(side), own).otherwise(F.expr(f"sequence(0, {n_slices} - 1)")))
+    def place(side: str, n_slices: str) -> Column:
+        own, every = one_slice(["set_id"], n_slices), F.sequence(F.lit(0), F.col(n_slices) - 1)
+        return F.explode(F.when(F.expr(side), F.array(own)).otherwise(every))
 
     def compare(tile: pa.Table) -> pa.Table:
         return _links_in_tile(tile, similarity, spanning)
@@ -301,7 +303,10 @@ class JaccardJoin:
         id_col: str = "doc_id",
         text_col: str = "text",
     ) -> "JaccardJoin":
-        """Sketch a corpus and find the sets that may link."""
+        """Sketch a corpus and find the sets that may link.
+
+        The texts are read three times and never copied, so ``docs`` should be a stored table.
+        """
         texts = texts_of(docs, id_col, text_col)
         members = _members(texts, similarity)
         sets = _contenders(texts, members, similarity)
