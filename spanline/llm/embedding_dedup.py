@@ -30,6 +30,7 @@ from spanline.storage.scratch import stage
 
 _ATTEMPTS = 3
 _MEDOIDS = 8
+_MIN_CLUSTER_SIZE = 64
 # The search runs in single precision, and also passes through nodes this far out of range.
 _MARGIN = 0.02
 _ROUTING_DIMS = 256
@@ -98,6 +99,12 @@ def _drawn(nodes: DataFrame, size: int) -> DataFrame:
     return nodes.where(F.pmod(F.hash("node"), F.lit(nodes.count() // size + 1)) == 0)
 
 
+def _cluster_size(nodes: DataFrame, search: GraphSearch) -> int:
+    """Aim at no more than one shuffle partition's share, so that clusters keep all of them busy."""
+    share = nodes.count() * search.overlap // shuffle_partitions(nodes)
+    return min(max(share, _MIN_CLUSTER_SIZE), search.cluster_size)
+
+
 def _fit_clusters(nodes: DataFrame, search: GraphSearch) -> Clusters:
     n_nodes, longest = nodes.agg(F.count("*"), F.max("n_dims")).first()
     n_dims = min(longest or 1, _ROUTING_DIMS)
@@ -112,9 +119,7 @@ def _fit_clusters(nodes: DataFrame, search: GraphSearch) -> Clusters:
     points = drawn.mapInArrow(shorten, "node bigint, point array<float>")
     points = points.orderBy(F.xxhash64("node")).limit(search.sample_size).toArrow()["point"]
     sample = points.combine_chunks().flatten().to_numpy().reshape(-1, n_dims)
-    seats = n_nodes * search.overlap
-    # A small table gets smaller clusters, so that it still fills the shuffle partitions.
-    n_clusters = max(seats // search.cluster_size, min(shuffle_partitions(nodes), seats // 64), 1)
+    n_clusters = max(n_nodes * search.overlap // _cluster_size(nodes, search), 1)
     return Clusters.fit(sample if len(sample) else np.zeros((1, n_dims), np.float32), n_clusters)
 
 
@@ -129,9 +134,8 @@ def _seat(nodes: DataFrame, clusters: Clusters, search: GraphSearch) -> DataFram
 
     routed = nodes.mapInArrow(route, "node bigint, n_dims int, clusters array<bigint>")
     seats = stage(routed, "routed").withColumn("cluster", F.explode("clusters"))
-    sizes = seats.groupBy(*_SHARD).agg(
-        F.ceil(F.count("*") / (2 * search.cluster_size)).alias("n_slices")
-    )
+    per_slice = 2 * _cluster_size(nodes, search)
+    sizes = seats.groupBy(*_SHARD).agg(F.ceil(F.count("*") / per_slice).alias("n_slices"))
     seats = attach(seats, stage(sizes, "clusters"), _SHARD)
     return seats.withColumn("slice", one_slice(["node"], "n_slices"))
 
