@@ -33,6 +33,7 @@ SHINGLES_PER_CENSUS_PART = 4_000_000
 SHINGLES_PER_TILE_SIDE = 250_000
 # What a set weighs in a tile besides its shingles, so that a side holds under 1,000 sets.
 _SET_WEIGHT = 256
+_MIN_SETS_PER_SLICE = 64
 _DIGEST = ["digest_a", "digest_b"]
 
 
@@ -256,11 +257,17 @@ def _links_in_tile(tile: pa.Table, similarity: Similarity, spanning: bool) -> pa
 
 
 def _verify(seats: DataFrame, sets: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
-    """Cut the hosts and the visitors of each arena into slices, and compare slice with slice."""
+    """Cut the hosts and the visitors of each arena into slices, and compare slice with slice.
+
+    A slice is bounded, and also no more than one shuffle partition's share of all seats.
+    """
+    seats, weight = stage(seats, "seats"), F.col("size") + _SET_WEIGHT
+    share = (seats.agg(F.sum(weight)).first()[0] or 0) // shuffle_partitions(seats)
+    per_slice = min(max(share, _MIN_SETS_PER_SLICE * _SET_WEIGHT), SHINGLES_PER_TILE_SIDE)
 
     def slices(side: str) -> Column:
-        weight = F.sum(F.when(F.expr(side), F.col("size") + _SET_WEIGHT))
-        return F.ceil(weight / SHINGLES_PER_TILE_SIDE)
+        own = F.when(F.expr(side), weight)
+        return F.nullifzero(F.least(F.ceil(F.sum(own) / per_slice), F.count(own)))
 
     def place(side: str, n_slices: str) -> Column:
         own, every = one_slice(["set_id"], n_slices), F.sequence(F.lit(0), F.col(n_slices) - 1)
@@ -269,7 +276,6 @@ def _verify(seats: DataFrame, sets: DataFrame, similarity: Similarity, spanning:
     def compare(tile: pa.Table) -> pa.Table:
         return _links_in_tile(tile, similarity, spanning)
 
-    seats = stage(seats, "seats")
     grids = seats.groupBy("arena").agg(slices("hosts").alias("n_i"), slices("!hosts").alias("n_j"))
     tiles = attach(seats, stage(grids.dropna(), "grids"), ["arena"])
     tiles = tiles.withColumn("i", place("hosts", "n_i")).withColumn("j", place("!hosts", "n_j"))
