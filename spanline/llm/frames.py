@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
+from spanline.llm.arrays import CHUNK_BYTES
 from spanline.operators.skew import lookup
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -27,6 +28,17 @@ def texts_of(docs: DataFrame, id_col: str, text_col: str, **others: Column) -> D
     )
 
 
+def in_small_batches(table: DataFrame) -> DataFrame:
+    """Lower the session's Arrow batch size to what a task works on at a time. No result changes.
+
+    A batch of the default size is held several times over, outside the executor's heap.
+    """
+    spark = table.sparkSession
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > CHUNK_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(CHUNK_BYTES))
+    return table
+
+
 def row_key(id_col: str = "doc_id", text_col: str = "text") -> dict[str, Column]:
     """Return the columns of ``ROW_KEY``. Rows share them if they agree in id and text."""
     row_id = column(id_col).cast("bigint")

@@ -22,7 +22,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanline.llm import arrays
-from spanline.llm.frames import attach, column, row_key, shuffle_partitions, texts_of
+from spanline.llm.frames import (
+    attach,
+    column,
+    in_small_batches,
+    row_key,
+    shuffle_partitions,
+    texts_of,
+)
 from spanline.llm.linking import by_tile, smallest_reachable
 from spanline.llm.parity import Signatures, Similarity, hamming
 from spanline.llm.words import shingle_sets
@@ -313,7 +320,7 @@ class JaccardJoin:
 
         The texts are read three times and never copied, so ``docs`` should be a stored table.
         """
-        texts = texts_of(docs, id_col, text_col)
+        texts = in_small_batches(texts_of(docs, id_col, text_col))
         members = _members(texts, similarity)
         sets = _contenders(texts, members, similarity)
         buckets = _buckets(sets, similarity)

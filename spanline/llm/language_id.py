@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanline.llm.arrays import chunks, reduce_rows
-from spanline.llm.frames import column, texts_of
+from spanline.llm.frames import column, in_small_batches, texts_of
 from spanline.llm.kneser_ney import (
     ORDER,
     UNIFORM_ENTROPY,
@@ -104,12 +104,12 @@ class LanguageIdentifier:
         no language was learned, every other text is ``und`` too, but not rejected. Null ids and
         repeated rows come back as they are, other columns are ignored, and no rows give no rows.
         """
-        texts = texts_of(docs, id_col, text_col)
+        texts = in_small_batches(texts_of(docs, id_col, text_col))
         return texts.withColumn("found", self.predict(F.col("text"))).select("doc_id", "found.*")
 
     def drop_rejected(self, docs: DataFrame, *, text_col: str = "text") -> DataFrame:
         """Return, with all their columns, the rows that ``identify`` does not reject."""
-        return docs.where(~self.predict(column(text_col))["rejected"])
+        return in_small_batches(docs).where(~self.predict(column(text_col))["rejected"])
 
 
 def _count_ngrams(labelled: DataFrame, codes: np.ndarray) -> DataFrame:
@@ -193,7 +193,7 @@ def train_identifier(
     from the midpoint over the limit. A language with too few texts to calibrate rejects nothing.
     """
     codes = character_codes()
-    labelled = docs.select(
+    labelled = in_small_batches(docs).select(
         column(lang_col).cast("string").alias("lang"), _valid(column(text_col)).alias("text")
     ).dropna()
     in_fold = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLD)) == 0

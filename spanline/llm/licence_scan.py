@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spanline.llm.arrays import chunks, pack, unpack
-from spanline.llm.frames import column, texts_of
+from spanline.llm.frames import column, in_small_batches, texts_of
 from spanline.llm.licence_model import LicenceModel, Words
 from spanline.llm.licence_notices import NOTICES, OTHER_TEXTS
 
@@ -111,6 +111,7 @@ def scan_licences(
                 notices = _find_notices(batch["text"][rows], model, min_similarity)
                 yield pa.record_batch([batch["doc_id"][rows], notices], _SCANNED)
 
-    scanned = texts_of(docs, id_col, text_col).mapInArrow(scan, from_arrow_schema(_SCANNED))
+    texts = in_small_batches(texts_of(docs, id_col, text_col))
+    scanned = texts.mapInArrow(scan, from_arrow_schema(_SCANNED))
     confirmed = F.filter("notices", lambda notice: notice["confirmed"])["family"]
     return scanned.withColumn("families", F.sort_array(F.array_distinct(confirmed)))

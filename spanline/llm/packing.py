@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spanline.llm.arrays import chunks, pack, ranges, row_numbers, run_offsets, unpack
 from spanline.llm.bpe import BytePairModel, Encoded
-from spanline.llm.frames import shuffle_partitions, texts_of
+from spanline.llm.frames import in_small_batches, shuffle_partitions, texts_of
 from spanline.operators.indexing import with_offsets
 from spanline.storage.scratch import stage
 
@@ -173,7 +173,7 @@ def pack_documents(
     first; rows with one id are each packed, in the order of their tokens' bytes. Other columns are
     ignored, and no rows give no pieces.
     """
-    texts = texts_of(docs, id_col, text_col)
+    texts = in_small_batches(texts_of(docs, id_col, text_col))
     tokenizer = BytePairModel(tokenizer_path)
     id_type = "<u2" if max(tokenizer.n_ids - 1, end_id) < 1 << 16 else "<u4"
     shard_ends = _shard_ends(texts, shard_bytes)

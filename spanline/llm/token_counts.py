@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spanline.llm.arrays import chunks
 from spanline.llm.bpe import BytePairModel
-from spanline.llm.frames import texts_of
+from spanline.llm.frames import in_small_batches, texts_of
 
 
 def count_tokens(
@@ -44,6 +44,6 @@ def count_tokens(
                     }
                 )
 
-    texts = texts_of(docs, id_col, text_col)
+    texts = in_small_batches(texts_of(docs, id_col, text_col))
     counts = texts.mapInArrow(count, "doc_id bigint, n_bytes bigint, n_tokens bigint")
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
