@@ -139,13 +139,26 @@ def _pieces(run: pa.Table, first_id: int, id_type: str, costs: PackingCosts) ->
 
 
 def _shard_ends(texts: DataFrame, shard_bytes: int) -> np.ndarray:
-    """Return the ids at which the running size of the corpus passes a multiple of a shard."""
-    sizes = stage(texts.select("doc_id", (F.octet_length("text") + 1).alias("size")), "sizes")
+    """Return the ids at which the running size of the corpus passes a multiple of a shard.
+
+    An id is listed once for each shard that one of its rows ends.
+    """
+    sizes = texts.select(
+        "order", (F.octet_length("text") + 1).alias("size"), F.spark_partition_id().alias("origin")
+    )
+    sizes = stage(sizes, "sizes")
     total = sizes.agg(F.sum("size")).first()[0] or 0
     step = max(shard_bytes, total // MAX_SHARDS + 1)
-    placed = with_offsets(sizes, ["doc_id"], {"byte": "size"})
-    ends = placed.where(f"byte_start div {step} < byte_stop div {step} AND doc_id IS NOT NULL")
-    return np.unique(ends.select("doc_id").toArrow()["doc_id"].to_numpy())
+    placed = with_offsets(sizes, sizes.columns, {"byte": "size"})
+    ends = placed.where(f"byte_start div {step} < byte_stop div {step}")
+    return np.sort(ends.select("order").toArrow()["order"].to_numpy())
+
+
+def _shards(rows: pa.RecordBatch, shard_ends: np.ndarray) -> np.ndarray:
+    """Return each row's shard. The rows of an id that ends several are dealt out by their salt."""
+    order = rows["order"].to_numpy()
+    first, stop = (np.searchsorted(shard_ends, order, side) for side in ("left", "right"))
+    return first + rows["salt"].to_numpy() % np.maximum(stop - first, 1)
 
 
 def pack_documents(
@@ -166,14 +179,16 @@ def pack_documents(
 
     The corpus is cut into shards of consecutive ids and about ``shard_bytes`` of text, and tokens
     are shuffled once. Within a shard, dynamic programming finds the cuts with the least padding
-    plus penalties. A sequence id is ``shard << 32`` plus a count, so the ids have gaps. The result
-    does not depend on how the input is partitioned.
+    plus penalties. A sequence id is ``shard << 32`` plus a count, so the ids have gaps.
 
     A null or empty text is ``end_id`` alone, and a long one spans many sequences. Null ids come
-    first; rows with one id are each packed, in the order of their tokens' bytes. Other columns are
+    first; rows with one id are each packed, in a shard in the order of their tokens' bytes. If
+    they fill several shards, they are dealt out by text and input partition, so no task gets them
+    all. Only then does the result depend on how the input is partitioned. Other columns are
     ignored, and no rows give no pieces.
     """
     texts = in_small_batches(texts_of(docs, id_col, text_col))
+    texts = texts.withColumn("order", F.coalesce("doc_id", F.lit(-(2**63))))
     tokenizer = BytePairModel(tokenizer_path)
     id_type = "<u2" if max(tokenizer.n_ids - 1, end_id) < 1 << 16 else "<u4"
     shard_ends = _shard_ends(texts, shard_bytes)
@@ -181,11 +196,9 @@ def pack_documents(
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in chunks(batch["text"]):
-                doc_ids = batch["doc_id"][rows]
-                order = pc.fill_null(doc_ids, np.iinfo(np.int64).min).to_numpy()
                 tokens = _token_columns(tokenizer.encode(batch["text"][rows]), end_id, id_type)
-                shards = np.searchsorted(shard_ends, order)
-                yield pa.record_batch({"shard": shards, "doc_id": doc_ids, **tokens})
+                shards = _shards(batch[rows], shard_ends)
+                yield pa.record_batch({"shard": shards, "doc_id": batch["doc_id"][rows], **tokens})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = 0
@@ -194,11 +207,11 @@ def pack_documents(
             next_id = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
 
-    tokens = texts.mapInArrow(
+    tokens = texts.withColumn("salt", F.xxhash64("text", F.spark_partition_id())).mapInArrow(
         tokenise, "shard bigint, doc_id bigint, ids binary, sentence_ends binary"
     )
     by_shard = tokens.repartition(shuffle_partitions(docs), "shard")
-    return by_shard.sortWithinPartitions("doc_id", "ids").mapInArrow(cut, _PIECES)
+    return by_shard.sortWithinPartitions("shard", "doc_id", "ids").mapInArrow(cut, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, *, length: int = 2048, pad_id: int = 0) -> DataFrame:

@@ -1,6 +1,7 @@
 """Packing loses no token, keeps the order and finds the cheapest cuts."""
 
 import random
+from collections import Counter
 from itertools import combinations, groupby, pairwise
 
 import numpy as np
@@ -63,6 +64,24 @@ def test_the_result_does_not_depend_on_partitions(spark):
     assert in_order(first) == in_order(second)
 
 
+@pytest.mark.parametrize("hot_id, n_texts", [(None, 400), (77, 1)])
+def test_an_id_with_a_third_of_the_rows_is_spread_over_shards(spark, library_ids, hot_id, n_texts):
+    rng = random.Random(3)
+    texts = [prose(rng, 30) for _ in range(1_200)]
+    rows = [(k, texts[k]) if k % 3 else (hot_id, texts[k % n_texts]) for k in range(1_200)]
+    pieces = in_order(pack_documents(documents(spark, rows).repartition(8), shard_bytes=8_000))
+
+    by_shard, packed = Counter(), Counter()
+    for piece in pieces:
+        by_shard[piece.sequence_id >> 32] += piece.length
+        ids = enumerate(np.frombuffer(piece.ids, "<u4").tolist(), piece.start)
+        packed.update((piece.doc_id, *token) for token in ids)
+    assert packed == Counter((k, *x) for k, t in rows for x in enumerate([*library_ids(t), 1]))
+    order = [piece.doc_id or 0 for piece in pieces]
+    assert order == sorted(order)
+    assert max(by_shard.values()) < by_shard.total() / 5
+
+
 def test_a_sentence_is_cut_only_to_save_more_padding_than_its_penalty(spark):
     rows = [(1, "a b c d e f g h i j"), (2, "a b c d e f g h i j k l. a b c d e f g")]
     docs = documents(spark, rows)
