@@ -20,6 +20,7 @@ from spanline.llm.kneser_ney import (
     estimate,
     ngrams,
 )
+from spanline.llm.words import shingle_sets
 from spanline.storage.scratch import stage
 
 UNDETERMINED = "und"
@@ -27,6 +28,7 @@ MAX_LANGUAGES = 1_000
 # One labelled text in this many is held out to calibrate the rejection.
 _CALIBRATION_FOLD = 8
 _MIN_CALIBRATION_TEXTS = 5
+_FAMILY_SHINGLE_WORDS = 5
 
 
 def _valid(text: Column) -> Column:
@@ -139,6 +141,14 @@ def _count_ngrams(labelled: DataFrame, codes: np.ndarray) -> DataFrame:
     return stage(sums.selectExpr("lang", "gram", both).dropna(), "counts")
 
 
+def _families(texts: pa.Array) -> np.ndarray:
+    """Return each text's lowest shingle hash, which its copies and most near copies share."""
+    lowest = np.zeros(len(texts), np.uint64)
+    for rows in chunks(texts):
+        lowest[rows] = reduce_rows(np.minimum, *shingle_sets(texts[rows], _FAMILY_SHINGLE_WORDS))
+    return lowest.view(np.int64)
+
+
 def _limits(
     trial: LanguageIdentifier, held_out: DataFrame, false_rejection: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -146,7 +156,8 @@ def _limits(
 
     An unlearned language is played by the same texts under the best of the other models, and is
     taken to cost at least twice the usual bits. The slack is the noise of a short text. All of it
-    comes from medians, which junk among the labelled texts cannot move.
+    comes from medians, which junk among the labelled texts cannot move. A family of copies has one
+    vote, that of its least predictable text, or a large one would draw the limit around itself.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,13 +166,16 @@ def _limits(
             language = pc.index_in(batch["lang"], pa.array(trial.languages)).to_numpy()
             is_own = language[:, None] == np.arange(len(trial.languages))
             rival = np.where(is_own, UNIFORM_ENTROPY, entropies).min(axis=1)
+            scores = {"own": entropies[is_own], "rival": rival, "n": lengths}
             yield pa.record_batch(
-                {"language": language, "own": entropies[is_own], "rival": rival, "n": lengths}
+                {"language": language, "family": _families(batch["text"]), **scores}
             )
 
     known = held_out.where(F.col("lang").isin(trial.languages))
-    scored = known.mapInArrow(measure, "language int, own double, rival double, n bigint")
-    scored = stage(scored.where("n > 0"), "calibration")
+    schema = "language int, family bigint, own double, rival double, n bigint"
+    families = known.mapInArrow(measure, schema).where("n > 0").groupBy("language", "family")
+    votes = families.agg(F.max(F.struct("own", "rival", "n")).alias("vote"))
+    scored = stage(votes.select("language", "vote.*"), "calibration")
     # Rounded, the values have few distinct levels, so exact quantiles combine before the shuffle.
     medians = scored.groupBy("language").agg(
         *(F.median(F.round(name, 2)).alias(f"usual_{name}") for name in ("own", "rival"))

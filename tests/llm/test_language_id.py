@@ -81,6 +81,17 @@ def test_unlearned_languages_are_rejected_but_keep_a_prediction(spark, identifie
         assert row.rejected and row.lang_pred in SYLLABLES and 0 <= row.score < 0.5
 
 
+def test_a_large_family_of_near_copies_does_not_set_the_limits(spark, identifier):
+    rng, clean = random.Random(18), samples(11, 150)
+    banner = f"{prose(rng, 25)} " * 8
+    copies = [(1_000 + k, f"{banner}{k}", "aa") for k in range(300)]
+    flooded = train_identifier(labelled(spark, clean + copies))
+    assert (flooded.midpoints > 0.9 * identifier.midpoints).all()
+    assert (flooded.slacks > 0.5 * identifier.slacks).all()
+    found = flooded.identify(labelled(spark, clean)).select("doc_id", "lang_pred", "rejected")
+    assert bag(found.collect()) == bag((k, lang, False) for k, _, lang in clean)
+
+
 def test_odd_and_long_rows(spark, identifier):
     rng = random.Random(15)
     mostly_bb = prose(rng, 20_000) + prose(rng, 400_000, SYLLABLES["bb"])
