@@ -2,7 +2,8 @@
 
 1. Equal vectors collapse into one weighted node.
 2. Each node joins its nearest clusters. An oversized cluster is cut into slices.
-3. Each slice gets a robust-pruned graph, and each node the union of its adjacency lists.
+3. Each slice gets a robust-pruned graph. An edge is sent to every cluster that holds both its
+   ends, where the adjacency lists of a node are united.
 4. Every node searches the graphs of its clusters, and what it finds is verified in double
    precision. A pair counts only in the lowest cluster that holds both, so tasks hand on counts
    and spanning stars, never pairs.
@@ -12,14 +13,16 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from spanline.errors import DataError
-from spanline.llm.arrays import SortedHashes, as_lists, offsets_of
+from spanline.llm.arrays import SortedHashes, as_lists, offsets_of, pack, unpack
 from spanline.llm.frames import attach, column, shuffle_partitions
 from spanline.llm.linking import by_tile, smallest_reachable
 from spanline.llm.vector_graph import Graph, medoids, paired_dots, robust_prune, row_blocks
@@ -123,53 +126,71 @@ def _fit_clusters(nodes: DataFrame, search: GraphSearch) -> Clusters:
     return Clusters.fit(sample if len(sample) else np.zeros((1, n_dims), np.float32), n_clusters)
 
 
-def _seat(nodes: DataFrame, clusters: Clusters, search: GraphSearch) -> DataFrame:
-    """List each node once for each of its ``clusters``, with its ``slice`` of that ``cluster``."""
+def _route(nodes: DataFrame, clusters: Clusters, overlap: int) -> DataFrame:
+    """Give each node its nearest ``clusters``, and its ``direction`` in half precision."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _of_one_length(batches):
-            nearest = clusters.nearest(_units(*_matrix(batch["vector"])), search.overlap)
-            listed = as_lists(nearest.ravel(), np.arange(len(nearest) + 1) * nearest.shape[1])
-            yield batch.select(["node", "n_dims"]).append_column("clusters", listed)
+            units, rows = _units(*_matrix(batch["vector"])), np.arange(len(batch) + 1)
+            nearest = clusters.nearest(units, overlap)
+            listed = as_lists(nearest.ravel(), rows * nearest.shape[1])
+            directions = pack(units.astype("<f2").ravel(), rows * units.shape[1])
+            yield batch.append_column("clusters", listed).append_column("direction", directions)
 
-    routed = nodes.mapInArrow(route, "node bigint, n_dims int, clusters array<bigint>")
-    seats = stage(routed, "routed").withColumn("cluster", F.explode("clusters"))
-    per_slice = 2 * _cluster_size(nodes, search)
-    sizes = seats.groupBy(*_SHARD).agg(F.ceil(F.count("*") / per_slice).alias("n_slices"))
-    seats = attach(seats, stage(sizes, "clusters"), _SHARD)
-    return seats.withColumn("slice", one_slice(["node"], "n_slices"))
+    schema = StructType(list(nodes.schema)).add("clusters", ArrayType(LongType()))
+    return stage(nodes.mapInArrow(route, schema.add("direction", "binary")), "routed")
+
+
+def _sliced(rows: DataFrame, oversized: DataFrame) -> DataFrame:
+    """Add the ``n_slices`` of each row's cluster, and the ``slice`` that holds its node."""
+    rows = attach(rows, oversized, _SHARD, "left").fillna(1, "n_slices")
+    return rows.withColumn("slice", one_slice(["node"], "n_slices"))
+
+
+def _homes(rows: pa.Table) -> np.ndarray:
+    return rows["clusters"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
 def _adjacency(seated: DataFrame, search: GraphSearch) -> DataFrame:
-    """Build a graph on every slice, and return the union of each node's ``neighbours``."""
+    """Build a graph on every slice. List a node's ``neighbours`` for each cluster they share."""
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("node")
-        ids = shard["node"].to_numpy()
-        a, b = robust_prune(_units(*_matrix(shard["vector"])), search.degree, search.alpha)
-        neighbours = as_lists(ids[b], offsets_of(np.bincount(a, minlength=len(ids))))
-        return pa.table({"node": ids, "neighbours": neighbours})
-
-    shards = by_tile(seated.select(*_SHARD, "slice", "node", "vector"), *_SHARD, "slice")
-    lists = shards.applyInArrow(build, "node bigint, neighbours array<bigint>")
-    united = F.array_distinct(F.flatten(F.collect_list("neighbours")))
-    return lists.groupBy("node").agg(united.alias("neighbours"))
+        ids, homes = shard["node"].to_numpy(), _homes(shard)
+        rough = unpack(shard["direction"], "<f2")[0].astype(np.float32).reshape(len(ids), -1)
+        units = _units(rough, np.linalg.norm(rough, axis=1))
+        a, b = robust_prune(units, search.degree, search.alpha)
+        lists = []
+        for home in homes.T:
+            inside = (homes[b] == home[a, None]).any(axis=1)
+            degrees = np.bincount(a[inside], minlength=len(ids))
+            address = {"n_dims": shard["n_dims"], "cluster": home, "node": ids}
+            neighbours = pack(ids[b[inside]], offsets_of(degrees))
+            lists.append(pa.table({**address, "neighbours": neighbours}).filter(degrees > 0))
+        return pa.concat_tables(lists)
+
+    narrow = seated.select(*_SHARD, "slice", "node", "clusters", "direction")
+    schema = "n_dims int, cluster bigint, node bigint, neighbours binary"
+    return stage(by_tile(narrow, *_SHARD, "slice").applyInArrow(build, schema), "adjacency")
 
 
 def _search_tile(tile: pa.Table, search: GraphSearch) -> pa.Table:
     """Search the graph of the tile's ``low`` slice with the vectors of its ``high`` slice."""
+    lists = tile.select(["node", "neighbours"]).drop_null()
+    tile = tile.filter(tile["neighbours"].is_null())
     tile = tile.sort_by([("slice", "ascending"), ("node", "ascending")])
     ids, weights, slices = (tile[name].to_numpy() for name in ("node", "weight", "slice"))
     cluster, low, high = (tile[name][0].as_py() for name in ("cluster", "low", "high"))
-    homes = tile["clusters"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    homes = _homes(tile)
     matrix, norms = _matrix(tile["vector"])
     units = _units(matrix, norms)
     n_links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
 
     if n_indexed := int(np.sum(slices == low)):
-        lists = tile["neighbours"].combine_chunks()[:n_indexed]
-        sources = np.repeat(np.arange(n_indexed), lists.value_lengths().to_numpy())
-        targets = SortedHashes(ids[:n_indexed]).find(lists.flatten().to_numpy()).astype(np.int64)
+        index = SortedHashes(ids[:n_indexed])
+        neighbours, offsets = unpack(lists["neighbours"], "<i8")
+        sources = np.repeat(index.find(lists["node"].to_numpy()).astype(np.int64), np.diff(offsets))
+        targets = index.find(neighbours).astype(np.int64)
         graph = Graph.of(units[:n_indexed], sources[targets >= 0], targets[targets >= 0])
         entries = medoids(graph.units, homes[:n_indexed, 0], _MEDOIDS)
         asking = np.flatnonzero(slices == high)
@@ -196,41 +217,55 @@ def _find_links(nodes: DataFrame, clusters: Clusters, search: GraphSearch) -> Da
     def walk(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, search)
 
-    seated = _seat(nodes, clusters, search).join(nodes.drop("n_dims"), "node")
-    indexed = seated.join(_adjacency(seated, search), "node")
+    seats = _route(nodes, clusters, search.overlap).withColumn("cluster", F.explode("clusters"))
+    n_slices = F.ceil(F.count("*") / (2 * _cluster_size(nodes, search))).alias("n_slices")
+    oversized = stage(seats.groupBy(*_SHARD).agg(n_slices).where("n_slices > 1"), "clusters")
+    seated = _sliced(seats, oversized)
+    lists = _sliced(_adjacency(seated, search), oversized)
+    indexed = seated.drop("direction").unionByName(lists, allowMissingColumns=True)
     tiles = indexed.withColumn("other", every_slice("n_slices")).withColumns(
         {"low": F.least("slice", "other"), "high": F.greatest("slice", "other")}
     )
-    grouped = by_tile(tiles.drop("other", "n_slices"), *_SHARD, "low", "high")
+    tiles = tiles.where("neighbours IS NULL OR slice = low").drop("other", "n_slices")
+    grouped = by_tile(tiles, *_SHARD, "low", "high")
     return stage(grouped.applyInArrow(walk, "a bigint, b bigint, n_links bigint"), "links")
 
 
+def _count_links(
+    queries: pa.Table, threshold: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    by_length = {
+        batch["n_dims"][0].as_py(): (batch["node"].to_numpy(), *_matrix(batch["vector"]))
+        for batch in _of_one_length(queries.combine_chunks().to_batches())
+    }
+    total = 0
+    for batch in _of_one_length(batches):
+        if (n_dims := batch["n_dims"][0].as_py()) not in by_length:
+            continue
+        query_ids, query_matrix, query_norms = by_length[n_dims]
+        ids, weights = batch["node"].to_numpy(), batch["weight"].to_numpy()
+        matrix, norms = _matrix(batch["vector"])
+        for rows in row_blocks(len(ids), len(query_ids)):
+            cosines = matrix[rows] @ query_matrix.T / np.outer(norms[rows], query_norms)
+            linked = (cosines >= threshold) & (ids[rows, None] != query_ids)
+            total += int(linked.sum(axis=1) @ weights[rows])
+    yield pa.record_batch({"total": [total]})
+
+
 def _exact_link_total(queries: DataFrame, nodes: DataFrame, threshold: float) -> int:
-    """Count the links from some nodes to all other nodes by brute force, block against block."""
-
-    def n_blocks(rows: DataFrame) -> int:
-        return (rows.agg(F.sum("n_dims")).first()[0] or 0) // _AUDIT_BLOCK_CELLS + 1
-
-    def count(tile: pa.Table) -> pa.Table:
-        matrix, norms = _matrix(tile["vector"])
-        ids, weights, asks = (tile[name].to_numpy() for name in ("node", "weight", "asks"))
-        asking, others, total = np.flatnonzero(asks), np.flatnonzero(~asks), 0
-        candidates = matrix[others].T
-        for block in row_blocks(len(asking), len(others)):
-            rows = asking[block]
-            linked = matrix[rows] @ candidates / np.outer(norms[rows], norms[others]) >= threshold
-            total += (linked & (ids[rows, None] != ids[others])).sum(axis=0) @ weights[others]
-        return pa.table({"total": [int(total)]})
-
-    grid = {"n_i": F.lit(n_blocks(queries))}
-    grid["n_j"] = F.lit(max(n_blocks(nodes), shuffle_partitions(nodes)))
-
-    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
-        placed = rows.withColumns(grid).withColumn(own, one_slice(["node"], f"n_{own}"))
-        return placed.withColumns({other: every_slice(f"n_{other}"), "asks": F.lit(own == "i")})
-
-    tiles = by_tile(side(queries, "i", "j").unionByName(side(nodes, "j", "i")), "n_dims", "i", "j")
-    return tiles.applyInArrow(count, "total bigint").agg(F.sum("total")).first()[0] or 0
+    """Count the links from some nodes to all other nodes by brute force.
+
+    The queries go to the tasks in blocks of about ``_AUDIT_BLOCK_CELLS`` numbers, and the nodes
+    stay where they are.
+    """
+    queries = stage(queries, "queries")
+    n_blocks = (queries.agg(F.sum("n_dims")).first()[0] or 0) // _AUDIT_BLOCK_CELLS + 1
+    total = 0
+    for k in range(n_blocks):
+        block = queries.where(F.pmod(F.xxhash64("node"), F.lit(n_blocks)) == k).toArrow()
+        counts = nodes.mapInArrow(partial(_count_links, block, threshold), "total bigint")
+        total += counts.agg(F.sum("total")).first()[0] or 0
+    return total
 
 
 def group_near_duplicates(
