@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from spanline.errors import DataError
+from spanline.llm import embedding_dedup
 from spanline.llm.embedding_dedup import GraphSearch, group_near_duplicates
 from spanline.llm.vector_graph import Graph, medoids, robust_prune
 from tests.llm.corpus import bag, lowest_reachable, with_clashes
@@ -70,6 +71,18 @@ def test_a_failed_audit_widens_the_search_or_stops_the_job(spark):
         group_near_duplicates(table.limit(5), GraphSearch(min_recall=2))
 
 
+def test_an_audit_in_several_blocks_reports_the_true_recall(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_AUDIT_BLOCK_CELLS", 8_000)
+    rng = np.random.default_rng(11)
+    scattered = rng.normal(size=(200, 48))
+    matrix = np.vstack([scattered, scattered + 0.28 * rng.normal(size=scattered.shape)])
+    n_true = (units(matrix) @ units(matrix).T >= 0.95).sum() - len(matrix)
+    search = GraphSearch(overlap=1, cluster_size=32, audit_every=1, min_recall=0)
+    table = embeddings(spark, enumerate(matrix.tolist()), "double")
+    found = group_near_duplicates(table, search).toPandas()
+    assert found.recall[0] == found.n_links.sum() / n_true < 1
+
+
 def test_no_rows_give_no_rows(spark):
     assert group_near_duplicates(embeddings(spark, [])).collect() == []
 
