@@ -10,7 +10,7 @@ from spanline.llm.language_id import train_identifier
 from spanline.llm.licence_model import UNKNOWN
 from spanline.llm.licence_scan import scan_licences, train_classifier
 from spanline.llm.packing import pack_documents
-from spanline.llm.secret_scan import scan_secrets
+from spanline.llm.secret_scan import DETECTORS, scan_secrets
 from spanline.llm.token_counts import count_tokens
 from spanline.llm.warc import read_archives, write_archives
 from spanline.storage.scratch import new_folder
@@ -27,15 +27,26 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locate each document's credentials, and count the live ones and the copied examples."""
+    """Locate each document's credentials, and count the live ones and the copied examples.
+
+    A base detector's span is its whole match, so that of an assignment includes the key.
+    """
+    kinds = F.array(*(F.lit(detector.kind) for detector in DETECTORS))
 
     def count(field: str, value: str) -> Column:
         matching = F.filter("secrets", lambda secret: secret[field] == value)
         return F.size(matching).cast("bigint").alias(f"n_{value}")
 
+    def span(secret: Column) -> Column:
+        start = F.when(secret["base"], secret["match_start"]).otherwise(secret["start"])
+        return F.struct(
+            start.alias("start"),
+            F.array_position(kinds, secret["kind"]).alias("rank"),
+            F.concat_ws(":", secret["kind"], start, secret["end"]).alias("label"),
+        )
+
     def listed(secrets: Column) -> Column:
-        labels = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(labels, ",")
+        return F.array_join(F.sort_array(F.transform(secrets, span))["label"], ",")
 
     return scan_secrets(read_table(spark, data_dir, "documents")).select(
         "doc_id",

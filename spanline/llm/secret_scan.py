@@ -49,7 +49,8 @@ DETECTORS = (
 # What people write where a real value is still to be filled in, and one character five times.
 _PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|change_?me|your[_-]|(.)\1{4}"
 _MIN_DISTINCT_CHARACTERS = 6
-_SPAN = ["start", "rank", "end", "kind", "base", "verdict", "n_repositories", "n_owners"]
+_PLACE = ["start", "rank", "end", "match_start"]
+_SPAN = [*_PLACE, "kind", "base", "verdict", "n_repositories", "n_owners"]
 
 
 @dataclass(frozen=True)
@@ -83,6 +84,7 @@ def _matches(detector: Detector, rank: int) -> Column:
             index.alias("index"),
             (F.length(pair["gap"]) + F.length(pair["match"])).alias("advance"),
             F.length(value).alias("length"),
+            F.length(pair["match"]).alias("match_length"),
             F.unhex(F.sha2(value, 256)).alias("digest"),
             _looks_live(value).alias("looks_live"),
         )
@@ -106,7 +108,8 @@ def _candidates(texts: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     end = F.sum("advance").over(Window.partitionBy(*holder, "rank").orderBy("index"))
     placed = matches.withColumns({"end": end, "kind": setting("kind"), "base": setting("base")})
     long_enough = placed.where(F.col("length") >= setting("min_length"))
-    return long_enough.withColumn("start", F.expr("end - length")).drop("index", "advance")
+    starts = {"start": F.expr("end - length"), "match_start": F.expr("end - match_length")}
+    return long_enough.withColumns(starts).drop("index", "advance", "match_length")
 
 
 def _secrets_by_row(texts: DataFrame, policy: SecretPolicy) -> DataFrame:
@@ -149,6 +152,9 @@ def scan_secrets(
     and ties by the order of the detectors. Holders are counted in steps that each combine before
     the shuffle, so a value in a third of all rows burdens no task.
 
+    ``start`` is that of the value. The whole match, with a key such as ``token =`` before the
+    value, begins at ``match_start``.
+
     A null or empty text has no secrets, and a long one is searched whole. Rows with null or
     repeated ids each get the secrets of their own text, and copies of a row add no holders.
     Other columns are ignored, and no rows give no rows.

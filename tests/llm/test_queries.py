@@ -5,6 +5,7 @@ import zlib
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from spanline.llm import queries
@@ -35,12 +36,27 @@ def test_query_agrees_with_its_sql(spark, data_dir, query):
 
 def test_secret_digests(spark, data_dir, docs):
     for row, doc in one_row_each(queries.secret_scan(spark, data_dir), docs):
-        labels = [":".join(map(str, span)) for span in base_spans(doc["text"])]
+        labels = [":".join(map(str, span)) for span in base_spans(doc["text"], whole_match=True)]
         assert row.base_sha256 == hashlib.sha256(",".join(labels).encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(labels)
         assert set(labels) <= set(row.spans.split(","))
 
 
+def test_an_assignment_is_reported_from_its_key(spark, tmp_path):
+    # These credentials are made up for the test.
+    spans_of = {
+        "😀 Token = 'made-up'": "assign:2:18",
+        "secret:" + "0f" * 12: "assign:0:31,hex:7:31",
+        "db://me:token=m4deUp9x@host": "assign:8:22,login:8:22",
+        "password=short": "",
+    }
+    columns = {"doc_id": range(4), "text": list(spans_of), "source": ["web"] * 4}
+    pq.write_table(pa.table(columns), tmp_path / "documents.parquet")
+    rows = sorted(queries.secret_scan(spark, str(tmp_path)).collect())
+    assert [row.spans for row in rows] == list(spans_of.values())
+    assert rows[2].base_sha256 == hashlib.sha256(b"assign:8:22").hexdigest()
+
+
 def test_held_out_language_accuracy(spark, data_dir, docs):
     rows = one_row_each(queries.document_languages(spark, data_dir), docs)
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row, _ in rows)

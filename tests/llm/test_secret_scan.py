@@ -22,9 +22,9 @@ SCRAPS = [
 ]
 
 
-def base_spans(text):
+def base_spans(text, whole_match=False):
     spans = [
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(0 if whole_match else group), rank, match.end(group), kind)
         for rank, (kind, pattern, group, shortest) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
