@@ -11,9 +11,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spanline.operators.frames import literal_rows
 from spanline.storage.scratch import stage
 
 _RANGE, _ROW = "_range", "_row"
+_SPLIT, _SHIFT = "_split", "_shift"
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
 _ROW_MASK = 2**33 - 1
 
@@ -63,6 +65,27 @@ def with_rank_and_copies(table: DataFrame, key: Sequence[str], rank: str, copies
     return ranges.select(*table.columns, (rows_before + F.col(_ROW)).alias(rank), copies)
 
 
+def ranked_subset(ranked: DataFrame, rank: str, keep: Column) -> DataFrame:
+    """Keep some rows of :func:`with_rank_and_copies` and close the gaps in ``rank``, unshuffled.
+
+    Each split of the staged files holds consecutive ranks in order, so it only needs the number
+    of rows kept in the splits before it.
+    """
+    position = {
+        _SPLIT: F.concat_ws("@", F.input_file_name(), F.input_file_block_start()),
+        _ROW: F.monotonically_increasing_id(),
+    }
+    kept = stage(ranked.where(keep).withColumns(position), "subset")
+    splits = kept.groupBy(_SPLIT).agg(F.min(rank), F.min(_ROW), F.count("*")).collect()
+    shifts, n_before = [], 0
+    for split, _, first_row, n_rows in sorted(splits, key=lambda row: row[1]):
+        shifts.append({_SPLIT: split, _SHIFT: n_before - first_row})
+        n_before += n_rows
+    by_split = literal_rows(ranked.sparkSession, shifts, f"{_SPLIT} string, {_SHIFT} bigint")
+    shifted = kept.join(F.broadcast(by_split), _SPLIT)
+    return shifted.withColumn(rank, F.col(_ROW) + F.col(_SHIFT)).select(ranked.columns)
+
+
 def with_offsets(table: DataFrame, order: Sequence[str], sizes: Mapping[str, str]) -> DataFrame:
     """Lay the rows end to end by ``order`` and say where each one starts and stops.
 

@@ -16,7 +16,7 @@ from functools import partial
 from gzip import BadGzipFile
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanline.operators.frames import sum_by, union_all
@@ -66,26 +66,35 @@ def write_archive_tables(
 ) -> dict[str, int]:
     """Write the seven tables as ordered Parquet and return how many rows each got.
 
-    Each is ranked once. Those in ``also_as_json`` go to the web folder from the same ranking.
+    Each is ranked once. Those in ``also_as_json`` go to the web folder from the same ranking,
+    and so do the halves of the bands that it names.
     """
     spark = tables["bands"].sparkSession
 
+    def write_half(bands: Ranked, half: str) -> None:
+        write_columnar_json(bands.where(_band_halves()[half]), target / WEB / half)
+
     def write(name: str) -> int:
         table, key = tables[name], TABLE_KEYS[name]
         ranked = Ranked.as_numbered(table, *key) if name == "frieze" else Ranked.by(table, key)
         writes = [partial(write_ordered_parquet, ranked, target / name)]
         if name in also_as_json:
             writes.append(partial(write_columnar_json, ranked, target / WEB / name))
+        if name == "bands":
+            writes += [partial(write_half, ranked, h) for h in _band_halves() if h in also_as_json]
         return in_parallel(spark, *writes)[0]
 
     written = in_parallel(spark, *(partial(write, name) for name in TABLE_KEYS))
     return dict(zip(TABLE_KEYS, written, strict=True))
 
 
+def _band_halves() -> dict[str, Column]:
+    return {"bands_timeline": F.isnotnull("y0"), "bands_rest": F.isnull("y0")}
+
+
 def split_bands(bands: DataFrame) -> dict[str, DataFrame]:
     """Halve the bands, so that a timeline need not download those it cannot place."""
-    undated = F.isnull("y0")
-    return {"bands_timeline": bands.where(~undated), "bands_rest": bands.where(undated)}
+    return {name: bands.where(keep) for name, keep in _band_halves().items()}
 
 
 def write_json_exports(spark: SparkSession, exports: Mapping[str, DataFrame], web: Target) -> None:
@@ -104,7 +113,6 @@ def write_data_sets(tables: Mapping[str, DataFrame], target: Target) -> dict[str
     rows_written, *_ = in_parallel(
         spark,
         lambda: write_archive_tables(tables, target, also_as_json=JSON_EXPORT_KEYS),
-        lambda: write_json_exports(spark, split_bands(bands), web),
         lambda: write_timeline_blobs(
             timeline, encode_genres(timeline, bands, genres), web / "frieze"
         ),

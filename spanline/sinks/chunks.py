@@ -6,19 +6,21 @@ storage, so two runs on equal data give equal digests at any parallelism.
 """
 
 import gzip
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import BinaryIO, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanline.errors import DuplicateKeyError
-from spanline.operators.indexing import with_rank_and_copies
+from spanline.functions.ids import pack_ids, unpack_ids, uuid_columns
+from spanline.operators.indexing import ranked_subset, with_rank_and_copies
 from spanline.sources.stored_files import list_files
 from spanline.storage import files
 from spanline.storage.streams import create_stream
@@ -68,18 +70,24 @@ def chunk_of_rank(rank: str, rows_per_chunk: int) -> Column:
 
 @dataclass(frozen=True)
 class Ranked:
-    """A table with the zero-based ``rank`` of each row by its key. All its writers share it."""
+    """A table with the zero-based ``rank`` of each row by its key. All its writers share it.
+
+    ``in_runs`` says that the rows are stored in long runs of consecutive ranks.
+    """
 
     rows: DataFrame
     columns: Sequence[str]
     rank: str
     n_rows: int
+    key: Sequence[str]
+    in_runs: bool = False
 
     @classmethod
     def by(cls, table: DataFrame, key: Sequence[str]) -> Self:
         """Rank ascending, nulls last. A repeated key leaves no total order and fails."""
         n_rows = table.count()
-        if n_rows <= ROWS_RANKED_IN_ONE_TASK:
+        in_runs = n_rows > ROWS_RANKED_IN_ONE_TASK
+        if not in_runs:
             in_order = Window.partitionBy(CHUNK).orderBy(*map(F.asc_nulls_last, key))
             peers = in_order.rangeBetween(Window.currentRow, Window.currentRow)
             rows = table.coalesce(1).withColumn(CHUNK, F.spark_partition_id())
@@ -87,15 +95,24 @@ class Ranked:
                 {_RANK: F.row_number().over(in_order) - 1, _COPIES: F.count("*").over(peers)}
             )
         else:
-            rows = with_rank_and_copies(table, key, _RANK, _COPIES)
+            ids = uuid_columns(table)
+            rows = with_rank_and_copies(pack_ids(table, *ids), key, _RANK, _COPIES)
+            rows = unpack_ids(rows, *ids)
         if repeated := rows.where(F.col(_COPIES) > 1).select(*key).first():
             raise DuplicateKeyError(f"several rows have the key {repeated.asDict()}")
-        return cls(rows.select(*table.columns, _RANK), table.columns, _RANK, n_rows)
+        return cls(rows.select(*table.columns, _RANK), table.columns, _RANK, n_rows, key, in_runs)
 
     @classmethod
     def as_numbered(cls, table: DataFrame, index: str) -> Self:
         """Take a table whose column ``index`` already counts its rows from zero."""
-        return cls(table, table.columns, index, table.count())
+        return cls(table, table.columns, index, table.count(), [index])
+
+    def where(self, keep: Column) -> Self:
+        """Rank some of the rows among themselves. A table in runs is not sorted again."""
+        if not self.in_runs:
+            return self.by(self.rows.where(keep).select(*self.columns), self.key)
+        rows = ranked_subset(self.rows, self.rank, keep)
+        return replace(self, rows=rows, n_rows=rows.count())
 
     def in_chunks(self, rows_per_chunk: int) -> DataFrame:
         """Return the rows with their rank and ``chunk``."""
@@ -113,14 +130,16 @@ def cut_at_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.R
 def write_chunks(
     rows: DataFrame,
     order: Sequence[str],
-    columns: Sequence[str],
+    columns: Sequence[Column | str],
     target: Target,
     file_name: str,
     encode: Encoder,
+    unpack: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]] = lambda batch: [batch],
 ) -> int:
     """Write one file per ``chunk``, named by the pattern ``file_name``; return the rows written.
 
-    ``encode`` receives a chunk's ``columns`` as a stream of batches, sorted by ``order``.
+    ``encode`` receives a chunk's ``columns`` as a stream of batches, sorted by ``order`` and
+    passed through ``unpack``.
     """
     folder, pending = target.create(rows.sparkSession)
 
@@ -128,9 +147,10 @@ def write_chunks(
         sizes = []
 
         def counted(pieces: Iterator[tuple[int, pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
-            for _, batch in pieces:
-                sizes.append(batch.num_rows)
-                yield batch
+            for _, piece in pieces:
+                for batch in unpack(piece):
+                    sizes.append(batch.num_rows)
+                    yield batch
 
         for chunk, pieces in groupby(cut_at_chunks(batches), itemgetter(0)):
             with create_stream(f"{folder}/{file_name.format(chunk=chunk)}", pending) as stream:
@@ -142,12 +162,56 @@ def write_chunks(
     return sum(task.n_rows for task in per_task.collect())
 
 
+def _pack_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each run of consecutive ranks of one chunk into one row, under its first rank."""
+    for chunk, batch in cut_at_chunks(_cut_at_gaps(batches)):
+        packed = pa.BufferOutputStream()
+        pq.write_table(pa.table(batch.drop_columns([_RANK])), packed, compression="zstd")
+        place = {CHUNK: pa.array([chunk], pa.int32()), _RANK: batch[_RANK][:1]}
+        yield pa.record_batch(place | {"bytes": [packed.getvalue().to_pybytes()]})
+
+
+def _cut_at_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        gaps = np.flatnonzero(np.diff(batch[_RANK].to_numpy()) != 1) + 1
+        for start, stop in pairwise([0, *gaps.tolist(), batch.num_rows]):
+            yield batch[start:stop]
+
+
+def _unpack_runs(runs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for run in runs["bytes"]:
+        stored = pq.ParquetFile(pa.BufferReader(run.as_buffer()))
+        yield from stored.read(use_threads=False).to_batches()
+
+
+def write_ranked(
+    table: Ranked,
+    rows_per_chunk: int,
+    columns: Sequence[Column | str],
+    target: Target,
+    file_name: str,
+    encode: Encoder,
+) -> int:
+    """Write a table in rank order with :func:`write_chunks` and return the rows written.
+
+    Rows that already lie in runs travel to their file's task as compressed blocks.
+    """
+    rows = table.in_chunks(rows_per_chunk)
+    if not table.in_runs:
+        return write_chunks(rows, [table.rank], columns, target, file_name, encode)
+    runs = rows.select(CHUNK, F.col(table.rank).alias(_RANK), *columns).mapInArrow(
+        _pack_runs, f"{CHUNK} int, {_RANK} bigint, bytes binary"
+    )
+    return write_chunks(runs, [_RANK], ["bytes"], target, file_name, encode, _unpack_runs)
+
+
 def _plain_bytes(batches: Iterator[pa.RecordBatch], stream: BinaryIO) -> None:
     for batch in batches:
         stream.write(b"".join(batch["bytes"].to_numpy(zero_copy_only=False)))
 
 
-def _gzipped_bytes(batches: Iterator[pa.RecordBatch], stream: BinaryIO) -> None:
+def gzipped_bytes(batches: Iterable[pa.RecordBatch], stream: BinaryIO) -> None:
+    """Write the column ``bytes`` end to end as one gzip stream."""
     # No name or time goes into the header, and the compressor is fed blocks of one size, so
     # its output cannot depend on where the batches end.
     with gzip.GzipFile("", "wb", _GZIP_LEVEL, stream, mtime=0) as compressed:
@@ -165,7 +229,7 @@ def write_pieces(pieces: DataFrame, order: Sequence[str], target: Target, file_n
 
     Spark sorts the pieces and spills as needed, so a file need not fit in memory.
     """
-    encode = _gzipped_bytes if file_name.endswith(".gz") else _plain_bytes
+    encode = gzipped_bytes if file_name.endswith(".gz") else _plain_bytes
     return write_chunks(pieces, order, ["bytes"], target, file_name, encode)
 
 

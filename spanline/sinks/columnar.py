@@ -2,8 +2,11 @@
 
 import io
 import json
+from collections.abc import Iterator
 from contextlib import suppress
+from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
@@ -15,28 +18,36 @@ from spanline.sinks.chunks import (
     WEB_CHUNK_ROWS,
     Ranked,
     Target,
+    gzipped_bytes,
     list_chunks,
-    write_pieces,
+    write_ranked,
 )
 from spanline.sources.stored_files import document_at, open_unpacked
 
 JSON_SUFFIX = ".json.gz"
 
 
+def _encode(batches: Iterator[pa.RecordBatch], stream: BinaryIO) -> None:
+    """Merge each column's JSON arrays of one value into one array, and write the document."""
+    cells = pa.Table.from_batches(batches)
+
+    def member(name: str) -> str:
+        values = ",".join(array[1:-1] for array in cells[name].to_numpy())
+        return f"{json.dumps(name, ensure_ascii=False)}:[{values}]"
+
+    document = "{" + ",".join(map(member, cells.column_names)) + "}"
+    gzipped_bytes([pa.record_batch({"bytes": [document.encode()]})], stream)
+
+
 def write_columnar_json(
     table: Ranked, target: Target, rows_per_chunk: int = WEB_CHUNK_ROWS
 ) -> None:
     """Write ``table`` in rank order, one document per chunk. Nulls keep their position."""
-    keyed = F.struct(table.rank, F.struct(*table.columns).alias("row"))
-    chunks = (
-        table.in_chunks(rows_per_chunk)
-        .repartition(CHUNK)
-        .groupBy(CHUNK)
-        .agg(F.sort_array(F.collect_list(keyed))["row"].alias("rows"))
-    )
-    arrays = F.struct(*(F.col("rows")[name].alias(name) for name in table.columns))
-    document = F.to_json(arrays, {"ignoreNullFields": "false"}).cast("binary")
-    write_pieces(chunks.select(CHUNK, document.alias("bytes")), [], target, PART + JSON_SUFFIX)
+    cells = [
+        F.to_json(F.array(name), {"ignoreNullFields": "false"}).alias(name)
+        for name in table.columns
+    ]
+    write_ranked(table, rows_per_chunk, cells, target, PART + JSON_SUFFIX, _encode)
 
 
 def count_columnar_rows(path: str) -> int:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spanline.functions.expressions import nulls_last_key
 from spanline.functions.text import show_values
-from spanline.sinks.chunks import CHUNK, PART, Ranked, Target, chunk_of_path, write_chunks
+from spanline.sinks.chunks import CHUNK, PART, Ranked, Target, chunk_of_path, write_ranked
 from spanline.storage.streams import create_stream
 
 # File sizes follow from the row count alone: enough files to write in parallel, within bounds.
@@ -50,8 +50,7 @@ def write_ordered_parquet(table: Ranked, target: Target, rows_per_file: int | No
         return 0
     if rows_per_file is None:
         rows_per_file = min(max(math.ceil(table.n_rows / _WANTED_FILES), _FEWEST_ROWS), _MOST_ROWS)
-    chunked = table.in_chunks(rows_per_file)
-    return write_chunks(chunked, [table.rank], table.columns, target, _FILE_NAME, _encode)
+    return write_ranked(table, rows_per_file, table.columns, target, _FILE_NAME, _encode)
 
 
 def order_report(stored: DataFrame, key: Sequence[str]) -> DataFrame:
