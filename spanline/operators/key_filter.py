@@ -1,0 +1,60 @@
+"""Setting aside, where they are read, the rows that an exact join or grouping cannot need."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from spanline.storage.scratch import stage
+
+# Six keys in a 64-bit word let under 2 % of all other keys through.
+KEYS_PER_WORD = 6
+# This bounds the broadcast. More keys only let more rows through to the exact step.
+MAX_WORDS = 2_000_000
+
+_HASH, _WORD, _BITS = "_filter_hash", "_filter_word", "_filter_bits"
+_MASK = " | ".join(f"shiftleft(1L, int(shiftright({_HASH}, {k}) & 63))" for k in (0, 6, 12, 18))
+
+
+def _word(n_words: int) -> Column:
+    return F.shiftrightunsigned(_HASH, 24) % n_words
+
+
+@dataclass(frozen=True)
+class KeyFilter:
+    """A Bloom filter. It passes all its keys and a few others, and rows of one key fare alike."""
+
+    words: DataFrame
+    n_words: int
+
+    @classmethod
+    def _of_hashes(cls, hashes: DataFrame) -> Self:
+        n_words = min(hashes.count() // KEYS_PER_WORD + 1, MAX_WORDS)
+        bits = F.bit_or(F.expr(_MASK)).alias(_BITS)
+        return cls(stage(hashes.groupBy(_word(n_words).alias(_WORD)).agg(bits), "filter"), n_words)
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Sequence[str]) -> Self:
+        """Take every key of ``rows``, which are read twice."""
+        return cls._of_hashes(rows.select(F.xxhash64(*key).alias(_HASH)))
+
+    @classmethod
+    def of_repeated(cls, rows: DataFrame, key: Sequence[str]) -> Self:
+        """Take the keys that several rows have. Only their hashes are shuffled to find them."""
+        counts = rows.groupBy(F.xxhash64(*key).alias(_HASH)).count()
+        return cls._of_hashes(stage(counts.where("count > 1").select(_HASH), "repeated"))
+
+    def _probe(self, rows: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+        hit = (_word(self.n_words) == F.col(_WORD)) & F.expr(f"(({_MASK}) & ~{_BITS}) = 0")
+        hashed = rows.withColumn(_HASH, F.xxhash64(*key))
+        return hashed.join(F.broadcast(self.words), hit, how).drop(_HASH)
+
+    def passed(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Return the rows that may have one of the keys."""
+        return self._probe(rows, key, "left_semi")
+
+    def ruled_out(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Return all other rows, which certainly have none."""
+        return self._probe(rows, key, "left_anti")

@@ -4,16 +4,19 @@ An id's status is the first that applies: ``no_id``; ``conflict`` if its rows di
 column, in which case none is chosen; ``bad_type`` for an artist that is no band; ``accepted``.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanline.functions.expressions import sql_list
-from spanline.operators.skew import lookup
+from spanline.operators.key_filter import KeyFilter
+from spanline.operators.skew import fits_broadcast, lookup
 from spanline.storage.scratch import stage
 
 ACCEPTED = "accepted"
+_SCAN_STEP = re.compile(r"[ +-]*(Project .*|Filter .*|Relation .* parquet)")
 
 
 def _status(conflicting: str, types: Sequence[str] | None) -> str:
@@ -45,6 +48,26 @@ def screen(raw: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
     return per_id.selectExpr("* EXCEPT (conflicting)", _status("conflicting", types))
 
 
+def _is_parquet_scan(table: DataFrame) -> bool:
+    steps = table._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    return all(map(_SCAN_STEP.fullmatch, steps))
+
+
+def screen_now(raw: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
+    """Do the work of :func:`screen` at once, and return a result that is cheap to read often.
+
+    Of a large table, only the rows whose id may repeat are shuffled, compared and staged. All
+    others have no rival and are read from where they lie, after staging if that is not Parquet.
+    """
+    if fits_broadcast(raw):
+        return stage(screen(raw, types), "screened")
+    rows = (raw if _is_parquet_scan(raw) else stage(raw, "raw")).where("mbid IS NOT NULL")
+    repeated = KeyFilter.of_repeated(rows, ["mbid"])
+    compared = stage(screen(repeated.passed(rows, ["mbid"]), types), "screened")
+    alone = repeated.ruled_out(rows, ["mbid"]).selectExpr("*", _status("false", types))
+    return compared.unionByName(alone)
+
+
 def accepted_rows(screened: DataFrame) -> DataFrame:
     """Return the rows that :func:`screen` accepted."""
     return screened.where(F.col("status") == ACCEPTED).drop("status")
@@ -55,6 +78,8 @@ def rejected_rows(raw: DataFrame, screened: DataFrame) -> DataFrame:
     # Staged, the few refused ids are known to be few, and the raw rows need no shuffle.
     refused = stage(screened.where(F.col("status") != ACCEPTED).select("mbid", "status"), "refused")
     without_id = raw.where("mbid IS NULL").withColumn("status", F.lit("no_id"))
+    if not fits_broadcast(refused):
+        raw = KeyFilter.of(refused, ["mbid"]).passed(raw, ["mbid"])
     return without_id.unionByName(lookup(raw, refused, "mbid"))
 
 

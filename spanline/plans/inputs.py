@@ -5,11 +5,10 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanline.operators.screening import accepted_rows, rejected_rows, screen
+from spanline.operators.screening import accepted_rows, rejected_rows, screen, screen_now
 from spanline.params import BAND_TYPES
 from spanline.session import in_parallel
 from spanline.sources.tables import read_table
-from spanline.storage.scratch import stage
 
 
 def accepted_artists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +85,7 @@ class Inputs:
             return self
         artists, releases = in_parallel(
             self.spark,
-            lambda: stage(self.screened_artists, "artists"),
-            lambda: stage(self.screened_releases, "releases"),
+            lambda: screen_now(self.raw_artists, BAND_TYPES),
+            lambda: screen_now(self.raw_releases),
         )
         return replace(self, screened_artists=artists, screened_releases=releases, is_staged=True)
