@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from spanline.functions.ids import pack_ids, unpack_ids
 from spanline.operators.corrections import apply_corrections
 from spanline.operators.genres import sort_genres
 from spanline.operators.lifespan import (
@@ -55,3 +56,16 @@ def band_profiles(
         *DATE_ANOMALIES,
         *REFUSED_INFERENCES,
     )
+
+
+def stored_band_profiles(
+    artists: DataFrame, credits: DataFrame, corrections: DataFrame | None, params: BuildParams
+) -> DataFrame:
+    """Return :func:`band_profiles` of stored tables, which have no partitioning to keep.
+
+    They meet on the packed id.
+    """
+    if corrections is not None:
+        corrections = pack_ids(corrections, "mbid")
+    artists, credits = pack_ids(artists, "mbid"), pack_ids(credits, "mbid").hint("merge")
+    return unpack_ids(band_profiles(artists, credits, corrections, params), "mbid")

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanline.functions.dates import year_of
+from spanline.functions.expressions import once
+from spanline.functions.ids import join_by_id, pack_id
 from spanline.operators.skew import lookup, tiled_join
 from spanline.params import MAX_BYTE
 
@@ -14,25 +16,38 @@ def musician_ids() -> Column:
     return F.sort_array(F.coalesce(distinct, F.array()))
 
 
+def _stint(member: Column) -> Column:
+    return F.struct(
+        member["mbid"].alias("person_mbid"),
+        year_of(member["begin_date"]).alias("y_begin"),
+        year_of(member["end_date"]).alias("y_end"),
+    )
+
+
 def member_entries(artists: DataFrame) -> DataFrame:
     """Flatten member lists as they are. Years are read but neither windowed nor ordered."""
-    entries = artists.select(F.col("mbid").alias("band_mbid"), F.inline("members"))
-    return entries.select(
-        "band_mbid",
-        F.col("mbid").alias("person_mbid"),
-        year_of("begin_date").alias("y_begin"),
-        year_of("end_date").alias("y_end"),
-    )
+    entries = artists.selectExpr("mbid AS band_mbid", "explode(members) AS member")
+    return entries.withColumn("stint", _stint(F.col("member"))).select("band_mbid", "stint.*")
 
 
 def build_members(artists: DataFrame) -> DataFrame:
-    """Return the distinct stints, in years, of identified musicians."""
-    return member_entries(artists).where("person_mbid IS NOT NULL").distinct()
+    """Return the distinct stints, in years, of the identified musicians of accepted artists.
+
+    A band's stints all stand in its one row, so repeats are dropped there without a shuffle.
+    """
+
+    def is_new(stint: Column, position: Column) -> Column:
+        return stint["person_mbid"].isNotNull() & ~stint.eqNullSafe(F.get("stints", position - 1))
+
+    stints = once(F.sort_array(F.transform("members", _stint))).alias("stints")
+    listed = artists.select(F.col("mbid").alias("band_mbid"), stints)
+    return listed.select("band_mbid", F.inline(F.filter("stints", is_new)))
 
 
-def with_musicians(timeline: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add each band's line-up as the array ``musicians``."""
-    return timeline.join(profiles.select("mbid", musician_ids().alias("musicians")), "mbid")
+def with_musicians(timeline: DataFrame, profiles: DataFrame, *, packed: bool = False) -> DataFrame:
+    """Add each band's line-up as the array ``musicians``, on request as ``packed`` ids."""
+    musicians = F.transform(musician_ids(), pack_id) if packed else musician_ids()
+    return join_by_id(timeline, profiles.select("mbid", musicians.alias("musicians")), "mbid")
 
 
 def seats_of(lineups: DataFrame, band: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spanline.functions.dates import year_of
 from spanline.functions.expressions import sql_list
+from spanline.functions.ids import pack_ids, unpack_ids
 from spanline.operators.skew import fits_broadcast, lookup
 from spanline.params import ALBUM_SECONDARY_TYPES, BuildParams
 from spanline.storage.scratch import stage
@@ -66,13 +67,21 @@ def artist_activity(credits: DataFrame) -> DataFrame:
     )
 
 
-def build_albums(candidates: DataFrame, bands: DataFrame) -> DataFrame:
-    """Attach each candidate with a single credit to that band, whatever the band's own dates."""
+def build_albums(candidates: DataFrame, bands: DataFrame, *, stored: bool = False) -> DataFrame:
+    """Attach each candidate with a single credit to that band, whatever the band's own dates.
+
+    ``stored`` says that the candidates are cheap to read twice.
+    """
     single = candidates.where("size(credits) = 1").selectExpr(
         "get(credits, 0) AS band_mbid", "rg_mbid", "title", "y", "soundtrack"
     )
     known = bands.selectExpr("mbid AS band_mbid")
-    if not fits_broadcast(known):
+    # The bands are judged whole, since Spark takes their ids alone for far less than they are.
+    if fits_broadcast(bands):
+        return lookup(single, known, "band_mbid", "left_semi")
+    single, known = pack_ids(single, "band_mbid", "rg_mbid"), pack_ids(known, "band_mbid")
+    if not stored:
         # A salted join reads its rows twice, which would finish the screening twice.
         single = stage(single, "candidates")
-    return lookup(single, known, "band_mbid", "left_semi")
+    albums = lookup(single, known, "band_mbid", "left_semi", strategy="merge", may_broadcast=False)
+    return unpack_ids(albums, "band_mbid", "rg_mbid")

@@ -14,7 +14,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanline.operators.bands import BAND_COLUMNS, band_profiles
+from spanline.operators.bands import BAND_COLUMNS, band_profiles, stored_band_profiles
 from spanline.operators.genres import build_genres, genre_density, genre_spans
 from spanline.operators.lineage import build_members, link_bands, seats_of, with_musicians
 from spanline.operators.releases import build_albums, candidate_credits, candidate_releases
@@ -113,3 +113,33 @@ class Build:
     def lineage(self) -> DataFrame:
         """Links from older to newer timeline bands."""
         return link_bands(self.seats)
+
+
+class StagedBuild(Build):
+    """The same tables from staged inputs, which are cheaper to read again than to shuffle.
+
+    Member lists stay with the artists and do not travel through the profiles.
+    """
+
+    @cached_property
+    def lazy_profiles(self) -> DataFrame:
+        """The band profiles without their member lists, as a plan."""
+        credits = candidate_credits(self.candidates)
+        profiles = stored_band_profiles(self.artists, credits, self.corrections, self.params)
+        return profiles.drop("members")
+
+    @cached_property
+    def albums(self) -> DataFrame:
+        """The candidates credited to exactly one band."""
+        return build_albums(self.candidates, self.artists, stored=True)
+
+    @cached_property
+    def members(self) -> DataFrame:
+        """Who played in which band, and when."""
+        return build_members(self.artists)
+
+    @cached_property
+    def seats(self) -> DataFrame:
+        """Each timeline band's musicians as packed ids, under the band's index, staged."""
+        staffed = self.artists.where("size(members) > 0")
+        return stage(seats_of(with_musicians(self.timeline, staffed, packed=True), "i"), "seats")

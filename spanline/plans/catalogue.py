@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spanline.operators.genres import exclusion_counts
 from spanline.operators.lifespan import loss_counters, presence
 from spanline.params import STANDARD, BuildParams
-from spanline.plans.build import Build
+from spanline.plans.build import StagedBuild
 from spanline.plans.inputs import Inputs
 from spanline.session import in_parallel
 from spanline.storage.scratch import scratch_scope
@@ -68,7 +68,7 @@ def build_catalogue(
     """Build all tables and store them, with the rejected raw rows, as a version of ``folder``."""
     spark = inputs.spark
     inputs = inputs.staged()
-    build = Build.of(inputs, params)
+    build = StagedBuild.of(inputs, params)
     draft = TableStore(spark, folder).begin_empty()
 
     def from_genres() -> dict[str, int]:
