@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spanline.functions.ids import pack_id, pack_ids, unpack_ids
 from spanline.operators.frames import union_all
 from spanline.operators.skew import lookup
 from spanline.quality.expectations import AGREED, Expectations, offences
@@ -86,14 +87,19 @@ def unreliable_genres(
     credits = dated.selectExpr("array_distinct(array_compact(artists)) AS ids").selectExpr(
         "explode(ids) AS mbid", "size(ids) > 1 AS shared"
     )
-    per_artist = credits.groupBy("mbid").agg(
-        F.count("*").alias("n_credits"), F.count_if("shared").alias("n_shared")
+    per_artist = (
+        pack_ids(credits, "mbid")
+        .groupBy("mbid")
+        .agg(F.count("*").alias("n_credits"), F.count_if("shared").alias("n_shared"))
     )
-    credited = bands.select("mbid", "genres").join(per_artist, "mbid")
+    carried = F.transform(F.array_distinct("genres.mbid"), pack_id).alias("carried")
+    tagged = pack_ids(bands.where("size(genres) > 0").select("mbid", carried), "mbid")
     per_genre = (
-        carried_genres(credited, "n_credits", "n_shared")
+        tagged.join(per_artist.hint("merge"), "mbid")
+        .withColumn("genre_mbid", F.explode("carried"))
         .groupBy("genre_mbid")
         .agg(F.sum("n_credits").alias("n_credits"), F.sum("n_shared").alias("n_shared"))
+        .transform(unpack_ids, "genre_mbid")
     )
     # Half-up rounding to tenths of a percent, in whole numbers.
     drop_pct = F.expr("(2000 * n_shared + n_credits) DIV (2 * n_credits) / 10")

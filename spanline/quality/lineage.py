@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanline.functions.ids import pack_ids, unpack_ids
 from spanline.operators.frames import union_all
-from spanline.operators.skew import lookup, tiled_join
+from spanline.operators.key_filter import KeyFilter
+from spanline.operators.skew import fits_broadcast, lookup, tiled_join
 from spanline.quality.expectations import AGREED, Expectations
 from spanline.storage.scratch import stage
 
@@ -13,8 +15,14 @@ _MEMBER = ("band_mbid", "person_mbid", "y_begin", "y_end")
 
 def check_members(members: DataFrame, bands: DataFrame) -> DataFrame:
     """Find memberships without a band or a musician, and repeated ones."""
-    orphans = lookup(members, bands.selectExpr("mbid AS band_mbid"), "band_mbid", "left_anti")
+    named = pack_ids(members.select("band_mbid"), "band_mbid").distinct()
+    known = pack_ids(bands.selectExpr("mbid AS band_mbid"), "band_mbid").hint("merge")
+    unknown = stage(unpack_ids(named.join(known, "band_mbid", "left_anti"), "band_mbid"), "unknown")
+    strays = lookup(members, unknown, "band_mbid", "left_semi")
+    orphans = strays.unionByName(members.where("band_mbid IS NULL"))
     anonymous = members.where("person_mbid IS NULL")
+    if not fits_broadcast(members):
+        members = KeyFilter.of_repeated(members, _MEMBER).passed(members, _MEMBER)
     repeated = members.groupBy(*_MEMBER).count().where("count > 1")
     return union_all(
         [
@@ -37,9 +45,14 @@ def check_lineage(
     Musicians come from ``members`` and years from ``bands``, both through the band's id, so a
     wrong index or year in the timeline cannot agree with itself.
     """
-    played = members.selectExpr("band_mbid AS mbid", "person_mbid").dropna().distinct()
-    placed = timeline.select("mbid", "i").join(bands.select("mbid", "y0"), "mbid")
-    careers = stage(played.join(placed, "mbid").drop("mbid"), "careers")
+    if not fits_broadcast(members):
+        drawn = KeyFilter.of(timeline, ["mbid"])
+        members, bands = drawn.passed(members, ["band_mbid"]), drawn.passed(bands, ["mbid"])
+    stints = members.selectExpr("band_mbid AS mbid", "person_mbid").dropna()
+    played = pack_ids(stints, "mbid", "person_mbid").repartition("mbid").distinct()
+    years = pack_ids(bands.select("mbid", "y0"), "mbid")
+    placed = pack_ids(timeline.select("mbid", "i"), "mbid").join(years.hint("merge"), "mbid")
+    careers = stage(played.hint("merge").join(placed, "mbid").drop("mbid"), "careers")
     due = (
         tiled_join(careers, careers, "person_mbid")
         .where("a.y0 < b.y0")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanline.functions.ids import pack_ids, unpack_ids
 from spanline.operators.frames import union_all
 from spanline.operators.skew import lookup
 from spanline.quality.expectations import AGREED, Expectations, offences
@@ -24,12 +25,13 @@ def check_timeline_population(
             timeline.selectExpr("mbid", "false AS due", "false AS tagged", "true AS drawn"),
         ]
     )
-    per_band = sides.groupBy("mbid").agg(*(F.bool_or(c).alias(c) for c in sides.columns[1:]))
+    flags = (F.bool_or(name).alias(name) for name in sides.columns[1:])
+    per_band = pack_ids(sides, "mbid").groupBy("mbid").agg(*flags)
     rules = {
         "frieze_population_mismatch": F.expr("drawn AND NOT tagged"),
         "frieze_missing_band": F.expr("due AND NOT drawn"),
     }
-    return offences(per_band, rules, "mbid")
+    return unpack_ids(offences(per_band, rules, "mbid"), "mbid")
 
 
 def check_timeline_encoding(timeline: DataFrame, expected: Expectations = AGREED) -> DataFrame:

@@ -73,3 +73,10 @@ def test_a_build_shuffles_no_member_lists_and_packs_its_ids(
         assert sorted(map(str, table.collect())) == sorted(map(str, expected.collect()))
     assert not shuffled_for["members"] and "members" not in shuffled_for["profiles"]
     assert "mbid:string" not in shuffled_for["albums"] + shuffled_for["seats"]
+
+
+@pytest.mark.parametrize("suite", ["band_keys", "lifespans", "albums", "lineage"])
+def test_checks_shuffle_packed_ids(small_inputs, small_catalogue, shuffled_for, suite):
+    offending = check_suites(small_catalogue, small_inputs)[suite]()
+    shuffled = moved_columns(offending) + "".join(shuffled_for.values())
+    assert "mbid:binary" in shuffled and "mbid:string" not in shuffled
