@@ -85,8 +85,11 @@ def write_timeline_blobs(
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     chunk = chunk_of_rank("i", rows_per_chunk)
+    code = F.struct("position", F.hex(unsigned(F.col("genre_code"), 2)).alias("digits"))
+    packed = F.unhex(F.array_join(F.sort_array(F.collect_list(code))["digits"], ""))
+    per_band = codes.groupBy("i").agg(F.count("*").alias("count"), packed.alias("codes"))
     bands = (
-        timeline.join(codes.groupBy("i").count(), "i", "left")
+        timeline.join(per_band.hint("merge"), "i", "left")
         .fillna({"count": 0})
         .withColumns({CHUNK: chunk, "name": name_line()})
         .withColumns(
@@ -107,22 +110,14 @@ def write_timeline_blobs(
         ),
         "code_offsets": F.concat(first_offset, unsigned(F.col("code_stop"), 4)),
         "years": F.concat(_flagged_year("y0", "ended"), _flagged_year("y1", "y_end_is_declared")),
-        "codes": F.lit(None),
+        "codes": F.col("codes"),
         "albums": unsigned(F.col("n_albums"), 1),
         "names": F.col("name"),
     }
-    of_bands = bands.select(
+    pieces = bands.select(
         CHUNK, "i", F.posexplode(F.array(*sections.values())).alias("section", "bytes")
     ).where("bytes IS NOT NULL")
-    of_codes = codes.select(
-        chunk,
-        "i",
-        "position",
-        F.lit(list(sections).index("codes")).alias("section"),
-        unsigned(F.col("genre_code"), 2).alias("bytes"),
-    )
-    pieces = union_all([of_bands, of_codes])
-    write_pieces(pieces, ["section", "i", "position"], target, PART + TIMELINE.suffix)
+    write_pieces(pieces, ["section", "i"], target, PART + TIMELINE.suffix)
 
 
 def _pack_link_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -80,3 +80,13 @@ def test_checks_shuffle_packed_ids(small_inputs, small_catalogue, shuffled_for,
     offending = check_suites(small_catalogue, small_inputs)[suite]()
     shuffled = moved_columns(offending) + "".join(shuffled_for.values())
     assert "mbid:binary" in shuffled and "mbid:string" not in shuffled
+
+
+def test_timeline_pieces_are_made_in_the_task_that_writes_them(
+    spark, small_catalogue, monkeypatch, fixed_plans
+):
+    written = []
+    monkeypatch.setattr(blobs, "write_pieces", lambda pieces, *_: written.append(pieces))
+    codes = frame(spark, "i long, position int, genre_code int", [(0, 0, 1), (0, 1, 0)])
+    blobs.write_timeline_blobs(small_catalogue.tables["frieze"], codes, None)
+    assert "bytes" not in moved_columns(written[0].repartition(chunks.CHUNK))
