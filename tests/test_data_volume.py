@@ -90,3 +90,15 @@ def test_timeline_pieces_are_made_in_the_task_that_writes_them(
     codes = frame(spark, "i long, position int, genre_code int", [(0, 0, 1), (0, 1, 0)])
     blobs.write_timeline_blobs(small_catalogue.tables["frieze"], codes, None)
     assert "bytes" not in moved_columns(written[0].repartition(chunks.CHUNK))
+
+
+def test_reading_many_keys_shuffles_few_other_rows(spark, tmp_path, fixed_plans, as_if_large):
+    rows = spark.range(20_000).selectExpr("string(id) AS key", "id AS value")
+    draft = TableStore(spark, str(tmp_path)).begin()
+    draft.replace("t", rows, "key")
+    patch = [("0", None, True), ("50", -1, False), ("51", -1, False)]
+    draft.patch("t", frame(spark, "key string, value long, removed boolean", patch), ["key"])
+    found = draft.read("t", keyed.Keys.of(rows.where("value % 50 = 0").select("key")))
+    assert dict(found.collect()) == {str(k): k for k in range(50, 20_000, 50)} | {"50": -1}
+    sizes = [node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges(found)]
+    assert 0 < max(sizes) < 1_500
