@@ -102,3 +102,9 @@ def test_reading_many_keys_shuffles_few_other_rows(spark, tmp_path, fixed_plans,
     assert dict(found.collect()) == {str(k): k for k in range(50, 20_000, 50)} | {"50": -1}
     sizes = [node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges(found)]
     assert 0 < max(sizes) < 1_500
+
+
+def test_staged_and_stored_tables_are_compressed_with_zstd(spark, small_catalogue):
+    for table in (stage(spark.range(1, numPartitions=1), "probe"), small_catalogue.tables["bands"]):
+        files = [pq.read_metadata(local(path)) for path in table.inputFiles()]
+        assert {f.row_group(0).column(0).compression for f in files if f.num_rows} == {"ZSTD"}
