@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanline.functions.ids import join_by_id
 from spanline.operators.genres import band_genres, top_genre_id
 from spanline.operators.indexing import with_offsets, with_row_index
 from spanline.operators.lifespan import is_dated_group
@@ -48,9 +49,9 @@ def encode_genres(timeline: DataFrame, bands: DataFrame, genres: DataFrame) -> D
     A code is the genre's rank by id in the whole vocabulary, ineligible genres included.
     """
     codes = with_row_index(genres.select("genre_mbid"), ["genre_mbid"], "genre_code")
-    listed = timeline.select("i", "mbid").join(bands.select("mbid", "genres"), "mbid")
-    entries = listed.select("i", F.posexplode("genres.mbid").alias("position", "genre_mbid"))
-    coded = lookup(entries, codes, "genre_mbid", "left")
+    entries = bands.select("mbid", F.posexplode("genres.mbid").alias("position", "genre_mbid"))
+    listed = lookup(entries, codes, "genre_mbid", "left")
+    coded = join_by_id(timeline.select("i", "mbid"), listed, "mbid")
     return coded.select("i", "position", F.col("genre_code").cast("int").alias("genre_code"))
 
 

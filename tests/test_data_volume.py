@@ -108,3 +108,9 @@ def test_staged_and_stored_tables_are_compressed_with_zstd(spark, small_catalogu
     for table in (stage(spark.range(1, numPartitions=1), "probe"), small_catalogue.tables["bands"]):
         files = [pq.read_metadata(local(path)) for path in table.inputFiles()]
         assert {f.row_group(0).column(0).compression for f in files if f.num_rows} == {"ZSTD"}
+
+
+def test_encoding_genres_broadcasts_only_the_vocabulary(small_catalogue, fixed_plans):
+    codes = encode_genres(*(small_catalogue.tables[name] for name in ("frieze", "bands", "genres")))
+    broadcast = moved_columns(codes, "BroadcastExchange")
+    assert broadcast == "struct<genre_code:bigint,genre_mbid:string>"
