@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanline.functions.expressions import labels_where
-from spanline.operators.bands import BAND_COLUMNS, band_profiles
+from spanline.operators.bands import BAND_COLUMNS, band_profiles, stored_band_profiles
 from spanline.operators.changes import as_patch, differences, overlay
 from spanline.operators.frames import union_all
 from spanline.operators.genres import (
@@ -85,6 +85,7 @@ def start_live_catalogue(
 
     Links are stored under their bands' ids, because the timeline index shifts between builds.
     """
+    inputs = inputs.staged()
     draft = store.begin_empty()
     artists, releases = write_starting_tables(
         draft, artists=inputs.artists, releases=inputs.releases
@@ -93,7 +94,8 @@ def start_live_catalogue(
     if corrections is not None:
         corrections = draft.replace("corrections", corrections)
     credits = draft.replace("credits", credit_tallies(_credits(releases, params)), "mbid")
-    bands = draft.replace("bands", band_profiles(artists, credits, corrections, params), "mbid")
+    profiles = stored_band_profiles(artists, credits, corrections, params)
+    bands = draft.replace("bands", profiles, "mbid")
     if density or lineage:
         draft.replace("spans", _per_genre(genre_spans(bands)), "genre_mbid")
     if density:

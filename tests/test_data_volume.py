@@ -114,3 +114,12 @@ def test_encoding_genres_broadcasts_only_the_vocabulary(small_catalogue, fixed_p
     codes = encode_genres(*(small_catalogue.tables[name] for name in ("frieze", "bands", "genres")))
     broadcast = moved_columns(codes, "BroadcastExchange")
     assert broadcast == "struct<genre_code:bigint,genre_mbid:string>"
+
+
+def test_a_live_catalogue_stores_its_extraction_unshuffled(
+    spark, tmp_path, shuffled_for, as_if_large
+):
+    inputs = inputs_of(spark, map(artist, "aab"), [release("r", "1990", "a")] * 2)
+    started = start_live_catalogue(TableStore(spark, str(tmp_path)), inputs)
+    assert bag(started.read("bands"), "mbid", "n_albums") == {("a", 1): 1, ("b", 0): 1}
+    assert shuffled_for["artists"] == shuffled_for["releases"] == ""
