@@ -123,3 +123,16 @@ def test_a_live_catalogue_stores_its_extraction_unshuffled(
     started = start_live_catalogue(TableStore(spark, str(tmp_path)), inputs)
     assert bag(started.read("bands"), "mbid", "n_albums") == {("a", 1): 1, ("b", 0): 1}
     assert shuffled_for["artists"] == shuffled_for["releases"] == ""
+
+
+def test_a_streamed_batch_of_many_keys_is_filtered_and_exact(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_PUSHED_KEYS", 0)
+    assert keyed.Keys.of(spark.range(1)).scan_filter is not None
+    store, feed = TableStore(spark, str(tmp_path / "live")), str(tmp_path / "feed")
+    bands = [artist(mbid, "1990", "1990", ["rock"]) for mbid in "ab"]
+    start_live_catalogue(store, inputs_of(spark, bands), density=True)
+    edit = update(1, ARTIST, artist_line("b", "1991", "1991", ["rock"]))
+    updates = frame(spark, "dump_updates", [edit])
+    updates.write.parquet(feed)
+    drain(keep_catalogue_current(spark.readStream.schema(updates.schema).parquet(feed), store))
+    assert bag(store.current().read("density")) == {("rock", 1990, 1): 1, ("rock", 1991, 1): 1}
