@@ -136,3 +136,11 @@ def test_a_streamed_batch_of_many_keys_is_filtered_and_exact(spark, tmp_path, mo
     updates.write.parquet(feed)
     drain(keep_catalogue_current(spark.readStream.schema(updates.schema).parquet(feed), store))
     assert bag(store.current().read("density")) == {("rock", 1990, 1): 1, ("rock", 1991, 1): 1}
+
+
+def test_uuids_are_sorted_packed_and_in_text_order(spark, monkeypatch, shuffled_for):
+    monkeypatch.setattr(chunks, "ROWS_RANKED_IN_ONE_TASK", 0)
+    in_order = [*(uuid(k << 28) for k in range(16)), None]
+    ranked = chunks.Ranked.by(frame(spark, "mbid string", zip(in_order[::-1])), ["mbid"])
+    assert [row.mbid for row in ranked.rows.orderBy(ranked.rank).collect()] == in_order
+    assert "mbid:binary" in shuffled_for["sorted"]
