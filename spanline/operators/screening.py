@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanline.functions.expressions import sql_list
-from spanline.operators.key_filter import KeyFilter
 from spanline.operators.skew import fits_broadcast, lookup
+from spanline.storage.key_filter import KeyFilter
 from spanline.storage.scratch import stage
 
 ACCEPTED = "accepted"

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from spanline.functions.ids import join_by_id, pack_ids, unpack_ids
 from spanline.operators.frames import union_all
-from spanline.operators.key_filter import KeyFilter
 from spanline.operators.skew import fits_broadcast, lookup
 from spanline.quality.expectations import AGREED, Expectations, offences
+from spanline.storage.key_filter import KeyFilter
 from spanline.storage.scratch import stage
 
 

@@ -2,9 +2,10 @@
 
 import pytest
 
-from spanline.operators import key_filter, screening
-from spanline.operators.key_filter import KeyFilter
+from spanline.operators import screening
 from spanline.params import BAND_TYPES
+from spanline.storage import key_filter
+from spanline.storage.key_filter import KeyFilter
 from spanline.storage.scratch import stage
 from tests.support import artist, frame
 from tests.test_screening import RAW_ARTISTS
