@@ -144,3 +144,16 @@ def test_uuids_are_sorted_packed_and_in_text_order(spark, monkeypatch, shuffled_
     ranked = chunks.Ranked.by(frame(spark, "mbid string", zip(in_order[::-1])), ["mbid"])
     assert [row.mbid for row in ranked.rows.orderBy(ranked.rank).collect()] == in_order
     assert "mbid:binary" in shuffled_for["sorted"]
+
+
+def test_archive_tables_written_from_runs_have_the_same_bytes(
+    spark, small_catalogue, tmp_path, monkeypatch
+):
+    def archive():
+        target = begin_delivery(spark, str(tmp_path))
+        return write_archive_tables(small_catalogue.tables, target), file_bytes(target.folder)
+
+    expected = archive()
+    monkeypatch.setattr(chunks, "ROWS_RANKED_IN_ONE_TASK", 0)
+    assert chunks.Ranked.by(small_catalogue.tables["bands"], ["mbid"]).in_runs
+    assert archive() == expected
