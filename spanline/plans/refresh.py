@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanline.functions.expressions import labels_where
+from spanline.functions.ids import pack_ids, unpack_ids
 from spanline.operators.bands import BAND_COLUMNS, band_profiles, stored_band_profiles
 from spanline.operators.changes import as_patch, differences, overlay
 from spanline.operators.frames import union_all
@@ -84,6 +85,7 @@ def start_live_catalogue(
     """Store the extraction and its ``bands``, and on request ``density`` and ``links``.
 
     Links are stored under their bands' ids, because the timeline index shifts between builds.
+    Only they depend on member lists, so without them those lists are stored with the artists alone.
     """
     inputs = inputs.staged()
     draft = store.begin_empty()
@@ -93,9 +95,10 @@ def start_live_catalogue(
     corrections = inputs.corrections
     if corrections is not None:
         corrections = draft.replace("corrections", corrections)
-    credits = draft.replace("credits", credit_tallies(_credits(releases, params)), "mbid")
+    tallies = credit_tallies(pack_ids(_credits(releases, params), "mbid"))
+    credits = draft.replace("credits", unpack_ids(tallies, "mbid"), "mbid")
     profiles = stored_band_profiles(artists, credits, corrections, params)
-    bands = draft.replace("bands", profiles, "mbid")
+    bands = draft.replace("bands", profiles if lineage else profiles.drop("members"), "mbid")
     if density or lineage:
         draft.replace("spans", _per_genre(genre_spans(bands)), "genre_mbid")
     if density:
