@@ -4,7 +4,9 @@ import math
 from collections.abc import Iterator, Sequence
 from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,26 +55,56 @@ def write_ordered_parquet(table: Ranked, target: Target, rows_per_file: int | No
     return write_ranked(table, rows_per_file, table.columns, target, _FILE_NAME, _encode)
 
 
+def _surely_ascending(keys: pa.StructArray) -> np.ndarray:
+    """Say of each key but the first whether it is known to be greater than the one before."""
+    ascending = unknown = pa.repeat(False, len(keys) - 1)
+    for field in reversed(keys.flatten()):
+        if pa.types.is_nested(field.type):
+            ascending = unknown
+            continue
+        # A null is told from a value by the flag that precedes its field.
+        tied = pc.equal(field[1:], field[:-1]).fill_null(True)
+        ascending = pc.if_else(tied, ascending, pc.greater(field[1:], field[:-1]))
+    return np.asarray(ascending)
+
+
+def _ascending_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce each stretch of a file in which the keys ascend to its place, size and end keys."""
+    for batch in filter(len, batches):
+        names, rows, keys = batch.columns
+        adjacent = np.asarray(pc.equal(names[1:], names[:-1])) & (np.diff(rows) == 1)
+        cuts = np.flatnonzero(~(adjacent & _surely_ascending(keys))) + 1
+        starts, stops = np.r_[0, cuts], np.r_[cuts, batch.num_rows]
+        place = {"file": names.take(starts), "row": rows.take(starts), "n_rows": stops - starts}
+        yield pa.record_batch(place | {"first": keys.take(starts), "last": keys.take(stops - 1)})
+
+
 def order_report(stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Measure the order of a table's files, given a plain scan of them.
 
     Returns one row: ``n_rows``, the ``first_key`` and ``last_key`` as text, and
     ``order_breaks``, the rows whose key is not greater than that of the row stored before.
+    Keys are compared where they are read, and only the ends of ascending runs are shuffled.
     """
     rows = stored.select(
-        chunk_of_path("_metadata.file_name"),
+        F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.row_index").alias("row"),
         nulls_last_key(key).alias("key"),
     )
+    key_type = rows.schema["key"].dataType
+    run = rows.drop("key").schema
+    runs = rows.mapInArrow(
+        _ascending_runs, run.add("n_rows", "long").add("first", key_type).add("last", key_type)
+    ).withColumn(CHUNK, chunk_of_path("file"))
     in_file = Window.partitionBy(CHUNK).orderBy("row")
     per_file = (
-        rows.withColumn("broken", F.col("key") <= F.lag("key").over(in_file))
+        runs.withColumn("broken", F.col("first") <= F.lag("last").over(in_file))
         .groupBy(CHUNK)
         .agg(
-            F.count("*").alias("n_rows"),
+            F.sum("n_rows").alias("n_rows"),
             F.count_if("broken").alias("breaks"),
-            F.min_by("key", "row").alias("first"),
-            F.max_by("key", "row").alias("last"),
+            F.min_by("first", "row").alias("first"),
+            F.max_by("last", "row").alias("last"),
         )
     )
     # From here on there is one short row per file.
