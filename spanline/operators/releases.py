@@ -8,6 +8,7 @@ from spanline.functions.expressions import sql_list
 from spanline.functions.ids import pack_ids, unpack_ids
 from spanline.operators.skew import fits_broadcast, lookup
 from spanline.params import ALBUM_SECONDARY_TYPES, BuildParams
+from spanline.storage.key_filter import KeyFilter
 from spanline.storage.scratch import stage
 
 
@@ -67,10 +68,21 @@ def artist_activity(credits: DataFrame) -> DataFrame:
     )
 
 
+def _credited_to_known(single: DataFrame, known: DataFrame) -> DataFrame:
+    """Keep the releases of ``known`` bands, shuffling only those that may credit someone else."""
+    key, ids = ["band_mbid"], ["band_mbid", "rg_mbid"]
+    credited = pack_ids(single.select(key), *key).distinct()
+    unknown = stage(credited.join(pack_ids(known, *key).hint("merge"), key, "left_anti"), "unknown")
+    maybe_unknown = KeyFilter.of(unpack_ids(unknown, *key), key)
+    suspects = pack_ids(maybe_unknown.passed(single, key), *ids)
+    cleared = lookup(suspects, unknown, key, "left_anti", strategy="merge", may_broadcast=False)
+    return maybe_unknown.ruled_out(single, key).unionByName(unpack_ids(cleared, *ids))
+
+
 def build_albums(candidates: DataFrame, bands: DataFrame, *, stored: bool = False) -> DataFrame:
     """Attach each candidate with a single credit to that band, whatever the band's own dates.
 
-    ``stored`` says that the candidates are cheap to read twice.
+    ``stored`` says that the candidates are cheap to read several times.
     """
     single = candidates.where("size(credits) = 1").selectExpr(
         "get(credits, 0) AS band_mbid", "rg_mbid", "title", "y", "soundtrack"
@@ -79,9 +91,7 @@ def build_albums(candidates: DataFrame, bands: DataFrame, *, stored: bool = Fals
     # The bands are judged whole, since Spark takes their ids alone for far less than they are.
     if fits_broadcast(bands):
         return lookup(single, known, "band_mbid", "left_semi")
-    single, known = pack_ids(single, "band_mbid", "rg_mbid"), pack_ids(known, "band_mbid")
     if not stored:
-        # A salted join reads its rows twice, which would finish the screening twice.
+        # Every further read would otherwise finish the screening again.
         single = stage(single, "candidates")
-    albums = lookup(single, known, "band_mbid", "left_semi", strategy="merge", may_broadcast=False)
-    return unpack_ids(albums, "band_mbid", "rg_mbid")
+    return _credited_to_known(single, known)
